@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
 from indexfeed.functions import is_decimal, parse_date
-from indexfeed.operators.holdings import parsed_values, positions, usable_observations
+from indexfeed.operators.holdings import parsed_values, positions
 from indexfeed.operators.snapshots import compare_snapshots
 from indexfeed.schemas import SNAPSHOT
 
@@ -71,7 +71,7 @@ def _measures(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     )
     weight, before = F.col("weight_pct"), F.col("prev_weight_pct")
     compared = compare_snapshots(
-        positions(usable_observations(raw, spec)),
+        positions(raw, spec=spec),
         ["weight_pct", "quantity"],
         common={"stayed": F.lit(1), "unchanged": (weight == before).cast("int"), "stayed_pct": weight, "jumps": F.pow(_unexplained_move(), 2)},
     )

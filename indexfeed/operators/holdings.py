@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
-from indexfeed.functions import is_decimal, parse_date, parse_decimal, parse_grouped_int
+from indexfeed.functions import parse_date, parse_decimal, parse_grouped_int
 from indexfeed.operators.joins import lookup_join
-from indexfeed.schemas import POSITION
+from indexfeed.operators.skew import MAX_GROUP_ROWS, heavy_row_count
+from indexfeed.schemas import POSITION, SERIES
 
 TYPED_NAMES = {"code": "symbol", "weight": "weight_pct"}
 
@@ -55,8 +56,22 @@ def observations(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
 
 def usable_observations(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     """The observations with a date and a weight, from which positions are chosen."""
-    weighted = raw.where(is_decimal("weight", spec.decimal_mark))
-    return observations(weighted, spec).where(F.col("snapshot_date").isNotNull())
+    dated = observations(raw, spec).where(F.col("snapshot_date").isNotNull())
+    # Spark pushes a filter below the projection that it tests, and would parse each weight twice.
+    # It does not push one below a generator. Filters on all other columns still reach the scan.
+    parsed_once = dated.withColumn("weight_pct", F.explode(F.array("weight_pct")))
+    return parsed_once.where(F.col("weight_pct").isNotNull())
+
+
+def by_series(rows: DataFrame, raw: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Partitions observations by series, unless the ``raw`` rows they come from have a heavy one.
+
+    One shuffle then serves both a grouping by position and the windows over each series after it.
+    With a heavy series the rows are left where they are, so that the grouping combines its copies
+    within each task first, and only what remains of it is brought together.
+    """
+    coded = raw.where(F.col("code").isNotNull())
+    return rows if heavy_row_count(coded, ["index_code", "code"], max_rows) else rows.repartition(*SERIES)
 
 
 def precedence(carry: Sequence[str] = ("quantity",)) -> Column:
@@ -67,14 +82,16 @@ def precedence(carry: Sequence[str] = ("quantity",)) -> Column:
     return F.struct("loaded_at", "weight_pct", *carry)
 
 
-def positions(usable: DataFrame, carry: Sequence[str] = ("quantity",)) -> DataFrame:
-    """The trusted ``loaded_at``, ``weight_pct`` and ``carry`` columns per index, ticker and day.
-
-    Copies collapse within each task before the shuffle. Columns not carried are never read.
-    """
+def choose_positions(usable: DataFrame, carry: Sequence[str] = ("quantity",)) -> DataFrame:
+    """The trusted ``loaded_at``, ``weight_pct`` and ``carry`` columns per index, ticker and day."""
     return usable.groupBy(*POSITION).agg(F.max(precedence(carry)).alias("_best")).select(*POSITION, "_best.*")
 
 
+def positions(raw: DataFrame, carry: Sequence[str] = ("quantity",), spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
+    """The positions of a raw table. Columns that are not carried are never read."""
+    return choose_positions(by_series(usable_observations(raw, spec), raw), carry)
+
+
 def latest_positions(
     usable: DataFrame, group: Sequence[str] = ("index_code",), carry: Sequence[str] = ("quantity",)
 ) -> DataFrame:

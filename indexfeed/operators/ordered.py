@@ -1,36 +1,28 @@
 """Previous values, ranks and running sums within groups of any size.
 
-A window function sends each group to one task. These operators first count the groups, which reads
-only the key columns and combines on the map side. If all are light, the plan is that plain window.
-A heavy group is instead cut into consecutive slices of its order; the window runs per slice, and a
-small table with one row per slice carries values over the cuts.
+A window function sends each group to one task. These operators first look for heavy groups (see
+:mod:`indexfeed.operators.skew`). If there are none, the plan is that plain window. A heavy group is
+instead cut into consecutive slices of its order; the window runs per slice, and a small table with
+one row per slice carries values over the cuts.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from indexfeed.operators.joins import null_safe_join, rows_matching, rows_not_matching
+from indexfeed.operators.skew import MAX_GROUP_ROWS, heavy_groups, heavy_row_count
 from indexfeed.storage import materialize
 
 Order = Sequence[Column | str]
 
-# A group with more rows than this is heavy, and is cut into slices of about this size.
-MAX_GROUP_ROWS = 500_000
-
-# Together these bound every table broadcast here. A group left unsliced by the first limit holds
-# under 1/20,000 of all rows; beyond the second, slices grow instead of multiplying.
-MAX_HEAVY_GROUPS = 20_000
+# Beyond this number slices grow instead of multiplying. With the limit on heavy groups it bounds
+# every table that is broadcast here.
 MAX_SLICES = 50_000
 
 
-def heaviest(groups: DataFrame, size: str, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """The groups whose ``size`` exceeds ``max_rows``, few enough to broadcast."""
-    return groups.where(F.col(size) > max_rows).orderBy(F.desc(size), *keys).limit(MAX_HEAVY_GROUPS)
-
-
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -47,24 +39,23 @@ def with_previous(
         totals: Aggregates over the whole group to add as well; they share the same shuffle.
     """
 
-    def within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
+    def within(window: WindowSpec) -> dict[str, Column]:
+        return {new: F.lag(old).over(window) for new, old in columns.items()}
 
     def across(sliced: DataFrame) -> DataFrame:
         group = [*keys, "_slice"]
         in_slice = Window.partitionBy(*group).orderBy(*order)
         last_rows = sliced.withColumn("_next", F.lead("_slice").over(in_slice)).where("_next IS NULL")
         slices = Window.partitionBy(*keys).orderBy("_slice")
-        carried = last_rows.select(*group, F.lag(F.struct(*set(columns.values()))).over(slices).alias("_carried"))
-        lagged = within(sliced, group).withColumn("_opens", F.row_number().over(in_slice) == 1)
+        handed_on = [value.alias(new) for new, value in within(slices).items()]
+        carried = last_rows.select(*group, F.struct(*handed_on).alias("_carried"))
+        lagged = sliced.withColumns({**within(in_slice), "_opens": F.row_number().over(in_slice) == 1})
         joined = null_safe_join(lagged, F.broadcast(carried), group, "inner")
-        mended = {
-            new: F.when(F.col("_opens"), F.col("_carried")[old]).otherwise(F.col(new)) for new, old in columns.items()
-        }
+        mended = {new: F.when(F.col("_opens"), F.col("_carried")[new]).otherwise(F.col(new)) for new in columns}
         return joined.withColumns(mended).drop("_opens", "_carried")
 
-    return _by_group(df, keys, order, within, across, totals or {}, max_rows)
+    light, sliced = _slice_heavy_groups(df, keys, order, max_rows)
+    return _by_group(light, sliced, keys, order, within, across, totals or {})
 
 
 def with_running_sums(
@@ -74,16 +65,21 @@ def with_running_sums(
     sums: Mapping[str, Column],
     *,
     totals: Mapping[str, Column] | None = None,
+    sized_like: DataFrame | None = None,
     max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Adds the sums of non-null expressions over each group's rows up to and including this one.
 
-    ``order`` must leave no ties. ``totals`` are aggregates over the whole group to add as well.
+    Args:
+        order: Must leave no ties within a group.
+        totals: Aggregates over the whole group to add as well.
+        sized_like: Where to look for heavy groups if ``df`` is costly to compute twice: a table with
+            the same keys and groups at least as large.
     """
 
-    def within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+    def within(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(value).over(so_far) for name, value in sums.items()}
 
     def across(sliced: DataFrame) -> DataFrame:
         group = [*keys, "_slice"]
@@ -91,24 +87,17 @@ def with_running_sums(
         earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         offsets = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums]
         carried = per_slice.select(*group, F.struct(*offsets).alias("_carried"))
-        joined = null_safe_join(within(sliced, group), F.broadcast(carried), group, "inner")
+        summed = sliced.withColumns(within(Window.partitionBy(*group).orderBy(*order)))
+        joined = null_safe_join(summed, F.broadcast(carried), group, "inner")
         return joined.withColumns({name: F.col(name) + F.col("_carried")[name] for name in sums}).drop("_carried")
 
-    return _by_group(df, keys, order, within, across, totals or {}, max_rows)
+    light, sliced = _slice_heavy_groups(df, keys, order, max_rows, sized_like)
+    return _by_group(light, sliced, keys, order, within, across, totals or {})
 
 
-def with_rank(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    name: str,
-    *,
-    sums: Mapping[str, Column] | None = None,
-    totals: Mapping[str, Column] | None = None,
-    max_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Numbers each group's rows from 1 as a bigint, with optional running ``sums`` and ``totals``."""
-    return with_running_sums(df, keys, order, {name: F.lit(1), **(sums or {})}, totals=totals, max_rows=max_rows)
+def with_rank(df: DataFrame, keys: Sequence[str], order: Order, name: str, **options) -> DataFrame:
+    """Numbers each group's rows from 1, as a bigint. Takes the options of :func:`with_running_sums`."""
+    return with_running_sums(df, keys, order, {name: F.lit(1)}, **options)
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str) -> DataFrame:
@@ -121,20 +110,18 @@ def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str
 
 
 def _by_group(
-    df: DataFrame,
+    light: DataFrame,
+    sliced: DataFrame | None,
     keys: Sequence[str],
     order: Order,
-    within: Callable[[DataFrame, Sequence[str]], DataFrame],
+    within: Callable[[WindowSpec], dict[str, Column]],
     across: Callable[[DataFrame], DataFrame],
     totals: Mapping[str, Column],
-    max_rows: int,
 ) -> DataFrame:
     """Applies ``within`` to the light groups and ``across`` to the slices of the heavy ones."""
-    light, sliced = _slice_heavy_groups(df, keys, order, max_rows)
-    whole_group = (
-        Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    result = within(light, keys).withColumns({name: total.over(whole_group) for name, total in totals.items()})
+    window = Window.partitionBy(*keys).orderBy(*order)
+    whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    result = light.withColumns(within(window) | {name: total.over(whole_group) for name, total in totals.items()})
     if sliced is None:
         return result
     heavy = across(sliced).drop("_slice")
@@ -145,14 +132,14 @@ def _by_group(
 
 
 def _slice_heavy_groups(
-    df: DataFrame, keys: Sequence[str], order: Order, max_rows: int
+    df: DataFrame, keys: Sequence[str], order: Order, max_rows: int, sized_like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of light groups, and those of heavy groups, if any, with their ``_slice`` number."""
-    heavy = heaviest(df.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows", keys, max_rows)
-    heavy_rows = heavy.agg(F.sum("_rows")).collect()[0][0]
+    measured = df if sized_like is None else sized_like
+    heavy_rows = heavy_row_count(measured, keys, max_rows)
     if not heavy_rows:
         return df, None
-    heavy = F.broadcast(materialize(heavy))
+    heavy = F.broadcast(materialize(heavy_groups(measured, keys, max_rows)))
     # Exact copies tie on every column, so the input partition cuts through them. Unlike a random
     # number it is the same when a lost task runs again. Cut points are sampled, hence the storing.
     sliced = (

@@ -6,11 +6,11 @@ steps AS (
     FROM (SELECT DISTINCT index_code, snapshot_date FROM positions)
     QUALIFY prev_date IS NOT NULL
 ),
-later AS (
+later AS MATERIALIZED (
     SELECT index_code, snapshot_date, prev_date, symbol, weight_pct, quantity
     FROM steps JOIN positions USING (index_code, snapshot_date)
 ),
-earlier AS (
+earlier AS MATERIALIZED (
     SELECT s.*, symbol, weight_pct AS prev_weight_pct, quantity AS prev_quantity
     FROM steps s JOIN positions p ON p.index_code = s.index_code AND p.snapshot_date = s.prev_date
 )

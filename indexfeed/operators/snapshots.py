@@ -50,10 +50,13 @@ def with_adjacent_snapshots(df: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_calendar(positions: DataFrame) -> DataFrame:
-    """One row per snapshot with the dates of the index's preceding and following snapshots."""
+def snapshot_calendar(usable: DataFrame) -> DataFrame:
+    """One row per snapshot with the dates of the index's preceding and following snapshots.
+
+    Positions give the same result, but usable observations need no shuffle of all their rows.
+    """
     return (
-        positions.select(*SNAPSHOT)
+        usable.select(*SNAPSHOT)
         .distinct()
         .withColumns(
             {
@@ -64,11 +67,11 @@ def snapshot_calendar(positions: DataFrame) -> DataFrame:
     )
 
 
-def membership_edges(positions: DataFrame) -> DataFrame:
+def membership_edges(positions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The positions that begin (``opens``) or end (``closes``) an unbroken stay in their index.
 
-    They carry the index's ``prev_date`` and ``next_date``, the series' ``seen_before``, and
-    ``position_no``, their number within the series.
+    They carry ``prev_date`` and ``next_date`` from the :func:`snapshot_calendar`, the series'
+    ``seen_before``, and ``position_no``, their number within the series.
     """
     linked = with_earlier(positions, ()).withColumns(
         {
@@ -78,12 +81,12 @@ def membership_edges(positions: DataFrame) -> DataFrame:
     )
     # No snapshot fits between consecutive days, so most rows need not be shuffled to the calendar.
     may_be_edge = ~gap_days("seen_after", "seen_before").eqNullSafe(2)
-    dated = lookup_join(linked.where(may_be_edge), snapshot_calendar(positions), SNAPSHOT)
+    dated = lookup_join(linked.where(may_be_edge), calendar, SNAPSHOT)
     edges = dated.withColumns({"opens": ~_held_before(), "closes": ~_held_after()})
     return edges.where(F.col("opens") | F.col("closes"))
 
 
-def membership_changes(positions: DataFrame, value: str) -> DataFrame:
+def membership_changes(positions: DataFrame, calendar: DataFrame, value: str) -> DataFrame:
     """One ``event`` per symbol that is in only one of two successive snapshots, with its ``value``.
 
     The event is ``entry``, ``re_entry`` or ``exit``, dated on the later of the two.
@@ -97,7 +100,7 @@ def membership_changes(positions: DataFrame, value: str) -> DataFrame:
             F.when(F.col("closes"), "exit").alias("event"),
         ),
     )
-    changes = membership_edges(positions).select(*SERIES, F.inline(events), value)
+    changes = membership_edges(positions, calendar).select(*SERIES, F.inline(events), value)
     return changes.dropna(subset=["event", "snapshot_date", "prev_date"])
 
 

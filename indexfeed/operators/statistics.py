@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from indexfeed.functions import wide_sum
 from indexfeed.operators.joins import null_safe_join
-from indexfeed.operators.ordered import MAX_GROUP_ROWS, heaviest
+from indexfeed.operators.skew import MAX_GROUP_ROWS, heaviest
 
 
 def stat_aggregates(value: str) -> dict[str, Column]:
@@ -42,7 +42,7 @@ def attach_stats(
     The statistics tell how common each key is, so the common ones are salted exactly as far as they
     need: their rows are dealt over several join partitions, each with a copy of the statistics.
     """
-    heavy = heaviest(stats, "obs_count", keys, max_rows)
+    heavy = heaviest(stats, keys, "obs_count", max_rows)
     salts = F.broadcast(heavy.select(*keys, F.ceil(F.col("obs_count") / max_rows).alias("_salts")))
     salt_count = F.coalesce("_salts", F.lit(1))
     dealt = null_safe_join(df, salts, keys, "left").withColumn("_salt", F.spark_partition_id() % salt_count)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indexfeed.operators.holdings import by_series
 from indexfeed.quality import files, timeliness, values
 from indexfeed.schemas import LINE_FIELDS
 from indexfeed.sources.dataset import Dataset
@@ -37,7 +38,8 @@ def strict_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one trusted position per index, ticker and day, and flag copies that disagree."""
-    return values.position_copies(Dataset(spark, data_dir).usable_observations())
+    data = Dataset(spark, data_dir)
+    return values.position_copies(by_series(data.usable_observations(), data.raw_holdings()))
 
 
 def reconcile_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from indexfeed.functions import comparable
 from indexfeed.operators.calendar import month_end_reach
 from indexfeed.operators.holdings import portfolios
 from indexfeed.operators.joins import lookup_join
-from indexfeed.operators.ordered import top_rows, with_rank
+from indexfeed.operators.ordered import top_rows, with_rank, with_running_sums
 from indexfeed.operators.snapshots import with_adjacent_snapshots, with_earlier
 from indexfeed.schemas import POSITION, SNAPSHOT
 from indexfeed.storage import materialize
@@ -29,9 +29,8 @@ def with_listing(positions: DataFrame, listings: DataFrame, how: str = "left") -
 def ranked_portfolios(portfolios: DataFrame) -> DataFrame:
     """Each index's positions with their ``weight_rank`` from 1 and the weight down to that rank."""
     held = materialize(portfolios.select(*POSITION, "quantity", "weight_pct"))
-    ranked = with_rank(
-        held, ["index_code"], heaviest_first(), "weight_rank", sums={"cumulative_pct": F.col("weight_pct")}
-    )
+    sums = {"weight_rank": F.lit(1), "cumulative_pct": F.col("weight_pct")}
+    ranked = with_running_sums(held, ["index_code"], heaviest_first(), sums)
     return ranked.withColumn("weight_rank", F.col("weight_rank").cast("int"))
 
 
@@ -45,12 +44,14 @@ def month_end_portfolios(usable: DataFrame, trading_days: DataFrame, max_age_day
     return portfolios(recent, ["as_of_date", "index_code"]).select("as_of_date", *POSITION, "quantity", "weight_pct")
 
 
-def top_holdings(positions: DataFrame, n: int = 10) -> DataFrame:
+def top_holdings(positions: DataFrame, n: int = 10, observed: DataFrame | None = None) -> DataFrame:
     """Each snapshot's ``n`` heaviest positions with their rank in the index's preceding snapshot.
 
-    ``prev_rank`` may be worse than ``n``, and is null for a symbol that was absent then.
+    ``prev_rank`` may be worse than ``n``, and is null for a symbol that was absent then. The
+    observations behind the positions, if given, are a cheaper place to look for heavy snapshots.
     """
-    ranked = with_rank(positions.select(*POSITION, "weight_pct"), SNAPSHOT, heaviest_first(), "weight_rank")
+    held = positions.select(*POSITION, "weight_pct")
+    ranked = with_rank(held, SNAPSHOT, heaviest_first(), "weight_rank", sized_like=observed)
     top = with_earlier(ranked, ["weight_rank"]).where(F.col("weight_rank") <= n)
     prev_rank = F.when(F.col("seen_before") == F.col("prev_date"), F.col("prev_weight_rank"))
     return with_adjacent_snapshots(top).select(
@@ -146,8 +147,8 @@ def capped_weights(portfolios: DataFrame, definitions: DataFrame, default_cap: i
     """
     weight, cap, size = F.col("weight_pct"), F.col("cap"), F.col("size")
     held = materialize(portfolios.where(weight > 0).select(*POSITION, "weight_pct"))
-    lightest_first = with_rank(
-        held, ["index_code"], ["weight_pct", "symbol"], "rank", sums={"uncapped": weight}, totals={"size": F.count("*")}
+    lightest_first = with_running_sums(
+        held, ["index_code"], [weight, "symbol"], {"rank": F.lit(1), "uncapped": weight}, totals={"size": F.count("*")}
     )
     capped_count = size - F.col("rank")
     factors = (

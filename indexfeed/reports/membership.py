@@ -14,22 +14,22 @@ from indexfeed.operators.snapshots import (
 from indexfeed.schemas import SERIES, SNAPSHOT
 
 
-def entries_and_exits(positions: DataFrame) -> DataFrame:
+def entries_and_exits(positions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The log of symbols that enter, re-enter or exit an index, derived from its full snapshots.
 
     A day without a snapshot causes no event. An exit carries the last weight, an entry the first.
     """
-    return membership_changes(positions, "weight_pct")
+    return membership_changes(positions, calendar, "weight_pct")
 
 
-def spells(positions: DataFrame) -> DataFrame:
+def spells(positions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The unbroken runs of an index's snapshots that hold a symbol, numbered per series.
 
     A spell is ``ongoing`` if it reaches the index's latest snapshot.
     """
     so_far = along_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        membership_edges(positions)
+        membership_edges(positions, calendar)
         .withColumn("spell_no", F.count_if("opens").over(so_far).cast("int"))
         .groupBy(*SERIES, "spell_no")
         .agg(

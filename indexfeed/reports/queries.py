@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indexfeed.operators.holdings import by_series
 from indexfeed.reports import composition, membership, series, similarity, sketches, tickers
 from indexfeed.sources.dataset import Dataset
 
@@ -19,7 +20,8 @@ def month_end_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten heaviest holdings of every index and day with their previous rank."""
-    return composition.top_holdings(Dataset(spark, data_dir).positions())
+    data = Dataset(spark, data_dir)
+    return composition.top_holdings(data.positions(), observed=data.observations())
 
 
 def weight_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +54,14 @@ def capped_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entries_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the log of securities entering, leaving and re-entering each index."""
-    return membership.entries_and_exits(Dataset(spark, data_dir).positions())
+    data = Dataset(spark, data_dir)
+    return membership.entries_and_exits(data.positions(), data.snapshot_calendar())
 
 
 def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the unbroken periods during which each security belonged to each index."""
-    return membership.spells(Dataset(spark, data_dir).positions())
+    data = Dataset(spark, data_dir)
+    return membership.spells(data.positions(), data.snapshot_calendar())
 
 
 def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,8 @@ def monthly_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each holding's quantity statistics as they stood on each day."""
-    return series.point_in_time_stats(Dataset(spark, data_dir).observations())
+    data = Dataset(spark, data_dir)
+    return series.point_in_time_stats(by_series(data.observations(), data.raw_holdings()))
 
 
 def rolling_weight_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +135,7 @@ def share_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_ticker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise ticker changes from the snapshots and say whether they were announced."""
     data = Dataset(spark, data_dir)
-    return tickers.inferred_changes(data.positions(["quantity"]), data.ticker_changes())
+    return tickers.inferred_changes(data.positions(["quantity"]), data.snapshot_calendar(), data.ticker_changes())
 
 
 def resolve_ticker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +158,7 @@ def overlap_with_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_holding_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the weights of each index's ten largest holdings move together."""
     data = Dataset(spark, data_dir)
-    return similarity.top_holding_correlations(data.positions(), data.portfolios())
+    return similarity.top_holding_correlations(data.positions(), data.snapshot_calendar(), data.portfolios())
 
 
 def similar_index_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from indexfeed.operators.joins import lookup_join
 from indexfeed.operators.neighbours import nearest_neighbours
 from indexfeed.operators.ordered import top_rows
 from indexfeed.operators.set_similarity import similar_groups, similar_pairs
-from indexfeed.operators.snapshots import snapshot_calendar, weight_move, with_earlier
+from indexfeed.operators.snapshots import weight_move, with_earlier
 from indexfeed.reports.composition import heaviest_first
 from indexfeed.schemas import POSITION, SERIES, SNAPSHOT
 from indexfeed.storage import materialize
@@ -66,7 +66,9 @@ def parent_overlap(positions: DataFrame, definitions: DataFrame) -> DataFrame:
     )
 
 
-def top_holding_correlations(positions: DataFrame, portfolios: DataFrame, n: int = 10, min_days: int = 20) -> DataFrame:
+def top_holding_correlations(
+    positions: DataFrame, calendar: DataFrame, portfolios: DataFrame, n: int = 10, min_days: int = 20
+) -> DataFrame:
     """The Pearson correlation of weight changes for each pair among an index's ``n`` heaviest symbols.
 
     Only changes between successive snapshots count, and only pairs with ``min_days`` of them in
@@ -76,7 +78,7 @@ def top_holding_correlations(positions: DataFrame, portfolios: DataFrame, n: int
     top = top_rows(portfolios, ["index_code"], heaviest_first(), n, "rank").select(*SERIES)
     steps = with_earlier(lookup_join(positions, top, SERIES, "left_semi"))
     changes = (
-        steps.join(snapshot_calendar(positions), SNAPSHOT)
+        steps.join(calendar, SNAPSHOT)
         .where(F.col("seen_before") == F.col("prev_date"))
         .groupBy(*SNAPSHOT)
         .agg(F.collect_list(F.struct("symbol", weight_move().alias("change"))).alias("changes"))

@@ -86,7 +86,7 @@ def split_candidates(positions: DataFrame) -> DataFrame:
     )
 
 
-def inferred_changes(positions: DataFrame, ticker_changes: DataFrame) -> DataFrame:
+def inferred_changes(positions: DataFrame, calendar: DataFrame, ticker_changes: DataFrame) -> DataFrame:
     """Ticker changes as the snapshots betray them: one symbol leaves, one enters, same quantity.
 
     A quantity that several leavers or entrants share proves nothing and is passed over, so there is
@@ -94,7 +94,7 @@ def inferred_changes(positions: DataFrame, ticker_changes: DataFrame) -> DataFra
     """
     left = F.col("event") == "exit"
     matches = (
-        membership_changes(positions, "quantity")
+        membership_changes(positions, calendar, "quantity")
         .where(F.col("quantity") > 0)
         .groupBy(*SNAPSHOT, "quantity")
         .agg(

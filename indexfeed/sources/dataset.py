@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from indexfeed import schemas
 from indexfeed.operators import holdings
+from indexfeed.operators.snapshots import snapshot_calendar
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,15 @@ class Dataset:
 
     def positions(self, carry: Sequence[str] = ()) -> DataFrame:
         """Positions with their weight, and with the ``carry`` columns that a report asks for."""
-        return holdings.positions(self.usable_observations(), carry)
+        return holdings.positions(self.raw_holdings(), carry)
 
     def portfolios(self, carry: Sequence[str] = ()) -> DataFrame:
         """Each index's latest positions with their weight and the ``carry`` columns."""
         return holdings.portfolios(self.usable_observations(), carry=carry)
 
+    def snapshot_calendar(self) -> DataFrame:
+        return snapshot_calendar(self.usable_observations())
+
     def raw_stream(self) -> DataFrame:
         return self._stream("raw_holdings", schemas.RAW)
 

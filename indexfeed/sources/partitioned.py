@@ -143,6 +143,7 @@ class PartitionedTable:
                 A key that has no new rows is thereby removed.
             any_partition: Look for the keys in the whole table instead of their own partitions.
         """
+        self._folder.create()
         self.recover()
         replaced = rows if replaced is None else replaced
         touched = self.partitions_of(replaced)

@@ -7,7 +7,13 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, Lo
 
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
 from indexfeed.functions import gap_days, value_change
-from indexfeed.operators.holdings import latest_positions, observations, positions, usable_observations, with_still_held
+from indexfeed.operators.holdings import (
+    choose_positions,
+    latest_positions,
+    observations,
+    usable_observations,
+    with_still_held,
+)
 from indexfeed.operators.joins import rows_matching, rows_not_matching
 from indexfeed.operators.snapshots import with_earlier
 from indexfeed.operators.statistics import key_stats
@@ -109,7 +115,7 @@ def start_weight_changes(
     def store(batch: DataFrame) -> None:
         table.recover()
         current.recover()
-        with staged(positions(usable_observations(batch, spec)), table.spark) as arrived:
+        with staged(choose_positions(usable_observations(batch, spec)), table.spark) as arrived:
             days = table.partitions_of(arrived)
             if days:
                 with staged(_changed_rows(table, current, arrived, min(days))) as changed:
@@ -141,7 +147,7 @@ def _changed_rows(table: PartitionedTable, current: PartitionedTable, arrived: D
     columns = [*POSITION, "weight_pct", "loaded_at"]
     rivals = arrived.select(columns).union(stored.select(columns)).unionByName(anchors, allowMissingColumns=True)
     linked = (
-        with_earlier(positions(rivals, carry=()))
+        with_earlier(choose_positions(rivals, carry=()))
         .where(F.col("snapshot_date") >= first_day)
         .withColumnRenamed("seen_before", "prev_date")
         .withColumns(
