@@ -12,7 +12,8 @@ TABLES = ("raw_holdings", "landing_files", "index_definitions", "listings", "tic
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table that the dataset folder has."""
-    connection = duckdb.connect()
+    # Without a folder to spill to, a badly planned statement fails instead of filling the disk.
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     connection.sql("SET TimeZone = 'UTC'")
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
@@ -22,8 +23,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same columns, types and rows in any order. Doubles may differ by rounding noise."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Same columns, types and rows in any order, doubles up to rounding noise. Gives the row count."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
@@ -33,12 +34,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = (table.sort_by([(name, "ascending") for name in order]) for table in (actual, expected))
     for name in order:
         if not actual[name].equals(expected[name].cast(actual[name].type)):
-            for place, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
-                assert _same(got, wanted), f"{name}: {actual.take([place]).to_pylist()} != {expected.take([place]).to_pylist()}"
+            for place, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
+                assert _same(*pair), f"{name}: {_row(actual, place)} != {_row(expected, place)}"
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, without the time zone in which an engine happens to show timestamps."""
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
+
+
+def _row(table: pa.Table, place: int) -> dict:
+    return table.slice(place, 1).to_pylist()[0]
 
 
 def _same(got: object, wanted: object) -> bool:
