@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexfeed.feed import FeedSpec
-from indexfeed.plans.ingest import IngestReport, archive_landing, ingest, rebuild_raw
+from indexfeed.plans.ingest import IngestReport, archive_landing, ingest, rebuild_raw, restore_files
 from indexfeed.plans.publish import Publication, publish
 from indexfeed.plans.refine import merge_refined, refine_table
 from indexfeed.plans.workflow import run_daily, withdraw_closed_days
@@ -28,6 +28,7 @@ _REQUIRED_HELP = {
     "refined": "location of the refined table",
     "database": "database to publish in; created if missing",
     "table": "name to publish under",
+    "folder": "new folder for the files",
     "trading-days": "Parquet table with trade_date and is_open",
     "data": "dataset folder with raw_holdings.parquet and the other input tables",
 }
@@ -60,6 +61,11 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     rebuild_raw(spark, args.archive, args.raw, _spec(args))
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the archived files out as plain files."""
+    print(f"restored {restore_files(spark, args.archive, args.folder)} files")
+
+
 def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refine all raw history and replace the refined table."""
     options = {"partition_by": args.partition_by, "strict": args.strict, "quarantine_path": args.quarantine}
@@ -176,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--loaded-since", required=True, type=_moment, help="ISO time, UTC unless it says otherwise")
     add("archive", _archive, "archive", landing, feed)
     add("rebuild", _rebuild, "archive raw", feed)
+    add("restore", _restore, "archive folder")
     add("withdraw", _withdraw, "raw trading-days", feed)
     command = add("query", _query, "data")
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those that 'list' shows")

@@ -63,15 +63,15 @@ def usable_observations(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFr
     return parsed_once.where(F.col("weight_pct").isNotNull())
 
 
-def by_series(rows: DataFrame, raw: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Partitions observations by series, unless the ``raw`` rows they come from have a heavy one.
+def clustered(rows: DataFrame, raw: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Partitions observations by part of the position key, unless ``raw`` has a heavy group of it.
 
-    One shuffle then serves both a grouping by position and the windows over each series after it.
-    With a heavy series the rows are left where they are, so that the grouping combines its copies
-    within each task first, and only what remains of it is brought together.
+    One shuffle then serves both a grouping by position and the work per series or snapshot that
+    follows. If a group is heavy the rows are left where they are, so that the grouping combines
+    copies within each task first, and each later step spreads its own work.
     """
-    coded = raw.where(F.col("code").isNotNull())
-    return rows if heavy_row_count(coded, ["index_code", "code"], max_rows) else rows.repartition(*SERIES)
+    coded = raw.where(F.col("code").isNotNull()).withColumnRenamed("code", "symbol")
+    return rows if heavy_row_count(coded, keys, max_rows) else rows.repartition(*keys)
 
 
 def precedence(carry: Sequence[str] = ("quantity",)) -> Column:
@@ -87,9 +87,14 @@ def choose_positions(usable: DataFrame, carry: Sequence[str] = ("quantity",)) ->
     return usable.groupBy(*POSITION).agg(F.max(precedence(carry)).alias("_best")).select(*POSITION, "_best.*")
 
 
-def positions(raw: DataFrame, carry: Sequence[str] = ("quantity",), spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
-    """The positions of a raw table. Columns that are not carried are never read."""
-    return choose_positions(by_series(usable_observations(raw, spec), raw), carry)
+def positions(
+    raw: DataFrame, carry: Sequence[str] = ("quantity",), spec: FeedSpec = DEFAULT_FEED, by: Sequence[str] = SERIES
+) -> DataFrame:
+    """The positions of a raw table. Columns that are not carried are never read.
+
+    ``by`` names the grouping that the caller needs next. It saves a shuffle and changes no row.
+    """
+    return choose_positions(clustered(usable_observations(raw, spec), raw, by), carry)
 
 
 def latest_positions(

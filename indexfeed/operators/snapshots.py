@@ -86,8 +86,8 @@ def membership_edges(positions: DataFrame, calendar: DataFrame) -> DataFrame:
     return edges.where(F.col("opens") | F.col("closes"))
 
 
-def membership_changes(positions: DataFrame, calendar: DataFrame, value: str) -> DataFrame:
-    """One ``event`` per symbol that is in only one of two successive snapshots, with its ``value``.
+def membership_changes(positions: DataFrame, calendar: DataFrame, *values: str) -> DataFrame:
+    """One ``event`` per symbol that is in only one of two successive snapshots, with its ``values``.
 
     The event is ``entry``, ``re_entry`` or ``exit``, dated on the later of the two.
     """
@@ -100,7 +100,7 @@ def membership_changes(positions: DataFrame, calendar: DataFrame, value: str) ->
             F.when(F.col("closes"), "exit").alias("event"),
         ),
     )
-    changes = membership_edges(positions, calendar).select(*SERIES, F.inline(events), value)
+    changes = membership_edges(positions, calendar).select(*SERIES, F.inline(events), *values)
     return changes.dropna(subset=["event", "snapshot_date", "prev_date"])
 
 

@@ -11,7 +11,7 @@ from indexfeed.functions import file_date_token
 from indexfeed.operators.delimited import malformed_lines, raw_rows
 from indexfeed.operators.deliveries import feed_files, latest_deliveries, newer_deliveries, split_by_file_date
 from indexfeed.sources.archive import archive_files, read_archive
-from indexfeed.sources.landing import as_deliveries
+from indexfeed.sources.landing import as_deliveries, write_files
 from indexfeed.sources.raw import append_ledger, malformed_lines_table, raw_table, read_ledger
 from indexfeed.storage import Folder, require_apart, staged, unique_name
 
@@ -101,14 +101,17 @@ def ingest(
 def rebuild_raw(spark: SparkSession, archive_path: str, raw_path: str, spec: FeedSpec = DEFAULT_FEED) -> None:
     """Replaces the whole raw table and its ledger with what the archived files give."""
     require_apart(spark, archive_path, raw_path)
-    if not Folder(spark, archive_path).exists():
-        raise FileNotFoundError(f"there is no archive at {archive_path}")
     files = feed_files(read_archive(spark, archive_path), spec)
     accepted, _ = split_by_file_date(files, spec.name_pattern)
     raw_table(spark, raw_path).overwrite(raw_rows(accepted, spec))
     _record(files, raw_path, unique_name(), spec)
 
 
+def restore_files(spark: SparkSession, archive_path: str, folder: str) -> int:
+    """Writes the archived files, byte for byte, into a new folder and says how many there are."""
+    return write_files(read_archive(spark, archive_path), folder)
+
+
 def rejected_files(spark: SparkSession, raw_path: str) -> DataFrame:
     """The ``file_name`` of every delivery that was ever rejected on its way into a raw table."""
     return read_ledger(spark, raw_path).where(~F.col("converted")).select("file_name").distinct()

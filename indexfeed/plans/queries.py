@@ -17,7 +17,7 @@ from indexfeed.operators.holdings import observations, typed_rows
 from indexfeed.operators.inspection import describe_schema
 from indexfeed.operators.joins import lookup_join, null_safe_join
 from indexfeed.operators.statistics import attach_stats, key_stats
-from indexfeed.plans.ingest import archive_landing, ingest, rebuild_raw
+from indexfeed.plans.ingest import archive_landing, ingest, rebuild_raw, restore_files
 from indexfeed.plans.publish import publish
 from indexfeed.plans.refine import merge_refined, preview_refined, refine, refine_table
 from indexfeed.plans.workflow import refine_and_publish, run_daily, withdraw_closed_days
@@ -25,6 +25,7 @@ from indexfeed.schemas import LINE_FIELDS, REFINED, SERIES, SNAPSHOT
 from indexfeed.sources.archive import read_archive
 from indexfeed.sources.catalog import ensure_database, registered_dates
 from indexfeed.sources.dataset import Dataset
+from indexfeed.sources.landing import scan_landing
 from indexfeed.sources.raw import malformed_lines_table, read_ledger, read_raw, write_raw
 from indexfeed.sources.refined import read_refined, refined_days, write_refined
 from indexfeed.storage import materialize, scratch_folder, unique_name
@@ -70,6 +71,16 @@ def archive_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, work.archive).select("file_name", "file_id", "length", "sha256")
 
 
+def restore_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the landed files, write them out as plain files again and list that folder."""
+    work, folder = _Workspace.create(spark), scratch_folder(spark)
+    archive_landing(spark, Dataset(spark, data_dir).landing_files(), work.archive)
+    restore_files(spark, work.archive, folder)
+    return scan_landing(spark, folder, "*").select(
+        "file_name", F.octet_length("content").cast("bigint").alias("length"), F.sha2("content", 256).alias("sha256")
+    )
+
+
 def ingest_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed files into an empty raw table and return its rows."""
     work = _Workspace.create(spark)

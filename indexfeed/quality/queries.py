@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexfeed.operators.holdings import by_series
+from indexfeed.operators.holdings import clustered
 from indexfeed.quality import files, timeliness, values
-from indexfeed.schemas import LINE_FIELDS
+from indexfeed.schemas import LINE_FIELDS, SERIES
 from indexfeed.sources.dataset import Dataset
 from indexfeed.storage import scratch_folder
 
@@ -39,7 +39,12 @@ def strict_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one trusted position per index, ticker and day, and flag copies that disagree."""
     data = Dataset(spark, data_dir)
-    return values.position_copies(by_series(data.usable_observations(), data.raw_holdings()))
+    return values.position_copies(clustered(data.usable_observations(), data.raw_holdings(), SERIES))
+
+
+def restated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the positions that a later load changed, with the values that were known first."""
+    return values.restatements(Dataset(spark, data_dir).usable_observations())
 
 
 def reconcile_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:

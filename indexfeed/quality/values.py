@@ -70,6 +70,31 @@ def position_copies(usable: DataFrame) -> DataFrame:
     )
 
 
+def restatements(usable: DataFrame) -> DataFrame:
+    """The positions whose trusted weight or quantity is not what their first load said.
+
+    Whoever read the table between ``first_loaded_at`` and ``loaded_at`` saw other numbers than a
+    back-test sees today. Rivals within one load are settled as for any position.
+    """
+    values = F.struct("weight_pct", "quantity")
+    return (
+        usable.groupBy(*POSITION)
+        .agg(
+            F.max(F.struct(-F.unix_micros("loaded_at"), values.alias("values"), "loaded_at")).alias("first"),
+            F.max(F.struct("loaded_at", values.alias("values"))).alias("last"),
+        )
+        .where(F.col("first.values") != F.col("last.values"))
+        .select(
+            *POSITION,
+            F.col("first.loaded_at").alias("first_loaded_at"),
+            F.col("first.values.weight_pct").alias("first_weight_pct"),
+            F.col("first.values.quantity").alias("first_quantity"),
+            "last.loaded_at",
+            "last.values.*",
+        )
+    )
+
+
 def reconcile_totals(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     """Compares each file's holdings with the total row that the file itself states.
 

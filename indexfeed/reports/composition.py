@@ -111,18 +111,16 @@ def sector_weights(positions: DataFrame, listings: DataFrame) -> DataFrame:
     ``row_level`` tells the subtotal (``index``) from the row of unknown sectors (``sector``), as both
     have a null sector.
     """
-    level = F.when(F.grouping("sector") == 1, "index").otherwise("sector")
-    return (
-        with_listing(positions, listings)
-        .groupingSets([[*SNAPSHOT, "sector"], SNAPSHOT], *SNAPSHOT, "sector")
-        .agg(
-            level.alias("row_level"),
-            F.count("*").alias("holding_count"),
-            F.count_distinct("issuer_id").alias("issuer_count"),
-            F.sum("weight_pct").alias("weight_pct"),
-        )
-        .select(*SNAPSHOT, "row_level", "sector", "holding_count", "issuer_count", "weight_pct")
-    )
+    listed = with_listing(positions, listings)
+    measures = [
+        F.count("*").alias("holding_count"),
+        F.count_distinct("issuer_id").alias("issuer_count"),
+        F.sum("weight_pct").alias("weight_pct"),
+    ]
+    # Two groupings reuse a partitioning by snapshot, which grouping sets would throw away.
+    sectors = listed.groupBy(*SNAPSHOT, F.lit("sector").alias("row_level"), "sector").agg(*measures)
+    subtotals = listed.groupBy(*SNAPSHOT, F.lit("index").alias("row_level")).agg(*measures)
+    return sectors.unionByName(subtotals, allowMissingColumns=True)
 
 
 def issuer_cap_breaches(positions: DataFrame, listings: DataFrame, definitions: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexfeed.functions import gap_days, month_start
+from indexfeed.operators.joins import lookup_join
 from indexfeed.operators.snapshots import (
     along_index,
     along_series,
     compare_snapshots,
     membership_changes,
     membership_edges,
+    with_earlier,
 )
-from indexfeed.schemas import SERIES, SNAPSHOT
+from indexfeed.schemas import POSITION, SERIES, SNAPSHOT
 
 
 def entries_and_exits(positions: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -77,6 +79,35 @@ def rebalances(positions: DataFrame) -> DataFrame:
     )
 
 
+def tracking_trades(positions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The changes of theoretical quantity between successive snapshots, valued in index weight.
+
+    Most of a weight's movement is price drift, which a tracking fund follows by doing nothing. It
+    has to trade only for an ``entry``, an ``exit``, or an ``increase`` or ``decrease`` of quantity.
+    ``trade_pct`` values the shares traded at the later snapshot's weight per share, and an exit at
+    its last weight. A share split shows as an increase, since the files do not mark it. Entries and
+    exits without a positive quantity, and changes from or to one, are left out.
+    """
+    now, before, weight = F.col("quantity"), F.col("prev_quantity"), F.col("weight_pct")
+    leaves = F.col("event") == "exit"
+    swapped = membership_changes(positions, calendar, "quantity", "weight_pct").select(
+        *POSITION,
+        F.when(leaves, "exit").otherwise("entry").alias("action"),
+        F.when(leaves, now).otherwise(0).alias("prev_quantity"),
+        F.when(leaves, 0).otherwise(now).alias("quantity"),
+        F.when(leaves, -weight).otherwise(weight).alias("trade_pct"),
+    )
+    changed = with_earlier(positions, ["quantity"]).where((now > 0) & (before > 0) & (now != before))
+    resized = (
+        lookup_join(changed, calendar, SNAPSHOT)
+        .where(F.col("seen_before") == F.col("prev_date"))
+        .withColumns(
+            {"action": F.when(now > before, "increase").otherwise("decrease"), "trade_pct": weight * (now - before) / now}
+        )
+    )
+    return swapped.where((now > 0) | (before > 0)).union(resized.select(swapped.columns))
+
+
 def monthly_fact_sheets(positions: DataFrame, definitions: DataFrame) -> DataFrame:
     """Per index and month its coverage, size, closing top holding and change of members.
 

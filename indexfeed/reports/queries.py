@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexfeed.operators.holdings import by_series
+from indexfeed.operators.holdings import clustered
 from indexfeed.reports import composition, membership, series, similarity, sketches, tickers
+from indexfeed.schemas import SERIES, SNAPSHOT, TICKER_DAY
 from indexfeed.sources.dataset import Dataset
 
 
@@ -21,29 +22,29 @@ def month_end_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten heaviest holdings of every index and day with their previous rank."""
     data = Dataset(spark, data_dir)
-    return composition.top_holdings(data.positions(), observed=data.observations())
+    return composition.top_holdings(data.positions(by=SNAPSHOT), observed=data.observations())
 
 
 def weight_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how concentrated each index is from day to day."""
-    return composition.concentration(Dataset(spark, data_dir).positions())
+    return composition.concentration(Dataset(spark, data_dir).positions(by=SNAPSHOT))
 
 
 def share_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each index's daily weight into common shares, preferred shares, units and the rest."""
-    return composition.share_class_mix(Dataset(spark, data_dir).positions(["quantity", "share_class"]))
+    return composition.share_class_mix(Dataset(spark, data_dir).positions(["quantity", "share_class"], by=SNAPSHOT))
 
 
 def sector_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll holdings up to sectors for every index and day, with subtotals."""
     data = Dataset(spark, data_dir)
-    return composition.sector_weights(data.positions(), data.listings())
+    return composition.sector_weights(data.positions(by=SNAPSHOT), data.listings())
 
 
 def issuer_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the days on which one company exceeded an index's weight cap."""
     data = Dataset(spark, data_dir)
-    return composition.issuer_cap_breaches(data.positions(), data.listings(), data.index_definitions())
+    return composition.issuer_cap_breaches(data.positions(by=SNAPSHOT), data.listings(), data.index_definitions())
 
 
 def capped_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,12 @@ def rebalance_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.rebalances(Dataset(spark, data_dir).positions(["quantity"]))
 
 
+def rebalance_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what a fund that tracks an index has to buy and sell when its portfolio changes."""
+    data = Dataset(spark, data_dir)
+    return membership.tracking_trades(data.positions(["quantity"]), data.snapshot_calendar())
+
+
 def monthly_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce each index's monthly fact sheet."""
     data = Dataset(spark, data_dir)
@@ -83,7 +90,7 @@ def monthly_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each holding's quantity statistics as they stood on each day."""
     data = Dataset(spark, data_dir)
-    return series.point_in_time_stats(by_series(data.observations(), data.raw_holdings()))
+    return series.point_in_time_stats(clustered(data.observations(), data.raw_holdings(), SERIES))
 
 
 def rolling_weight_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +126,7 @@ def biggest_weight_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_index_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every ticker and day how many indexes hold it and where it weighs most."""
-    return tickers.index_exposure(Dataset(spark, data_dir).positions(["quantity"]))
+    return tickers.index_exposure(Dataset(spark, data_dir).positions(["quantity"], by=TICKER_DAY))
 
 
 def attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +159,7 @@ def history_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlap_with_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure day by day how closely each index follows the index it derives from."""
     data = Dataset(spark, data_dir)
-    return similarity.parent_overlap(data.positions(), data.index_definitions())
+    return similarity.parent_overlap(data.positions(by=SNAPSHOT), data.index_definitions())
 
 
 def top_holding_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,11 @@
+SELECT index_code, symbol, snapshot_date,
+       CASE WHEN weight_pct IS NULL THEN 'exit'
+            WHEN prev_weight_pct IS NULL THEN 'entry'
+            WHEN s.quantity > s.prev_quantity THEN 'increase'
+            ELSE 'decrease' END AS action,
+       coalesce(s.prev_quantity, 0) AS prev_quantity, coalesce(s.quantity, 0) AS quantity,
+       coalesce(weight_pct * (coalesce(s.quantity, 0) - coalesce(s.prev_quantity, 0)) / s.quantity, -prev_weight_pct)
+           AS trade_pct
+FROM {snapshot_steps} s
+WHERE (weight_pct IS NULL OR s.quantity > 0) AND (prev_weight_pct IS NULL OR s.prev_quantity > 0)
+  AND s.quantity IS DISTINCT FROM s.prev_quantity

@@ -76,7 +76,7 @@ def top_holding_correlations(
     the cut to ``n`` symbols, so their number per snapshot is fixed.
     """
     top = top_rows(portfolios, ["index_code"], heaviest_first(), n, "rank").select(*SERIES)
-    steps = with_earlier(lookup_join(positions, top, SERIES, "left_semi"))
+    steps = with_earlier(positions.join(top, SERIES, "left_semi"))
     changes = (
         steps.join(calendar, SNAPSHOT)
         .where(F.col("seen_before") == F.col("prev_date"))

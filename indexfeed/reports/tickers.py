@@ -8,7 +8,7 @@ from indexfeed.operators.graphs import chain_ends
 from indexfeed.operators.joins import lookup_join
 from indexfeed.operators.ordered import with_running_sums
 from indexfeed.operators.snapshots import membership_changes, with_earlier
-from indexfeed.schemas import SNAPSHOT
+from indexfeed.schemas import SNAPSHOT, TICKER_DAY
 from indexfeed.storage import materialize
 
 # A split at least about doubles or halves the quantity and leaves the weight in this range of ratios.
@@ -16,8 +16,6 @@ SPLIT_RATIO = 1.9
 REVERSE_SPLIT_RATIO = 0.55
 STEADY_WEIGHT_RATIOS = (0.8, 1.25)
 
-_TICKER_DAY = ["symbol", "snapshot_date"]
-
 
 def _along_ticker() -> WindowSpec:
     """A ticker's rows in date order, for tables with one row per ticker and day."""
@@ -26,7 +24,7 @@ def _along_ticker() -> WindowSpec:
 
 def index_exposure(positions: DataFrame) -> DataFrame:
     """For each ticker and day how many indexes hold it, with what weight, and where it weighs most."""
-    days = positions.groupBy(*_TICKER_DAY).agg(
+    days = positions.groupBy(*TICKER_DAY).agg(
         F.count("*").alias("index_count"),
         F.avg("weight_pct").alias("mean_weight"),
         F.max("weight_pct").alias("max_weight"),
@@ -44,7 +42,7 @@ def attribute_versions(observed: DataFrame) -> DataFrame:
     """
     votes = observed.dropna(subset=["snapshot_date", "name", "share_class"])
     winner = F.min(F.struct(-F.col("count"), F.struct("name", "share_class").alias("label")))["label"]
-    labels = votes.groupBy(*_TICKER_DAY, "name", "share_class").count().groupBy(*_TICKER_DAY).agg(winner.alias("label"))
+    labels = votes.groupBy(*TICKER_DAY, "name", "share_class").count().groupBy(*TICKER_DAY).agg(winner.alias("label"))
     changed = ~F.col("label").eqNullSafe(F.lag("label").over(_along_ticker()))
     return (
         labels.withColumn("changed", changed)
@@ -69,19 +67,19 @@ def split_candidates(positions: DataFrame) -> DataFrame:
     values = ["quantity", "weight_pct", "prev_quantity", "prev_weight_pct"]
     steps = with_earlier(positions, ["quantity", "weight_pct"]).where(" AND ".join(f"{name} > 0" for name in values))
     ratio = F.col("quantity") / F.col("prev_quantity")
-    leaps = (comparable(ratio) >= SPLIT_RATIO) | (comparable(ratio) <= REVERSE_SPLIT_RATIO)
+    leaps = (ratio != 1) & ((comparable(ratio) >= SPLIT_RATIO) | (comparable(ratio) <= REVERSE_SPLIT_RATIO))
     steady = comparable(F.col("weight_pct") / F.col("prev_weight_pct")).between(*STEADY_WEIGHT_RATIOS)
-    counts = materialize(steps.groupBy(*_TICKER_DAY, F.when(leaps & steady, ratio).alias("ratio")).count())
+    counts = materialize(steps.groupBy(*TICKER_DAY, F.when(leaps & steady, ratio).alias("ratio")).count())
 
     count, through, jump_count = F.col("count"), F.col("through"), F.col("jump_count")
     jumps = F.when(F.col("ratio").isNotNull(), count).otherwise(0)
     counted = with_running_sums(
-        counts, _TICKER_DAY, ["ratio"], {"through": jumps}, totals={"step_count": F.sum(count), "jump_count": F.sum(jumps)}
+        counts, TICKER_DAY, ["ratio"], {"through": jumps}, totals={"step_count": F.sum(count), "jump_count": F.sum(jumps)}
     )
     is_middle = (2 * through >= jump_count) & (2 * (through - count) <= jump_count)
     return (
         counted.where(F.col("ratio").isNotNull() & is_middle)
-        .groupBy(*_TICKER_DAY, "step_count", "jump_count")
+        .groupBy(*TICKER_DAY, "step_count", "jump_count")
         .agg(F.avg("ratio").alias("median_ratio"))
     )
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 # A series is one ticker in one index, a snapshot one index on one day, a position their crossing.
 SERIES = ["index_code", "symbol"]
 SNAPSHOT = ["index_code", "snapshot_date"]
+TICKER_DAY = ["symbol", "snapshot_date"]
 POSITION = ["index_code", "symbol", "snapshot_date"]
 
 # The fields of a data line, in file order.

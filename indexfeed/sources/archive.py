@@ -12,6 +12,7 @@ from indexfeed.functions import file_date_token
 from indexfeed.operators.deliveries import newer_deliveries
 from indexfeed.schemas import ARCHIVE
 from indexfeed.sources.partitioned import PartitionedTable
+from indexfeed.storage import Folder
 
 
 def archive_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -35,4 +36,7 @@ def archive_files(files: DataFrame, path: str, spec: FeedSpec = DEFAULT_FEED) ->
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All archived files. A missing location is an error, never an empty archive."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there is no archive at {path}")
     return archive_table(spark, path).read()

@@ -45,9 +45,9 @@ class Dataset:
     def usable_observations(self) -> DataFrame:
         return holdings.usable_observations(self.raw_holdings())
 
-    def positions(self, carry: Sequence[str] = ()) -> DataFrame:
+    def positions(self, carry: Sequence[str] = (), by: Sequence[str] = schemas.SERIES) -> DataFrame:
         """Positions with their weight, and with the ``carry`` columns that a report asks for."""
-        return holdings.positions(self.raw_holdings(), carry)
+        return holdings.positions(self.raw_holdings(), carry, by=by)
 
     def portfolios(self, carry: Sequence[str] = ()) -> DataFrame:
         """Each index's latest positions with their weight and the ``carry`` columns."""

@@ -1,10 +1,10 @@
-"""List a landing folder as a table of deliveries."""
+"""Folders of plain files: list one as a table of deliveries, or write such a table out."""
 
-import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +38,31 @@ def as_deliveries(spark: SparkSession, landing: str | DataFrame, glob: str = "*"
     return landing if isinstance(landing, DataFrame) else scan_landing(spark, landing, glob)
 
 
+def write_files(files: DataFrame, path: str) -> int:
+    """Writes each row's ``content`` under its ``file_name`` into a new folder and counts the files.
+
+    Names must be distinct. A task that runs again writes the same bytes over its earlier attempt.
+    """
+    folder = Folder(files.sparkSession, path)
+    if folder.exists():
+        raise FileExistsError(f"{path} exists already; files are only written into a new folder")
+    escaping = files.where(F.col("file_name").contains("/") | F.col("file_name").isin("", ".", "..")).first()
+    if escaping:
+        raise ValueError(f"{escaping.file_name!r} is not the name of a file within a folder")
+    folder.create()
+    folder_uri = folder.arrow_uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            for name, content in zip(*batch.to_pydict().values(), strict=True):
+                with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                    stream.write(content)
+            yield batch.select(["file_name"])
+
+    return files.select("file_name", "content").mapInArrow(write, "file_name string").count()
+
+
 def _visible_files(spark: SparkSession, folder: Folder, glob: str) -> DataFrame:
     # A recursive lookup turns off partition discovery. Files below the folder are then told by the
     # depth of their path, a metadata filter that Spark applies before it opens them.
@@ -64,12 +89,10 @@ def _spark_skips(entry: FileEntry) -> bool:
 
 
 def _overlooked_files(spark: SparkSession, folder: Folder, entries: list[FileEntry]) -> DataFrame:
-    """Reads the given files in tasks through Arrow, which knows S3 only by its plain scheme."""
-    folder_uri = re.sub(r"^s3[an]:", "s3:", folder.encoded_uri)
+    """Reads the given files in tasks through Arrow."""
+    folder_uri = folder.arrow_uri
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
         for batch in batches:
             for name, length, modified_ms in zip(*batch.to_pydict().values(), strict=True):
                 content = b""

@@ -1,6 +1,7 @@
 """Folders on the cluster's shared file system, and scratch space for intermediate tables."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
@@ -36,9 +37,9 @@ class Folder:
         return Folder(self._spark, f"{self.uri}/{name}")
 
     @property
-    def encoded_uri(self) -> str:
-        """The location with special characters percent-encoded, as other libraries expect it."""
-        return self._path.toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The location as Arrow's file systems take it: percent-encoded, and S3 by its plain scheme."""
+        return re.sub(r"^s3[an]:", "s3:", self._path.toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -54,6 +54,20 @@ def test_archive_keeps_unchanged_bytes_and_replaces_only_a_newer_delivery(spark,
     assert all(row.sha256 == hashlib.sha256(row.content).hexdigest() for row in copies)
 
 
+def test_restoring_gives_the_landed_bytes_back_in_a_new_folder_only(spark, tmp_path):
+    files = {"ADia_01-02-25.csv": bytes(range(256)), "empty.csv": b"", "_ação (1).gz": b"not compressed"}
+    archive, restored = str(tmp_path / "archive"), tmp_path / "restored é"
+    job.archive_landing(spark, land(tmp_path / "landing", files), archive)
+    assert job.restore_files(spark, archive, str(restored)) == 3
+    assert {path.name: path.read_bytes() for path in restored.iterdir()} == files
+    with pytest.raises(FileExistsError):
+        job.restore_files(spark, archive, str(restored))
+
+    job.archive_landing(spark, delivery_frame(spark, [delivery(1, "../outside.csv", b"x")]), archive)
+    with pytest.raises(ValueError, match="outside.csv"):
+        job.restore_files(spark, archive, str(tmp_path / "second"))
+
+
 def test_undated_names_are_archived_and_reported_but_stop_nothing(spark, tmp_path, places):
     extra = {"DEMODia_03-02-25 (1).csv": ["X;X;ON;1;1"], "notes.txt": b"not part of the feed"}
     report = job.ingest(spark, land(tmp_path / "landing", THREE_DAYS | extra, line_end="\r\n"), *places)
