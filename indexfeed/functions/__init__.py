@@ -5,6 +5,7 @@ from indexfeed.functions.arithmetic import (
     exact_sum,
     gap_days,
     month_start,
+    set_fingerprint,
     utc_day,
     value_change,
     wide_sum,
@@ -35,6 +36,7 @@ __all__ = [
     "parse_date",
     "parse_decimal",
     "parse_grouped_int",
+    "set_fingerprint",
     "split_fields",
     "utc_day",
     "value_change",

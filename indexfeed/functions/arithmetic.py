@@ -34,6 +34,13 @@ def exact_sum(value: Column) -> Column:
     return wide_sum(value).try_cast("bigint")
 
 
+def set_fingerprint(element: Column) -> Column:
+    """Aggregate: the size and a 120-bit digest of a set of texts, the same in whatever order they come."""
+    digest = F.sha2(element, 256)
+    halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint") for start in (1, 16)]
+    return F.concat_ws(":", F.count("*"), *map(wide_sum, halves))
+
+
 def utc_day(moment: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))

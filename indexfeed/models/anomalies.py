@@ -38,7 +38,10 @@ def snapshot_scores(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     # An index has one row per date token here, so these windows are bounded by the calendar.
     index = Window.partitionBy("index_code")
     offsets = {name: F.abs(F.col(name) - F.median(name).over(index)) for name in LEAST_SPREAD}
-    spreads = {name: F.greatest(_MAD_TO_SIGMA * F.median(name).over(index), F.lit(least)) for name, least in LEAST_SPREAD.items()}
+    spreads = {
+        name: F.greatest(_MAD_TO_SIGMA * F.median(name).over(index), F.lit(least))
+        for name, least in LEAST_SPREAD.items()
+    }
     deviations = {name: F.coalesce(F.col(name) / spread, F.lit(0.0)) for name, spread in spreads.items()}
     scored = _measures(raw, spec).withColumns(offsets).withColumns(deviations)
 
@@ -46,7 +49,8 @@ def snapshot_scores(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     distance = F.sqrt(sum(F.col(name) * F.col(name) for name in LEAST_SPREAD))
     score = F.when(empty, MAX_SCORE).otherwise(F.least(distance, F.lit(MAX_SCORE)))
     worst = F.greatest(*(F.struct(F.col(name).alias("deviation"), F.lit(name).alias("name")) for name in LEAST_SPREAD))
-    reason = F.when(F.col("snapshot_date").isNull(), "unreadable_date").when(empty, "no_positions").otherwise(worst["name"])
+    undated = F.col("snapshot_date").isNull()
+    reason = F.when(undated, "unreadable_date").when(empty, "no_positions").otherwise(worst["name"])
     return scored.select(
         *SNAPSHOT,
         "date_token",
@@ -73,7 +77,12 @@ def _measures(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     compared = compare_snapshots(
         positions(raw, spec=spec),
         ["weight_pct", "quantity"],
-        common={"stayed": F.lit(1), "unchanged": (weight == before).cast("int"), "stayed_pct": weight, "jumps": F.pow(_unexplained_move(), 2)},
+        common={
+            "stayed": F.lit(1),
+            "unchanged": (weight == before).cast("int"),
+            "stayed_pct": weight,
+            "jumps": F.pow(_unexplained_move(), 2),
+        },
     )
     size, stayed = F.col("position_count"), F.col("stayed")
     return lines.join(compared, SNAPSHOT, "left").select(

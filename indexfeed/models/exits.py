@@ -50,7 +50,11 @@ def exit_cases(positions: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("index_code").orderBy("month")
     index_months = (
         series_months.groupBy(*_INDEX_MONTH)
-        .agg(F.min("first_date").alias("opening"), F.max("snapshot_date").alias("closing"), F.max("days").alias("most_days"))
+        .agg(
+            F.min("first_date").alias("opening"),
+            F.max("snapshot_date").alias("closing"),
+            F.max("days").alias("most_days"),
+        )
         .withColumn("reopening", F.lead("opening").over(by_month))
         .where(month_start("reopening") == F.add_months("month", 1))
     )

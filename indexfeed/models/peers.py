@@ -53,7 +53,10 @@ def _sector_mixes(portfolios: DataFrame, listings: DataFrame, sectors: list[str]
         .groupBy("index_code", F.coalesce("sector", F.lit(UNKNOWN_SECTOR)).alias("sector"))
         .agg(F.sum("weight_pct").alias("weight"))
         .groupBy("index_code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("sector", "weight"))).alias("weights"), F.sum("weight").alias("total"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("sector", "weight"))).alias("weights"),
+            F.sum("weight").alias("total"),
+        )
     )
     mix = F.transform(names, lambda name: F.coalesce(F.col("weights")[name], F.lit(0.0)) / F.col("total"))
     rounded = F.transform("mix", comparable)
@@ -81,7 +84,11 @@ def _cluster_means(mixes: DataFrame, cluster: Column, before: Column) -> tuple[d
         mixes.select(cluster.alias("cluster"), before.alias("before"), "mix")
         .select("cluster", "before", F.posexplode("mix").alias("sector", "share"))
         .groupBy("cluster", "sector")
-        .agg(F.avg("share").alias("mean"), F.count("*").alias("size"), F.count_if(F.col("cluster") != F.col("before")).alias("moved"))
+        .agg(
+            F.avg("share").alias("mean"),
+            F.count("*").alias("size"),
+            F.count_if(F.col("cluster") != F.col("before")).alias("moved"),
+        )
         .collect()
     )
     centres: dict[int, list[float]] = {}

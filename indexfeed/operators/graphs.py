@@ -61,7 +61,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Links each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("lower").alias("smallest"))
     moved = F.when(F.col("lower") == F.col("smallest"), F.col("node")).otherwise(F.col("lower"))
-    return lookup_join(edges, smallest, ["node"]).select(moved.alias("node"), F.col("smallest").alias("lower")).distinct()
+    relinked = lookup_join(edges, smallest, ["node"])
+    return relinked.select(moved.alias("node"), F.col("smallest").alias("lower")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

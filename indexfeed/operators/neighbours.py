@@ -6,11 +6,15 @@ values, with the same random numbers for all, so that similar vectors tend to dr
 Those that sort next to each other by their draws give a first graph of neighbours. It is then
 improved by trying the neighbours' neighbours (Dong et al., "Efficient K-Nearest Neighbor Graph
 Construction for Generic Similarity Measures"). Every similarity that is returned is the true cosine.
+
+Copies of one vector need no search, since they are each other's nearest neighbours. Only enough of
+them take part in it to be the neighbours of the other vectors.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indexfeed.functions import set_fingerprint
 from indexfeed.operators.joins import lookup_join
 from indexfeed.operators.ordered import top_rows, with_rank
 from indexfeed.storage import materialize
@@ -23,6 +27,9 @@ BLOCK_SIZE = 12
 # The graph keeps a few more neighbours than asked for, as stepping stones.
 SPARE_NEIGHBOURS = 3
 
+# Vectors of length 1 that agree to this many decimals are copies.
+EQUAL_DECIMALS = 12
+
 # The search ends with the first pass that renews no more than this share of the graph.
 SETTLED_SHARE = 0.1
 
@@ -30,17 +37,12 @@ SETTLED_SHARE = 0.1
 def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     """Rows ``(id, neighbour, similarity, rank)`` with up to ``k`` neighbours per vector, best first."""
     unit = materialize(_normalised(vectors))
-    kept = k + SPARE_NEIGHBOURS
-    graph = materialize(_best(_scored(_block_mates(unit), unit), kept))
-    while True:
-        onward = graph.select(F.col("node").alias("via"), "other")
-        two_steps = lookup_join(graph.select("node", F.col("other").alias("via")), onward, ["via"])
-        untried = _pairs(two_steps).join(_pairs(graph), ["node", "other"], "left_anti")
-        graph = materialize(_best(_scored(untried, unit).unionByName(graph.withColumn("new", F.lit(False)).drop("rank")), kept))
-        renewed, edges = graph.agg(F.count_if("new"), F.count("*")).collect()[0]
-        if renewed <= SETTLED_SHARE * edges:
-            break
-    return graph.where(F.col("rank") <= k).select("node.id", F.col("other.id").alias("neighbour"), "similarity", "rank")
+    settled = materialize(_surplus_copies(unit, k))
+    if not settled.isEmpty():
+        unit = materialize(unit.join(settled.where(F.col("rank") == 1), "node", "left_anti"))
+    searched = _neighbour_graph(unit, k + SPARE_NEIGHBOURS).where(F.col("rank") <= k)
+    edges = settled.unionByName(searched.drop("new"))
+    return edges.select("node.id", F.col("other.id").alias("neighbour"), "similarity", "rank")
 
 
 def _normalised(vectors: DataFrame) -> DataFrame:
@@ -52,10 +54,34 @@ def _normalised(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _surplus_copies(unit: DataFrame, k: int) -> DataFrame:
+    """For each copy of a vector beyond the first ``k + 1``, edges to the first ``k``."""
+    element = F.concat_ws(":", F.round("value", EQUAL_DECIMALS), "item")
+    shapes = unit.groupBy("node").agg(set_fingerprint(element).alias("shape"))
+    first = top_rows(shapes, ["shape"], ["node"], k + 1, "rank")
+    others = first.where(F.col("rank") <= k).withColumnRenamed("node", "other")
+    surplus = shapes.join(first, "node", "left_anti")
+    return lookup_join(surplus, others, ["shape"]).select("node", "other", F.lit(1.0).alias("similarity"), "rank")
+
+
+def _neighbour_graph(unit: DataFrame, degree: int) -> DataFrame:
+    """Each node's ``degree`` best edges, improved until a pass finds few that are ``new``."""
+    graph = materialize(_best(_scored(_block_mates(unit), unit), degree))
+    while True:
+        onward = graph.select(F.col("node").alias("via"), "other")
+        two_steps = lookup_join(graph.select("node", F.col("other").alias("via")), onward, ["via"])
+        untried = _pairs(two_steps).join(_pairs(graph), ["node", "other"], "left_anti")
+        known = graph.withColumn("new", F.lit(False)).drop("rank")
+        graph = materialize(_best(_scored(untried, unit).unionByName(known), degree))
+        renewed, edges = graph.agg(F.count_if("new"), F.count("*")).collect()[0]
+        if renewed <= SETTLED_SHARE * edges:
+            return graph
+
+
 def _draw(number: int) -> Column:
-    """Aggregate: the winner of an exponential race in which an item's speed is its squared value."""
+    """Aggregate: a hash of the winner of an exponential race in which an item's speed is its squared value."""
     uniform = (F.shiftrightunsigned(F.xxhash64("item", "ordering", F.lit(number)), 11) + 1) / 2.0**53
-    return F.min_by("item", F.try_divide(-F.log(uniform), F.pow("value", 2)))
+    return F.min_by(F.xxhash64("item"), F.try_divide(-F.log(uniform), F.pow("value", 2)))
 
 
 def _block_mates(unit: DataFrame) -> DataFrame:
@@ -71,7 +97,8 @@ def _block_mates(unit: DataFrame) -> DataFrame:
     placed = with_rank(drawn, bucket, [*draws[1:], "shuffled", "node"], "place", totals={"crowd": F.count("*")})
     block = F.floor((F.col("place") - 1) / F.col("crowd") * F.ceil(F.col("crowd") / BLOCK_SIZE))
     blocks = placed.groupBy(*bucket, block).agg(F.collect_list("node").alias("nodes"))
-    return _pairs(blocks.select(F.explode("nodes").alias("node"), "nodes").select("node", F.explode("nodes").alias("other")))
+    members = blocks.select(F.explode("nodes").alias("node"), "nodes")
+    return _pairs(members.select("node", F.explode("nodes").alias("other")))
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
@@ -85,12 +112,12 @@ def _scored(pairs: DataFrame, unit: DataFrame) -> DataFrame:
     others = unit.toDF("other", "item", "other_value")
     products = lookup_join(lookup_join(pairs, unit, ["node"]), others, ["other", "item"])
     cosine = F.least(F.sum(F.col("value") * F.col("other_value")), F.lit(1.0))
-    directions = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
+    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     return (
         products.groupBy("node", "other")
         .agg(cosine.alias("similarity"))
         .where(F.col("similarity") > 0)
-        .select(F.inline(directions), "similarity", F.lit(True).alias("new"))
+        .select(F.inline(F.array(F.struct("node", "other"), backwards)), "similarity", F.lit(True).alias("new"))
     )
 
 

@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexfeed.functions import wide_sum
+from indexfeed.functions import set_fingerprint
 from indexfeed.operators.graphs import connected_components
 from indexfeed.operators.joins import block_join, lookup_join
 from indexfeed.operators.ordered import with_rank
@@ -65,10 +65,7 @@ class _Sets:
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The distinct candidates that are similar, with ``a < b`` and their ``shared_count``."""
         a, b = (F.struct(F.col(side).alias("id"), F.col(f"size_{side}").alias("size")) for side in "ab")
-        first, second = F.least(a, b), F.greatest(a, b)
-        pairs = candidates.select(
-            first["id"].alias("a"), second["id"].alias("b"), first["size"].alias("size_a"), second["size"].alias("size_b")
-        ).distinct()
+        pairs = candidates.select(*_ordered_pair(a, b)).distinct()
         items_a = self.items.select(F.col("id").alias("a"), "item")
         items_b = self.items.select(F.col("id").alias("b"), "item")
         shared = lookup_join(lookup_join(pairs, items_a, ["a"]), items_b, ["b", "item"])
@@ -95,14 +92,8 @@ def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     # A link stands for every pair of a copy of one end with a copy of the other.
     expanded = block_join(lookup_join(links, copies_as("a"), ["a"]), copies_as("b"), "b", spread_by="copy_a")
-    first, second = F.least("copy_a", "copy_b"), F.greatest("copy_a", "copy_b")
-    return expanded.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b"))).select(
-        first["id"].alias("a"),
-        second["id"].alias("b"),
-        first["size"].alias("size_a"),
-        second["size"].alias("size_b"),
-        "shared_count",
-    )
+    distinct = expanded.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b")))
+    return distinct.select(*_ordered_pair(F.col("copy_a"), F.col("copy_b")), "shared_count")
 
 
 def similar_groups(members: DataFrame, threshold: Fraction, crowd: int = CROWDED_ITEM_SETS) -> DataFrame:
@@ -132,15 +123,17 @@ def similar_groups(members: DataFrame, threshold: Fraction, crowd: int = CROWDED
 
 
 def _equal_sets(members: DataFrame) -> DataFrame:
-    """Recognises equal sets by their size and a 120-bit fingerprint that ignores the order of items."""
-    digest = F.sha2(F.col("item").cast("string"), 256)
-    halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint") for start in (1, 16)]
-    fingerprint = ["size", "high", "low"]
-    sets = members.groupBy("id").agg(
-        F.count("*").alias("size"), wide_sum(halves[0]).alias("high"), wide_sum(halves[1]).alias("low")
-    )
-    representatives = sets.groupBy(*fingerprint).agg(F.min("id").alias("representative"))
-    return lookup_join(sets, representatives, fingerprint).select("id", "representative", "size")
+    """Each set's size and the smallest id among the sets that equal it."""
+    fingerprint = set_fingerprint(F.col("item").cast("string"))
+    sets = members.groupBy("id").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+    representatives = sets.groupBy("fingerprint").agg(F.min("id").alias("representative"))
+    return lookup_join(sets, representatives, ["fingerprint"]).select("id", "representative", "size")
+
+
+def _ordered_pair(one: Column, other: Column) -> list[Column]:
+    """Two structs of ``id`` and ``size`` as the columns ``a``, ``b``, ``size_a`` and ``size_b``, with ``a < b``."""
+    a, b = F.least(one, other), F.greatest(one, other)
+    return [a["id"].alias("a"), b["id"].alias("b"), a["size"].alias("size_a"), b["size"].alias("size_b")]
 
 
 def _as_side(items: DataFrame, side: str) -> DataFrame:

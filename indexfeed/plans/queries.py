@@ -252,8 +252,8 @@ def republish_after_withdrawal(
     refine_and_publish(spark, work.raw, work.refined, *names)
     after = spark.sql(f"SELECT snapshot_date, count(*) AS n, sum(obs_count) AS obs FROM {name} GROUP BY 1")
     listed = registered_dates(spark, name).withColumn("listed", F.lit(True))
-    compared = null_safe_join(null_safe_join(before, after, ["snapshot_date"], "left"), listed, ["snapshot_date"], "left")
-    return compared.select(
+    counted = null_safe_join(before, after, ["snapshot_date"], "left")
+    return null_safe_join(counted, listed, ["snapshot_date"], "left").select(
         "snapshot_date",
         "rows_before",
         F.coalesce("n", F.lit(0)).alias("rows_after"),

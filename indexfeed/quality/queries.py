@@ -44,7 +44,8 @@ def deduplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the positions that a later load changed, with the values that were known first."""
-    return values.restatements(Dataset(spark, data_dir).usable_observations())
+    data = Dataset(spark, data_dir)
+    return values.restatements(clustered(data.usable_observations(), data.raw_holdings(), SERIES))
 
 
 def reconcile_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:

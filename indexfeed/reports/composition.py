@@ -23,7 +23,8 @@ def heaviest_first() -> list[Column]:
 
 def with_listing(positions: DataFrame, listings: DataFrame, how: str = "left") -> DataFrame:
     """Adds the ``issuer_id`` and ``sector`` of each position's ticker."""
-    return lookup_join(positions, listings.select(F.col("code").alias("symbol"), "issuer_id", "sector"), ["symbol"], how)
+    listed = listings.select(F.col("code").alias("symbol"), "issuer_id", "sector")
+    return lookup_join(positions, listed, ["symbol"], how)
 
 
 def ranked_portfolios(portfolios: DataFrame) -> DataFrame:

@@ -70,12 +70,16 @@ def rebalances(positions: DataFrame) -> DataFrame:
     Quantities stay put between reviews, apart from the odd share split, while weights move daily.
     """
     now, before = F.col("quantity"), F.col("prev_quantity")
-    tests = {"common_count": now.isNotNull() & before.isNotNull(), "raised_count": now > before, "lowered_count": now < before}
-    compared = compare_snapshots(positions, ["quantity"], common={name: test.cast("int") for name, test in tests.items()})
+    counts = {
+        "common_count": (now.isNotNull() & before.isNotNull()).cast("int"),
+        "raised_count": (now > before).cast("int"),
+        "lowered_count": (now < before).cast("int"),
+    }
+    compared = compare_snapshots(positions, ["quantity"], common=counts)
     changed = F.col("raised_count") + F.col("lowered_count")
     last_rebalance = F.lag("snapshot_date").over(along_index())
     return compared.where((changed > 0) & (2 * changed >= F.col("common_count"))).select(
-        *SNAPSHOT, *tests, gap_days("snapshot_date", last_rebalance).alias("days_since_last")
+        *SNAPSHOT, *counts, gap_days("snapshot_date", last_rebalance).alias("days_since_last")
     )
 
 
@@ -101,9 +105,8 @@ def tracking_trades(positions: DataFrame, calendar: DataFrame) -> DataFrame:
     resized = (
         lookup_join(changed, calendar, SNAPSHOT)
         .where(F.col("seen_before") == F.col("prev_date"))
-        .withColumns(
-            {"action": F.when(now > before, "increase").otherwise("decrease"), "trade_pct": weight * (now - before) / now}
-        )
+        .withColumn("action", F.when(now > before, "increase").otherwise("decrease"))
+        .withColumn("trade_pct", weight * (now - before) / now)
     )
     return swapped.where((now > 0) | (before > 0)).union(resized.select(swapped.columns))
 

@@ -11,7 +11,7 @@ from indexfeed.operators.ordered import top_rows
 from indexfeed.operators.set_similarity import similar_groups, similar_pairs
 from indexfeed.operators.snapshots import weight_move, with_earlier
 from indexfeed.reports.composition import heaviest_first
-from indexfeed.schemas import POSITION, SERIES, SNAPSHOT
+from indexfeed.schemas import POSITION, SERIES, SNAPSHOT, TICKER_DAY
 from indexfeed.storage import materialize
 
 # Two indexes are near copies if they share this much of the members that are in either.
@@ -52,13 +52,15 @@ def parent_overlap(positions: DataFrame, definitions: DataFrame) -> DataFrame:
     spread over its symbols and never copied to each child.
     """
     held = positions.where(F.col("weight_pct") > 0).select(*POSITION, "weight_pct")
-    totals = materialize(held.groupBy(*SNAPSHOT).agg(F.count("*").alias("holding_count"), F.sum("weight_pct").alias("total")))
+    totals = materialize(
+        held.groupBy(*SNAPSHOT).agg(F.count("*").alias("holding_count"), F.sum("weight_pct").alias("total"))
+    )
     children = totals.join(definitions.select("index_code", "parent_code"), "index_code")
     parents = totals.toDF("parent_code", "snapshot_date", "parent_count", "parent_total")
     pairs = lookup_join(children, parents, ["parent_code", "snapshot_date"])
 
     parent_held = held.toDF("parent_code", "symbol", "snapshot_date", "parent_weight")
-    met = lookup_join(lookup_join(held, pairs, SNAPSHOT), parent_held, ["parent_code", "symbol", "snapshot_date"], "left")
+    met = lookup_join(lookup_join(held, pairs, SNAPSHOT), parent_held, ["parent_code", *TICKER_DAY], "left")
     parent_share = F.coalesce(F.col("parent_weight") / F.col("parent_total"), F.lit(0.0))
     shared = F.least(F.col("weight_pct") / F.col("total"), parent_share)
     return met.groupBy(*SNAPSHOT, "parent_code", "holding_count", "parent_count").agg(

@@ -38,7 +38,8 @@ def distinct_counts(observed: DataFrame) -> DataFrame:
             *(F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_LOG2)).alias(name) for name in counted),
         )
         .where(F.col("obs_count") > 0)
-        .select(level.alias("row_level"), F.coalesce("snapshot_date", "month").alias("period_start"), "obs_count", *counted)
+        .withColumns({"row_level": level, "period_start": F.coalesce("snapshot_date", "month")})
+        .select("row_level", "period_start", "obs_count", *counted)
     )
 
 

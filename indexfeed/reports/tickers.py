@@ -73,9 +73,8 @@ def split_candidates(positions: DataFrame) -> DataFrame:
 
     count, through, jump_count = F.col("count"), F.col("through"), F.col("jump_count")
     jumps = F.when(F.col("ratio").isNotNull(), count).otherwise(0)
-    counted = with_running_sums(
-        counts, TICKER_DAY, ["ratio"], {"through": jumps}, totals={"step_count": F.sum(count), "jump_count": F.sum(jumps)}
-    )
+    totals = {"step_count": F.sum(count), "jump_count": F.sum(jumps)}
+    counted = with_running_sums(counts, TICKER_DAY, ["ratio"], {"through": jumps}, totals=totals)
     is_middle = (2 * through >= jump_count) & (2 * (through - count) <= jump_count)
     return (
         counted.where(F.col("ratio").isNotNull() & is_middle)

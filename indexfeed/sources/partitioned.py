@@ -79,7 +79,8 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that these rows belong to."""
-        return {row[0] for row in rows.select(self._partition_name).distinct().collect()}
+        values = rows.select(self.partition_by[0]).distinct()
+        return {row[0] for row in values.select(self._partition_name).collect()}
 
     def within(self, partitions: Collection[str]) -> Column:
         """A filter for the rows of these partitions, by which Spark prunes all others."""

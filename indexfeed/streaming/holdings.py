@@ -11,6 +11,7 @@ from indexfeed.operators.holdings import (
     choose_positions,
     latest_positions,
     observations,
+    positions,
     usable_observations,
     with_still_held,
 )
@@ -115,7 +116,7 @@ def start_weight_changes(
     def store(batch: DataFrame) -> None:
         table.recover()
         current.recover()
-        with staged(choose_positions(usable_observations(batch, spec)), table.spark) as arrived:
+        with staged(positions(batch, spec=spec), table.spark) as arrived:
             days = table.partitions_of(arrived)
             if days:
                 with staged(_changed_rows(table, current, arrived, min(days))) as changed:
@@ -140,14 +141,15 @@ def _changed_rows(table: PartitionedTable, current: PartitionedTable, arrived: D
     # Each series also needs its last position before that date. Its first stored row since then
     # names it, and if there is no such row, it is the series' latest position.
     first_day = F.lit(since).cast("date")
-    named = stored.select(*SERIES, F.col("prev_date").alias("snapshot_date"), F.col("prev_weight_pct").alias("weight_pct"))
+    named = stored.select(*SERIES, "prev_date", "prev_weight_pct").toDF(*POSITION, "weight_pct")
     latest = rows_matching(current.read(), touched, SERIES).select(named.columns)
     anchors = named.union(latest).where(F.col("snapshot_date") < first_day)
 
     columns = [*POSITION, "weight_pct", "loaded_at"]
     rivals = arrived.select(columns).union(stored.select(columns)).unionByName(anchors, allowMissingColumns=True)
+    # A series has at most two rivals a day here, so one shuffle can serve both the choice and the window.
     linked = (
-        with_earlier(choose_positions(rivals, carry=()))
+        with_earlier(choose_positions(rivals.repartition(*SERIES), carry=()))
         .where(F.col("snapshot_date") >= first_day)
         .withColumnRenamed("seen_before", "prev_date")
         .withColumns(

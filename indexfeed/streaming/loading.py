@@ -9,7 +9,6 @@ from indexfeed.operators.joins import rows_not_matching
 from indexfeed.plans.ingest import ingest
 from indexfeed.schemas import LINE_FIELDS, RAW, SNAPSHOT
 from indexfeed.sources.partitioned import PartitionedTable
-from indexfeed.storage import staged
 from indexfeed.streaming.runner import start_stream
 
 DISTINCT_LINES = StructType([RAW[name] for name in [*SNAPSHOT, *LINE_FIELDS]])
@@ -39,17 +38,19 @@ def distinct_lines_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, DISTINCT_LINES, ["snapshot_date"], sort_by=["index_code", "code"])
 
 
-def start_distinct_lines(raw: DataFrame, path: str, checkpoint_path: str, interval: str | None = None) -> StreamingQuery:
+def start_distinct_lines(
+    raw: DataFrame, path: str, checkpoint_path: str, interval: str | None = None
+) -> StreamingQuery:
     """Appends each distinct raw line once, under whatever file name and however late it comes again.
 
     Copies can be any time apart, so ``dropDuplicates`` would keep the whole history as stream state.
     The stored table has it already, and a batch is compared only with the dates that it names.
     """
-    table = distinct_lines_table(raw.sparkSession, path)
     line = DISTINCT_LINES.names
 
     def append_unseen(batch: DataFrame) -> None:
-        with staged(batch.select(line).distinct(), table.spark) as lines:
-            table.append(rows_not_matching(lines, table.read(table.partitions_of(lines)), line))
+        table = distinct_lines_table(batch.sparkSession, path)
+        stored = table.read(table.partitions_of(batch))
+        table.append(rows_not_matching(batch.select(line).distinct(), stored, line))
 
     return start_stream(raw, append_unseen, checkpoint_path, interval)

@@ -120,7 +120,8 @@ def _silences(activity: DataFrame, pause_micros: int) -> DataFrame:
     in_time_order = Window.partitionBy("index_code").orderBy("period_start")
     gap_micros = F.unix_micros("silent_until") - F.unix_micros("silent_from")
     return (
-        activity.withColumns({"silent_from": F.lag("last_load").over(in_time_order), "silent_until": F.col("first_load")})
+        activity.withColumn("silent_from", F.lag("last_load").over(in_time_order))
+        .withColumnRenamed("first_load", "silent_until")
         .where(gap_micros > pause_micros)
         .withColumn("silent_seconds", F.floor(gap_micros / 1_000_000))
     )

@@ -34,7 +34,8 @@ def start_stream(
 
 def bucketed_table(spark: SparkSession, path: str, schema: StructType, sort_by: Sequence[str]) -> PartitionedTable:
     """A table with the given columns, partitioned by the ``bucket`` of :func:`with_bucket`."""
-    return PartitionedTable(spark, path, StructType([*schema, StructField("bucket", IntegerType())]), ["bucket"], sort_by)
+    bucket = StructField("bucket", IntegerType())
+    return PartitionedTable(spark, path, StructType([*schema, bucket]), [bucket.name], sort_by)
 
 
 def with_bucket(df: DataFrame) -> DataFrame:

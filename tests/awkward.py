@@ -204,4 +204,6 @@ def _notices(rng: random.Random) -> list[dict]:
 
 def _calendar(rng: random.Random) -> list[dict]:
     days = [date(2023, 12, 27) + timedelta(days=step) for step in range(160) if rng.random() < 0.97]
-    return [{"trade_date": day, "is_open": day.weekday() < 5 and rng.random() < 0.95} for day in [date(1999, 3, 1), *days]]
+    return [
+        {"trade_date": day, "is_open": day.weekday() < 5 and rng.random() < 0.95} for day in [date(1999, 3, 1), *days]
+    ]

@@ -117,7 +117,8 @@ def test_invalid_utf8_is_replaced(spark):
 
 def test_sum_is_null_only_if_the_whole_of_it_overflows(spark):
     top = 2**63 - 1
-    values = frame(spark, [("back", top), ("back", top), ("back", -top), ("over", top), ("over", 1)], "k string, v long")
+    rows = [("back", top), ("back", top), ("back", -top), ("over", top), ("over", 1)]
+    values = frame(spark, rows, "k string, v long")
     assert dict(values.groupBy("k").agg(fn.exact_sum(F.col("v"))).collect()) == {"back": top, "over": None}
 
 
@@ -126,7 +127,9 @@ def test_utc_day_ignores_the_session_time_zone(spark):
     assert applied(spark, fn.utc_day, moments, "timestamp") == [date(2025, 2, 4), date(1969, 12, 31)]
 
 
-@pytest.mark.parametrize("setting", [{"separator": ";;"}, {"separator": '"'}, {"skip_lines": -1}, {"extra_fields": "x"}])
+@pytest.mark.parametrize(
+    "setting", [{"separator": ";;"}, {"separator": '"'}, {"skip_lines": -1}, {"extra_fields": "x"}]
+)
 def test_impossible_feed_settings_are_refused(setting):
     with pytest.raises(ValueError):
         FeedSpec(**setting)

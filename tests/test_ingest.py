@@ -41,7 +41,11 @@ def test_scan_lists_every_file_of_the_folder_itself(spark, tmp_path):
 
 def test_archive_keeps_unchanged_bytes_and_replaces_only_a_newer_delivery(spark, tmp_path):
     path = str(tmp_path / "archive")
-    first = [delivery(1, "ADia_01-02-25.csv", b"\xff\x00"), delivery(2, "BDia_01-02-25.csv", b""), delivery(3, "_n", b"1")]
+    first = [
+        delivery(1, "ADia_01-02-25.csv", b"\xff\x00"),
+        delivery(2, "BDia_01-02-25.csv", b""),
+        delivery(3, "_n", b"1"),
+    ]
     job.archive_landing(spark, delivery_frame(spark, first), path)
     stored = data_files(path)
     job.archive_landing(spark, delivery_frame(spark, first), path)
@@ -127,7 +131,8 @@ def test_quarantine_follows_the_latest_delivery(spark, tmp_path, places):
     ("owner", "step"), [(job, "archive_files"), (PartitionedTable, "rewrite"), (job, "append_ledger")]
 )
 def test_a_stopped_run_is_finished_by_the_next(spark, places, monkeypatch, owner, step):
-    write_raw(raw_frame(spark, [raw_row("OLD", "31-01-25"), raw_row("KEPT", "31-01-25", index_code="OTHER")]), places[1])
+    history = [raw_row("OLD", "31-01-25"), raw_row("KEPT", "31-01-25", index_code="OTHER")]
+    write_raw(raw_frame(spark, history), places[1])
     files = delivery_frame(spark, [delivery(place, *file) for place, file in enumerate(THREE_DAYS.items())])
 
     def stop(*args, **kwargs):

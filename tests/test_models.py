@@ -32,7 +32,8 @@ def true_exit_cases(data_dir):
         FROM positions p
         JOIN months m ON m.index_code = p.index_code AND m.closing = p.snapshot_date
         JOIN months n ON n.index_code = p.index_code AND n.month = m.month + INTERVAL 1 MONTH
-        LEFT JOIN positions later ON (later.index_code, later.symbol, later.snapshot_date) = (p.index_code, p.symbol, n.opening)
+        LEFT JOIN positions later
+            ON (later.index_code, later.symbol, later.snapshot_date) = (p.index_code, p.symbol, n.opening)
     """).fetchall()
 
 
@@ -43,7 +44,8 @@ def test_exit_probabilities(spark, request, dataset):
     predicted = queries.predict_index_exits(spark, data_dir)
     assert bag(predicted, *POSITION, "exited") == {case: 1 for case in cases if case[2] >= date(2024, 3, 1)}
 
-    exited, probability = (np.array(column) for column in zip(*predicted.select("exited", "exit_probability").collect(), strict=True))
+    outcomes = predicted.toPandas()
+    exited, probability = outcomes["exited"].to_numpy(), outcomes["exit_probability"].to_numpy()
     assert ((0 <= probability) & (probability <= 1)).all()
     if dataset == "sample_dir":
         training_rate = np.mean([case[3] for case in cases if case[2] < date(2024, 3, 1)])
@@ -89,7 +91,8 @@ def test_a_range_does_not_depend_on_the_weight_that_it_is_for(spark, sample_dir)
     day = F.col("snapshot_date") == date(2024, 5, 15)
     altered = positions.withColumn("weight_pct", F.when(day, 99.0).otherwise(F.col("weight_pct")))
     before, after = (
-        forecast_ranges(version, date(2024, 4, 1)).where(day).orderBy(*POSITION).toPandas() for version in (positions, altered)
+        forecast_ranges(version, date(2024, 4, 1)).where(day).orderBy(*POSITION).toPandas()
+        for version in (positions, altered)
     )
     assert len(before) > 100
     assert after.high_pct.tolist() == pytest.approx(before.high_pct.tolist(), rel=1e-3)

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from indexfeed.operators import set_similarity
+from indexfeed.operators import neighbours, set_similarity
 from indexfeed.operators.graphs import chain_ends, connected_components
 from indexfeed.operators.neighbours import nearest_neighbours
 from indexfeed.operators.set_similarity import similar_groups, similar_pairs
@@ -59,7 +59,7 @@ def test_components_of_paths_stars_and_cycles(spark):
     edges += [(rng.randint(3000, 3080), rng.randint(3000, 3080)) for _ in range(60)] + [(5, 5), (4001, 4000)] * 2
     linked = {node for a, b in edges if a != b for node in (a, b)}
     expected = components_of(linked, [(a, b) for a, b in edges if a != b])
-    assert sorted(map(tuple, connected_components(frame(spark, edges, "a int, b int")).collect())) == sorted(expected.items())
+    assert bag(connected_components(frame(spark, edges, "a int, b int"))) == dict.fromkeys(expected.items(), 1)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
@@ -89,6 +89,11 @@ def test_a_large_group_of_near_copies_is_linked_without_pairing_it(spark, monkey
     assert sum(tried) < 10 * len(sets)
 
 
+def vectors_of(spark, vectors):
+    rows = [(name, item, value) for name, vector in vectors.items() for item, value in vector.items()]
+    return frame(spark, rows, "id string, item int, value double")
+
+
 def assert_good_neighbours(found, vectors, k=5):
     """True cosines, ranks without gaps, and nine in ten close neighbours matched within 0.05."""
     norms = {name: math.hypot(*vector.values()) for name, vector in vectors.items()}
@@ -118,8 +123,22 @@ def test_neighbours_among_many_vectors_with_a_common_item(spark):
         for number in range(500)
     }
     vectors |= {f"copy{number}": vectors["v0"] for number in range(250)} | {"alone": {-1: 1.0}}
-    rows = [(name, item, value) for name, vector in vectors.items() for item, value in vector.items()]
-    assert_good_neighbours(nearest_neighbours(frame(spark, rows, "id string, item int, value double"), 5).collect(), vectors)
+    assert_good_neighbours(nearest_neighbours(vectors_of(spark, vectors), 5).collect(), vectors)
+
+
+def test_a_large_group_of_copies_is_settled_without_a_search(spark, monkeypatch):
+    vectors = {f"copy{number}": {1: 3.0 * number, 2: 4.0 * number} for number in range(1, 400)} | {"near": {1: 1.0}}
+    searched = []
+    search = neighbours._neighbour_graph
+
+    def counting(unit, degree):
+        searched.append(unit.select("node").distinct().count())
+        return search(unit, degree)
+
+    monkeypatch.setattr(neighbours, "_neighbour_graph", counting)
+    found = nearest_neighbours(vectors_of(spark, vectors), 5).collect()
+    assert_good_neighbours(found, vectors)
+    assert (len(found), searched) == (5 * len(vectors), [7])
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])

@@ -20,7 +20,10 @@ def test_distinct_counts_are_exact_while_they_are_small(spark, request, dataset)
     exact = connect(data_dir).sql(f"""
         SELECT CASE grouping(day, month) WHEN 1 THEN 'day' WHEN 2 THEN 'month' ELSE 'all' END, coalesce(day, month),
                count(*), count(DISTINCT symbol), count(DISTINCT index_code), count(DISTINCT (index_code, symbol))
-        FROM (SELECT *, snapshot_date AS day, date_trunc('month', day)::DATE AS month FROM ({sql_definition("observations")}))
+        FROM (
+            SELECT *, snapshot_date AS day, date_trunc('month', day)::DATE AS month
+            FROM ({sql_definition("observations")})
+        )
         WHERE day IS NOT NULL
         GROUP BY GROUPING SETS (day, month, ())
     """)
@@ -38,7 +41,8 @@ def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
     for row in result.collect():
         assert [row[name] for name in estimates] == pytest.approx([100_001, 50_000, row.obs_count], rel=0.05)
     repeated = distinct_counts(observed.union(observed.repartition(3)))
-    assert bag(repeated, "row_level", "period_start", *estimates) == bag(result, "row_level", "period_start", *estimates)
+    compared = ["row_level", "period_start", *estimates]
+    assert bag(repeated, *compared) == bag(result, *compared)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

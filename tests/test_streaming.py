@@ -97,7 +97,8 @@ def test_deliveries_in_any_order_with_a_replayed_batch(spark, tmp_path, monkeypa
     triage = connect(awkward_dir).sql(sql_definition("landing_file_triage"))
     archived = triage.filter("status IN ('accepted', 'no_date')").select("file_id").fetchall()
     assert bag(read_archive(spark, archive), "file_id") == dict.fromkeys(archived, 1)
-    assert bag(rejected_files(spark, raw)).keys() == set(triage.filter("status = 'no_date'").select("file_name").fetchall())
+    undated = triage.filter("status = 'no_date'").select("file_name").fetchall()
+    assert bag(rejected_files(spark, raw)).keys() == set(undated)
 
 
 def test_a_day_on_time_is_appended_and_a_late_one_mends_its_successor(spark, tmp_path):
@@ -106,7 +107,8 @@ def test_a_day_on_time_is_appended_and_a_late_one_mends_its_successor(spark, tmp
     def deliver(*rows):
         feed.add(rows)
         holdings.start_weight_changes(feed.stream, path, str(tmp_path / "checkpoint")).awaitTermination()
-        return bag(holdings.weight_changes_table(spark, path).read(), "weight_pct", "prev_weight_pct", "gap_days").keys()
+        stored = holdings.weight_changes_table(spark, path).read()
+        return bag(stored, "weight_pct", "prev_weight_pct", "gap_days").keys()
 
     deliver(raw_row("A", "01-01-25", "1"))
     first_day = data_files(f"{path}/snapshot_date=2025-01-01")
