@@ -15,10 +15,13 @@ from indexfeed.plans.ingest import IngestReport, archive_landing, ingest, rebuil
 from indexfeed.plans.publish import Publication, publish
 from indexfeed.plans.refine import merge_refined, refine_table
 from indexfeed.plans.workflow import run_daily, withdraw_closed_days
+from indexfeed.quality.files import archive_audit
 from indexfeed.registry import named_queries
-from indexfeed.schemas import LANDING, REFINED, TRADING_DAYS
-from indexfeed.sources.raw import read_raw
+from indexfeed.schemas import LANDING, RAW, REFINED, TRADING_DAYS
+from indexfeed.sources.archive import archive_table, read_archive
+from indexfeed.sources.raw import raw_table, read_raw
 from indexfeed.sources.refined import BY_DATE
+from indexfeed.streaming import holdings, loading, monitoring
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -31,6 +34,18 @@ _REQUIRED_HELP = {
     "folder": "new folder for the files",
     "trading-days": "Parquet table with trade_date and is_open",
     "data": "dataset folder with raw_holdings.parquet and the other input tables",
+    "source": "folder to which Parquet files of raw rows are added, and never changed",
+    "target": "location of the table that the stream keeps current",
+    "checkpoint": "where the stream records its progress; give the same again to resume",
+}
+
+_STREAMS = {
+    "distinct-lines": loading.start_distinct_lines,
+    "series-stats": holdings.start_series_stats,
+    "current-positions": holdings.start_current_positions,
+    "weight-changes": holdings.start_weight_changes,
+    "load-volume": monitoring.start_load_volume,
+    "silences": monitoring.start_silences,
 }
 
 
@@ -66,6 +81,23 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"restored {restore_files(spark, args.archive, args.folder)} files")
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the files on which the raw table and the archive disagree, and fail if there are any."""
+    audit = archive_audit(read_archive(spark, args.archive), read_raw(spark, args.raw), _spec(args))
+    fault_count = 0
+    for row in audit.where(F.col("status") != "ok").toLocalIterator():
+        print(f"{row.status}: {row.file_name}")
+        fault_count += 1
+    if fault_count:
+        raise SystemExit(f"the raw table and the archive disagree on {fault_count} files")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that many runs of ingest leave in the archive and the raw table."""
+    for table in (archive_table(spark, args.archive), raw_table(spark, args.raw)):
+        print(f"compacted {len(table.compact())} partitions of {table.path}")
+
+
 def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refine all raw history and replace the refined table."""
     options = {"partition_by": args.partition_by, "strict": args.strict, "quarantine_path": args.quarantine}
@@ -99,6 +131,12 @@ def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"withdrawn: {token}")
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a serving or monitoring table current as raw rows arrive."""
+    raw = spark.readStream.schema(RAW).parquet(args.source)
+    _STREAMS[args.name](raw, args.target, args.checkpoint, interval=args.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query and show its first rows, or store all of them."""
     result = named_queries()[args.name](spark, args.data)
@@ -183,7 +221,12 @@ def _parser() -> argparse.ArgumentParser:
     add("archive", _archive, "archive", landing, feed)
     add("rebuild", _rebuild, "archive raw", feed)
     add("restore", _restore, "archive folder")
+    add("audit", _audit, "archive raw", feed)
+    add("compact", _compact, "archive raw")
     add("withdraw", _withdraw, "raw trading-days", feed)
+    command = add("stream", _stream, "source target checkpoint")
+    command.add_argument("name", choices=_STREAMS)
+    command.add_argument("--interval", help="such as '5 minutes'; without it the stream ends when it has caught up")
     command = add("query", _query, "data")
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those that 'list' shows")
     command.add_argument("--output", help="new location for the result as Parquet")

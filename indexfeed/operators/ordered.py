@@ -1,4 +1,4 @@
-"""Previous values, ranks and running sums within groups of any size.
+"""Previous values, ranks, running sums and totals within groups of any size.
 
 A window function sends each group to one task. These operators first look for heavy groups (see
 :mod:`indexfeed.operators.skew`). If there are none, the plan is that plain window. A heavy group is
@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from indexfeed.operators.joins import null_safe_join, rows_matching, rows_not_matching
+from indexfeed.operators.joins import lookup_join, null_safe_join, rows_matching, rows_not_matching
 from indexfeed.operators.skew import MAX_GROUP_ROWS, heavy_groups, heavy_row_count
 from indexfeed.storage import materialize
 
@@ -100,6 +100,22 @@ def with_rank(df: DataFrame, keys: Sequence[str], order: Order, name: str, **opt
     return with_running_sums(df, keys, order, {name: F.lit(1)}, **options)
 
 
+def with_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    *,
+    sized_like: DataFrame | None = None,
+    max_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Adds aggregates over each row's whole group. If a group is heavy they are joined, not windowed."""
+    if not heavy_row_count(df if sized_like is None else sized_like, keys, max_rows):
+        return df.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+    grouped = df.withColumn("_group", F.struct(*keys))
+    per_group = grouped.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup_join(grouped, per_group, ["_group"]).drop("_group")
+
+
 def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in column ``name``.
 

@@ -1,4 +1,4 @@
-"""Checks of landed files before they are converted."""
+"""Checks of landed files before they are converted, and of archived ones against the raw table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from indexfeed.functions import (
     is_blank,
     parse_date,
     split_fields,
+    wide_sum,
 )
 from indexfeed.operators.delimited import raw_rows
-from indexfeed.operators.deliveries import accepted_files, arrival
+from indexfeed.operators.deliveries import accepted_files, arrival, feed_files, split_by_file_date
 from indexfeed.operators.joins import lookup_join
-from indexfeed.schemas import LINE_FIELDS
+from indexfeed.schemas import LINE_FIELDS, SNAPSHOT
 from indexfeed.storage import materialize
 
 _UTF8_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -140,3 +141,37 @@ def pending_corrections(files: DataFrame, raw: DataFrame, spec: FeedSpec = DEFAU
         .agg(F.count_if(is_stored).alias("stored_count"), F.count_if(~is_stored).alias("landed_count"))
         .where(F.col("stored_count") != F.col("landed_count"))
     )
+
+
+def archive_audit(archived: DataFrame, raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
+    """Says for every file whether the raw table holds exactly what its archived copy gives.
+
+    ``status`` is ``not_archived``, ``damaged_copy`` (the bytes no longer have their digest), ``ok``,
+    ``not_loaded`` or ``differs``, whichever applies first. A rebuild mends the last two, and would
+    lose the rows of the first. Lines are reduced to a checksum per file before they are shuffled.
+    """
+    accepted, _ = split_by_file_date(feed_files(archived, spec), spec.name_pattern)
+    copies = accepted.select("file_name", F.sha2("content", 256).eqNullSafe(F.col("sha256")).alias("intact"))
+    status = (
+        F.when(F.col("intact").isNull(), "not_archived")
+        .when(~F.col("intact"), "damaged_copy")
+        .when(F.col("archived_checksum").eqNullSafe(F.col("stored_checksum")), "ok")
+        .when(F.col("stored_checksum").isNull(), "not_loaded")
+        .otherwise("differs")
+    )
+    return (
+        copies.join(_line_checksums(raw_rows(accepted, spec), "archived"), "file_name", "left")
+        .join(_line_checksums(raw, "stored"), "file_name", "full")
+        .select("file_name", "archived_rows", "stored_rows", status.alias("status"))
+        .fillna(0)
+    )
+
+
+def _line_checksums(rows: DataFrame, side: str) -> DataFrame:
+    """Per file its number of rows and a checksum of them that ignores their order."""
+    fields = [*SNAPSHOT, *LINE_FIELDS]
+    # The hash passes over nulls, so it has to be told where they are.
+    line_hash = F.xxhash64(*fields, *map(F.isnull, fields))
+    return rows.groupBy("file_name").agg(
+        F.count("*").alias(f"{side}_rows"), wide_sum(line_hash).alias(f"{side}_checksum")
+    )

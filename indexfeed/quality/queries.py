@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from indexfeed.operators.holdings import clustered
+from indexfeed.plans.ingest import archive_landing
 from indexfeed.quality import files, timeliness, values
 from indexfeed.schemas import LINE_FIELDS, SERIES
+from indexfeed.sources.archive import read_archive
 from indexfeed.sources.dataset import Dataset
 from indexfeed.storage import scratch_folder
 
@@ -30,6 +32,13 @@ def correction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.pending_corrections(data.landing_files(), data.raw_holdings())
 
 
+def audit_raw_against_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the landed files and say for every file whether the raw table agrees with its copy."""
+    data, archive_path = Dataset(spark, data_dir), scratch_folder(spark)
+    archive_landing(spark, data.landing_files(), archive_path)
+    return files.archive_audit(read_archive(spark, archive_path), data.raw_holdings())
+
+
 def strict_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows with unreadable values and count each offending text."""
     quarantined = values.quarantine_unreadable(Dataset(spark, data_dir).raw_holdings(), scratch_folder(spark))
@@ -53,6 +62,11 @@ def reconcile_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.reconcile_totals(Dataset(spark, data_dir).raw_holdings())
 
 
+def locate_misplaced_commas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tenfold weight that keeps a file from adding up, and propose its repair."""
+    return values.misplaced_commas(Dataset(spark, data_dir).raw_holdings())
+
+
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the symbols that are no listed ticker: stray footers, typos and former codes."""
     data = Dataset(spark, data_dir)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
 from indexfeed.functions import comparable, wide_sum
 from indexfeed.operators.holdings import drop_summary_rows, parsed_values, precedence
+from indexfeed.operators.joins import lookup_join
+from indexfeed.operators.ordered import with_totals
 from indexfeed.schemas import POSITION, SNAPSHOT
+from indexfeed.storage import materialize
 
 # Weights are published with three decimals, so each may be off by half a unit in the last place.
 WEIGHT_ROUNDING_ERROR = 0.0005
@@ -131,6 +134,27 @@ def reconcile_totals(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame
     return files.withColumn("status", status)
 
 
+def misplaced_commas(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
+    """The holdings whose weight, divided by ten, would make their file add up to its total.
+
+    Only files whose quantities do add up are searched, since those have lost or doubled no line.
+    Unlike a comparison with earlier days this works on a holding's first day, and it proposes the
+    repair. ``suspect_count`` tells how many lines of the file would do; one is safe to apply.
+    """
+    file = [*SNAPSHOT, "file_name"]
+    excess = F.col("weight_sum") - F.col("stated_weight")
+    overweight = reconcile_totals(raw, spec).where((F.col("status") == "weight_mismatch") & (excess > 0))
+    holdings = drop_summary_rows(raw, "code", spec.summary_labels).select(*file, "code", "weight")
+    weight = parsed_values(spec)["weight"]
+    mends_file = comparable(F.abs(excess - weight * 0.9)) <= comparable(F.col("holding_count") * WEIGHT_ROUNDING_ERROR)
+    suspects = materialize(
+        lookup_join(holdings, overweight, file)
+        .where(mends_file)
+        .select(*file, "code", weight.alias("weight_pct"), (weight / 10).alias("repaired_pct"))
+    )
+    return with_totals(suspects, file, {"suspect_count": F.count("*")})
+
+
 def unlisted_symbols(observed: DataFrame, listings: DataFrame, ticker_changes: DataFrame) -> DataFrame:
     """The observed symbols that are no listed ticker, with hints at what they may be.
 

@@ -112,16 +112,14 @@ def sector_weights(positions: DataFrame, listings: DataFrame) -> DataFrame:
     ``row_level`` tells the subtotal (``index``) from the row of unknown sectors (``sector``), as both
     have a null sector.
     """
-    listed = with_listing(positions, listings)
-    measures = [
+    # Counting each row at both levels keeps a partitioning by snapshot, which grouping sets throw away.
+    levels = with_listing(positions, listings).withColumn("row_level", F.explode(F.lit(["sector", "index"])))
+    sector = F.when(F.col("row_level") == "sector", F.col("sector"))
+    return levels.groupBy(*SNAPSHOT, "row_level", sector.alias("sector")).agg(
         F.count("*").alias("holding_count"),
         F.count_distinct("issuer_id").alias("issuer_count"),
         F.sum("weight_pct").alias("weight_pct"),
-    ]
-    # Two groupings reuse a partitioning by snapshot, which grouping sets would throw away.
-    sectors = listed.groupBy(*SNAPSHOT, F.lit("sector").alias("row_level"), "sector").agg(*measures)
-    subtotals = listed.groupBy(*SNAPSHOT, F.lit("index").alias("row_level")).agg(*measures)
-    return sectors.unionByName(subtotals, allowMissingColumns=True)
+    )
 
 
 def issuer_cap_breaches(positions: DataFrame, listings: DataFrame, definitions: DataFrame) -> DataFrame:

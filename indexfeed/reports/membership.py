@@ -13,6 +13,7 @@ from indexfeed.operators.snapshots import (
     membership_edges,
     with_earlier,
 )
+from indexfeed.reports.composition import with_listing
 from indexfeed.schemas import POSITION, SERIES, SNAPSHOT
 
 
@@ -45,6 +46,34 @@ def spells(positions: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def survival(positions: DataFrame, calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per sector, the share of new members that are still in their index after so many ``days``.
+
+    This is the Kaplan-Meier estimate. A spell that is ongoing counts as at risk for as long as it has
+    lasted, and one that began with its index's first snapshot is left out, since its age is unknown.
+    There is one row per sector and age at which a spell ended.
+    """
+    edges = membership_edges(positions, calendar)
+    so_far = along_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.max(F.when(F.col("opens"), F.struct("snapshot_date", "prev_date"))).over(so_far)
+    ended = edges.withColumn("opening", opening).where(F.col("closes") & F.col("opening.prev_date").isNotNull())
+    age = gap_days(F.coalesce("next_date", "snapshot_date"), "opening.snapshot_date")
+    ages = (
+        with_listing(ended, listings)
+        .groupBy("sector", age.alias("days"))
+        .agg(F.count("*").alias("spell_count"), F.count("next_date").alias("exit_count"))
+    )
+    # A sector has one row per age here, so these windows are bounded by the calendar.
+    sector = Window.partitionBy("sector")
+    at_risk = F.sum("spell_count").over(sector.orderBy(F.desc("days")))
+    surviving = F.product(1 - F.col("exit_count") / F.col("at_risk")).over(sector.orderBy("days"))
+    return (
+        ages.withColumn("at_risk", at_risk)
+        .where(F.col("exit_count") > 0)
+        .select("sector", "days", "at_risk", "exit_count", surviving.alias("surviving_share"))
+    )
+
+
 def turnover(positions: DataFrame) -> DataFrame:
     """Half the weight that moved since the index's preceding snapshot, with its entries and exits.
 

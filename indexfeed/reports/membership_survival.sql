@@ -1,0 +1,21 @@
+WITH snapshots AS (
+    SELECT index_code, snapshot_date,
+           lag(snapshot_date) OVER by_date AS prev_date, lead(snapshot_date) OVER by_date AS next_date
+    FROM (SELECT DISTINCT index_code, snapshot_date FROM {positions})
+    WINDOW by_date AS (PARTITION BY index_code ORDER BY snapshot_date)
+),
+ages AS (
+    SELECT sector, date_diff('day', first_date, coalesce(closing.next_date, last_date))::INT AS days,
+           count(*) AS spell_count, count(*) FILTER (NOT ongoing) AS exit_count
+    FROM {membership_spells} spell
+    JOIN snapshots opening ON opening.index_code = spell.index_code AND opening.snapshot_date = first_date
+    JOIN snapshots closing ON closing.index_code = spell.index_code AND closing.snapshot_date = last_date
+    LEFT JOIN listings ON code = symbol
+    WHERE opening.prev_date IS NOT NULL
+    GROUP BY ALL
+),
+risks AS (SELECT *, sum(spell_count) OVER (PARTITION BY sector ORDER BY days DESC)::BIGINT AS at_risk FROM ages)
+SELECT sector, days, at_risk, exit_count,
+       product(1 - exit_count / at_risk) OVER (PARTITION BY sector ORDER BY days) AS surviving_share
+FROM risks
+WHERE exit_count > 0

@@ -65,6 +65,12 @@ def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.spells(data.positions(), data.snapshot_calendar())
 
 
+def membership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per sector how long a security that joins an index stays in it."""
+    data = Dataset(spark, data_dir)
+    return membership.survival(data.positions(), data.snapshot_calendar(), data.listings())
+
+
 def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each index's weight moved from one snapshot to the next."""
     return membership.turnover(Dataset(spark, data_dir).positions())
@@ -153,13 +159,13 @@ def resolve_ticker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all-time statistics per security, joining the histories that renames cut apart."""
     data = Dataset(spark, data_dir)
-    return tickers.security_history(data.positions(["quantity"]), data.ticker_changes())
+    return tickers.security_history(data.positions(["quantity"]), data.ticker_changes(), data.observations())
 
 
 def overlap_with_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure day by day how closely each index follows the index it derives from."""
     data = Dataset(spark, data_dir)
-    return similarity.parent_overlap(data.positions(by=SNAPSHOT), data.index_definitions())
+    return similarity.parent_overlap(data.positions(by=SNAPSHOT), data.index_definitions(), data.observations())
 
 
 def top_holding_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

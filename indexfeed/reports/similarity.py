@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from indexfeed.operators.joins import lookup_join
 from indexfeed.operators.neighbours import nearest_neighbours
-from indexfeed.operators.ordered import top_rows
+from indexfeed.operators.ordered import top_rows, with_totals
 from indexfeed.operators.set_similarity import similar_groups, similar_pairs
 from indexfeed.operators.snapshots import weight_move, with_earlier
 from indexfeed.reports.composition import heaviest_first
@@ -44,27 +44,34 @@ def nearest_indexes(portfolios: DataFrame, k: int = 5) -> DataFrame:
     return nearest_neighbours(vectors, k).toDF("index_code", "neighbor_code", "similarity", "neighbor_rank")
 
 
-def parent_overlap(positions: DataFrame, definitions: DataFrame) -> DataFrame:
+def parent_overlap(positions: DataFrame, definitions: DataFrame, observed: DataFrame | None = None) -> DataFrame:
     """How much of its weight each index shares with its parent, on the days when both published.
 
     Positive weights are scaled to shares of 1, and ``overlap`` sums the smaller share of each common
     symbol. A position meets only its own symbol in the parent, so a parent with many children is
-    spread over its symbols and never copied to each child.
+    spread over its symbols and never copied to each child. The observations behind the positions,
+    if given, are a cheaper place to look for heavy snapshots.
     """
-    held = positions.where(F.col("weight_pct") > 0).select(*POSITION, "weight_pct")
-    totals = materialize(
-        held.groupBy(*SNAPSHOT).agg(F.count("*").alias("holding_count"), F.sum("weight_pct").alias("total"))
+    totals = {"holding_count": F.count("*"), "total": F.sum("weight_pct")}
+    held = with_totals(positions.where(F.col("weight_pct") > 0), SNAPSHOT, totals, sized_like=observed)
+    shares = materialize(held.select(*POSITION, "holding_count", (F.col("weight_pct") / F.col("total")).alias("share")))
+    lineage = definitions.select("index_code", "parent_code")
+
+    sizes = shares.select(*SNAPSHOT, "holding_count").distinct()
+    parent_sizes = sizes.toDF("parent_code", "snapshot_date", "parent_count")
+    pairs = lookup_join(sizes.join(lineage, "index_code"), parent_sizes, ["parent_code", "snapshot_date"])
+
+    parent_shares = shares.select(F.col("index_code").alias("parent_code"), *TICKER_DAY, F.col("share").alias("rival"))
+    parent_shares = lookup_join(parent_shares, lineage.select("parent_code").distinct(), ["parent_code"], "left_semi")
+    common = (
+        lookup_join(lookup_join(shares, lineage, ["index_code"]), parent_shares, ["parent_code", *TICKER_DAY])
+        .groupBy(*SNAPSHOT)
+        .agg(F.count("*").alias("common_count"), F.least(F.sum(F.least("share", "rival")), F.lit(1.0)).alias("overlap"))
     )
-    children = totals.join(definitions.select("index_code", "parent_code"), "index_code")
-    parents = totals.toDF("parent_code", "snapshot_date", "parent_count", "parent_total")
-    pairs = lookup_join(children, parents, ["parent_code", "snapshot_date"])
-
-    parent_held = held.toDF("parent_code", "symbol", "snapshot_date", "parent_weight")
-    met = lookup_join(lookup_join(held, pairs, SNAPSHOT), parent_held, ["parent_code", *TICKER_DAY], "left")
-    parent_share = F.coalesce(F.col("parent_weight") / F.col("parent_total"), F.lit(0.0))
-    shared = F.least(F.col("weight_pct") / F.col("total"), parent_share)
-    return met.groupBy(*SNAPSHOT, "parent_code", "holding_count", "parent_count").agg(
-        F.count("parent_weight").alias("common_count"), F.least(F.sum(shared), F.lit(1.0)).alias("overlap")
+    return (
+        pairs.join(common, SNAPSHOT, "left")
+        .select(*SNAPSHOT, "parent_code", "holding_count", "parent_count", "common_count", "overlap")
+        .fillna(0, ["common_count", "overlap"])
     )
 
 

@@ -152,12 +152,21 @@ def current_symbols(ticker_changes: DataFrame) -> DataFrame:
     )
 
 
-def security_history(positions: DataFrame, ticker_changes: DataFrame) -> DataFrame:
-    """All-time statistics per index and security, under today's code, over all its former codes."""
-    renames = current_symbols(ticker_changes).withColumnRenamed("symbol", "former")
+def security_history(positions: DataFrame, ticker_changes: DataFrame, observed: DataFrame | None = None) -> DataFrame:
+    """All-time statistics per index and security, under today's code, over all its former codes.
+
+    The code is looked up once per ticker and day, so a widely held ticker with many notices is not
+    compared with them in every index. The observations behind the positions, if given, are a cheaper
+    place to find those days.
+    """
+    renames = current_symbols(ticker_changes)
+    dated = (positions if observed is None else observed).select(*TICKER_DAY)
+    retired = ticker_changes.select(F.col("old_code").alias("symbol"))
     day = F.col("snapshot_date")
     in_period = (F.col("valid_from").isNull() | (F.col("valid_from") <= day)) & (day < F.col("valid_to"))
-    renamed = positions.join(renames, (F.col("symbol") == F.col("former")) & in_period, "left")
+    renamed_days = dated.distinct().join(retired, "symbol", "left_semi").join(renames, "symbol").where(in_period)
+    codes = materialize(renamed_days.select(*TICKER_DAY, "current_symbol"))
+    renamed = lookup_join(positions, codes, TICKER_DAY, "left")
     return renamed.groupBy("index_code", F.coalesce("current_symbol", "symbol").alias("current_symbol")).agg(
         F.count("*").alias("position_count"),
         F.count_distinct("symbol").alias("symbol_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from indexfeed.storage import FileEntry, Folder
 
 _FILE_SCHEMA = "file_name string, modified_ms bigint, content binary"
+_MAYBE_HIDDEN = "{_*,.*,*._COPYING_}"
 
 
 def scan_landing(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -21,7 +22,8 @@ def scan_landing(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFra
     """
     folder = Folder(spark, path)
     files = _visible_files(spark, folder, glob)
-    overlooked = [entry for entry in folder.files() if _spark_skips(entry) and fnmatchcase(entry.name, glob)]
+    suspects = {*folder.empty_files(), *folder.files_named(_MAYBE_HIDDEN)}
+    overlooked = [entry for entry in suspects if _spark_skips(entry) and fnmatchcase(entry.name, glob)]
     if overlooked:
         files = files.unionByName(_overlooked_files(spark, folder, overlooked))
     return files.select(

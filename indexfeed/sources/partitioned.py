@@ -20,6 +20,9 @@ from indexfeed.storage import Folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARALLEL_WRITES = 8
 
+# Opening a file smaller than this costs about as much as reading it.
+SMALL_FILE_BYTES = 4 << 20
+
 
 class UnfinishedTable(RuntimeError):
     """The job that last wrote a table stopped half way and has to be run again."""
@@ -159,6 +162,18 @@ class PartitionedTable:
             kept = rows_not_matching(stored.where(in_stale), replaced, keys)
             self.rewrite(kept.unionByName(rows.where(in_stale).select(self.schema.names)), stale)
 
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
+        """Rewrites the partitions in which appends have left several small files, and names them."""
+        self.recover()
+        if not self.partitions():
+            return set()
+        partition = self.partition_by[0]
+        small_files = self.read().where(F.col("_metadata.file_size") < small_bytes)
+        counts = small_files.groupBy(partition).agg(F.count_distinct("_metadata.file_path").alias("files"))
+        crowded = self.partitions_of(counts.where(F.col("files") > 1))
+        self.rewrite(self.read(crowded), crowded)
+        return crowded
+
     @property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)

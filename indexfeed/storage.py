@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -29,6 +30,7 @@ class Folder:
         context = spark.sparkContext
         given = context._jvm.org.apache.hadoop.fs.Path(str(path))
         self._spark = spark
+        self._jvm = context._jvm
         self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -53,11 +55,14 @@ class Folder:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(self._path) if s.isDirectory())
 
-    def files(self) -> Iterator[FileEntry]:
-        """The regular files directly inside, hidden and empty ones included."""
-        for status in self._fs.listStatus(self._path):
-            if status.isFile():
-                yield FileEntry(status.getPath().getName(), status.getLen(), status.getModificationTime())
+    def empty_files(self) -> list[FileEntry]:
+        """The files directly inside that have no bytes."""
+        return _file_entries(status for status in self._fs.listStatus(self._path) if status.getLen() == 0)
+
+    def files_named(self, glob: str) -> list[FileEntry]:
+        """The files directly inside whose name matches a glob, hidden ones included."""
+        matching = self._jvm.org.apache.hadoop.fs.GlobFilter(glob)
+        return _file_entries(self._fs.listStatus(self._path, matching))
 
     def mark(self, name: str) -> None:
         """Creates an empty marker file."""
@@ -96,6 +101,10 @@ class Folder:
         self._fs.delete(made._path, True)
 
 
+def _file_entries(statuses: Iterable[JavaObject]) -> list[FileEntry]:
+    return [FileEntry(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in statuses if s.isFile()]
+
+
 def unique_name() -> str:
     """A name that no other run uses, valid for folders and SQL identifiers alike."""
     return uuid.uuid4().hex

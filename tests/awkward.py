@@ -90,6 +90,15 @@ def _raw_rows(rng: random.Random) -> list[dict]:
     rows += [raw_row("S00", DAYS[4], index_code="K1", file_name="K1Dia_01-06-24.csv")]
     rows += [raw_row(None, DAYS[5], None, index_code="BARE", quantity=None)]
     rng.shuffle(rows)
+    return rows + _tenfold_weights()
+
+
+def _tenfold_weights() -> list[dict]:
+    """Files that add up but for one weight. In the last, two lines could be to blame."""
+    rows = []
+    for day, weights in zip(DAYS, [("600,000", "35", "5"), ("60", "35,001", "50,0"), ("50", "45", "50")]):
+        rows += [raw_row(symbol, day, weight, index_code="COMMA") for symbol, weight in zip(SYMBOLS, weights)]
+        rows += [raw_row(TOTAL, day, "100,000", index_code="COMMA", quantity="300")]
     return rows
 
 

@@ -57,6 +57,18 @@ def test_an_append_does_not_adopt_the_output_of_a_killed_one(spark, table):
     assert bag(table.read(["09"])) == bag(rows)
 
 
+def test_compacting_merges_small_files_and_spares_other_partitions(spark, table):
+    for value in (2, 3):
+        table.append(frame(spark, [("a", value, "01"), ("d", value, None)], SCHEMA))
+    rows, spared = bag(table.read()), {name: time for name, time in data_files(table.path).items() if "é" in name}
+    assert table.compact(small_bytes=1) == set()
+    assert len(table.compact()) == 2
+    assert bag(table.read()) == rows
+    assert len(data_files(table.path)) == 3
+    assert spared and spared.items() <= data_files(table.path).items()
+    assert table.compact() == set()
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"})
     day = F.when(F.col("id") < 10, "small").otherwise("large")
