@@ -2,12 +2,13 @@
 
 A window function sends each group to one task. These operators first look for heavy groups (see
 :mod:`indexfeed.operators.skew`). If there are none, the plan is that plain window. A heavy group is
-instead cut into consecutive slices of its order; the window runs per slice, and a small table with
-one row per slice carries values over the cuts.
+instead cut into consecutive slices of its order; the window runs per slice, and the last row of each
+slice carries values over the cuts.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +24,22 @@ Order = Sequence[Column | str]
 MAX_SLICES = 50_000
 
 
+@dataclass(frozen=True)
+class _Windowed:
+    """Window columns that can be computed slice by slice.
+
+    Attributes:
+        within: The new columns over a window of rows in order.
+        across: What the earlier slices hand on for each, over a window of the slices' last rows.
+            Those rows have their own results in the struct ``_local``.
+        mend: A row's true value from its value within the slice and what was handed on.
+    """
+
+    within: Callable[[WindowSpec], dict[str, Column]]
+    across: Callable[[WindowSpec], dict[str, Column]]
+    mend: Callable[[Column, Column], Column]
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -39,23 +56,11 @@ def with_previous(
         totals: Aggregates over the whole group to add as well; they share the same shuffle.
     """
 
-    def within(window: WindowSpec) -> dict[str, Column]:
+    def lags(window: WindowSpec) -> dict[str, Column]:
         return {new: F.lag(old).over(window) for new, old in columns.items()}
 
-    def across(sliced: DataFrame) -> DataFrame:
-        group = [*keys, "_slice"]
-        in_slice = Window.partitionBy(*group).orderBy(*order)
-        last_rows = sliced.withColumn("_next", F.lead("_slice").over(in_slice)).where("_next IS NULL")
-        slices = Window.partitionBy(*keys).orderBy("_slice")
-        handed_on = [value.alias(new) for new, value in within(slices).items()]
-        carried = last_rows.select(*group, F.struct(*handed_on).alias("_carried"))
-        lagged = sliced.withColumns({**within(in_slice), "_opens": F.row_number().over(in_slice) == 1})
-        joined = null_safe_join(lagged, F.broadcast(carried), group, "inner")
-        mended = {new: F.when(F.col("_opens"), F.col("_carried")[new]).otherwise(F.col(new)) for new in columns}
-        return joined.withColumns(mended).drop("_opens", "_carried")
-
-    light, sliced = _slice_heavy_groups(df, keys, order, max_rows)
-    return _by_group(light, sliced, keys, order, within, across, totals or {})
+    previous = _Windowed(lags, lags, lambda local, carried: F.when(F.col("_opens"), carried).otherwise(local))
+    return _by_group(df, keys, order, previous, totals or {}, df, max_rows)
 
 
 def with_running_sums(
@@ -77,22 +82,16 @@ def with_running_sums(
             the same keys and groups at least as large.
     """
 
-    def within(window: WindowSpec) -> dict[str, Column]:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def within(rows: WindowSpec) -> dict[str, Column]:
+        so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {name: F.sum(value).over(so_far) for name, value in sums.items()}
 
-    def across(sliced: DataFrame) -> DataFrame:
-        group = [*keys, "_slice"]
-        per_slice = sliced.groupBy(*group).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums]
-        carried = per_slice.select(*group, F.struct(*offsets).alias("_carried"))
-        summed = sliced.withColumns(within(Window.partitionBy(*group).orderBy(*order)))
-        joined = null_safe_join(summed, F.broadcast(carried), group, "inner")
-        return joined.withColumns({name: F.col(name) + F.col("_carried")[name] for name in sums}).drop("_carried")
+    def across(slices: WindowSpec) -> dict[str, Column]:
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: F.sum(F.col("_local")[name]).over(earlier) for name in sums}
 
-    light, sliced = _slice_heavy_groups(df, keys, order, max_rows, sized_like)
-    return _by_group(light, sliced, keys, order, within, across, totals or {})
+    running = _Windowed(within, across, lambda local, carried: local + F.coalesce(carried, F.lit(0)))
+    return _by_group(df, keys, order, running, totals or {}, df if sized_like is None else sized_like, max_rows)
 
 
 def with_rank(df: DataFrame, keys: Sequence[str], order: Order, name: str, **options) -> DataFrame:
@@ -112,8 +111,7 @@ def with_totals(
     if not heavy_row_count(df if sized_like is None else sized_like, keys, max_rows):
         return df.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
     grouped = df.withColumn("_group", F.struct(*keys))
-    per_group = grouped.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
-    return lookup_join(grouped, per_group, ["_group"]).drop("_group")
+    return lookup_join(grouped, grouped.groupBy("_group").agg(*_named(totals)), ["_group"]).drop("_group")
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str) -> DataFrame:
@@ -126,43 +124,61 @@ def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str
 
 
 def _by_group(
-    light: DataFrame,
-    sliced: DataFrame | None,
+    df: DataFrame,
     keys: Sequence[str],
     order: Order,
-    within: Callable[[WindowSpec], dict[str, Column]],
-    across: Callable[[DataFrame], DataFrame],
+    windowed: _Windowed,
     totals: Mapping[str, Column],
+    measured: DataFrame,
+    max_rows: int,
 ) -> DataFrame:
-    """Applies ``within`` to the light groups and ``across`` to the slices of the heavy ones."""
+    """Applies a plain window to the groups that are light in ``measured``, and slices the others."""
     window = Window.partitionBy(*keys).orderBy(*order)
     whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    result = light.withColumns(within(window) | {name: total.over(whole_group) for name, total in totals.items()})
-    if sliced is None:
-        return result
-    heavy = across(sliced).drop("_slice")
-    if totals:
-        per_group = sliced.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-        heavy = null_safe_join(heavy, F.broadcast(per_group), keys, "inner")
-    return result.unionByName(heavy)
-
-
-def _slice_heavy_groups(
-    df: DataFrame, keys: Sequence[str], order: Order, max_rows: int, sized_like: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of light groups, and those of heavy groups, if any, with their ``_slice`` number."""
-    measured = df if sized_like is None else sized_like
+    plain = windowed.within(window) | {name: total.over(whole_group) for name, total in totals.items()}
     heavy_rows = heavy_row_count(measured, keys, max_rows)
     if not heavy_rows:
-        return df, None
+        return df.withColumns(plain)
     heavy = F.broadcast(materialize(heavy_groups(measured, keys, max_rows)))
-    # Exact copies tie on every column, so the input partition cuts through them. Unlike a random
-    # number it is the same when a lost task runs again. Cut points are sampled, hence the storing.
-    sliced = (
-        rows_matching(df, heavy, keys)
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(min(math.ceil(heavy_rows / max_rows), MAX_SLICES), *keys, *order, "_origin")
+    slices = _slices(rows_matching(df, heavy, keys), keys, order, min(math.ceil(heavy_rows / max_rows), MAX_SLICES))
+    light = rows_not_matching(df, heavy, keys).withColumns(plain)
+    return light.unionByName(_by_slice(slices, keys, order, windowed, totals).select(light.columns))
+
+
+def _slices(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """Numbers consecutive ranges of the rows in ``_slice`` and gives each range a task of its own.
+
+    Exact copies tie on every column, so the input partition cuts through them. Unlike a random number
+    it is the same when a lost task runs again. Copies also take so few bytes that adaptive execution
+    would merge their slices again, if their tasks were left to it.
+    """
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(count, *keys, *order, "_origin")
         .withColumn("_slice", F.spark_partition_id())
         .drop("_origin")
+        .repartitionById(count, "_slice")
     )
-    return rows_not_matching(df, heavy, keys), materialize(sliced)
+
+
+def _by_slice(
+    slices: DataFrame, keys: Sequence[str], order: Order, windowed: _Windowed, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Runs the window within each slice, then mends every row with what the earlier slices hand on."""
+    piece = [*keys, "_slice"]
+    in_slice = Window.partitionBy(*piece).orderBy(*order)
+    local = windowed.within(in_slice)
+    edges = {"_opens": F.lag("_slice").over(in_slice).isNull(), "_closes": F.lead("_slice").over(in_slice).isNull()}
+    # The cut points are sampled, so the steps below must all see the same stored slices.
+    rows = materialize(slices.withColumns({"_local": F.struct(*_named(local)), **edges}))
+
+    handed_on = F.struct(*_named(windowed.across(Window.partitionBy(*keys).orderBy("_slice"))))
+    carried = rows.where("_closes").select(*piece, handed_on.alias("_carried"))
+    if totals:
+        carried = null_safe_join(carried, rows.groupBy(*keys).agg(*_named(totals)), keys, "inner")
+    mended = {name: windowed.mend(F.col("_local")[name], F.col("_carried")[name]) for name in local}
+    return null_safe_join(rows, F.broadcast(carried), piece, "inner").withColumns(mended)
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

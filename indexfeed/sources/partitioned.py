@@ -96,6 +96,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replaces the whole table. The rows must not be read from it."""
+        self._refuse_other_data()
         writer = self._laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
         self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"))
 
@@ -187,6 +188,12 @@ class PartitionedTable:
         text = F.col(self.partition_by[0]).cast("string")
         return F.when(text != "", text).otherwise(_NULL_PARTITION)
 
+    def _refuse_other_data(self) -> None:
+        """Keeps a mistyped path from wiping a folder that holds something other than such a table."""
+        visible = [name for name in self._folder.names() if not name.startswith(("_", ".", "part-"))]
+        if visible and not any(name.partition("=")[0] in self.schema.names for name in visible if "=" in name):
+            raise ValueError(f"{self.path} holds other data, such as {min(visible)}; it is left as it is")
+
     def _unfinished(self) -> list[Folder]:
         updates = [self._updates / name for name in self._updates.subfolders()]
         return [update for update in updates if update.has("ready") and not update.has("done")]

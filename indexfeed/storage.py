@@ -55,6 +55,10 @@ class Folder:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(self._path) if s.isDirectory())
 
+    def names(self) -> list[str]:
+        """Names of the files and folders directly inside; none if the folder is missing."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
+
     def empty_files(self) -> list[FileEntry]:
         """The files directly inside that have no bytes."""
         return _file_entries(status for status in self._fs.listStatus(self._path) if status.getLen() == 0)

@@ -57,6 +57,15 @@ def test_an_append_does_not_adopt_the_output_of_a_killed_one(spark, table):
     assert bag(table.read(["09"])) == bag(rows)
 
 
+@pytest.mark.parametrize("other", ["notes.csv", "month=01/part-0.parquet", "day/part-0.parquet"])
+def test_a_folder_with_other_data_is_not_overwritten(spark, tmp_path, other):
+    (tmp_path / other).parent.mkdir(exist_ok=True)
+    (tmp_path / other).write_text("kept")
+    with pytest.raises(ValueError, match="other data"):
+        PartitionedTable(spark, str(tmp_path), SCHEMA, ["day"]).overwrite(empty_frame(spark, SCHEMA))
+    assert (tmp_path / other).read_text() == "kept"
+
+
 def test_compacting_merges_small_files_and_spares_other_partitions(spark, table):
     for value in (2, 3):
         table.append(frame(spark, [("a", value, "01"), ("d", value, None)], SCHEMA))
