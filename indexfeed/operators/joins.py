@@ -32,7 +32,7 @@ def block_join(
 
     Such a key is small in bytes but large in work, so adaptive execution does not notice it. Its
     left rows are dealt into blocks by the column ``spread_by`` and its right rows go to each block.
-    The number of tasks is fixed, or the blocks would be merged again for being so small.
+    The join's method and number of tasks are fixed, or such small blocks would be merged or broadcast.
     """
     blocks = left.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
     dealt = lookup_join(left, blocks, [key]).withColumn("_block", F.pmod(F.xxhash64(spread_by), "_blocks"))
@@ -40,7 +40,7 @@ def block_join(
         "_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     )
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = dealt.drop("_blocks").repartition(tasks, key, "_block")
+    spread = dealt.drop("_blocks").repartition(tasks, key, "_block").hint("merge")
     return spread.join(copied.drop("_blocks"), [key, "_block"]).drop("_block")
 
 
