@@ -102,9 +102,11 @@ class PartitionedTable:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replaces the partitions that the rows fall in. The rows must not be read from the table."""
+        self._refuse_flat_table()
         self._save(self._laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
 
     def append(self, rows: DataFrame) -> None:
+        self._refuse_flat_table()
         self._save(append_writer(self._laid_out(rows)))
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -118,6 +120,7 @@ class PartitionedTable:
             raise ValueError("only a table with one partition column can be rewritten in part")
         if not partitions:
             return
+        self._refuse_flat_table()
         with self._updates.temporary_subfolder() as update:
             rows.select(self.schema.names).write.parquet((update / "rows").uri)
             update.write_names("partitions", partitions)
@@ -194,6 +197,11 @@ class PartitionedTable:
         if visible and not any(name.partition("=")[0] in self.schema.names for name in visible if "=" in name):
             raise ValueError(f"{self.path} holds other data, such as {min(visible)}; it is left as it is")
 
+    def _refuse_flat_table(self) -> None:
+        """Spark ignores files that lie beside partition folders, so adding one would hide those rows."""
+        if self._folder.exists() and self._folder.files_named("*.parquet"):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition_by[0]} and cannot be changed in part")
+
     def _unfinished(self) -> list[Folder]:
         updates = [self._updates / name for name in self._updates.subfolders()]
         return [update for update in updates if update.has("ready") and not update.has("done")]

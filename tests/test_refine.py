@@ -135,6 +135,15 @@ def test_symbols_stay_text_as_partition_values(spark, tmp_path):
     assert bag(read_refined(spark, str(tmp_path))) == bag(refined)
 
 
+@pytest.mark.parametrize("partition_by", [["snapshot_date", "symbol"], ["symbol"]])
+def test_another_layout_can_be_looked_up_but_not_merged_into(spark, tmp_path, partition_by):
+    raw = raw_frame(spark, [raw_row("A", JAN_30), raw_row("A", JAN_31)])
+    write_refined(refine(raw), str(tmp_path), partition_by)
+    assert bag(refined_days(spark, str(tmp_path), JAN_31, FEB_3), "symbol", "prev_date") == {("A", JAN_30): 1}
+    with pytest.raises(ValueError, match="by date alone"):
+        merge_refined(raw, raw, str(tmp_path))
+
+
 def test_a_strict_run_quarantines_and_leaves_the_refined_table_alone(spark, tmp_path):
     raw, refined, quarantine = (str(tmp_path / name) for name in ("raw", "refined", "quarantine"))
     write_raw(raw_frame(spark, [raw_row("A", JAN_30, None)]), raw)

@@ -66,6 +66,17 @@ def test_a_folder_with_other_data_is_not_overwritten(spark, tmp_path, other):
     assert (tmp_path / other).read_text() == "kept"
 
 
+def test_an_unpartitioned_table_is_not_changed_in_part(spark, tmp_path):
+    rows = frame(spark, [("a", 1, "01")], SCHEMA)
+    rows.write.parquet(f"{tmp_path}/flat")
+    flat = PartitionedTable(spark, f"{tmp_path}/flat", SCHEMA, ["day"])
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        flat.upsert(rows, ["key"])
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        flat.rewrite(empty_frame(spark, SCHEMA), ["01"])
+    assert bag(flat.read()) == bag(rows)
+
+
 def test_compacting_merges_small_files_and_spares_other_partitions(spark, table):
     for value in (2, 3):
         table.append(frame(spark, [("a", value, "01"), ("d", value, None)], SCHEMA))
