@@ -63,7 +63,7 @@ def usable_observations(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFr
     return parsed_once.where(F.col("weight_pct").isNotNull())
 
 
-def clustered(rows: DataFrame, raw: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def clustered(rows: DataFrame, raw: DataFrame, keys: Sequence[str], *, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Partitions observations by part of the position key, unless ``raw`` has a heavy group of it.
 
     One shuffle then serves both a grouping by position and the work per series or snapshot that
