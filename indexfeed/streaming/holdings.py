@@ -147,7 +147,7 @@ def _changed_rows(table: PartitionedTable, current: PartitionedTable, arrived: D
 
     columns = [*POSITION, "weight_pct", "loaded_at"]
     rivals = arrived.select(columns).union(stored.select(columns)).unionByName(anchors, allowMissingColumns=True)
-    # A series has at most two rivals a day here, so one shuffle can serve both the choice and the window.
+    # A series has only a few rivals a day here, so one shuffle can serve both the choice and the window.
     linked = (
         with_earlier(choose_positions(rivals.repartition(*SERIES), carry=()))
         .where(F.col("snapshot_date") >= first_day)
