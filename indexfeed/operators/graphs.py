@@ -1,14 +1,14 @@
 """Follow links of any length in a number of passes that grows with the logarithm of that length.
 
-Every pass is stored in shared scratch space, so plans stay short and a lost executor costs at most
-the current pass.
+Every pass is stored in shared scratch space in place of the one before, so plans stay short and a
+lost executor costs at most the current pass.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexfeed.operators.joins import lookup_join
-from indexfeed.storage import materialize
+from indexfeed.storage import materialize, supersede
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
         jumped = lookup_join(unfinished, ahead, ["last"]).select(
             "node", "ahead.last", (F.col("steps") + F.col("ahead.steps")).alias("steps"), "ahead.done"
         )
-        state = materialize(state.where("done").unionByName(jumped))
+        state = supersede(state, state.where("done").unionByName(jumped))
     return state.drop("done")
 
 
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
     stars = materialize(oriented.where(F.col("node") != F.col("lower")).distinct())
     while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = supersede(stars, _small_star(_large_star(stars)))
     return (
         stars.select(F.explode(F.array("node", "lower")).alias("node"), F.col("lower").alias("component"))
     ).distinct()

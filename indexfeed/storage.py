@@ -6,7 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -120,18 +123,74 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"the output {target} must not overlap the input {source}")
 
 
+class ScratchScope:
+    """The scratch folders that were made while a :func:`scratch_scope` block ran."""
+
+    def __init__(self, outer: "ScratchScope | None") -> None:
+        self._outer = outer
+        self._made: list[Folder] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Stores a result so that it outlives the block. It then belongs to the enclosing block, if any."""
+        copy = df if df in _copies else materialize(df)
+        if (folder := _copies[copy]) in self._made:
+            self._made.remove(folder)
+            if self._outer:
+                self._outer._made.append(folder)
+        return copy
+
+
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+_copies: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Removes, when the block ends, whatever the library put into scratch space during it.
+
+    A lazy result may still read such copies, so write or collect it inside the block, or pass it to
+    :meth:`ScratchScope.keep`.
+    """
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for folder in scope._made:
+            _remove(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A fresh path in shared scratch space."""
-    return f"{_scratch_space(spark)}/{unique_name()}"
+    return _new_scratch_folder(spark).uri
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Computes a DataFrame once into shared scratch space and returns the stored copy.
 
     The copy survives the loss of executors and has no lineage. Unlike a checkpoint it also has a
-    true size for the planner and can be read column by column.
+    true size for the planner and can be read column by column. It lasts until :func:`release`, or
+    to the end of the :func:`scratch_scope` around the call.
     """
-    return _store(df, scratch_folder(df.sparkSession), df.sparkSession)
+    folder = _new_scratch_folder(df.sparkSession)
+    copy = _store(df, folder.uri, df.sparkSession)
+    _copies[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Removes copies that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for copy in copies:
+        if folder := _copies.pop(copy, None):
+            _remove(folder)
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Stores a loop's next state and releases the one before, so that only the last pass takes space."""
+    copy = materialize(new)
+    release(old)
+    return copy
 
 
 @contextmanager
@@ -150,16 +209,32 @@ def _store(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _new_scratch_folder(spark: SparkSession) -> Folder:
+    folder = Folder(spark, f"{_scratch_space(spark)}/{unique_name()}")
+    if scope := _scope.get():
+        scope._made.append(folder)
+    return folder
+
+
+def _remove(made: Folder) -> None:
+    """Only ever given a folder that this module named and made in this run."""
+    made._fs.delete(made._path, True)
+
+
 def _scratch_space(spark: SparkSession) -> str:
     """This library's place in the folder that ``spark.checkpoint.dir`` names for all executors.
 
-    Only a local session falls back to a temporary folder when the setting is missing.
+    Only a session that runs in one process falls back to a temporary folder when the setting is missing.
     """
     context = spark.sparkContext
     shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="indexfeed-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch_space()
     return f"{shared.rstrip('/')}/indexfeed"
+
+
+@cache
+def _local_scratch_space() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='indexfeed-')}"
