@@ -150,6 +150,8 @@ def _balance(cells: DataFrame, shares: Sequence[float], max_rate: float) -> Data
         if max(worst, *np.abs(gradient) / total, 0) < _TOLERANCE:
             return state
         step = np.linalg.lstsq(np.reshape(sums[count:], (count, count)), gradient)[0] if count else gradient
+        if worst < _TOLERANCE and np.abs(step).max() < _TOLERANCE**2:
+            break
         step /= max(np.abs(step).max(initial=0), 1)
         # log(1 + shortfall) equals the Newton step to first order, and does not overshoot far from the solution.
         move = sum((float(length) * one for length, one in zip(step, centred, strict=True)), F.log1p("shortfall"))

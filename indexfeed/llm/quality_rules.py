@@ -56,7 +56,7 @@ def measure(docs: DataFrame) -> DataFrame:
     ``word_counts``, whose last bins hold all other characters and words.
     """
     text = F.coalesce("text", F.lit(""))
-    return with_fields(docs, _let(_words(text), lambda words: _measures(text, words)), MEASURES)
+    return with_fields(docs, _once(_let(_words(text), lambda words: _measures(text, words))), MEASURES)
 
 
 def fit_references(measured: DataFrame, limits: Limits = Limits()) -> list[Reference]:
@@ -79,14 +79,14 @@ def judge(measured: DataFrame, references: list[Reference], limits: Limits = Lim
     nothing = F.lit(None).cast("struct<word_distance: double, nearest_lang: string, class_distance: double>")
     options = [
         F.struct(
-            _distance(F.col("word_counts"), reference.words).alias("word_distance"),
+            _distance("word_counts", "n_words", reference.words).alias("word_distance"),
             F.lit(reference.language).alias("nearest_lang"),
-            _distance(F.col("class_counts"), reference.classes).alias("class_distance"),
+            _distance("class_counts", "word_chars", reference.classes).alias("class_distance"),
         )
         for reference in references
     ]
     nearest = F.when(F.col("n_words") > 0, F.array_min(F.array(nothing, *options)))
-    near = with_fields(measured, nearest, ["nearest_lang", "class_distance", "word_distance"])
+    near = with_fields(measured, _once(nearest), ["nearest_lang", "class_distance", "word_distance"])
     chars, words = F.col("word_chars"), F.col("n_words")
     odd_classes = (chars >= limits.min_chars) & _beyond("class_distance", limits.class_distance, chars, len(_CLASSES))
     odd_words = (words >= limits.min_words) & _beyond("word_distance", limits.word_distance, words, 20)
@@ -100,6 +100,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _once(value: Column) -> Column:
+    """Keeps the planner from copying a costly value into later filters, which it never does with a generator."""
+    return F.explode(F.array(value))
+
+
 def _words(text: Column) -> Column:
     """Splitting at one plain character is several times faster than matching a pattern."""
     for space in "\t\n\x0b\x0c\r":
@@ -133,34 +138,44 @@ def _with_rest(counts: Column, total: Column) -> Column:
 
 
 def _common_word_counts(words: Column) -> Column:
-    """Counts a common word at the start of a sentence and before a full stop or comma too."""
-    forms = {form + mark: place for place, word in enumerate(_COMMON) for form in (word, word.title()) for mark in ("", ".", ",")}
-    place_of = F.from_json(F.lit(str(_COMMON).replace("'", '"')), "array<string>")
-    found = F.filter(words, lambda word: word.isin(list(forms)))
-    places = F.transform(found, lambda word: F.array_position(place_of, F.lower(F.rtrim(word, F.lit(".,")))))
-    return _let(
-        places,
-        lambda all_: F.transform(
-            F.sequence(F.lit(1).cast("long"), F.lit(len(_COMMON)).cast("long")),
-            lambda place: F.size(all_) - F.size(F.array_remove(all_, place)),
-        ),
-    )
+    """Counts a common word at the start of a sentence and before a full stop or comma too.
+
+    The found words are sorted together with one of each common word, so the lengths of the runs are the counts.
+    """
+    forms = [form + mark for word in _COMMON for form in (word, word.title()) for mark in ("", ".", ",")]
+    found = F.array_join(F.filter(words, lambda word: word.isin(forms)), " ")
+    plain = F.replace(F.replace(F.lower(found), F.lit(".")), F.lit(","))
+    ordered = F.sort_array(F.split(F.rtrim(F.concat(F.lit(" ".join(_COMMON) + " "), plain)), " "))
+
+    def run_lengths(all_found: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(all_found))
+        ends = F.filter(places, lambda end, last: ~all_found[last].eqNullSafe(F.get(all_found, end)))
+        return _let(ends, lambda all_ends: F.transform(all_ends, lambda end, run: end - _end_before(all_ends, run) - 1))
+
+    return _let(ordered, run_lengths)
+
+
+def _end_before(ends: Column, run: Column) -> Column:
+    return F.coalesce(F.get(ends, run - 1), F.lit(0))
 
 
 def _repeated_words(words: Column) -> Column:
     """Sorts the runs of three words, so that equal ones are neighbours, and counts the words that those cover."""
     count = F.greatest(F.size(words) - 2, F.lit(0))
     triples = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
-    runs = F.sort_array(F.transform(triples, lambda triple, at: F.struct(F.xxhash64(triple).alias("run"), at.alias("at"))))
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return (entry["run"] == F.get(ordered, place - 1)["run"]) | (entry["run"] == F.get(ordered, place + 1)["run"])
+            return entry["run"].isin(F.get(ordered, place - 1)["run"], F.get(ordered, place + 1)["run"])
 
         starts = F.filter(ordered, has_twin)["at"]
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
-    return _let(runs, covered)
+    def unless_all_differ(runs: Column) -> Column:
+        placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
+        return F.when(F.size(F.array_distinct(runs)) == count, 0).otherwise(_let(F.sort_array(placed), covered))
+
+    return _let(F.transform(triples, lambda triple: F.xxhash64(triple)), unless_all_differ)
 
 
 def _base_failed(limits: Limits) -> Column:
@@ -173,18 +188,16 @@ def _beyond(distance: str, limit: float, observations: Column, bins: int) -> Col
     return F.pow(distance, 2) > limit**2 + F.try_divide(F.lit(3 * bins / (8 * log(2))), observations)
 
 
-def _distance(counts: Column, shares: list[float]) -> Column:
-    """The Jensen-Shannon distance, in bits, of a histogram from a distribution."""
-
-    def divergence(total: Column) -> Column:
-        def term(count: Column, q: Column) -> Column:
-            p = F.try_divide(count, total)
-            return sum(F.when(side > 0, side * F.log2(2 * side / (p + q))).otherwise(0.0) for side in (p, q)) / 2
+def _distance(counts: str, total: str, shares: list[float]) -> Column:
+    """The Jensen-Shannon distance, in bits, of a histogram from a distribution without empty bins."""
+    reference = F.from_json(F.lit(str(shares)), "array<double>")
 
-        reference = F.from_json(F.lit(str(shares)), "array<double>")
-        return F.aggregate(F.zip_with(counts, reference, term), F.lit(0.0), lambda a, b: a + b)
+    def term(count: Column, q: Column) -> Column:
+        p = count / F.col(total)
+        return F.when(count == 0, q).otherwise(p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q)))
 
-    return F.sqrt(F.greatest(_let(F.aggregate(counts, F.lit(0), lambda a, b: a + b), divergence), F.lit(0.0)))
+    divergence = F.aggregate(F.zip_with(counts, reference, term), F.lit(0.0), lambda a, b: a + b) / 2
+    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
 def _pooled(measured: DataFrame) -> list[Reference]:
@@ -199,4 +212,4 @@ def _pooled(measured: DataFrame) -> list[Reference]:
 
 
 def _shares(counts: list[int]) -> list[float]:
-    return [count / max(sum(counts), 1) for count in counts]
+    return [(count + 0.01) / (sum(counts) + 0.01 * len(counts)) for count in counts]
