@@ -21,7 +21,8 @@ from indexfeed.schemas import LANDING, RAW, REFINED, TRADING_DAYS
 from indexfeed.sources.archive import archive_table, read_archive
 from indexfeed.sources.raw import raw_table, read_raw
 from indexfeed.sources.refined import BY_DATE
-from indexfeed.streaming import holdings, loading, monitoring
+from indexfeed.storage import scratch_scope
+from indexfeed.streaming import holdings, loading, monitoring, runner
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -57,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("indexfeed").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName(f"indexfeed {args.command}").getOrCreate(), args)
+    with scratch_scope():
+        args.run(SparkSession.builder.appName(f"indexfeed {args.command}").getOrCreate(), args)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,8 +135,11 @@ def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a serving or monitoring table current as raw rows arrive."""
-    raw = spark.readStream.schema(RAW).parquet(args.source)
-    _STREAMS[args.name](raw, args.target, args.checkpoint, interval=args.interval).awaitTermination()
+    start, layout = _STREAMS[args.name], {"buckets": args.buckets} if args.buckets else {}
+    if layout and "buckets" not in inspect.signature(start).parameters:
+        raise SystemExit(f"the table of {args.name} has no buckets")
+    raw = runner.read_stream(spark, args.source, RAW, args.max_batch_bytes)
+    start(raw, args.target, args.checkpoint, interval=args.interval, **layout).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -227,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add("stream", _stream, "source target checkpoint")
     command.add_argument("name", choices=_STREAMS)
     command.add_argument("--interval", help="such as '5 minutes'; without it the stream ends when it has caught up")
+    command.add_argument("--max-batch-bytes", type=int, default=runner.MAX_BATCH_BYTES, help="input bytes in a batch")
+    command.add_argument("--buckets", type=int, help="partitions of a new table with rows per index")
     command = add("query", _query, "data")
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those that 'list' shows")
     command.add_argument("--output", help="new location for the result as Parquet")

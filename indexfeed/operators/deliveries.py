@@ -25,6 +25,12 @@ def latest_deliveries(files: DataFrame) -> DataFrame:
     return top_rows(direct, ["file_name"], newest_first, 1, "_recency").drop("_recency")
 
 
+def winning_arrivals(files: DataFrame) -> DataFrame:
+    """The ``file_name``, ``landed_at`` and ``file_id`` of :func:`latest_deliveries`, without reading any content."""
+    direct = files.where(F.col("folder").isNull())
+    return direct.groupBy("file_name").agg(F.max(arrival()).alias("latest")).select("file_name", "latest.*")
+
+
 def feed_files(files: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     """The files whose name has the feed's suffix, in that very case."""
     return files.where(F.col("file_name").endswith(spec.suffix))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
 from indexfeed.functions import file_date_token
 from indexfeed.operators.delimited import malformed_lines, raw_rows
-from indexfeed.operators.deliveries import feed_files, latest_deliveries, newer_deliveries, split_by_file_date
-from indexfeed.sources.archive import archive_files, read_archive
+from indexfeed.operators.deliveries import feed_files, newer_deliveries, split_by_file_date, winning_arrivals
+from indexfeed.sources.archive import archive_files, archive_table, read_archive
 from indexfeed.sources.landing import as_deliveries, write_files
 from indexfeed.sources.raw import append_ledger, malformed_lines_table, raw_table, read_ledger
 from indexfeed.storage import Folder, require_apart, staged, unique_name
@@ -37,7 +37,7 @@ def archive_landing(
     spark: SparkSession, landing: str | DataFrame, archive_path: str, spec: FeedSpec = DEFAULT_FEED
 ) -> None:
     """Keeps an unchanged copy of every file in the landing folder, whatever its name or content."""
-    archive_files(latest_deliveries(as_deliveries(spark, landing)), archive_path, spec)
+    archive_files(as_deliveries(spark, landing), archive_path, spec)
 
 
 def ingest(
@@ -55,6 +55,7 @@ def ingest(
 
     A delivery enters the ledger only after its rows are stored. A run that stops anywhere can thus
     be started again: it skips what the ledger has, and replaces whatever a half-done file left.
+    Every run archives what the archive lacks, converted or not, and converts from the archived copy.
     An undated name is archived and reported, and does not hold up the other files.
 
     Args:
@@ -67,29 +68,23 @@ def ingest(
     raw = raw_table(spark, raw_path)
     raw.recover()
     files = feed_files(as_deliveries(spark, landing, f"*{spec.suffix}"), spec)
-    current = latest_deliveries(files)
-    ledger = read_ledger(spark, raw_path)
-    pending = newer_deliveries(current, ledger, or_same=reconvert)
-    dated = file_date_token("file_name", spec.name_pattern).isNotNull()
-    earliest, pending_count, converted_count = pending.agg(
-        F.min(F.unix_micros("landed_at")), F.count("*"), F.count_if(dated)
-    ).first()
-
+    current = winning_arrivals(files)
     run_id = unique_name()
-    if pending_count:
-        # So far only names and times were read. The time bound reaches the scan and keeps it from
-        # opening the files of earlier runs, which may stay in the landing folder for ever.
-        recent = latest_deliveries(files.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest))))
-        with staged(newer_deliveries(recent, ledger, or_same=reconvert)) as batch:
-            archive_files(batch, archive_path, spec)
-            accepted, _ = split_by_file_date(batch, spec.name_pattern)
-            raw.upsert(raw_rows(accepted, spec), ["file_name"], accepted, any_partition=imported_history)
-            if quarantine_path:
-                quarantine = malformed_lines_table(spark, quarantine_path)
-                quarantine.upsert(malformed_lines(accepted, spec), ["file_name"], accepted)
-            _record(batch, raw_path, run_id, spec)
-    else:
+    # Chosen before archiving, so that a file which lands meanwhile cannot be recorded without its copy.
+    with staged(newer_deliveries(current, read_ledger(spark, raw_path), or_same=reconvert)) as pending:
+        archive_files(files, archive_path, spec)
+        dated, _ = split_by_file_date(pending, spec.name_pattern)
+        pending_count, converted_count = pending.count(), dated.count()
         Folder(spark, raw_path).create()
+        if converted_count:
+            archive = archive_table(spark, archive_path)
+            copies = archive.read(archive.partitions_of(dated.withColumnRenamed("snapshot_date", "date_token")))
+            accepted, _ = split_by_file_date(copies.join(dated, "file_name", "left_semi"), spec.name_pattern)
+            raw.upsert(raw_rows(accepted, spec), ["file_name"], dated, any_partition=imported_history)
+            if quarantine_path:
+                malformed_lines_table(spark, quarantine_path).upsert(malformed_lines(accepted, spec), ["file_name"], dated)
+        if pending_count:
+            _record(pending, raw_path, run_id, spec)
 
     log.info("converted %d files into %s", converted_count, raw_path)
     if pending_count > converted_count:

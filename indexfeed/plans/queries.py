@@ -27,7 +27,7 @@ from indexfeed.sources.catalog import ensure_database, registered_dates
 from indexfeed.sources.dataset import Dataset
 from indexfeed.sources.landing import scan_landing
 from indexfeed.sources.raw import malformed_lines_table, read_ledger, read_raw, write_raw
-from indexfeed.sources.refined import read_refined, refined_days, write_refined
+from indexfeed.sources.refined import read_as_stored, read_refined, refined_days, write_refined
 from indexfeed.storage import materialize, scratch_folder, unique_name
 
 SCRATCH_DATABASE = "indexfeed_scratch"
@@ -131,6 +131,24 @@ def ingest_resume_after_stop(
     )
 
 
+def refill_lost_archive(
+    spark: SparkSession, data_dir: str, lost_at: datetime = datetime(2024, 6, 15, tzinfo=UTC)
+) -> DataFrame:
+    """Ingest up to a moment, lose the archive, ingest again and list what the new archive holds."""
+    files, work = Dataset(spark, data_dir).landing_files(), _Workspace.create(spark)
+    ingest(spark, files.where(F.col("landed_at") < lost_at), scratch_folder(spark), work.raw)
+    ingest(spark, files, work.archive, work.raw)
+    sizes = read_raw(spark, work.raw).groupBy("file_name").count()
+    return read_archive(spark, work.archive).join(sizes, "file_name", "left").select(
+        "file_name",
+        "file_id",
+        "length",
+        "sha256",
+        F.coalesce("count", F.lit(0)).alias("row_count"),
+        (F.col("landed_at") < lost_at).alias("refilled"),
+    )
+
+
 def rebuild_raw_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the landed files, rebuild the raw table from the archive alone and sum up each day."""
     work = _Workspace.create(spark)
@@ -160,7 +178,7 @@ def preview_refined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refined_schema_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the stored refined table: its columns and types, its rows and its nulls."""
-    return describe_schema(refine_history(spark, data_dir))
+    return describe_schema(read_as_stored(spark, _refined_copy(spark, data_dir)))
 
 
 def watchlist_history(

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from indexfeed.operators.holdings import clustered
-from indexfeed.plans.ingest import archive_landing
+from indexfeed.plans.ingest import ingest
 from indexfeed.quality import files, timeliness, values
 from indexfeed.schemas import LINE_FIELDS, SERIES
 from indexfeed.sources.archive import read_archive
 from indexfeed.sources.dataset import Dataset
+from indexfeed.sources.raw import read_raw
 from indexfeed.storage import scratch_folder
 
 
@@ -33,10 +34,10 @@ def correction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_raw_against_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the landed files and say for every file whether the raw table agrees with its copy."""
-    data, archive_path = Dataset(spark, data_dir), scratch_folder(spark)
-    archive_landing(spark, data.landing_files(), archive_path)
-    return files.archive_audit(read_archive(spark, archive_path), data.raw_holdings())
+    """Ingest the landed files and say for every file whether the raw table agrees with its archived copy."""
+    archive_path, raw_path = scratch_folder(spark), scratch_folder(spark)
+    ingest(spark, Dataset(spark, data_dir).landing_files(), archive_path, raw_path)
+    return files.archive_audit(read_archive(spark, archive_path), read_raw(spark, raw_path))
 
 
 def strict_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:

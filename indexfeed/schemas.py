@@ -122,4 +122,19 @@ TICKER_CHANGES = schema_of(
     effective_on=DateType(),
 )
 
+CLOSING_PRICES = schema_of(
+    code=StringType(),
+    trade_date=DateType(),
+    close_cents=LongType(),
+    published_at=TimestampType(),
+)
+
+SHARE_SPLITS = schema_of(
+    split_id=LongType(),
+    code=StringType(),
+    effective_on=DateType(),
+    new_shares=IntegerType(),
+    old_shares=IntegerType(),
+)
+
 TRADING_DAYS = schema_of(trade_date=DateType(), is_open=BooleanType())

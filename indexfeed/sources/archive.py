@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
 from indexfeed.functions import file_date_token
-from indexfeed.operators.deliveries import newer_deliveries
+from indexfeed.operators.deliveries import newer_deliveries, winning_arrivals
 from indexfeed.schemas import ARCHIVE
 from indexfeed.sources.partitioned import PartitionedTable
-from indexfeed.storage import Folder
+from indexfeed.storage import Folder, staged
 
 
 def archive_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -20,19 +20,30 @@ def archive_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def archive_files(files: DataFrame, path: str, spec: FeedSpec = DEFAULT_FEED) -> None:
-    """Stores deliveries, at most one per name, unless the archive has that name as recent already."""
+    """Stores the winning delivery of each name, unless the archive has that name as recent already.
+
+    What is lacking is decided from the archive's own names and times, so a lost archive, or a lost part of
+    one, fills up again. Only the bytes of those files are moved.
+    """
     table = archive_table(files.sparkSession, path)
     table.recover()
-    copies = files.withColumns(
-        {
-            "length": F.octet_length("content").cast("bigint"),
-            "sha256": F.sha2("content", 256),
-            "date_token": file_date_token("file_name", spec.name_pattern),
-        }
-    )
+    Folder(files.sparkSession, path).create()
+    token = file_date_token("file_name", spec.name_pattern)
+    winners = winning_arrivals(files).withColumn("date_token", token)
     if table.partitions():
-        copies = newer_deliveries(copies, table.read(table.partitions_of(copies)))
-    table.upsert(copies, ["file_name"])
+        winners = newer_deliveries(winners, table.read(table.partitions_of(winners)))
+    with staged(winners) as lacking:
+        earliest = lacking.agg(F.min(F.unix_micros("landed_at"))).first()[0]
+        if earliest is None:
+            return
+        # The time bound reaches the scan and keeps it from opening the files of earlier runs, which may
+        # stay in the landing folder for ever. Mostly it leaves just the lacking files, and nothing is joined.
+        recent = files.where(F.col("folder").isNull() & (F.col("landed_at") >= F.timestamp_micros(F.lit(earliest))))
+        delivery = ["file_name", "landed_at", "file_id"]
+        if not recent.select(delivery).exceptAll(lacking.select(delivery)).isEmpty():
+            recent = recent.join(lacking, delivery, "left_semi")
+        described = {"length": F.octet_length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+        table.upsert(recent.withColumns({**described, "date_token": token}), ["file_name"], lacking)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

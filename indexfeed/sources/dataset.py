@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from indexfeed import schemas
 from indexfeed.operators import holdings
 from indexfeed.operators.snapshots import snapshot_calendar
+from indexfeed.streaming.runner import read_stream
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,12 @@ class Dataset:
     def trading_days(self) -> DataFrame:
         return self._read("trading_days", schemas.TRADING_DAYS)
 
+    def closing_prices(self) -> DataFrame:
+        return self._read("closing_prices", schemas.CLOSING_PRICES)
+
+    def share_splits(self) -> DataFrame:
+        return self._read("share_splits", schemas.SHARE_SPLITS)
+
     def observations(self) -> DataFrame:
         return holdings.observations(self.raw_holdings())
 
@@ -67,4 +74,4 @@ class Dataset:
 
     def _stream(self, table: str, schema: StructType) -> DataFrame:
         # A file stream follows a folder or a glob, so the name is written as a glob of itself.
-        return self.spark.readStream.schema(schema).parquet(self.path(f"{{{table}}}"))
+        return read_stream(self.spark, self.path(f"{{{table}}}"), schema)

@@ -4,28 +4,24 @@ from collections.abc import Iterator
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexfeed.storage import FileEntry, Folder
+from indexfeed.storage import Folder
 
 _FILE_SCHEMA = "file_name string, modified_ms bigint, content binary"
-_MAYBE_HIDDEN = "{_*,.*,*._COPYING_}"
 
 
 def scan_landing(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """One delivery per file directly in a folder whose name matches ``glob``; case counts.
 
     A file's modification time is its ``landed_at``, and its ``file_id`` is derived from its name
-    and that time, so listing an unchanged file again gives the same delivery.
+    and that time, so listing an unchanged file again gives the same delivery. Empty and hidden files
+    are found in a task, so Arrow has to reach the folder from the executors.
     """
     folder = Folder(spark, path)
-    files = _visible_files(spark, folder, glob)
-    suspects = {*folder.empty_files(), *folder.files_named(_MAYBE_HIDDEN)}
-    overlooked = [entry for entry in suspects if _spark_skips(entry) and fnmatchcase(entry.name, glob)]
-    if overlooked:
-        files = files.unionByName(_overlooked_files(spark, folder, overlooked))
+    files = _visible_files(spark, folder, glob).unionByName(_overlooked_files(spark, folder, glob))
     return files.select(
         F.xxhash64("file_name", "landed_at").alias("file_id"),
         F.lit(None).cast("string").alias("folder"),
@@ -82,31 +78,26 @@ def _visible_files(spark: SparkSession, folder: Folder, glob: str) -> DataFrame:
     )
 
 
-def _spark_skips(entry: FileEntry) -> bool:
-    """Spark's file sources pass over these, yet an empty correction must still erase its rows."""
-    name = entry.name
-    summary = name.startswith(("_metadata", "_common_metadata"))
-    hidden = (name.startswith("_") and "=" not in name) or name.startswith(".") or name.endswith("._COPYING_")
-    return entry.length == 0 or (hidden and not summary)
-
-
-def _overlooked_files(spark: SparkSession, folder: Folder, entries: list[FileEntry]) -> DataFrame:
-    """Reads the given files in tasks through Arrow."""
+def _overlooked_files(spark: SparkSession, folder: Folder, glob: str) -> DataFrame:
+    """The empty and hidden files. Spark's file sources pass over these, yet an empty correction must erase its rows."""
     folder_uri = folder.arrow_uri
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, length, modified_ms in zip(*batch.to_pydict().values(), strict=True):
-                content = b""
-                if length:
-                    file_system, root = FileSystem.from_uri(folder_uri)
-                    with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                        content = stream.read()
-                yield pa.record_batch({"file_name": [name], "modified_ms": [modified_ms], "content": [content]})
-
-    listing = [(entry.name, entry.length, entry.modified_ms) for entry in entries]
-    return (
-        spark.createDataFrame(listing, "file_name string, length bigint, modified_ms bigint")
-        .mapInArrow(fetch, _FILE_SCHEMA)
-        .select("file_name", F.timestamp_millis("modified_ms").alias("landed_at"), "content")
-    )
+    def spark_skips(file: FileInfo) -> bool:
+        name = file.base_name
+        summary = name.startswith(("_metadata", "_common_metadata"))
+        hidden = (name.startswith("_") and "=" not in name) or name.startswith(".") or name.endswith("._COPYING_")
+        return file.size == 0 or (hidden and not summary)
+
+    def fetch(once: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(folder_uri)
+        listing = file_system.get_file_info(FileSelector(root)) if list(once) else []
+        for file in listing:
+            # Hadoop keeps the checksums of a local file in a hidden one beside it, which it never lists.
+            checksums = file_system.type_name == "local" and fnmatchcase(file.base_name, ".*.crc")
+            if file.is_file and spark_skips(file) and fnmatchcase(file.base_name, glob) and not checksums:
+                with file_system.open_input_stream(file.path, compression=None) as stream:
+                    found = {"file_name": file.base_name, "modified_ms": file.mtime_ns // 10**6, "content": stream.read()}
+                yield pa.RecordBatch.from_pylist([found])
+
+    files = spark.range(1, numPartitions=1).mapInArrow(fetch, _FILE_SCHEMA)
+    return files.select("file_name", F.timestamp_millis("modified_ms").alias("landed_at"), "content")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indexfeed.operators.joins import rows_matching, rows_not_matching
-from indexfeed.storage import Folder
+from indexfeed.storage import Folder, staged
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARALLEL_WRITES = 8
@@ -60,15 +60,7 @@ class PartitionedTable:
         """The stored rows; none if nothing was stored yet. Only the given partitions are listed."""
         if self._unfinished():
             raise UnfinishedTable(f"an update of {self.path} was interrupted; run its job again")
-        if partitions is None:
-            paths = [self.path] if self._folder.exists() else []
-            reader = self.spark.read
-        else:
-            paths = [folder for name, folder in self.partitions().items() if name in partitions]
-            reader = self.spark.read.option("basePath", self.path)
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return reader.schema(self.schema).parquet(*paths).select(self.schema.names)
+        return self._stored(partitions).select(self.schema.names)
 
     def partitions(self) -> dict[str, str]:
         """The stored partitions by name, with the folder of each."""
@@ -100,6 +92,28 @@ class PartitionedTable:
         writer = self._laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
         self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"))
 
+    def replace(self, rows: DataFrame, same_layout: bool) -> None:
+        """Replaces the whole table, which stays as it was until all new rows are completely written.
+
+        Spark writes the partitions beside the old ones and swaps them at the end. That cannot remove a
+        partition or change the layout, so in those cases the table is written anew from a complete copy.
+        """
+        stored = self.partitions()
+        if not self._folder.has("_SUCCESS") or self._unfinished():
+            self.overwrite(rows)
+            return
+        if same_layout and len(self.partition_by) == 1 and stored:
+            self._refuse_other_data()
+            before = {name: Folder(self.spark, folder).first_name("part-*") for name, folder in stored.items()}
+            self.overwrite_partitions(rows)
+            # Each write gives its files names of its own, so a file that is still there marks a partition without rows.
+            left = {name for name, file in before.items() if not file or Folder(self.spark, stored[name]).has(file)}
+            if not left:
+                return
+            rows = self.read(self.partitions().keys() - left)
+        with staged(rows) as complete:
+            self.overwrite(complete)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replaces the partitions that the rows fall in. The rows must not be read from the table."""
         self._refuse_flat_table()
@@ -116,8 +130,6 @@ class PartitionedTable:
         lose rows that exist nowhere else. So the new content is stored first, and :meth:`recover`
         can apply it again.
         """
-        if len(self.partition_by) != 1:
-            raise ValueError("only a table with one partition column can be rewritten in part")
         if not partitions:
             return
         self._refuse_flat_table()
@@ -191,6 +203,17 @@ class PartitionedTable:
         text = F.col(self.partition_by[0]).cast("string")
         return F.when(text != "", text).otherwise(_NULL_PARTITION)
 
+    def _stored(self, partitions: Collection[str] | None) -> DataFrame:
+        if partitions is None:
+            paths = [self.path] if self._folder.exists() else []
+            reader = self.spark.read
+        else:
+            paths = [folder for name, folder in self.partitions().items() if name in partitions]
+            reader = self.spark.read.option("basePath", self.path)
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return reader.schema(self.schema).parquet(*paths)
+
     def _refuse_other_data(self) -> None:
         """Keeps a mistyped path from wiping a folder that holds something other than such a table."""
         visible = [name for name in self._folder.names() if not name.startswith(("_", ".", "part-"))]
@@ -199,7 +222,7 @@ class PartitionedTable:
 
     def _refuse_flat_table(self) -> None:
         """Spark ignores files that lie beside partition folders, so adding one would hide those rows."""
-        if self._folder.exists() and self._folder.files_named("*.parquet"):
+        if self._folder.exists() and self._folder.first_name("*.parquet"):
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by[0]} and cannot be changed in part")
 
     def _unfinished(self) -> list[Folder]:
@@ -208,13 +231,17 @@ class PartitionedTable:
 
     def _apply(self, update: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet((update / "rows").uri)
-        filled = self.partitions_of(rows)
-        if filled:
-            self.overwrite_partitions(rows)
+        self.overwrite_partitions(rows)
         # A dynamic overwrite skips partitions that get no rows, so each is overwritten by itself.
-        emptied = set(update.read_names("partitions")) - filled
+        named = update.read_names("partitions")
+        folders = []
+        if self.partitions().keys() & set(named):
+            keys = [F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in self.partition_by]
+            folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+            stored = self._stored(named).select(*keys, folder).distinct()
+            emptied = rows_not_matching(stored, rows.select(keys).distinct(), self.partition_by)
+            folders = [unquote(row.folder) for row in emptied.collect()]
         nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-        folders = [folder for name, folder in self.partitions().items() if name in emptied]
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
             list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders))
 

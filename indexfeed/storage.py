@@ -7,25 +7,14 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
 from functools import cache
 from weakref import WeakKeyDictionary
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-@dataclass(frozen=True)
-class FileEntry:
-    """A regular file as a folder listing shows it."""
-
-    name: str
-    length: int
-    modified_ms: int
-
-
 class Folder:
     """A path on any file system that Spark can reach. Only metadata passes through here."""
 
@@ -62,14 +51,10 @@ class Folder:
         """Names of the files and folders directly inside; none if the folder is missing."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
-    def empty_files(self) -> list[FileEntry]:
-        """The files directly inside that have no bytes."""
-        return _file_entries(status for status in self._fs.listStatus(self._path) if status.getLen() == 0)
-
-    def files_named(self, glob: str) -> list[FileEntry]:
-        """The files directly inside whose name matches a glob, hidden ones included."""
-        matching = self._jvm.org.apache.hadoop.fs.GlobFilter(glob)
-        return _file_entries(self._fs.listStatus(self._path, matching))
+    def first_name(self, glob: str = "*") -> str | None:
+        """The name of some entry directly inside that matches a glob, in a fixed number of calls."""
+        matching = self._fs.listStatus(self._path, self._jvm.org.apache.hadoop.fs.GlobFilter(glob))
+        return matching[0].getPath().getName() if len(matching) else None
 
     def mark(self, name: str) -> None:
         """Creates an empty marker file."""
@@ -108,10 +93,6 @@ class Folder:
         self._fs.delete(made._path, True)
 
 
-def _file_entries(statuses: Iterable[JavaObject]) -> list[FileEntry]:
-    return [FileEntry(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in statuses if s.isFile()]
-
-
 def unique_name() -> str:
     """A name that no other run uses, valid for folders and SQL identifiers alike."""
     return uuid.uuid4().hex

@@ -15,13 +15,13 @@ from indexfeed.operators.holdings import (
     usable_observations,
     with_still_held,
 )
-from indexfeed.operators.joins import rows_matching, rows_not_matching
+from indexfeed.operators.joins import lookup_join, rows_matching, rows_not_matching
 from indexfeed.operators.snapshots import with_earlier
 from indexfeed.operators.statistics import key_stats
 from indexfeed.schemas import POSITION, SERIES, schema_of
 from indexfeed.sources.partitioned import PartitionedTable
 from indexfeed.storage import staged
-from indexfeed.streaming.runner import bucketed_table, start_stream, with_bucket
+from indexfeed.streaming.runner import BucketedTable, bucketed_table, start_stream
 
 SERIES_STATS = schema_of(
     index_code=StringType(),
@@ -56,12 +56,12 @@ WEIGHT_CHANGES = schema_of(
 )
 
 
-def series_stats_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return bucketed_table(spark, path, SERIES_STATS, SERIES)
+def series_stats_table(spark: SparkSession, path: str, buckets: int | None = None) -> BucketedTable:
+    return bucketed_table(spark, path, SERIES_STATS, SERIES, buckets)
 
 
-def current_positions_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return bucketed_table(spark, path, CURRENT_POSITIONS, SERIES)
+def current_positions_table(spark: SparkSession, path: str, buckets: int | None = None) -> BucketedTable:
+    return bucketed_table(spark, path, CURRENT_POSITIONS, SERIES, buckets)
 
 
 def weight_changes_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -69,31 +69,41 @@ def weight_changes_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def start_series_stats(
-    raw: DataFrame, path: str, checkpoint_path: str, spec: FeedSpec = DEFAULT_FEED, interval: str | None = None
+    raw: DataFrame,
+    path: str,
+    checkpoint_path: str,
+    spec: FeedSpec = DEFAULT_FEED,
+    interval: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keeps every series' all-time quantity statistics and latest date current.
 
     Spark's stream state holds one small row per series and hands on the totals that changed. Totals
     replace the stored rows, so a batch that is replayed is not counted twice.
     """
-    table = series_stats_table(raw.sparkSession, path)
+    table = series_stats_table(raw.sparkSession, path, buckets)
     totals = key_stats(observations(raw, spec), SERIES, "quantity", last_date=F.max("snapshot_date"))
 
     def store(changed: DataFrame) -> None:
-        with staged(with_bucket(changed), table.spark) as rows:
+        with staged(table.with_bucket(changed), table.spark) as rows:
             table.upsert(rows, SERIES)
 
     return start_stream(totals, store, checkpoint_path, interval, "update")
 
 
 def start_current_positions(
-    raw: DataFrame, path: str, checkpoint_path: str, spec: FeedSpec = DEFAULT_FEED, interval: str | None = None
+    raw: DataFrame,
+    path: str,
+    checkpoint_path: str,
+    spec: FeedSpec = DEFAULT_FEED,
+    interval: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keeps every series' latest position, and whether its index's latest snapshot still holds it.
 
     A late row for an older date changes nothing, while a later load of the same date does.
     """
-    table = current_positions_table(raw.sparkSession, path)
+    table = current_positions_table(raw.sparkSession, path, buckets)
 
     def store(batch: DataFrame) -> None:
         with staged(latest_positions(usable_observations(batch, spec)), table.spark) as arrived:
@@ -103,15 +113,20 @@ def start_current_positions(
 
 
 def start_weight_changes(
-    raw: DataFrame, path: str, checkpoint_path: str, spec: FeedSpec = DEFAULT_FEED, interval: str | None = None
+    raw: DataFrame,
+    path: str,
+    checkpoint_path: str,
+    spec: FeedSpec = DEFAULT_FEED,
+    interval: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keeps every position with its change since the one before, mending it for late or revised days.
 
-    A batch reads the stored days only from its own earliest date on. For a batch that is on time
-    that is none at all: the previous values then come from a side table of latest positions.
+    A series is reworked only from its own earliest date in the batch on. For a batch that is on time
+    no stored day is read: the previous values then come from a side table of latest positions.
     """
     table = weight_changes_table(raw.sparkSession, path)
-    current = current_positions_table(raw.sparkSession, f"{path}/_latest/positions")
+    current = current_positions_table(raw.sparkSession, f"{path}/_latest/positions", buckets)
 
     def store(batch: DataFrame) -> None:
         table.recover()
@@ -126,31 +141,42 @@ def start_weight_changes(
     return start_stream(raw, store, checkpoint_path, interval)
 
 
-def _merge_current(table: PartitionedTable, arrived: DataFrame) -> None:
-    """Takes the later of stored and arrived positions, which gives the same however often it is done."""
+def _merge_current(table: BucketedTable, arrived: DataFrame) -> None:
+    """Takes the later of stored and arrived positions, which gives the same however often it is done.
+
+    Only the indexes in ``arrived`` are worked out again. The other rows of their buckets are copied.
+    """
     table.recover()
-    buckets = table.partitions_of(with_bucket(arrived))
-    latest = latest_positions(table.read(buckets).select(arrived.columns).unionByName(arrived))
-    table.rewrite(with_bucket(with_still_held(latest)), buckets)
+    buckets = table.partitions_of(table.with_bucket(arrived))
+    stored, indexes = table.read(buckets), arrived.select("index_code").distinct()
+    latest = latest_positions(rows_matching(stored, indexes, ["index_code"]).select(arrived.columns).unionByName(arrived))
+    others = rows_not_matching(stored, indexes, ["index_code"])
+    table.rewrite(others.unionByName(table.with_bucket(with_still_held(latest))), buckets)
+
+
+def _stored_since(table: PartitionedTable, touched: DataFrame, earliest: str) -> DataFrame:
+    """The stored rows of each touched series from its own ``since`` on. No day before ``earliest`` is listed."""
+    days = table.read({day for day in table.partitions() if day >= earliest})
+    return lookup_join(days, touched, SERIES).where(F.col("snapshot_date") >= F.col("since"))
 
 
-def _changed_rows(table: PartitionedTable, current: PartitionedTable, arrived: DataFrame, since: str) -> DataFrame:
-    """The rows that ``arrived`` adds or alters, given that it has no date before ``since``."""
-    touched = arrived.select(*SERIES).distinct()
-    stored = rows_matching(table.read({day for day in table.partitions() if day >= since}), touched, SERIES)
-    # Each series also needs its last position before that date. Its first stored row since then
+def _changed_rows(table: PartitionedTable, current: PartitionedTable, arrived: DataFrame, earliest: str) -> DataFrame:
+    """The rows that ``arrived`` adds or alters, given that it has no date before ``earliest``."""
+    touched = arrived.groupBy(*SERIES).agg(F.min("snapshot_date").alias("since"))
+    stored = _stored_since(table, touched, earliest)
+    # Each series also needs its last position before its date. Its first stored row since then
     # names it, and if there is no such row, it is the series' latest position.
-    first_day = F.lit(since).cast("date")
-    named = stored.select(*SERIES, "prev_date", "prev_weight_pct").toDF(*POSITION, "weight_pct")
-    latest = rows_matching(current.read(), touched, SERIES).select(named.columns)
-    anchors = named.union(latest).where(F.col("snapshot_date") < first_day)
+    named = stored.select(*SERIES, "prev_date", "prev_weight_pct", "since").toDF(*POSITION, "weight_pct", "since")
+    latest = current.read().join(touched, SERIES).select(named.columns)
+    anchors = named.union(latest).where(F.col("snapshot_date") < F.col("since")).drop("since")
 
     columns = [*POSITION, "weight_pct", "loaded_at"]
     rivals = arrived.select(columns).union(stored.select(columns)).unionByName(anchors, allowMissingColumns=True)
     # A series has only a few rivals a day here, so one shuffle can serve both the choice and the window.
     linked = (
         with_earlier(choose_positions(rivals.repartition(*SERIES), carry=()))
-        .where(F.col("snapshot_date") >= first_day)
+        # Only an anchor has no time of loading.
+        .where(F.col("loaded_at").isNotNull())
         .withColumnRenamed("seen_before", "prev_date")
         .withColumns(
             {

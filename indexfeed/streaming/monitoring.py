@@ -10,10 +10,11 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Times
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
 from indexfeed.functions import gap_days, month_start, utc_day
 from indexfeed.operators.holdings import typed_rows
+from indexfeed.operators.joins import rows_matching, rows_not_matching
 from indexfeed.schemas import schema_of
 from indexfeed.sources.partitioned import PartitionedTable
 from indexfeed.storage import staged
-from indexfeed.streaming.runner import bucketed_table, start_stream, with_bucket
+from indexfeed.streaming.runner import BucketedTable, bucketed_table, start_stream
 
 # A little more than from Friday evening to Tuesday evening, so a long weekend is no outage.
 LONGEST_NORMAL_PAUSE = timedelta(hours=100)
@@ -47,8 +48,8 @@ def load_volume_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, LOAD_VOLUME, ["month"], sort_by=["hour_start"])
 
 
-def silences_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return bucketed_table(spark, path, SILENCES, ["index_code", "silent_from"])
+def silences_table(spark: SparkSession, path: str, buckets: int | None = None) -> BucketedTable:
+    return bucketed_table(spark, path, SILENCES, ["index_code", "silent_from"], buckets)
 
 
 def start_load_volume(
@@ -89,6 +90,7 @@ def start_silences(
     checkpoint_path: str,
     longest_pause: timedelta = LONGEST_NORMAL_PAUSE,
     interval: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keeps the gaps of more than ``longest_pause`` between two successive loads of an index.
 
@@ -97,8 +99,8 @@ def start_silences(
     shortens, splits or removes the silence that it falls in.
     """
     spark = raw.sparkSession
-    table = silences_table(spark, path)
-    activity = bucketed_table(spark, f"{path}/_activity/periods", _ACTIVITY, ["index_code", "period_start"])
+    table = silences_table(spark, path, buckets)
+    activity = bucketed_table(spark, f"{path}/_activity/periods", _ACTIVITY, ["index_code", "period_start"], table.buckets)
     pause_micros = longest_pause // timedelta(microseconds=1)
     periods = (
         raw.groupBy("index_code", F.window("loaded_at", f"{pause_micros} microseconds"))
@@ -108,10 +110,12 @@ def start_silences(
 
     def store(changed: DataFrame) -> None:
         table.recover()
-        with staged(with_bucket(changed), spark) as rows:
+        with staged(table.with_bucket(changed), spark) as rows:
             activity.upsert(rows, ["index_code", "period_start"])
-            buckets = activity.partitions_of(rows)
-        table.rewrite(_silences(activity.read(buckets), pause_micros), buckets)
+            touched = activity.partitions_of(rows)
+            anew = _silences(rows_matching(activity.read(touched), rows, ["index_code"]), pause_micros)
+            others = rows_not_matching(table.read(touched), rows, ["index_code"])
+            table.rewrite(others.unionByName(anew.select(others.columns)), touched)
 
     return start_stream(periods, store, checkpoint_path, interval, "update")
 

@@ -1,6 +1,7 @@
 """What the streaming jobs share: starting a stream, and the layout of per-index tables."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,30 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from indexfeed.sources.partitioned import PartitionedTable
+from indexfeed.storage import Folder, scratch_scope
 
 # Tables with a few rows per index are partitioned by a hash of the index, so that a batch from a few
 # indexes leaves most files alone. A bucket is written by as many tasks as its size calls for.
 INDEX_BUCKETS = 16
 
+# A backlog is worked off in batches of about this size, so that a stop repeats no more than one of them.
+MAX_BATCH_BYTES = 32 << 30
+
+
+@dataclass(frozen=True)
+class BucketedTable(PartitionedTable):
+    """A table that is partitioned by ``bucket``, a hash of the index."""
+
+    buckets: int = INDEX_BUCKETS
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64("index_code"), F.lit(self.buckets)).cast("int"))
+
+
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The rows of the Parquet files that are added to a folder. A batch has at least one whole file."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+
 
 def start_stream(
     stream: DataFrame,
@@ -23,8 +43,13 @@ def start_stream(
 ) -> StreamingQuery:
     """Hands each batch to ``on_batch``, every ``interval`` or, without one, until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+    def handle(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            on_batch(batch)
+
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: on_batch(batch))
+        stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_path)
         .trigger(**trigger)
@@ -32,11 +57,22 @@ def start_stream(
     )
 
 
-def bucketed_table(spark: SparkSession, path: str, schema: StructType, sort_by: Sequence[str]) -> PartitionedTable:
-    """A table with the given columns, partitioned by the ``bucket`` of :func:`with_bucket`."""
-    bucket = StructField("bucket", IntegerType())
-    return PartitionedTable(spark, path, StructType([*schema, bucket]), [bucket.name], sort_by)
-
+def bucketed_table(
+    spark: SparkSession, path: str, schema: StructType, sort_by: Sequence[str], buckets: int | None = None
+) -> BucketedTable:
+    """Opens a table with the given columns. Its number of ``buckets`` is stored when it is first given.
 
-def with_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("index_code"), F.lit(INDEX_BUCKETS)).cast("int"))
+    A table cannot change that number, since its rows would then be looked for in the wrong buckets.
+    """
+    folder = Folder(spark, path)
+    if folder.has("_buckets"):
+        stored = int(folder.read_names("_buckets")[0])
+    else:
+        stored = INDEX_BUCKETS if folder.exists() and folder.first_name("bucket=*") else None
+    if buckets and stored and buckets != stored:
+        raise ValueError(f"{path} has {stored} buckets, not {buckets}")
+    if buckets and not stored:
+        folder.write_names("_buckets", [str(buckets)])
+    bucket = StructField("bucket", IntegerType())
+    columns = StructType([*schema, bucket])
+    return BucketedTable(spark, path, columns, [bucket.name], sort_by, buckets or stored or INDEX_BUCKETS)

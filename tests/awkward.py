@@ -19,6 +19,8 @@ SCHEMAS = {
     "listings": schemas.LISTINGS,
     "ticker_changes": schemas.TICKER_CHANGES,
     "trading_days": schemas.TRADING_DAYS,
+    "closing_prices": schemas.CLOSING_PRICES,
+    "share_splits": schemas.SHARE_SPLITS,
 }
 
 SYMBOLS = [f"S{number:02}" for number in range(24)]
@@ -50,6 +52,8 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
             "listings": _listings(rng),
             "ticker_changes": _notices(rng),
             "trading_days": _calendar(rng),
+            "closing_prices": _prices(rng),
+            "share_splits": _splits(rng),
         },
     )
 
@@ -216,3 +220,20 @@ def _calendar(rng: random.Random) -> list[dict]:
     return [
         {"trade_date": day, "is_open": day.weekday() < 5 and rng.random() < 0.95} for day in [date(1999, 3, 1), *days]
     ]
+
+
+def _prices(rng: random.Random) -> list[dict]:
+    times = [datetime(2024, 6, day, tzinfo=UTC) for day in (1, 1, 2)]
+    closes = [None, 0, -5, 90, 100, 110, 120]
+    rows = [(rng.choice(SYMBOLS + ODD_SYMBOLS), rng.choice(DAYS), rng.choice(closes)) for _ in range(1500)]
+    return [dict(zip(schemas.CLOSING_PRICES.names, (*row, rng.choice(times)), strict=True)) for row in rows]
+
+
+def _splits(rng: random.Random) -> list[dict]:
+    counts = [None, 0, 1, 1, 2, 2, 10]
+    notices = [(rng.choice([*SYMBOLS, "UNUSED"]), rng.choice(DAYS[::4]), *rng.choices(counts, k=2)) for _ in range(120)]
+    split_ids = rng.sample(range(1000), len(notices))
+    return [
+        dict(zip(schemas.SHARE_SPLITS.names, (split_id, *notice), strict=True))
+        for split_id, notice in zip(split_ids, notices, strict=True)
+    ]

@@ -86,6 +86,16 @@ def raw_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, rows, RAW)
 
 
+def january(day: int) -> date:
+    return date(2025, 1, day)
+
+
+def positions_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Positions from tuples of index, symbol, day of January, weight and quantity."""
+    schema = "index_code string, symbol string, snapshot_date date, weight_pct double, quantity bigint"
+    return frame(spark, [(index, symbol, january(day), *values) for index, symbol, day, *values in rows], schema)
+
+
 def delivery_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, rows, LANDING)
 

@@ -7,19 +7,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_holdings", "landing_files", "index_definitions", "listings", "ticker_changes", "trading_days")
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table that the dataset folder has."""
     # Without a folder to spill to, a badly planned statement fails instead of filling the disk.
     connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     connection.sql("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -12,7 +12,18 @@ from indexfeed.sources.archive import read_archive
 from indexfeed.sources.landing import scan_landing
 from indexfeed.sources.partitioned import PartitionedTable
 from indexfeed.sources.raw import malformed_lines_table, read_raw, write_raw
-from tests.builders import THREE_DAYS, bag, data_files, delivery, delivery_frame, file_bytes, land, raw_frame, raw_row
+from tests.builders import (
+    THREE_DAYS,
+    bag,
+    data_files,
+    delivery,
+    delivery_frame,
+    file_bytes,
+    land,
+    plan_of,
+    raw_frame,
+    raw_row,
+)
 
 CORRECTED = "DEMODia_31-01-25.csv"
 
@@ -100,6 +111,43 @@ def test_later_runs_touch_only_what_has_landed_since(spark, tmp_path, places):
     assert read_raw(spark, places[1]).count() == 11
 
 
+def test_an_ordinary_run_refills_a_lost_or_incomplete_archive(spark, tmp_path, places):
+    landing = land(tmp_path / "landing", THREE_DAYS | {"undated.csv": b""})
+    job.ingest(spark, landing, *places)
+    stored, partial = data_files(places[1]), str(tmp_path / "partial")
+    job.archive_landing(spark, scan_landing(spark, landing, CORRECTED), partial)
+    for archive in (str(tmp_path / "lost"), partial):
+        assert job.ingest(spark, landing, archive, places[1]).converted_count == 0
+        assert bag(read_archive(spark, archive), "file_name", "sha256") == bag(read_archive(spark, places[0]), "file_name", "sha256")
+    assert data_files(places[1]) == stored
+
+
+def test_listing_takes_no_call_per_file(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, **how: calls.append(command[0]) or send(command, **how))
+
+    def calls_for(count):
+        folder = land(tmp_path / str(count), {f"{mark}{n}.csv": mark.encode() for n in range(count) for mark in ("", "a", "_")})
+        calls.clear()
+        assert scan_landing(spark, folder).count() == 3 * count
+        return calls.count("c")
+
+    assert calls_for(1) >= calls_for(200)
+
+
+def test_archiving_shuffles_the_bytes_once(spark, tmp_path, monkeypatch):
+    plans, laid_out = [], PartitionedTable._laid_out
+
+    def recording(table, rows):
+        plans.append(plan_of(laid_out(table, rows)))
+        return laid_out(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "_laid_out", recording)
+    job.archive_landing(spark, land(tmp_path / "landing", THREE_DAYS), str(tmp_path / "archive"))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_an_empty_correction_erases_the_only_file_of_its_day(spark, tmp_path, places):
     landing = land(tmp_path / "landing", THREE_DAYS)
     job.ingest(spark, landing, *places)

@@ -12,12 +12,13 @@ from indexfeed.feed import FeedSpec
 from indexfeed.operators.delimited import raw_rows
 from indexfeed.operators.deliveries import accepted_files
 from indexfeed.operators.holdings import observations, rename_columns
+from indexfeed.operators.inspection import describe_schema
 from indexfeed.operators.statistics import attach_stats, key_stats
 from indexfeed.plans.refine import UnreadableValues, merge_refined, preview_refined, refine, refine_table
 from indexfeed.schemas import REFINED, SERIES
 from indexfeed.sources.dataset import Dataset
 from indexfeed.sources.raw import write_raw
-from indexfeed.sources.refined import read_refined, refined_days, write_refined
+from indexfeed.sources.refined import read_as_stored, read_refined, refined_days, write_refined
 from tests.builders import NOON, THREE_DAYS, bag, data_files, delivery, delivery_frame, plan_of, raw_frame, raw_row
 
 JAN_30, JAN_31, FEB_3 = date(2025, 1, 30), date(2025, 1, 31), date(2025, 2, 3)
@@ -135,15 +136,39 @@ def test_symbols_stay_text_as_partition_values(spark, tmp_path):
     assert bag(read_refined(spark, str(tmp_path))) == bag(refined)
 
 
-@pytest.mark.parametrize("partition_by", [["snapshot_date", "symbol"], ["symbol"]])
-def test_another_layout_can_be_looked_up_but_not_merged_into(spark, tmp_path, partition_by):
+def test_a_table_by_symbol_can_be_looked_up_but_not_merged_into(spark, tmp_path):
     raw = raw_frame(spark, [raw_row("A", JAN_30), raw_row("A", JAN_31)])
-    write_refined(refine(raw), str(tmp_path), partition_by)
+    write_refined(refine(raw), str(tmp_path), ["symbol"])
     assert bag(refined_days(spark, str(tmp_path), JAN_31, FEB_3), "symbol", "prev_date") == {("A", JAN_30): 1}
-    with pytest.raises(ValueError, match="by date alone"):
+    with pytest.raises(ValueError, match="by date first"):
         merge_refined(raw, raw, str(tmp_path))
 
 
+def test_a_table_by_date_and_symbol_can_be_merged_into(spark, tmp_path):
+    stored, removed = [raw_row("0012", JAN_30), raw_row("", JAN_30), raw_row("B", JAN_30)], [raw_row("a/é %", JAN_30)]
+    added = [raw_row("0012", JAN_31), raw_row("", JAN_31)]
+    write_refined(refine(raw_frame(spark, stored + removed)), str(tmp_path), ["snapshot_date", "symbol"])
+    raw = raw_frame(spark, stored + added)
+    merge_refined(raw, raw_frame(spark, added + removed), str(tmp_path))
+    assert bag(read_refined(spark, str(tmp_path)).fillna("", ["symbol"])) == bag(refine(raw))
+    assert bag(refined_days(spark, str(tmp_path), JAN_31, FEB_3), "obs_count") == {(2,): 2}
+
+
+def test_a_preview_stores_nothing_and_equals_the_refined_rows(spark, awkward_dir):
+    raw, shared = Dataset(spark, awkward_dir).raw_holdings(), spark.conf.get("spark.checkpoint.dir")
+    few = raw.where("index_code = 'ONE'")
+    before = data_files(shared)
+    assert bag(preview_refined(few, few.count()), *REFINED.names) == bag(refine(few))
+    assert data_files(shared) == before
+
+
+def test_the_description_shows_a_type_that_storing_changed(spark, tmp_path):
+    widened = refine(raw_frame(spark, [raw_row("A", JAN_30)])).withColumn("gap_days", F.lit(1).cast("bigint"))
+    widened.write.partitionBy("snapshot_date").parquet(f"{tmp_path}/refined")
+    described = bag(describe_schema(read_as_stored(spark, f"{tmp_path}/refined")), "column_name", "data_type")
+    assert described.keys() == set(widened.dtypes)
+
+
 def test_a_strict_run_quarantines_and_leaves_the_refined_table_alone(spark, tmp_path):
     raw, refined, quarantine = (str(tmp_path / name) for name in ("raw", "refined", "quarantine"))
     write_raw(raw_frame(spark, [raw_row("A", JAN_30, None)]), raw)

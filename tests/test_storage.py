@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from indexfeed.operators.graphs import connected_components
 from indexfeed.schemas import schema_of
 from indexfeed.sources.partitioned import PartitionedTable, UnfinishedTable, empty_frame
-from indexfeed.storage import materialize, scratch_folder, staged
+from indexfeed.storage import materialize, release, scratch_folder, scratch_scope, staged
 from tests.builders import bag, data_files, frame
 
 SCHEMA = schema_of(key=StringType(), value=IntegerType(), day=StringType())
@@ -107,6 +108,19 @@ def test_scratch_copies_lie_in_the_shared_folder_and_staged_ones_are_removed(spa
     assert not any(file.exists() for file in files)
 
 
+def test_copies_end_with_their_scope_or_release_and_a_loop_keeps_only_its_last_pass(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"), "indexfeed")
+    callers = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch_scope() as scope:
+        components = connected_components(spark.range(8).selectExpr("id AS a", "id + 1 AS b"))
+        assert len(set(shared.iterdir()) - before) == 1
+        kept = scope.keep(components)
+    assert bag(kept, "component") == {(0,): 9}
+    release(kept, callers.select("id"))
+    assert set(shared.iterdir()) == before and callers.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -117,6 +117,36 @@ def test_a_day_on_time_is_appended_and_a_late_one_mends_its_successor(spark, tmp
     assert data_files(f"{path}/snapshot_date=2025-01-01") == first_day
 
 
+def test_a_backlog_takes_several_batches_and_the_bucket_count_stays_with_the_table(spark, tmp_path):
+    feed, path = Feed(spark, tmp_path / "feed", RAW), str(tmp_path / "table")
+    for day in (1, 2):
+        feed.add([raw_row("A", f"0{day}-01-25", index_code=f"I{n}") for n in range(20 * day)])
+    stream = runner.read_stream(spark, str(feed.folder), RAW, max_batch_bytes=1)
+    query = holdings.start_current_positions(stream, path, str(tmp_path / "checkpoint"), buckets=3)
+    query.awaitTermination()
+    table = holdings.current_positions_table(spark, path)
+    assert len(query.recentProgress) == 2
+    assert (table.buckets, len(table.partitions()), table.read().count()) == (3, 3, 40)
+    with pytest.raises(ValueError, match="3 buckets"):
+        holdings.current_positions_table(spark, path, buckets=4)
+
+
+def test_an_old_row_reworks_only_its_own_series(spark, tmp_path, monkeypatch):
+    feed, path = Feed(spark, tmp_path / "feed", RAW), str(tmp_path / "table")
+    reworked, stored_since = [], holdings._stored_since
+
+    def recording(*given):
+        reworked.append(bag(stored_since(*given), "symbol"))
+        return stored_since(*given)
+
+    monkeypatch.setattr(holdings, "_stored_since", recording)
+    for rows in ([(code, day) for code in ("LATE", "ON_TIME") for day in (2, 3)], [("LATE", 1), ("ON_TIME", 4)]):
+        feed.add([raw_row(code, f"0{day}-01-25") for code, day in rows])
+        holdings.start_weight_changes(feed.stream, path, str(tmp_path / "checkpoint")).awaitTermination()
+    assert reworked == [{}, {("LATE",): 2}]
+    assert bag(holdings.weight_changes_table(spark, path).read(), "gap_days") == {(None,): 2, (1,): 4}
+
+
 def test_a_late_row_splits_a_silence_and_another_removes_it(spark, tmp_path):
     feed, path = Feed(spark, tmp_path / "feed", RAW), str(tmp_path / "table")
 
