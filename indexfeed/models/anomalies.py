@@ -3,6 +3,9 @@
 Each snapshot is described by a few measures that the usual faults of a feed disturb. An index's
 normal is the median of each measure over its history and the spread around that median, neither of
 which the faults themselves can shift. The score is the distance from normal, counted in spreads.
+
+A snapshot that is plausible in itself is compared with the last such one, so that the day after a fault is
+not blamed for differing from it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +14,10 @@ from pyspark.sql import functions as F
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
 from indexfeed.functions import is_decimal, parse_date
 from indexfeed.operators.holdings import parsed_values, positions
+from indexfeed.operators.joins import lookup_join
 from indexfeed.operators.snapshots import compare_snapshots
 from indexfeed.schemas import SNAPSHOT
+from indexfeed.storage import materialize, scratch_scope
 
 # The measures, each with the least spread assumed for it: most do not vary at all on normal days.
 LEAST_SPREAD = {
@@ -25,9 +30,13 @@ LEAST_SPREAD = {
     "unreadable_rows": 0.01,
 }
 
-# Snapshots that score higher than this should be looked at. One without any position gets the maximum.
+# Those that a snapshot has by itself, without a comparison.
+_OWN_MEASURES = ["holding_count", "weight_total"]
+
+# Snapshots that score higher than this should be looked at. One without any position has no distance
+# and gets a fixed score.
 REVIEW_SCORE = 6.0
-MAX_SCORE = 1_000.0
+EMPTY_SCORE = 1_000.0
 
 # Turns the median absolute deviation of normally distributed values into their standard deviation.
 _MAD_TO_SIGMA = 1.4826
@@ -35,6 +44,18 @@ _MAD_TO_SIGMA = 1.4826
 
 def snapshot_scores(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     """One row per index and date token with its ``anomaly_score`` and the measure most to blame."""
+    with scratch_scope() as scope:
+        held, lines = materialize(positions(raw, spec=spec)), materialize(_line_counts(raw, spec))
+        in_turn = materialize(_measures(lines, held))
+        plausible = _deviations(in_turn).where(F.greatest(*_OWN_MEASURES) <= REVIEW_SCORE).select(*SNAPSHOT)
+        plausible = materialize(plausible.where(F.col("snapshot_date").isNotNull()))
+        among_plausible = _measures(lines.join(plausible, SNAPSHOT), lookup_join(held, plausible, SNAPSHOT))
+        measures = among_plausible.unionByName(in_turn.join(plausible, SNAPSHOT, "left_anti"))
+        return scope.keep(_scores(_deviations(measures)))
+
+
+def _deviations(measures: DataFrame) -> DataFrame:
+    """Replaces each measure by its distance from the index's median, in spreads."""
     # An index has one row per date token here, so these windows are bounded by the calendar.
     index = Window.partitionBy("index_code")
     offsets = {name: F.abs(F.col(name) - F.median(name).over(index)) for name in LEAST_SPREAD}
@@ -43,11 +64,13 @@ def snapshot_scores(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
         for name, least in LEAST_SPREAD.items()
     }
     deviations = {name: F.coalesce(F.col(name) / spread, F.lit(0.0)) for name, spread in spreads.items()}
-    scored = _measures(raw, spec).withColumns(offsets).withColumns(deviations)
+    return measures.withColumns(offsets).withColumns(deviations)
 
+
+def _scores(scored: DataFrame) -> DataFrame:
     empty = F.col("position_count").isNull()
     distance = F.sqrt(sum(F.col(name) * F.col(name) for name in LEAST_SPREAD))
-    score = F.when(empty, MAX_SCORE).otherwise(F.least(distance, F.lit(MAX_SCORE)))
+    score = F.when(empty, EMPTY_SCORE).otherwise(distance)
     worst = F.greatest(*(F.struct(F.col(name).alias("deviation"), F.lit(name).alias("name")) for name in LEAST_SPREAD))
     undated = F.col("snapshot_date").isNull()
     reason = F.when(undated, "unreadable_date").when(empty, "no_positions").otherwise(worst["name"])
@@ -61,10 +84,10 @@ def snapshot_scores(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     )
 
 
-def _measures(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+def _line_counts(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     is_holding = ~F.col("code").isin(*spec.summary_labels)
     has_weight = is_holding & is_decimal("weight", spec.decimal_mark)
-    lines = (
+    return (
         raw.groupBy("index_code", F.col("snapshot_date").alias("date_token"))
         .agg(
             F.count_if(F.coalesce(is_holding, F.lit(True))).alias("line_count"),
@@ -73,9 +96,12 @@ def _measures(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         )
         .withColumn("snapshot_date", parse_date("date_token", spec.date_format))
     )
+
+
+def _measures(lines: DataFrame, held: DataFrame) -> DataFrame:
     weight, before = F.col("weight_pct"), F.col("prev_weight_pct")
     compared = compare_snapshots(
-        positions(raw, spec=spec),
+        held,
         ["weight_pct", "quantity"],
         common={
             "stayed": F.lit(1),

@@ -1,97 +1,82 @@
 """Group indexes into peers by the sector mix of their current portfolios.
 
 This is k-means started from the obvious grouping, by largest sector. Each pass can only tighten the
-clusters, so the result is at least as good as that grouping and needs no random restarts. Spark's
-DataFrame k-means cannot be given its starting centres, hence the loop here.
+clusters, so the result is at least as good as that grouping and needs no random restarts. Mixes and
+centres are sparse tables with a row per sector that they have, so there may be any number of sectors.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexfeed.functions import comparable
+from indexfeed.operators.joins import lookup_join
+from indexfeed.operators.ordered import with_rank
 from indexfeed.reports.composition import with_listing
-from indexfeed.storage import materialize
+from indexfeed.storage import materialize, release, scratch_scope
 
 UNKNOWN_SECTOR = "?"
 
-# The centres, at most this number squared of values, are all that is collected.
-MAX_SECTORS = 500
-
 # Clustering ends when no more than this share of the indexes would still change cluster.
 SETTLED_SHARE = 0.005
 
 
 def sector_peer_groups(portfolios: DataFrame, listings: DataFrame) -> DataFrame:
     """Each index with a positive weight, its ``top_sector`` and the ``cluster_id`` of its peer group."""
-    sectors = _sector_names(listings)
-    mixes = materialize(_sector_mixes(portfolios, listings, sectors))
-    cluster = F.array_position(F.lit(sectors), F.col("top_sector")) - 1
-    centres, _ = _cluster_means(mixes, cluster, cluster)
-    while centres:
-        nearest = _nearest(centres)
-        centres, moved_share = _cluster_means(mixes, nearest, cluster)
-        if moved_share <= SETTLED_SHARE:
-            break
-        cluster = nearest
-    return mixes.select("index_code", "top_sector", cluster.cast("int").alias("cluster_id"))
-
-
-def _sector_names(listings: DataFrame) -> list[str]:
-    rows = listings.select("sector").dropna().distinct().limit(MAX_SECTORS + 1).collect()
-    if len(rows) > MAX_SECTORS:
-        raise ValueError(f"listings name more than {MAX_SECTORS} sectors; map them to broader ones first")
-    return sorted({row.sector for row in rows} | {UNKNOWN_SECTOR})
-
-
-def _sector_mixes(portfolios: DataFrame, listings: DataFrame, sectors: list[str]) -> DataFrame:
-    """One row per index with its ``mix``, the share of each of ``sectors`` in turn."""
-    names = F.lit(sectors)
+    with scratch_scope() as scope:
+        mixes = materialize(_sector_mixes(portfolios, listings))
+        top = F.min(F.struct(-comparable(F.col("share")), "sector"))["sector"]
+        # A cluster goes by the name of the sector that it started from.
+        members = mixes.groupBy("index_code").agg(top.alias("top_sector"), top.alias("cluster"))
+        members = stored = materialize(members)
+        while True:
+            with scratch_scope() as one_pass:
+                choices = one_pass.keep(_with_nearest(members, mixes))
+            release(stored)
+            members = stored = choices
+            moved, count = choices.agg(F.count_if(F.col("nearest") != F.col("cluster")), F.count("*")).first()
+            if moved <= SETTLED_SHARE * count:
+                break
+            members = choices.withColumn("cluster", F.col("nearest"))
+        numbers = with_rank(members.select("cluster", F.lit(0).alias("all")).distinct(), ["all"], ["cluster"], "number")
+        numbered = lookup_join(members, numbers, ["cluster"])
+        return scope.keep(numbered.select("index_code", "top_sector", F.col("number").cast("int").alias("cluster_id")))
+
+
+def _sector_mixes(portfolios: DataFrame, listings: DataFrame) -> DataFrame:
+    """The ``share`` that each ``sector`` has of each index."""
     weights = (
         with_listing(portfolios.where(F.col("weight_pct") > 0), listings)
         .groupBy("index_code", F.coalesce("sector", F.lit(UNKNOWN_SECTOR)).alias("sector"))
         .agg(F.sum("weight_pct").alias("weight"))
-        .groupBy("index_code")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("sector", "weight"))).alias("weights"),
-            F.sum("weight").alias("total"),
-        )
-    )
-    mix = F.transform(names, lambda name: F.coalesce(F.col("weights")[name], F.lit(0.0)) / F.col("total"))
-    rounded = F.transform("mix", comparable)
-    top_sector = F.get(names, F.array_position(rounded, F.array_max(rounded)) - 1)
-    return weights.select("index_code", mix.alias("mix")).withColumn("top_sector", top_sector)
-
-
-def _nearest(centres: dict[int, list[float]]) -> Column:
-    """The number of the centre that is closest to ``mix``."""
-    listed = [{"number": number, "mix": mix} for number, mix in centres.items()]
-    table = F.from_json(F.lit(json.dumps(listed)), "array<struct<number: bigint, mix: array<double>>>")
-
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("mix", centre["mix"], lambda a, b: (a - b) * (a - b))
-        total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-        # Cut off noise, which could otherwise keep an index hopping between two equal centres.
-        return F.struct(F.round(total, 12).alias("distance"), centre["number"].alias("number"))
-
-    return F.array_min(F.transform(table, distance))["number"]
-
-
-def _cluster_means(mixes: DataFrame, cluster: Column, before: Column) -> tuple[dict[int, list[float]], float]:
-    """In one pass, the mean mix of each cluster and the share of indexes that were in another before."""
-    sums = (
-        mixes.select(cluster.alias("cluster"), before.alias("before"), "mix")
-        .select("cluster", "before", F.posexplode("mix").alias("sector", "share"))
-        .groupBy("cluster", "sector")
-        .agg(
-            F.avg("share").alias("mean"),
-            F.count("*").alias("size"),
-            F.count_if(F.col("cluster") != F.col("before")).alias("moved"),
-        )
-        .collect()
     )
-    centres: dict[int, list[float]] = {}
-    for row in sorted(sums):
-        centres.setdefault(row.cluster, []).append(row.mean)
-    return centres, sum(row.moved for row in sums) / max(sum(row.size for row in sums), 1)
+    weights = materialize(weights)
+    totals = weights.groupBy("index_code").agg(F.sum("weight").alias("total"))
+    share = (F.col("weight") / F.col("total")).alias("share")
+    return lookup_join(weights, totals, ["index_code"]).select("index_code", "sector", share)
+
+
+def _with_nearest(members: DataFrame, mixes: DataFrame) -> DataFrame:
+    """Adds the cluster whose mean is ``nearest`` to each index; its own on a tie.
+
+    The squared distance is, but for the index's own length, the mean's squared length less twice their
+    product. An index meets only the means that share a sector with it. Of all others the shortest is nearest.
+    """
+    members = members.select("index_code", "top_sector", "cluster")
+    sums = mixes.join(members, "index_code").groupBy("cluster", "sector").agg(F.sum("share").alias("sum"))
+    sizes = members.groupBy("cluster").count()
+    means = sums.join(sizes, "cluster").select("cluster", "sector", (F.col("sum") / F.col("count")).alias("mean"))
+    means = materialize(means.withColumnRenamed("cluster", "rival"))
+    lengths = means.groupBy("rival").agg(F.sum(F.pow("mean", 2)).alias("length"))
+    shortest = lengths.agg(F.min(F.struct("length", "rival"))).first()[0] or (None, None)
+    products = lookup_join(mixes, means, ["sector"]).groupBy("index_code", "rival")
+    products = products.agg(F.sum(F.col("share") * F.col("mean")).alias("product"))
+    rivals = lookup_join(products, lengths, ["rival"]).join(members, "index_code")
+
+    def option(distance: Column, rival: Column) -> Column:
+        # Cut off noise, which could otherwise keep an index hopping between two equal means.
+        moves = rival != F.col("cluster")
+        return F.struct(F.round(distance, 12).alias("distance"), moves.alias("moves"), rival.alias("rival"))
+
+    sharing = option(F.col("length") - 2 * F.col("product"), F.col("rival"))
+    apart = option(F.lit(shortest[0]).cast("double"), F.lit(shortest[1]).cast("string"))
+    return rivals.groupBy(members.columns).agg(F.min(F.least(sharing, apart))["rival"].alias("nearest"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from indexfeed.functions import gap_days
 from indexfeed.operators.snapshots import along_series, with_earlier
 from indexfeed.schemas import POSITION
-from indexfeed.storage import materialize
+from indexfeed.storage import materialize, scratch_scope
 
 FEATURES = ["log_weight", "log_restlessness", "log_gap"]
 
@@ -30,21 +30,20 @@ _LARGEST_MOVE = 0.05
 _TYPICAL_MOVE = 0.01
 _PADDING = 10
 
-_FEWEST_TRAINING_CASES = 30
-
 
 def forecast_ranges(positions: DataFrame, train_before: date, coverage: float = 0.9) -> DataFrame:
     """Learns from the positions before a date and gives each later one ``low_pct`` and ``high_pct``.
 
-    A series' first position has no range. With too little to learn from, a range is two typical moves.
+    A series' first position has no range. Only if there is no case at all to learn from is a range not
+    fitted, but two typical moves wide on either side.
     """
-    cases = materialize(_cases(positions))
-    is_training = F.col("snapshot_date") < train_before
-    half_width = _learn_half_width(cases.where(is_training), coverage)
-    centre = F.col("prev_weight_pct")
-    return cases.where(~is_training).select(
-        *POSITION, "weight_pct", centre, (centre - half_width).alias("low_pct"), (centre + half_width).alias("high_pct")
-    )
+    with scratch_scope() as scope:
+        cases = materialize(_cases(positions))
+        is_training = F.col("snapshot_date") < train_before
+        half_width = _learn_half_width(cases.where(is_training), coverage)
+        centre = F.col("prev_weight_pct")
+        ends = (centre - half_width).alias("low_pct"), (centre + half_width).alias("high_pct")
+        return scope.keep(cases.where(~is_training).select(*POSITION, "weight_pct", centre, *ends))
 
 
 def _cases(positions: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def _cases(positions: DataFrame) -> DataFrame:
 
 def _learn_half_width(training: DataFrame, coverage: float) -> Column:
     training = training.where(F.col("error") < float("inf"))
-    if training.limit(_FEWEST_TRAINING_CASES).count() < _FEWEST_TRAINING_CASES:
+    if training.isEmpty():
         return 2 * _TYPICAL_MOVE * F.exp("log_weight") + WEIGHT_STEP
     labelled = training.withColumn("label", F.log(F.col("error") + WEIGHT_STEP))
     features = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)

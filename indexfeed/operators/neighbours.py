@@ -7,42 +7,64 @@ Those that sort next to each other by their draws give a first graph of neighbou
 improved by trying the neighbours' neighbours (Dong et al., "Efficient K-Nearest Neighbor Graph
 Construction for Generic Similarity Measures"). Every similarity that is returned is the true cosine.
 
+The true neighbours of a sample are worked out exactly, and the search is widened until it finds enough
+of them.
+
 Copies of one vector need no search, since they are each other's nearest neighbours. Only enough of
 them take part in it to be the neighbours of the other vectors.
 """
 
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexfeed.functions import set_fingerprint
 from indexfeed.operators.joins import lookup_join
 from indexfeed.operators.ordered import top_rows, with_rank
-from indexfeed.storage import materialize
-
-# Independent orderings, items drawn for each, and the vectors per block that are compared.
-ORDERINGS = 16
-DRAWS = 3
-BLOCK_SIZE = 12
-
-# The graph keeps a few more neighbours than asked for, as stepping stones.
-SPARE_NEIGHBOURS = 3
+from indexfeed.storage import materialize, scratch_scope, supersede
 
 # Vectors of length 1 that agree to this many decimals are copies.
 EQUAL_DECIMALS = 12
 
-# The search ends with the first pass that renews no more than this share of the graph.
-SETTLED_SHARE = 0.1
-
 
-def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+@dataclass(frozen=True)
+class Search:
+    """How hard the search tries at first, and how good it has to get.
+
+    Attributes:
+        orderings: Independent orderings in each round.
+        draws: Items drawn for each ordering.
+        block_size: Vectors that are compared in a block. Each further round doubles it.
+        spare_neighbours: Neighbours kept beyond those asked for, as stepping stones.
+        settled_share: A round ends with the first pass that renews no more than this share of the graph.
+        sample_size: Vectors whose true neighbours are worked out against all others.
+        recall: The share of the sample's close neighbours that must be matched.
+        close: The similarity from which a true neighbour counts.
+        tolerance: How much less similar than the true one the neighbour found at its rank may be.
+    """
+
+    orderings: int = 16
+    draws: int = 3
+    block_size: int = 12
+    spare_neighbours: int = 3
+    settled_share: float = 0.1
+    sample_size: int = 300
+    recall: float = 0.95
+    close: float = 0.5
+    tolerance: float = 0.05
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, search: Search = Search()) -> DataFrame:
     """Rows ``(id, neighbour, similarity, rank)`` with up to ``k`` neighbours per vector, best first."""
-    unit = materialize(_normalised(vectors))
-    settled = materialize(_surplus_copies(unit, k))
-    if not settled.isEmpty():
-        unit = materialize(unit.join(settled.where(F.col("rank") == 1), "node", "left_anti"))
-    searched = _neighbour_graph(unit, k + SPARE_NEIGHBOURS).where(F.col("rank") <= k)
-    edges = settled.unionByName(searched.drop("new"))
-    return edges.select("node.id", F.col("other.id").alias("neighbour"), "similarity", "rank")
+    with scratch_scope() as scope:
+        unit = materialize(_normalised(vectors))
+        settled = materialize(_surplus_copies(unit, k))
+        if not settled.isEmpty():
+            unit = supersede(unit, unit.join(settled.where(F.col("rank") == 1), "node", "left_anti"))
+        edges = settled.unionByName(_neighbour_graph(unit, k, search).where(F.col("rank") <= k).drop("new"))
+        return scope.keep(edges.select("node.id", F.col("other.id").alias("neighbour"), "similarity", "rank"))
 
 
 def _normalised(vectors: DataFrame) -> DataFrame:
@@ -64,38 +86,67 @@ def _surplus_copies(unit: DataFrame, k: int) -> DataFrame:
     return lookup_join(surplus, others, ["shape"]).select("node", "other", F.lit(1.0).alias("similarity"), "rank")
 
 
-def _neighbour_graph(unit: DataFrame, degree: int) -> DataFrame:
-    """Each node's ``degree`` best edges, improved until a pass finds few that are ``new``."""
-    graph = materialize(_best(_scored(_block_mates(unit), unit), degree))
+def _neighbour_graph(unit: DataFrame, k: int, search: Search) -> DataFrame:
+    """Each node's best edges, after as many rounds of ever larger blocks as the sample's recall calls for."""
+    truth = materialize(_true_neighbours(unit, k, search))
+    degree, graph = k + search.spare_neighbours, None
+    for round_no in count():
+        with scratch_scope() as scope:
+            mates = _block_mates(unit, search, round_no)
+            graph = _improved(graph, mates, unit, degree) if graph else materialize(_best(_scored(mates, unit), degree))
+            graph = scope.keep(_descended(graph, unit, degree, search.settled_share))
+        found = truth.join(graph, ["node", "rank"], "left")
+        good_enough = F.col("similarity") >= F.col("true") - search.tolerance
+        matched, wanted = found.agg(F.count_if(good_enough), F.count("*")).first()
+        if matched >= search.recall * wanted:
+            return graph
+
+
+def _descended(graph: DataFrame, unit: DataFrame, degree: int, settled_share: float) -> DataFrame:
+    """Tries the neighbours' neighbours until a pass finds few edges that are ``new``."""
     while True:
         onward = graph.select(F.col("node").alias("via"), "other")
         two_steps = lookup_join(graph.select("node", F.col("other").alias("via")), onward, ["via"])
-        untried = _pairs(two_steps).join(_pairs(graph), ["node", "other"], "left_anti")
-        known = graph.withColumn("new", F.lit(False)).drop("rank")
-        graph = materialize(_best(_scored(untried, unit).unionByName(known), degree))
-        renewed, edges = graph.agg(F.count_if("new"), F.count("*")).collect()[0]
-        if renewed <= SETTLED_SHARE * edges:
+        graph = _improved(graph, _pairs(two_steps), unit, degree)
+        renewed, edges = graph.agg(F.count_if("new"), F.count("*")).first()
+        if renewed <= settled_share * edges:
             return graph
 
 
+def _improved(graph: DataFrame, pairs: DataFrame, unit: DataFrame, degree: int) -> DataFrame:
+    untried = pairs.join(_pairs(graph), ["node", "other"], "left_anti")
+    known = graph.withColumn("new", F.lit(False)).drop("rank")
+    return supersede(graph, _best(_scored(untried, unit).unionByName(known), degree))
+
+
+def _true_neighbours(unit: DataFrame, k: int, search: Search) -> DataFrame:
+    """The ``true`` similarity at each ``rank`` for a bounded sample of nodes, where it is close."""
+    sample = unit.select("node").distinct().orderBy(F.xxhash64("node"), "node").limit(search.sample_size)
+    asked = materialize(unit.join(F.broadcast(sample), "node"))
+    products = lookup_join(unit.toDF("other", "item", "other_value"), asked, ["item"]).where("node != other")
+    cosines = products.groupBy("node", "other").agg(F.sum(F.col("value") * F.col("other_value")).alias("true"))
+    return top_rows(cosines.where(F.col("true") >= search.close), ["node"], [F.desc("true")], k, "rank").drop("other")
+
+
 def _draw(number: int) -> Column:
     """Aggregate: a hash of the winner of an exponential race in which an item's speed is its squared value."""
     uniform = (F.shiftrightunsigned(F.xxhash64("item", "ordering", F.lit(number)), 11) + 1) / 2.0**53
     return F.min_by(F.xxhash64("item"), F.try_divide(-F.log(uniform), F.pow("value", 2)))
 
 
-def _block_mates(unit: DataFrame) -> DataFrame:
+def _block_mates(unit: DataFrame, search: Search, round_no: int) -> DataFrame:
     """The pairs that share a first draw and fall in the same small block when sorted by the others."""
-    draws = [f"draw_{number}" for number in range(DRAWS)]
+    draws = [f"draw_{number}" for number in range(search.draws)]
+    first, block_size = round_no * search.orderings + 1, search.block_size << round_no
     drawn = materialize(
-        unit.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(ORDERINGS))))
+        unit.withColumn("ordering", F.explode(F.sequence(F.lit(first), F.lit(first + search.orderings - 1))))
         .groupBy("node", "ordering")
         .agg(*(_draw(number).alias(name) for number, name in enumerate(draws)))
         .withColumn("shuffled", F.xxhash64("node", "ordering"))
     )
     bucket = ["ordering", draws[0]]
     placed = with_rank(drawn, bucket, [*draws[1:], "shuffled", "node"], "place", totals={"crowd": F.count("*")})
-    block = F.floor((F.col("place") - 1) / F.col("crowd") * F.ceil(F.col("crowd") / BLOCK_SIZE))
+    block = F.floor((F.col("place") - 1) / F.col("crowd") * F.ceil(F.col("crowd") / block_size))
     blocks = placed.groupBy(*bucket, block).agg(F.collect_list("node").alias("nodes"))
     members = blocks.select(F.explode("nodes").alias("node"), "nodes")
     return _pairs(members.select("node", F.explode("nodes").alias("other")))

@@ -7,7 +7,7 @@ from indexfeed.functions import comparable
 from indexfeed.operators.calendar import month_end_reach
 from indexfeed.operators.holdings import portfolios
 from indexfeed.operators.joins import lookup_join
-from indexfeed.operators.ordered import top_rows, with_rank, with_running_sums
+from indexfeed.operators.ordered import top_rows, with_running_sums
 from indexfeed.operators.snapshots import with_adjacent_snapshots, with_earlier
 from indexfeed.schemas import POSITION, SNAPSHOT
 from indexfeed.storage import materialize
@@ -45,19 +45,30 @@ def month_end_portfolios(usable: DataFrame, trading_days: DataFrame, max_age_day
     return portfolios(recent, ["as_of_date", "index_code"]).select("as_of_date", *POSITION, "quantity", "weight_pct")
 
 
-def top_holdings(positions: DataFrame, n: int = 10, observed: DataFrame | None = None) -> DataFrame:
+def top_holdings(positions: DataFrame, n: int = 10) -> DataFrame:
     """Each snapshot's ``n`` heaviest positions with their rank in the index's preceding snapshot.
 
-    ``prev_rank`` may be worse than ``n``, and is null for a symbol that was absent then. The
-    observations behind the positions, if given, are a cheaper place to look for heavy snapshots.
+    ``prev_rank`` may be worse than ``n``, and is null for a symbol that was absent then. No snapshot is
+    ranked as a whole: each task keeps its own top ``n``, and their earlier rank is one more than the number
+    of positions that were heavier. So a snapshot of any size takes the same plan.
     """
     held = positions.select(*POSITION, "weight_pct")
-    ranked = with_rank(held, SNAPSHOT, heaviest_first(), "weight_rank", sized_like=observed)
-    top = with_earlier(ranked, ["weight_rank"]).where(F.col("weight_rank") <= n)
-    prev_rank = F.when(F.col("seen_before") == F.col("prev_date"), F.col("prev_weight_rank"))
-    return with_adjacent_snapshots(top).select(
-        *SNAPSHOT, F.col("weight_rank").cast("int"), "symbol", "weight_pct", prev_rank.cast("int").alias("prev_rank")
-    )
+    top = with_adjacent_snapshots(top_rows(with_earlier(held), SNAPSHOT, heaviest_first(), n, "weight_rank"))
+    was_held = F.col("seen_before") == F.col("prev_date")
+    listed = F.struct("weight_rank", "symbol", "weight_pct", F.when(was_held, F.col("prev_weight_pct")).alias("was"))
+    tops = top.groupBy(*SNAPSHOT, "prev_date").agg(F.sort_array(F.collect_list(listed)).alias("top"))
+
+    def heavier_than(place: int) -> Column:
+        then = F.get("top", place)
+        weight = F.col("weight_pct")
+        return F.count_if((weight > then["was"]) | (weight == then["was"]) & (F.col("symbol") < then["symbol"]))
+
+    asked = tops.select("index_code", F.col("prev_date").alias("snapshot_date"), "top")
+    counts = lookup_join(held, asked, SNAPSHOT).groupBy("index_code", F.col("snapshot_date").alias("prev_date"))
+    counts = counts.agg(F.array(*map(heavier_than, range(n))).alias("heavier"))
+    prev_rank = F.when(F.col("was").isNotNull(), F.get("heavier", F.col("weight_rank") - 1) + 1)
+    ranked = tops.join(counts, ["index_code", "prev_date"], "left").select(*SNAPSHOT, "heavier", F.inline("top"))
+    return ranked.select(*SNAPSHOT, "weight_rank", "symbol", "weight_pct", prev_rank.cast("int").alias("prev_rank"))
 
 
 def concentration(positions: DataFrame) -> DataFrame:

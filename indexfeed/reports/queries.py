@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from indexfeed.operators.holdings import clustered
-from indexfeed.reports import composition, membership, series, similarity, sketches, tickers
+from indexfeed.reports import composition, membership, prices, series, similarity, sketches, tickers, tracking
 from indexfeed.schemas import SERIES, SNAPSHOT, TICKER_DAY
 from indexfeed.sources.dataset import Dataset
+from indexfeed.storage import materialize
 
 
 def current_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +22,7 @@ def month_end_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten heaviest holdings of every index and day with their previous rank."""
-    data = Dataset(spark, data_dir)
-    return composition.top_holdings(data.positions(by=SNAPSHOT), observed=data.observations())
+    return composition.top_holdings(Dataset(spark, data_dir).positions())
 
 
 def weight_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def membership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per sector how long a security that joins an index stays in it."""
     data = Dataset(spark, data_dir)
-    return membership.survival(data.positions(), data.snapshot_calendar(), data.listings())
+    return tracking.survival(tracking.sightings(data.raw_holdings(), _renames(data)), data.listings())
 
 
 def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def rebalance_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalance_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what a fund that tracks an index has to buy and sell when its portfolio changes."""
     data = Dataset(spark, data_dir)
-    return membership.tracking_trades(data.positions(["quantity"]), data.snapshot_calendar())
+    renames = _renames(data)
+    return tracking.tracking_trades(tracking.sightings(data.raw_holdings(), renames), data.share_splits(), renames)
 
 
 def monthly_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +146,19 @@ def share_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickers.split_candidates(Dataset(spark, data_dir).positions(["quantity"]))
 
 
+def reconcile_share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which announced share splits show in the holdings, and which jumps nobody announced."""
+    data = Dataset(spark, data_dir)
+    return prices.split_reconciliation(data.positions(["quantity"]), data.share_splits(), _renames(data))
+
+
+def index_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each index's daily performance and level from its holdings and closing prices."""
+    data = Dataset(spark, data_dir)
+    market = (data.closing_prices(), data.share_splits(), _renames(data), data.trading_days())
+    return prices.price_levels(data.positions(), *market)
+
+
 def infer_ticker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise ticker changes from the snapshots and say whether they were announced."""
     data = Dataset(spark, data_dir)
@@ -197,3 +211,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and extreme sizes of weight changes per index."""
     return sketches.change_quantiles(Dataset(spark, data_dir).positions())
+
+
+def _renames(data: Dataset) -> DataFrame:
+    return materialize(tickers.current_symbols(data.ticker_changes()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexfeed.operators.joins import lookup_join
-from indexfeed.operators.neighbours import nearest_neighbours
+from indexfeed.operators.neighbours import Search, nearest_neighbours
 from indexfeed.operators.ordered import top_rows, with_totals
 from indexfeed.operators.set_similarity import similar_groups, similar_pairs
 from indexfeed.operators.snapshots import weight_move, with_earlier
@@ -38,10 +38,10 @@ def families(portfolios: DataFrame, threshold: Fraction = NEAR_COPY) -> DataFram
     return lookup_join(grouped, sizes, ["family_code"]).select("index_code", "family_code", "family_size")
 
 
-def nearest_indexes(portfolios: DataFrame, k: int = 5) -> DataFrame:
+def nearest_indexes(portfolios: DataFrame, k: int = 5, search: Search = Search()) -> DataFrame:
     """For each index about the ``k`` others whose positive current weights have the largest cosine."""
     vectors = portfolios.where(F.col("weight_pct") > 0).select(*SERIES, "weight_pct").toDF("id", "item", "value")
-    return nearest_neighbours(vectors, k).toDF("index_code", "neighbor_code", "similarity", "neighbor_rank")
+    return nearest_neighbours(vectors, k, search).toDF("index_code", "neighbor_code", "similarity", "neighbor_rank")
 
 
 def parent_overlap(positions: DataFrame, definitions: DataFrame, observed: DataFrame | None = None) -> DataFrame:
@@ -98,7 +98,9 @@ def top_holding_correlations(
         .where(F.col("a.symbol") < F.col("b.symbol"))
     )
     x, y = F.col("a.change"), F.col("b.change")
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    # Merging partial sums leaves rounding noise in the deviation of a constant, so that is no test of one.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
     return (
         pairs.groupBy("index_code", F.col("a.symbol").alias("symbol_a"), F.col("b.symbol").alias("symbol_b"))
         .agg(

@@ -1,6 +1,6 @@
 """A ticker across all indexes: its exposure, its labels, its share splits and its changes of code."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from indexfeed.functions import comparable, exact_sum
@@ -67,9 +67,8 @@ def split_candidates(positions: DataFrame) -> DataFrame:
     values = ["quantity", "weight_pct", "prev_quantity", "prev_weight_pct"]
     steps = with_earlier(positions, ["quantity", "weight_pct"]).where(" AND ".join(f"{name} > 0" for name in values))
     ratio = F.col("quantity") / F.col("prev_quantity")
-    leaps = (ratio != 1) & ((comparable(ratio) >= SPLIT_RATIO) | (comparable(ratio) <= REVERSE_SPLIT_RATIO))
-    steady = comparable(F.col("weight_pct") / F.col("prev_weight_pct")).between(*STEADY_WEIGHT_RATIOS)
-    counts = materialize(steps.groupBy(*TICKER_DAY, F.when(leaps & steady, ratio).alias("ratio")).count())
+    splits = looks_like_split(ratio, F.col("weight_pct") / F.col("prev_weight_pct"))
+    counts = materialize(steps.groupBy(*TICKER_DAY, F.when(splits, ratio).alias("ratio")).count())
 
     count, through, jump_count = F.col("count"), F.col("through"), F.col("jump_count")
     jumps = F.when(F.col("ratio").isNotNull(), count).otherwise(0)
@@ -152,22 +151,37 @@ def current_symbols(ticker_changes: DataFrame) -> DataFrame:
     )
 
 
+def with_security(
+    rows: DataFrame, renames: DataFrame, day: str = "snapshot_date", dated_like: DataFrame | None = None
+) -> DataFrame:
+    """Adds ``security``: today's code of what each row's ``symbol`` stood for on its ``day``.
+
+    ``renames`` comes from :func:`current_symbols`. The code is looked up once per ticker and day, so a widely
+    held ticker with many notices is not compared with them in every index. ``dated_like`` is a table with
+    at least the same tickers and days that is cheaper to read.
+    """
+    dated = (rows if dated_like is None else dated_like).select("symbol", day).distinct()
+    in_period = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col(day))) & (F.col(day) < F.col("valid_to"))
+    codes = materialize(dated.join(renames, "symbol").where(in_period).select("symbol", day, "current_symbol"))
+    renamed = lookup_join(rows, codes, ["symbol", day], "left")
+    return renamed.withColumn("security", F.coalesce("current_symbol", "symbol")).drop("current_symbol")
+
+
+def looks_like_split(quantity_ratio: Column, weight_ratio: Column) -> Column:
+    """Whether a quantity jumps while its weight barely moves."""
+    ratio = comparable(quantity_ratio)
+    leaps = (ratio >= SPLIT_RATIO) | (ratio <= REVERSE_SPLIT_RATIO)
+    return (quantity_ratio != 1) & leaps & comparable(weight_ratio).between(*STEADY_WEIGHT_RATIOS)
+
+
 def security_history(positions: DataFrame, ticker_changes: DataFrame, observed: DataFrame | None = None) -> DataFrame:
     """All-time statistics per index and security, under today's code, over all its former codes.
 
-    The code is looked up once per ticker and day, so a widely held ticker with many notices is not
-    compared with them in every index. The observations behind the positions, if given, are a cheaper
-    place to find those days.
+    The observations behind the positions, if given, are a cheaper place to find their tickers and days.
     """
-    renames = current_symbols(ticker_changes)
-    dated = (positions if observed is None else observed).select(*TICKER_DAY)
-    retired = ticker_changes.select(F.col("old_code").alias("symbol"))
     day = F.col("snapshot_date")
-    in_period = (F.col("valid_from").isNull() | (F.col("valid_from") <= day)) & (day < F.col("valid_to"))
-    renamed_days = dated.distinct().join(retired, "symbol", "left_semi").join(renames, "symbol").where(in_period)
-    codes = materialize(renamed_days.select(*TICKER_DAY, "current_symbol"))
-    renamed = lookup_join(positions, codes, TICKER_DAY, "left")
-    return renamed.groupBy("index_code", F.coalesce("current_symbol", "symbol").alias("current_symbol")).agg(
+    renamed = with_security(positions, current_symbols(ticker_changes), dated_like=observed)
+    return renamed.groupBy("index_code", F.col("security").alias("current_symbol")).agg(
         F.count("*").alias("position_count"),
         F.count_distinct("symbol").alias("symbol_count"),
         F.min(day).alias("first_date"),

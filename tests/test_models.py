@@ -11,8 +11,9 @@ from indexfeed.definitions import sql_definition
 from indexfeed.models import queries
 from indexfeed.models.anomalies import snapshot_scores
 from indexfeed.models.exits import FEATURES, exit_cases, predict_exits
+from indexfeed.models.peers import sector_peer_groups
 from indexfeed.models.ranges import forecast_ranges
-from indexfeed.schemas import POSITION
+from indexfeed.schemas import LISTINGS, POSITION
 from indexfeed.sources.dataset import Dataset
 from tests.builders import TOTAL, bag, frame, raw_frame, raw_row
 from tests.comparison import connect
@@ -120,6 +121,23 @@ def test_peer_groups_are_settled_and_beat_grouping_by_top_sector(spark, request,
     assert (distances(peers.cluster_id) <= nearest + 1e-12).mean() >= 0.98
 
 
+def test_hundreds_of_sectors_are_clustered(spark):
+    listings = frame(spark, [(f"S{n}", n, "Issuer", f"sector {n}") for n in range(600)], LISTINGS)
+    day = date(2024, 1, 2)
+    rows = [(f"I{n}-{copy}", f"S{(n + step) % 600}", day, 9.0 - 8 * step) for n in range(600) for copy in "ab" for step in (0, 1)]
+    peers = sector_peer_groups(frame(spark, rows, POSITIONS), listings).collect()
+    assert len(peers) == 1200
+    assert len({row.cluster_id for row in peers}) == len({(row.cluster_id, row.top_sector) for row in peers}) == 600
+
+
+@pytest.mark.parametrize("cases", [1, 29, 31])
+def test_ranges_are_learned_from_however_few_cases(spark, cases):
+    days = [date(2024, 1, 1) + timedelta(days=step) for step in range(cases + 2)]
+    positions = frame(spark, [("I", "A", day, 10.0 + 3 * (step % 2)) for step, day in enumerate(days)], POSITIONS)
+    (forecast,) = forecast_ranges(positions, days[-1]).collect()
+    assert forecast.high_pct - forecast.prev_weight_pct == pytest.approx(3, rel=0.05)
+
+
 def test_planted_faults_are_flagged_with_their_reason_and_normal_days_are_not(spark):
     rng = random.Random(2)
     days = [date(2025, 1, 1) + timedelta(days=step) for step in range(60)]
@@ -144,8 +162,7 @@ def test_planted_faults_are_flagged_with_their_reason_and_normal_days_are_not(sp
     assert len(scores) == 61
     assert flagged.pop(days[20]) in ("holding_count", "weight_total")
     assert flagged.pop(days[30]) in ("weight_jump", "weight_total")
-    # The day after a fault differs from it as much as it did from the day before.
-    assert {day: reason for day, reason in flagged.items() if day not in (days[21], days[31])} == {
+    assert flagged == {
         days[10]: "unchanged_weights",
         days[40]: "repeated_rows",
         days[45]: "unreadable_rows",
@@ -160,6 +177,6 @@ def test_every_snapshot_gets_a_score(spark, request, dataset):
     scores = queries.anomalous_snapshot_scores(spark, data_dir).toPandas()
     snapshots = connect(data_dir).sql("SELECT DISTINCT index_code, snapshot_date FROM raw_holdings").fetchall()
     assert sorted(zip(scores.index_code, scores.date_token, strict=True)) == sorted(snapshots)
-    assert scores.anomaly_score.between(0, 1000).all()
+    assert (scores.anomaly_score >= 0).all() and np.isfinite(scores.anomaly_score).all()
     if dataset == "sample_dir":
         assert 0 < scores.needs_review.mean() < 0.1

@@ -1,42 +1,35 @@
 """Reports on a few made-up positions whose answers are worked out by hand or by the slow method."""
 
 import random
-from datetime import date
 
 import pytest
 
 from indexfeed.operators.snapshots import snapshot_calendar
-from indexfeed.reports import composition, membership, similarity, tickers
-from indexfeed.schemas import INDEX_DEFINITIONS, LISTINGS, TICKER_CHANGES
-from tests.builders import bag, frame
-
-POSITIONS = "index_code string, symbol string, snapshot_date date, weight_pct double, quantity bigint"
-
-
-def january(day):
-    return date(2025, 1, day)
-
-
-def positions_of(spark, rows):
-    """Positions from tuples of index, symbol, day of January, weight and quantity."""
-    return frame(spark, [(index, symbol, january(day), *values) for index, symbol, day, *values in rows], POSITIONS)
-
-
-def test_survival_leaves_out_founders_and_censors_ongoing_spells(spark):
-    days_held = {"FOUNDER": [1, 2, 3, 4, 5], "A": [2], "B": [2, 3, 4], "C": [2, 3, 4, 5], "D": [4, 5]}
-    held = positions_of(spark, [("X", symbol, day, 1.0, 1) for symbol, days in days_held.items() for day in days])
-    curve = membership.survival(held, snapshot_calendar(held), frame(spark, [], LISTINGS))
-    assert bag(curve, "days", "at_risk", "exit_count", "surviving_share") == {(1, 4, 1, 0.75): 1, (3, 2, 1, 0.375): 1}
-
-
-def test_price_drift_needs_no_trade(spark):
-    before = [("DRIFTS", 1, 40.0, 100), ("GROWS", 1, 30.0, 100), ("LEAVES", 1, 30.0, 7)]
-    after = [("DRIFTS", 2, 45.0, 100), ("GROWS", 2, 40.0, 125), ("ENTERS", 2, 15.0, 9)]
-    held = positions_of(spark, [("X", *row) for row in before + after])
-    assert bag(membership.tracking_trades(held, snapshot_calendar(held)), "symbol", "action", "trade_pct") == {
-        ("GROWS", "increase", 8.0): 1,
-        ("LEAVES", "exit", -30.0): 1,
-        ("ENTERS", "entry", 15.0): 1,
+from indexfeed.reports import composition, similarity, tickers
+from indexfeed.schemas import INDEX_DEFINITIONS, TICKER_CHANGES
+from tests.builders import bag, frame, january, positions_of
+
+
+def test_a_constant_change_has_no_correlation_however_its_sums_are_merged(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = random.Random(3)
+    rows = [(f"I{n}", "RISES", day, round(1 + day * (n + 1) / 1000, 3), 1) for n in range(300) for day in range(1, 32)]
+    rows += [(index, "VARIES", day, rng.randint(1, 999) / 100, 1) for index, _, day, *_ in rows]
+    held = positions_of(spark, rows).repartition(8)
+    pairs = similarity.top_holding_correlations(held, snapshot_calendar(held), held.where(held.snapshot_date == january(31)))
+    assert bag(pairs, "day_count", "correlation") == {(30, None): 300}
+
+
+def test_top_holdings_break_ties_by_symbol_and_know_ranks_beyond_the_top(spark):
+    before = [("A", 1, 9.0), ("B", 1, 5.0), ("C", 1, 5.0), ("D", 1, 5.0), ("BACK", 1, 1.0)]
+    after = [("D", 3, 7.0), ("NEW", 3, 7.0), ("A", 3, 7.0), ("BACK", 4, 1.0)]
+    top = composition.top_holdings(positions_of(spark, [("X", *row, 1) for row in before + after]), n=2)
+    assert bag(top, "snapshot_date", "weight_rank", "symbol", "prev_rank").keys() == {
+        (january(1), 1, "A", None),
+        (january(1), 2, "B", None),
+        (january(3), 1, "A", 1),
+        (january(3), 2, "D", 4),
+        (january(4), 1, "BACK", None),
     }
 
 

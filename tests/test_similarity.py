@@ -126,14 +126,32 @@ def test_neighbours_among_many_vectors_with_a_common_item(spark):
     assert_good_neighbours(nearest_neighbours(vectors_of(spark, vectors), 5).collect(), vectors)
 
 
+def test_a_search_that_starts_too_small_widens_until_recall_is_met_on_many_vectors(spark, monkeypatch):
+    rng = random.Random(5)
+    themes = [rng.sample(range(1, 20_000), 6) for _ in range(2_500)]
+    vectors = [{item: rng.lognormvariate(0, 0.6) for item in [0, *themes[n % 2_500]]} for n in range(20_000)]
+    rounds, block_mates = [], neighbours._block_mates
+    monkeypatch.setattr(neighbours, "_block_mates", lambda *given: rounds.append(given[-1]) or block_mates(*given))
+    search = neighbours.Search(orderings=2, block_size=2, spare_neighbours=0, settled_share=1, sample_size=60)
+    found = nearest_neighbours(vectors_of(spark, {str(n): one for n, one in enumerate(vectors)}), 2, search)
+    got = {(int(row.id), row.rank): row.similarity for row in found.where("int(id) % 199 = 0").collect()}
+
+    norms, hits = [math.hypot(*vector.values()) for vector in vectors], []
+    for n in range(0, len(vectors), 199):
+        products = (sum(value * other.get(item, 0) for item, value in vectors[n].items()) for other in vectors)
+        cosines = sorted((product / norms[n] / norm for product, norm in zip(products, norms, strict=True)), reverse=True)
+        hits += [got.get((n, rank), 0) >= cosines[rank] - 0.05 for rank in (1, 2) if cosines[rank] >= 0.5]
+    assert len(rounds) > 1 and sum(hits) >= 0.9 * len(hits) > 100
+
+
 def test_a_large_group_of_copies_is_settled_without_a_search(spark, monkeypatch):
     vectors = {f"copy{number}": {1: 3.0 * number, 2: 4.0 * number} for number in range(1, 400)} | {"near": {1: 1.0}}
     searched = []
     search = neighbours._neighbour_graph
 
-    def counting(unit, degree):
+    def counting(unit, *options):
         searched.append(unit.select("node").distinct().count())
-        return search(unit, degree)
+        return search(unit, *options)
 
     monkeypatch.setattr(neighbours, "_neighbour_graph", counting)
     found = nearest_neighbours(vectors_of(spark, vectors), 5).collect()
