@@ -82,7 +82,9 @@ def ingest(
             accepted, _ = split_by_file_date(copies.join(dated, "file_name", "left_semi"), spec.name_pattern)
             raw.upsert(raw_rows(accepted, spec), ["file_name"], dated, any_partition=imported_history)
             if quarantine_path:
-                malformed_lines_table(spark, quarantine_path).upsert(malformed_lines(accepted, spec), ["file_name"], dated)
+                malformed_lines_table(spark, quarantine_path).upsert(
+                    malformed_lines(accepted, spec), ["file_name"], dated
+                )
         if pending_count:
             _record(pending, raw_path, run_id, spec)
 

@@ -42,7 +42,8 @@ def adjusted_closes(closing_prices: DataFrame, splits: DataFrame, renames: DataF
     latest = F.max(F.struct("published_at", "close_cents"))["close_cents"]
     quotes = materialize(with_security(priced, renames, "day").groupBy(*SECURITY_DAY).agg(latest.alias("cents")))
     close = F.col("cents") * F.coalesce("factor", F.lit(1.0))
-    return quotes.join(as_of(quotes, split_factors(splits), "factor"), SECURITY_DAY).select(*SECURITY_DAY, close.alias("close"))
+    factors = as_of(quotes, split_factors(splits), "factor")
+    return quotes.join(factors, SECURITY_DAY).select(*SECURITY_DAY, close.alias("close"))
 
 
 def as_of(wanted: DataFrame, events: DataFrame, value: str) -> DataFrame:
@@ -55,7 +56,11 @@ def as_of(wanted: DataFrame, events: DataFrame, value: str) -> DataFrame:
 
 
 def price_levels(
-    positions: DataFrame, closing_prices: DataFrame, share_splits: DataFrame, renames: DataFrame, trading_days: DataFrame
+    positions: DataFrame,
+    closing_prices: DataFrame,
+    share_splits: DataFrame,
+    renames: DataFrame,
+    trading_days: DataFrame,
 ) -> DataFrame:
     """Each index's ``daily_factor`` and ``index_level`` on every open day from its first snapshot to its last.
 
@@ -107,11 +112,14 @@ def split_reconciliation(positions: DataFrame, share_splits: DataFrame, renames:
         )
         agrees = comparable(F.col("median_ratio") / F.col("ratio")).between(*CONFIRMING_RATIOS)
         events = splits.join(matched, SECURITY_DAY, "full").groupBy(*SECURITY_DAY, "ratio")
-        events = events.agg(F.count("seen").alias("count"), F.min("seen").alias("first_seen"), F.bool_or(agrees).alias("agrees"))
+        events = events.agg(
+            F.count("seen").alias("count"), F.min("seen").alias("first_seen"), F.bool_or(agrees).alias("agrees")
+        )
 
         stays = with_security(positions, renames).groupBy("index_code", "security")
         stays = stays.agg(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
-        across = lookup_join(stays.drop("index_code").distinct(), splits, ["security"]).where("first < day AND day <= last")
+        periods = stays.drop("index_code").distinct()
+        across = lookup_join(periods, splits, ["security"]).where("first < day AND day <= last")
         held = across.select(*SECURITY_DAY, F.lit(True).alias("held")).distinct()
         status = (
             F.when(F.col("ratio").isNull(), "unannounced")
@@ -121,7 +129,9 @@ def split_reconciliation(positions: DataFrame, share_splits: DataFrame, renames:
             .otherwise("not_held")
         )
         result = events.join(held, SECURITY_DAY, "left").select(*SECURITY_DAY, "ratio", "count", "first_seen", status)
-        return scope.keep(result.toDF("symbol", "event_date", "announced_ratio", "candidate_count", "first_seen", "status"))
+        return scope.keep(
+            result.toDF("symbol", "event_date", "announced_ratio", "candidate_count", "first_seen", "status")
+        )
 
 
 def _index_days(held: DataFrame, trading_days: DataFrame) -> DataFrame:
@@ -134,5 +144,9 @@ def _index_days(held: DataFrame, trading_days: DataFrame) -> DataFrame:
     )
     open_days = lookup_join(in_force, trading_days.where("is_open").select("trade_date"), ["trade_date"], "left_semi")
     by_day = Window.partitionBy("index_code").orderBy("trade_date")
-    earlier = F.lag("trade_date").over(by_day).alias("day_before"), F.lag("snapshot_date").over(by_day).alias("source_date")
-    return open_days.select("index_code", "trade_date", *earlier)
+    return open_days.select(
+        "index_code",
+        "trade_date",
+        F.lag("trade_date").over(by_day).alias("day_before"),
+        F.lag("snapshot_date").over(by_day).alias("source_date"),
+    )

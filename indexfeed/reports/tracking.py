@@ -35,9 +35,11 @@ def sightings(raw: DataFrame, renames: DataFrame, spec: FeedSpec = DEFAULT_FEED)
     ``symbol`` is today's code; stray spaces and lower case are mended first. ``opens`` and ``closes`` mark the ends of
     a stay, and neither is set at the ends of the index's own history. ``next_date`` is its following snapshot.
     """
-    named = observations(raw, spec).where(F.col("snapshot_date").isNotNull()).withColumn("symbol", F.upper(F.trim("symbol")))
+    named = observations(raw, spec).where(F.col("snapshot_date").isNotNull()).withColumn(
+        "symbol", F.upper(F.trim("symbol"))
+    )
     best = F.max(F.struct(F.col("weight_pct").isNotNull(), "loaded_at", "weight_pct", "quantity")).alias("best")
-    seen = with_security(named, renames).groupBy("index_code", F.col("security").alias("symbol"), "snapshot_date").agg(best)
+    seen = with_security(named, renames).withColumn("symbol", F.col("security")).groupBy(*POSITION).agg(best)
     dated = lookup_join(seen.select(*POSITION, "best.weight_pct", "best.quantity"), _snapshots(raw, spec), SNAPSHOT)
 
     def absent(sound: Column, any_kind: Column) -> Column:
@@ -152,13 +154,17 @@ def _legs(sighted: DataFrame) -> DataFrame:
     net_of_splits = ratio * F.col("then.factor") / F.col("factor")
     # A notice explains a change only if it brings the ratio nearer to one; the files may show a split late or never.
     net = F.when(F.abs(F.log(net_of_splits)) < F.abs(F.log(ratio)), net_of_splits)
-    only_split = F.coalesce(F.abs(net - 1) < _SPLIT_ROUNDING, looks_like_split(ratio, weight / F.col("then.weight_pct")))
+    only_split = F.coalesce(
+        F.abs(net - 1) < _SPLIT_ROUNDING, looks_like_split(ratio, weight / F.col("then.weight_pct"))
+    )
     bought = F.when(only_split, 1.0).otherwise(F.coalesce(net, ratio, F.lit(1.0)))
 
     def leg(day: str, action: str | None, quantities: tuple, old: Column, new: Column, at_new_prices: Column) -> Column:
         values = [F.col(day), F.lit(action).cast("string"), *(F.lit(one).cast("bigint") for one in quantities)]
         names = ["snapshot_date", "action", "prev_quantity", "quantity", "old", "new", "at_new_prices"]
-        return F.struct(*(value.alias(name) for value, name in zip([*values, old, new, at_new_prices], names, strict=True)))
+        return F.struct(
+            *(value.alias(name) for value, name in zip([*values, old, new, at_new_prices], names, strict=True))
+        )
 
     none, shares = F.lit(None).cast("double"), F.col("quantity")
     entry = leg("snapshot_date", "entry", (0, shares), none, weight, none)

@@ -96,7 +96,9 @@ def _overlooked_files(spark: SparkSession, folder: Folder, glob: str) -> DataFra
             checksums = file_system.type_name == "local" and fnmatchcase(file.base_name, ".*.crc")
             if file.is_file and spark_skips(file) and fnmatchcase(file.base_name, glob) and not checksums:
                 with file_system.open_input_stream(file.path, compression=None) as stream:
-                    found = {"file_name": file.base_name, "modified_ms": file.mtime_ns // 10**6, "content": stream.read()}
+                    found = {
+                        "file_name": file.base_name, "modified_ms": file.mtime_ns // 10**6, "content": stream.read()
+                    }
                 yield pa.RecordBatch.from_pylist([found])
 
     files = spark.range(1, numPartitions=1).mapInArrow(fetch, _FILE_SCHEMA)

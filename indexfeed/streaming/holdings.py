@@ -149,7 +149,9 @@ def _merge_current(table: BucketedTable, arrived: DataFrame) -> None:
     table.recover()
     buckets = table.partitions_of(table.with_bucket(arrived))
     stored, indexes = table.read(buckets), arrived.select("index_code").distinct()
-    latest = latest_positions(rows_matching(stored, indexes, ["index_code"]).select(arrived.columns).unionByName(arrived))
+    latest = latest_positions(
+        rows_matching(stored, indexes, ["index_code"]).select(arrived.columns).unionByName(arrived)
+    )
     others = rows_not_matching(stored, indexes, ["index_code"])
     table.rewrite(others.unionByName(table.with_bucket(with_still_held(latest))), buckets)
 

@@ -100,7 +100,9 @@ def start_silences(
     """
     spark = raw.sparkSession
     table = silences_table(spark, path, buckets)
-    activity = bucketed_table(spark, f"{path}/_activity/periods", _ACTIVITY, ["index_code", "period_start"], table.buckets)
+    activity = bucketed_table(
+        spark, f"{path}/_activity/periods", _ACTIVITY, ["index_code", "period_start"], table.buckets
+    )
     pause_micros = longest_pause // timedelta(microseconds=1)
     periods = (
         raw.groupBy("index_code", F.window("loaded_at", f"{pause_micros} microseconds"))

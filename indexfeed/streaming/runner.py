@@ -29,7 +29,9 @@ class BucketedTable(PartitionedTable):
         return df.withColumn("bucket", F.pmod(F.xxhash64("index_code"), F.lit(self.buckets)).cast("int"))
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that are added to a folder. A batch has at least one whole file."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 

@@ -118,7 +118,9 @@ def test_an_ordinary_run_refills_a_lost_or_incomplete_archive(spark, tmp_path, p
     job.archive_landing(spark, scan_landing(spark, landing, CORRECTED), partial)
     for archive in (str(tmp_path / "lost"), partial):
         assert job.ingest(spark, landing, archive, places[1]).converted_count == 0
-        assert bag(read_archive(spark, archive), "file_name", "sha256") == bag(read_archive(spark, places[0]), "file_name", "sha256")
+        assert bag(read_archive(spark, archive), "file_name", "sha256") == bag(
+            read_archive(spark, places[0]), "file_name", "sha256"
+        )
     assert data_files(places[1]) == stored
 
 
@@ -128,7 +130,9 @@ def test_listing_takes_no_call_per_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(client, "send_command", lambda command, **how: calls.append(command[0]) or send(command, **how))
 
     def calls_for(count):
-        folder = land(tmp_path / str(count), {f"{mark}{n}.csv": mark.encode() for n in range(count) for mark in ("", "a", "_")})
+        folder = land(
+            tmp_path / str(count), {f"{mark}{n}.csv": mark.encode() for n in range(count) for mark in ("", "a", "_")}
+        )
         calls.clear()
         assert scan_landing(spark, folder).count() == 3 * count
         return calls.count("c")

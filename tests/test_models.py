@@ -124,7 +124,12 @@ def test_peer_groups_are_settled_and_beat_grouping_by_top_sector(spark, request,
 def test_hundreds_of_sectors_are_clustered(spark):
     listings = frame(spark, [(f"S{n}", n, "Issuer", f"sector {n}") for n in range(600)], LISTINGS)
     day = date(2024, 1, 2)
-    rows = [(f"I{n}-{copy}", f"S{(n + step) % 600}", day, 9.0 - 8 * step) for n in range(600) for copy in "ab" for step in (0, 1)]
+    rows = [
+        (f"I{n}-{copy}", f"S{(n + step) % 600}", day, 9.0 - 8 * step)
+        for n in range(600)
+        for copy in "ab"
+        for step in (0, 1)
+    ]
     peers = sector_peer_groups(frame(spark, rows, POSITIONS), listings).collect()
     assert len(peers) == 1200
     assert len({row.cluster_id for row in peers}) == len({(row.cluster_id, row.top_sector) for row in peers}) == 600

@@ -16,7 +16,9 @@ def test_a_constant_change_has_no_correlation_however_its_sums_are_merged(spark,
     rows = [(f"I{n}", "RISES", day, round(1 + day * (n + 1) / 1000, 3), 1) for n in range(300) for day in range(1, 32)]
     rows += [(index, "VARIES", day, rng.randint(1, 999) / 100, 1) for index, _, day, *_ in rows]
     held = positions_of(spark, rows).repartition(8)
-    pairs = similarity.top_holding_correlations(held, snapshot_calendar(held), held.where(held.snapshot_date == january(31)))
+    pairs = similarity.top_holding_correlations(
+        held, snapshot_calendar(held), held.where(held.snapshot_date == january(31))
+    )
     assert bag(pairs, "day_count", "correlation") == {(30, None): 300}
 
 

@@ -139,7 +139,9 @@ def test_a_search_that_starts_too_small_widens_until_recall_is_met_on_many_vecto
     norms, hits = [math.hypot(*vector.values()) for vector in vectors], []
     for n in range(0, len(vectors), 199):
         products = (sum(value * other.get(item, 0) for item, value in vectors[n].items()) for other in vectors)
-        cosines = sorted((product / norms[n] / norm for product, norm in zip(products, norms, strict=True)), reverse=True)
+        cosines = sorted(
+            (product / norms[n] / norm for product, norm in zip(products, norms, strict=True)), reverse=True
+        )
         hits += [got.get((n, rank), 0) >= cosines[rank] - 0.05 for rank in (1, 2) if cosines[rank] >= 0.5]
     assert len(rounds) > 1 and sum(hits) >= 0.9 * len(hits) > 100
 

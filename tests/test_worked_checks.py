@@ -6,7 +6,19 @@ from indexfeed.operators.holdings import observations, usable_observations
 from indexfeed.operators.inspection import describe_schema
 from indexfeed.quality import files, timeliness, values
 from indexfeed.schemas import INDEX_DEFINITIONS, LISTINGS, TICKER_CHANGES, TRADING_DAYS
-from tests.builders import NOON, TOTAL, bag, delivery, delivery_frame, file_bytes, frame, january, positions_of, raw_frame, raw_row
+from tests.builders import (
+    NOON,
+    TOTAL,
+    bag,
+    delivery,
+    delivery_frame,
+    file_bytes,
+    frame,
+    january,
+    positions_of,
+    raw_frame,
+    raw_row,
+)
 
 NAME = "DEMODia_02-01-25.csv"
 
@@ -34,14 +46,22 @@ def test_the_layout_flags_of_a_sound_and_of_an_empty_file(spark):
 
 
 def test_the_original_of_a_download_is_the_earliest_and_empty_files_are_none(spark):
-    landed = [delivery(3, "a", b"x"), delivery(1, "a", b"x", 1), delivery(4, "b", b"x"), delivery(5, "c", b""), delivery(6, "d", b"")]
+    landed = [
+        delivery(3, "a", b"x"),
+        delivery(1, "a", b"x", 1),
+        delivery(4, "b", b"x"),
+        delivery(5, "c", b""),
+        delivery(6, "d", b""),
+    ]
     copies = files.duplicate_deliveries(delivery_frame(spark, landed))
     assert bag(copies, "file_id", "original_id", "same_name").keys() == {(1, 3, True), (4, 3, False)}
 
 
 def test_a_correction_lists_the_lines_whose_counts_differ(spark):
     stored = raw_frame(spark, [raw_row(code, january(2), "1") for code in ("SAME", "TWICE", "TWICE", "CHANGED")])
-    landed = [delivery(1, NAME, ["SAME;;;100;1", "TWICE;;;100;1", "CHANGED;;;100;2"]), delivery(2, f"NEW{NAME}", ["A;;;1;1"])]
+    landed = [
+        delivery(1, NAME, ["SAME;;;100;1", "TWICE;;;100;1", "CHANGED;;;100;2"]), delivery(2, f"NEW{NAME}", ["A;;;1;1"])
+    ]
     diff = files.pending_corrections(delivery_frame(spark, landed), stored)
     assert bag(diff, "code", "weight", "stored_count", "landed_count").keys() == {
         ("TWICE", "1", 2, 1),
@@ -51,7 +71,9 @@ def test_a_correction_lists_the_lines_whose_counts_differ(spark):
 
 
 def test_closed_days_break_no_run_of_missing_ones(spark):
-    raw = raw_frame(spark, [raw_row(TOTAL, january(2)), raw_row("A", january(7)), raw_row("A", january(8), index_code="OTHER")])
+    raw = raw_frame(
+        spark, [raw_row(TOTAL, january(2)), raw_row("A", january(7)), raw_row("A", january(8), index_code="OTHER")]
+    )
     calendar = frame(spark, [(january(day), day not in (4, 5)) for day in range(1, 12)], TRADING_DAYS)
     definitions = frame(spark, [{"index_code": "DEMO", "launched_on": january(2)}], INDEX_DEFINITIONS)
     missing = timeliness.missing_days(raw, definitions, calendar)
@@ -63,7 +85,8 @@ def test_lateness_counts_files_by_their_first_load(spark):
     rows = [raw_row("A", today + timedelta(days=1)), raw_row("A", today - timedelta(days=4))]
     rows += [raw_row("B", today - timedelta(days=4), loaded_at=NOON + timedelta(days=9))]
     late = timeliness.lateness(raw_frame(spark, rows))
-    assert bag(late, "file_count", "late_count", "max_delay_days", "mean_delay_days", "worst_file") == {(2, 1, 4, 2.0, "DEMODia_06-02-25.csv"): 1}
+    found = bag(late, "file_count", "late_count", "max_delay_days", "mean_delay_days", "worst_file")
+    assert found == {(2, 1, 4, 2.0, "DEMODia_06-02-25.csv"): 1}
 
 
 def test_a_stale_snapshot_points_to_the_last_fresh_one(spark):
@@ -80,7 +103,8 @@ def test_totals_and_the_comma_that_explains_a_mismatch(spark):
         holdings = [raw_row("A", january(day), weight), raw_row("B", january(day), "60")]
         return holdings + [raw_row(TOTAL, january(day), "100", quantity=total) for total in totals]
 
-    raw = raw_frame(spark, file(1, "40,001", "200") + file(2, "40,002", "200") + file(3, "400", "200") + file(4, "40", "201") + file(5, "40") + file(6, "40", "200", "200"))
+    days = [("40,001", "200"), ("40,002", "200"), ("400", "200"), ("40", "201"), ("40",), ("40", "200", "200")]
+    raw = raw_frame(spark, [row for day, stated in enumerate(days, start=1) for row in file(day, *stated)])
     statuses = [row.status for row in values.reconcile_totals(raw).orderBy("file_name").collect()]
     assert statuses == ["ok", "weight_mismatch", "weight_mismatch", "quantity_mismatch", "no_total", "many_totals"]
     assert bag(values.misplaced_commas(raw), "file_name", "suspect_count") == {("DEMODia_03-01-25.csv", 1): 1}
@@ -109,8 +133,11 @@ def test_a_missing_value_is_no_parse_failure(spark):
 
 def test_unlisted_symbols_with_their_likely_cause(spark):
     observed = observations(raw_frame(spark, [raw_row(code, january(1)) for code in ("ABC3", " abc3 ", "OLD3", TOTAL)]))
-    listings, notices = frame(spark, [("ABC3", 1, "Abc", None)], LISTINGS), frame(spark, [(1, "OLD3", None, january(2))], TICKER_CHANGES)
-    assert bag(values.unlisted_symbols(observed, listings, notices), "symbol", "former_ticker", "suggested_code").keys() == {
+    listings, notices = frame(spark, [("ABC3", 1, "Abc", None)], LISTINGS), frame(
+        spark, [(1, "OLD3", None, january(2))], TICKER_CHANGES
+    )
+    found = bag(values.unlisted_symbols(observed, listings, notices), "symbol", "former_ticker", "suggested_code")
+    assert found.keys() == {
         (" abc3 ", False, "ABC3"),
         ("OLD3", True, None),
     }
@@ -119,7 +146,8 @@ def test_unlisted_symbols_with_their_likely_cause(spark):
 def test_profile_and_description_of_columns(spark):
     table = frame(spark, [("é", None), ("", None), (None, None)], "some string, none string")
     profile = values.column_profile(table, table.columns)
-    assert bag(profile, "column_name", "null_count", "distinct_count", "max_length", "top_value", "top_count").keys() == {
+    found = bag(profile, "column_name", "null_count", "distinct_count", "max_length", "top_value", "top_count")
+    assert found.keys() == {
         ("some", 1, 2, 1, "", 1),
         ("none", 3, 0, None, None, 0),
     }

@@ -20,14 +20,18 @@ def one_series(spark, weights):
 
 def rows(df, *columns):
     """The given columns in sorted order, with dates as their day of the month."""
-    found = [tuple(value.day if isinstance(value, date) else value for value in row) for row in bag(df, *columns).elements()]
+    found = [
+        tuple(value.day if isinstance(value, date) else value for value in row) for row in bag(df, *columns).elements()
+    ]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
 @pytest.fixture
 def comings_and_goings(spark):
     """A stays, B leaves and comes back with another quantity, and C is there only while B is away."""
-    days = {1: [("A", 60.0, 6), ("B", 40.0, 4)], 3: [("A", 70.0, 6), ("C", 30.0, 4)], 7: [("A", 50.0, 9), ("B", 50.0, 5)]}
+    days = {
+        1: [("A", 60.0, 6), ("B", 40.0, 4)], 3: [("A", 70.0, 6), ("C", 30.0, 4)], 7: [("A", 50.0, 9), ("B", 50.0, 5)]
+    }
     return positions_of(spark, [("X", symbol, day, *values) for day, held in days.items() for symbol, *values in held])
 
 
@@ -50,7 +54,8 @@ def test_entries_exits_and_spells(comings_and_goings):
 
 
 def test_turnover_and_rebalances(comings_and_goings):
-    assert rows(membership.turnover(comings_and_goings), "snapshot_date", "prev_date", "turnover_pct") == [(3, 1, 40), (7, 3, 50)]
+    found = rows(membership.turnover(comings_and_goings), "snapshot_date", "prev_date", "turnover_pct")
+    assert found == [(3, 1, 40), (7, 3, 50)]
     changed = membership.rebalances(comings_and_goings)
     assert rows(changed, "snapshot_date", "common_count", "raised_count", "days_since_last") == [(7, 1, 1, None)]
 
@@ -63,8 +68,13 @@ def test_a_leaver_and_an_entrant_with_one_quantity_suggest_a_new_code(spark, com
 
 def test_a_fact_sheet_compares_closing_snapshots_over_a_month_without_any(spark):
     held = [("A", january(2), 9.0), ("B", january(9), 5.0), ("C", january(9), 5.0), ("C", date(2025, 3, 4), 1.0)]
-    sheets = membership.monthly_fact_sheets(frame(spark, [("X", *row) for row in held], POSITIONS), frame(spark, [], INDEX_DEFINITIONS))
-    assert rows(sheets, "snapshot_count", "mean_holdings", "symbol_count", "top_symbol", "added_count", "removed_count") == [
+    sheets = membership.monthly_fact_sheets(
+        frame(spark, [("X", *row) for row in held], POSITIONS), frame(spark, [], INDEX_DEFINITIONS)
+    )
+    found = rows(
+        sheets, "snapshot_count", "mean_holdings", "symbol_count", "top_symbol", "added_count", "removed_count"
+    )
+    assert found == [
         (1, 1, 1, "C", 0, 1),
         (2, 1.5, 3, "B", None, None),
     ]
@@ -74,8 +84,11 @@ def test_ranks_and_concentration_of_one_snapshot(spark):
     weights = {"a": 2.0, "B": 2.0, "C": 4.0, "SHORT": -1.0}
     held = positions_of(spark, [("X", symbol, 1, weight, 1) for symbol, weight in weights.items()])
     ranked = composition.ranked_portfolios(held)
-    assert rows(ranked, "weight_rank", "symbol", "cumulative_pct") == [(1, "C", 4), (2, "B", 6), (3, "a", 8), (4, "SHORT", 7)]
-    assert rows(composition.concentration(held), "holding_count", "hhi", "largest_share", "top_five_share") == [(3, 0.375, 0.5, 1)]
+    assert rows(ranked, "weight_rank", "symbol", "cumulative_pct") == [
+        (1, "C", 4), (2, "B", 6), (3, "a", 8), (4, "SHORT", 7)
+    ]
+    found = rows(composition.concentration(held), "holding_count", "hhi", "largest_share", "top_five_share")
+    assert found == [(3, 0.375, 0.5, 1)]
 
 
 def test_a_month_end_takes_a_whole_snapshot_of_at_most_ten_days(spark):
@@ -90,14 +103,21 @@ def test_a_month_end_takes_a_whole_snapshot_of_at_most_ten_days(spark):
 
 def test_share_classes(spark):
     classes = {"  ON  NM": 1.0, "PNA": 2.0, "UNT": 4.0, "UNTX": 8.0, "on": 16.0, None: 32.0}
-    held = frame(spark, [("X", "A", january(1), weight, name) for name, weight in classes.items()], f"{POSITIONS}, share_class string")
-    assert rows(composition.share_class_mix(held), "common_pct", "preferred_pct", "unit_pct", "other_pct") == [(1, 2, 4, 56)]
+    held = frame(
+        spark,
+        [("X", "A", january(1), weight, name) for name, weight in classes.items()],
+        f"{POSITIONS}, share_class string",
+    )
+    found = rows(composition.share_class_mix(held), "common_pct", "preferred_pct", "unit_pct", "other_pct")
+    assert found == [(1, 2, 4, 56)]
 
 
 def test_sectors_and_caps_by_issuer(spark):
     weights = {"ON": 0.1, "PN": 10.0, "AT_CAP": 10.0, "UNLISTED": 20.0}
     held = positions_of(spark, [("X", symbol, 1, weight, 1) for symbol, weight in weights.items()])
-    listings = frame(spark, [("ON", 1, "One", "Banks"), ("PN", 1, "One", "Banks"), ("AT_CAP", 2, "Two", None)], LISTINGS)
+    listings = frame(
+        spark, [("ON", 1, "One", "Banks"), ("PN", 1, "One", "Banks"), ("AT_CAP", 2, "Two", None)], LISTINGS
+    )
     assert rows(composition.sector_weights(held, listings), "row_level", "sector", "holding_count", "issuer_count") == [
         ("index", None, 4, 2),
         ("sector", None, 2, 1),
@@ -108,7 +128,9 @@ def test_sectors_and_caps_by_issuer(spark):
 
 
 def test_statistics_as_they_stood_include_the_whole_day_and_no_later_one(spark):
-    observed = positions_of(spark, [("X", "A", day, 1.0, quantity) for day, quantity in [(1, None), (2, 5), (2, 7), (3, 1)]])
+    observed = positions_of(
+        spark, [("X", "A", day, 1.0, quantity) for day, quantity in [(1, None), (2, 5), (2, 7), (3, 1)]]
+    )
     assert rows(series.point_in_time_stats(observed), "snapshot_date", "obs_count", "quantity_sum", "quantity_min") == [
         (1, 1, None, None),
         (2, 3, 12, 5),
@@ -118,7 +140,8 @@ def test_statistics_as_they_stood_include_the_whole_day_and_no_later_one(spark):
 
 def test_the_rolling_period_has_thirty_days(spark):
     rolling = series.rolling_weights(one_series(spark, {1: 4, 29: 0.1, 30: 0.1, 31: 0.1}))
-    assert rows(rolling, "snapshot_date", "day_count", "max_weight") == [(1, 1, 4), (29, 2, 4), (30, 3, 4), (31, 3, 0.1)]
+    found = rows(rolling, "snapshot_date", "day_count", "max_weight")
+    assert found == [(1, 1, 4), (29, 2, 4), (30, 3, 4), (31, 3, 0.1)]
     assert rows(rolling.where("day(snapshot_date) IN (1, 31)"), "stddev_weight") == [(None,), (0,)]
 
 
@@ -136,20 +159,30 @@ def test_a_weight_is_carried_for_seven_days(spark):
 
 def test_an_outlier_needs_twenty_positions_and_more_than_half_a_point(spark):
     weights = dict.fromkeys(range(1, 19), 2) | {19: 2.5, 20: 2.6}
-    assert rows(series.weight_outliers(one_series(spark, weights)), "snapshot_date", "median_weight", "mad") == [(20, 2, 0)]
+    found = rows(series.weight_outliers(one_series(spark, weights)), "snapshot_date", "median_weight", "mad")
+    assert found == [(20, 2, 0)]
     del weights[1]
     assert series.weight_outliers(one_series(spark, weights)).count() == 0
 
 
 def test_the_earliest_of_equally_long_streaks_counts(spark):
     streaks = series.weight_streaks(one_series(spark, {1: 1, 2: 2, 5: 4, 6: 4, 7: 5, 8: 6, 9: 3}))
-    assert rows(streaks, "direction", "step_count", "start_date", "end_date", "total_change") == [("down", 1, 8, 9, -3), ("up", 2, 1, 5, 3)]
+    found = rows(streaks, "direction", "step_count", "start_date", "end_date", "total_change")
+    assert found == [("down", 1, 8, 9, -3), ("up", 2, 1, 5, 3)]
 
 
 def test_biggest_moves_and_exposure_break_ties_by_index(spark):
     moves = {"Y": (1.0, 3.0), "X": (1.0, 3.0), "FLAT": (1.0, 1.0), "DOWN": (2.0, 1.5)}
-    held = positions_of(spark, [(index, "A", day, weight, None) for index, pair in moves.items() for day, weight in zip((1, 4), pair, strict=True)])
-    assert rows(series.biggest_moves(held, n=1), "direction", "index_code", "weight_change", "gap_days") == [("down", "DOWN", -0.5, 3), ("up", "X", 2, 3)]
+    held = positions_of(
+        spark,
+        [
+            (index, "A", day, weight, None)
+            for index, pair in moves.items()
+            for day, weight in zip((1, 4), pair, strict=True)
+        ],
+    )
+    found = rows(series.biggest_moves(held, n=1), "direction", "index_code", "weight_change", "gap_days")
+    assert found == [("down", "DOWN", -0.5, 3), ("up", "X", 2, 3)]
     assert rows(tickers.index_exposure(held), "snapshot_date", "top_index", "quantity_sum", "index_count_change") == [
         (1, "DOWN", None, None),
         (4, "X", None, 0),
@@ -158,24 +191,39 @@ def test_biggest_moves_and_exposure_break_ties_by_index(spark):
 
 def test_a_label_changes_when_most_rows_of_a_day_say_so(spark):
     labels = [(1, "OLD"), (2, "OLD"), (2, "OLD"), (2, "TYPO"), (3, "NEW"), (3, "OLD"), (4, None)]
-    observed = frame(spark, [("A", january(day), name, "ON") for day, name in labels], "symbol string, snapshot_date date, name string, share_class string")
-    assert rows(tickers.attribute_versions(observed), "version_no", "name", "valid_from", "valid_to") == [(1, "OLD", 1, 3), (2, "NEW", 3, None)]
+    observed = frame(
+        spark,
+        [("A", january(day), name, "ON") for day, name in labels],
+        "symbol string, snapshot_date date, name string, share_class string",
+    )
+    found = rows(tickers.attribute_versions(observed), "version_no", "name", "valid_from", "valid_to")
+    assert found == [(1, "OLD", 1, 3), (2, "NEW", 3, None)]
 
 
 def test_split_candidates_at_the_limits(spark):
-    after = {"AT_LIMIT": (1.25, 190), "LARGE": (0.8, 410), "TOO_SMALL": (1.0, 189), "WEIGHT_MOVED": (1.26, 300), "NO_QUANTITY": (1.0, None)}
+    after = {
+        "AT_LIMIT": (1.25, 190),
+        "LARGE": (0.8, 410),
+        "TOO_SMALL": (1.0, 189),
+        "WEIGHT_MOVED": (1.26, 300),
+        "NO_QUANTITY": (1.0, None),
+    }
     held = [(index, "A", *step) for index, values in after.items() for step in ((1, 1.0, 100), (2, *values))]
-    assert rows(tickers.split_candidates(positions_of(spark, held)), "step_count", "jump_count", "median_ratio") == [(4, 2, 3)]
+    found = rows(tickers.split_candidates(positions_of(spark, held)), "step_count", "jump_count", "median_ratio")
+    assert found == [(4, 2, 3)]
 
 
 def test_a_change_is_continued_by_the_earliest_strictly_later_one(spark):
     notices = [(1, "A", "B", 1), (2, "B", "SAME_DAY", 1), (3, "B", "LOSER", 2), (4, "B", "A", 2), (5, "A", None, 3)]
     resolved = tickers.resolve_changes(frame(spark, [(*row[:3], january(row[3])) for row in notices], TICKER_CHANGES))
-    assert rows(resolved, "change_id", "final_code", "hops") == [(1, "A", 2), (2, "SAME_DAY", 1), (3, "LOSER", 1), (4, "A", 1)]
+    assert rows(resolved, "change_id", "final_code", "hops") == [
+        (1, "A", 2), (2, "SAME_DAY", 1), (3, "LOSER", 1), (4, "A", 1)
+    ]
 
 
 def test_near_copies_share_four_fifths_and_families_follow_chains(spark):
     members = {"P": "abcd", "Q": "abcde", "R": "abcdef", "APART": "abcx"}
     held = positions_of(spark, [(index, symbol, 1, 1.0, 1) for index, symbols in members.items() for symbol in symbols])
     assert rows(similarity.near_copies(held), "index_a", "index_b", "shared_count") == [("P", "Q", 4), ("Q", "R", 5)]
-    assert rows(similarity.families(held).where("family_size > 1"), "index_code", "family_code") == [("P", "P"), ("Q", "P"), ("R", "P")]
+    found = rows(similarity.families(held).where("family_size > 1"), "index_code", "family_code")
+    assert found == [("P", "P"), ("Q", "P"), ("R", "P")]
