@@ -143,7 +143,9 @@ class _PrefixIndex:
         per_text_hits = np.diff(np.searchsorted(places, words.offsets))
         return struct_array(
             n_words=words.counts,
-            hit_words=list_array(per_text_hits, (places - np.repeat(words.offsets[:-1], per_text_hits)).astype(np.int32)),
+            hit_words=list_array(
+                per_text_hits, (places - np.repeat(words.offsets[:-1], per_text_hits)).astype(np.int32)
+            ),
             items=list_array(np.bincount(text, minlength=len(texts)), windows.item_ids.take(item)),
         )
 
@@ -160,14 +162,18 @@ class _PrefixIndex:
                 start, length = position - self.offset[posting], self.windows.lengths[window]
                 fits = (start >= words.offsets[text]) & (start + length <= words.offsets[text + 1])
                 text, start, window, length = text[fits], start[fits], window[fits], length[fits]
-                differs = words.hashes[ranges(start, length)] != self.windows.words[ranges(self.windows.starts[window], length)]
+                differs = words.hashes[ranges(start, length)] != self.windows.words[
+                    ranges(self.windows.starts[window], length)
+                ]
                 contained = np.diff(offsets_of(differs)[offsets_of(length)]) <= self.changes[window]
                 yield text[contained], start[contained], window[contained]
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items, one block after the other. An empty benchmark is one empty block."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), utf8().alias("text"))
+    items = benchmark.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), utf8().alias("text")
+    )
     items = items.distinct().withColumn("bytes", F.length("text") + F.octet_length("item_id") + 1)
     with scratch_scope() as scope:
         placed = running_total(items, ["item_id", "text"], "bytes")

@@ -49,7 +49,9 @@ def near_duplicate_classes(
     with scratch_scope() as scope:
         texts = _classes(docs, words, threshold, boundary)
         lowest = texts.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
-        found = lookup_join(texts, lowest, ["component"]).select("key", F.col("size").alias("n_shingles"), "component_id")
+        found = lookup_join(texts, lowest, ["component"]).select(
+            "key", F.col("size").alias("n_shingles"), "component_id"
+        )
         found = scope.keep(found)
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return attach(docs, text_key(), found).withColumn("component_id", component)
@@ -66,7 +68,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.7
         best = texts.where("size > 0").groupBy("component").agg(F.min(F.struct("first", "key")).alias("best"))
         chosen = best.select("best.key", "best.first.doc_id")
         wordless = docs.select(text_key().alias("key"), "doc_id").join(texts.where("size = 0"), "key", "left_semi")
-        staying = scope.keep(chosen.unionByName(wordless.distinct()).select(F.struct("key", "doc_id").alias("identity")))
+        staying = scope.keep(
+            chosen.unionByName(wordless.distinct()).select(F.struct("key", "doc_id").alias("identity"))
+        )
     rows = docs.select(F.struct(text_key().alias("key"), "doc_id").alias("identity"), F.struct("*").alias("row"))
     first = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json("row"))))
     return rows.join(staying, "identity", "left_semi").withColumn("copy", first).where("copy = 1").select("row.*")
@@ -217,7 +221,9 @@ def _all_open_pairs(entries: DataFrame) -> DataFrame:
 
 
 def _possible(paired: DataFrame) -> DataFrame:
-    bounded = paired.where("one.component != other.component AND one.slack >= other.weight AND other.slack >= one.weight")
+    bounded = paired.where(
+        "one.component != other.component AND one.slack >= other.weight AND other.slack >= one.weight"
+    )
     ends = F.col("one.set_id"), F.col("other.set_id"), F.col("one.component"), F.col("other.component")
     return bounded.select(*ends).toDF("set_id", "other_id", "a", "b").distinct()
 

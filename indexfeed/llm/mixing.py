@@ -86,7 +86,8 @@ def mix(
         drawn = materialize(running_total(materialize(drawn), ["cell", "draw"], "tokens"))
         cells = drawn.groupBy("cell").agg(F.sum("tokens").alias("tokens"), F.min("before").alias("first"))
         wanted = targets.select(F.struct("source").alias("key"), "source_size", "target")
-        cells = attach(cells, F.struct(F.col("cell.source").alias("source")), wanted).fillna(0, ["source_size", "target"])
+        source = F.struct(F.col("cell.source").alias("source"))
+        cells = attach(cells, source, wanted).fillna(0, ["source_size", "target"])
         rates = _balance(cells, [share.share for share in shares], max_rate)
 
         extra_tokens = F.col("first") + F.col("rate") % 1 * F.col("tokens")
@@ -105,7 +106,9 @@ def mix(
     return with_fields(planned, added, ["source_size", "target", "rate", "copies"]).drop(own, plan)
 
 
-def resample(docs: DataFrame, size: Column, targets: DataFrame, max_rate: float, shares: Sequence[Share] = ()) -> DataFrame:
+def resample(
+    docs: DataFrame, size: Column, targets: DataFrame, max_rate: float, shares: Sequence[Share] = ()
+) -> DataFrame:
     """The mix itself: each row as often as :func:`mix` says, with its columns as they were."""
     row = spare_name(docs, "row")
     mixed = mix(docs.withColumn(row, F.struct("*")), size, targets, max_rate, shares)

@@ -108,7 +108,9 @@ def _compare_by_key(contexts: DataFrame, min_length: int, slice_contexts: int) -
     crowded = materialize(sizes.where("slices > 1"))
     groups = group_count(contexts.sparkSession, contexts.count(), slice_contexts // 2)
     in_slice = F.coalesce(F.pmod(F.xxhash64("text_key", "first"), "slices"), F.lit(0))
-    routed = contexts.join(crowded, "key", "left").withColumn("group", F.pmod(F.xxhash64("key") % groups + in_slice, groups))
+    routed = contexts.join(crowded, "key", "left").withColumn(
+        "group", F.pmod(F.xxhash64("key") % groups + in_slice, groups)
+    )
 
     def compare(group: pa.Table) -> pa.Table:
         return _compare(group.combine_chunks().to_batches()[0], min_length)

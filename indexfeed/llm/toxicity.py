@@ -46,7 +46,9 @@ class ToxicityModel:
 
         A null or empty text gets the probability that the bias alone gives. Each row is scored on its own.
         """
-        return docs.withColumn(name, per_text(lambda texts: pa.array(self.probabilities(texts)), "double", _PIECE_BYTES))
+        return docs.withColumn(
+            name, per_text(lambda texts: pa.array(self.probabilities(texts)), "double", _PIECE_BYTES)
+        )
 
 
 def fit_toxicity(
@@ -116,7 +118,9 @@ def _telling_subwords(sample: DataFrame, count: int) -> np.ndarray:
         seen = np.flatnonzero(uses.any(axis=0))
         yield pa.record_batch({"subword": seen, "clean": uses[0, seen], "toxic": uses[1, seen]})
 
-    counted = sample.select("label", utf8().alias("text")).mapInArrow(count_uses, "subword long, clean long, toxic long")
+    counted = sample.select("label", utf8().alias("text")).mapInArrow(
+        count_uses, "subword long, clean long, toxic long"
+    )
     uses = materialize(counted.groupBy("subword").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = (total or 0 for total in uses.agg(F.sum("clean"), F.sum("toxic")).first())
     share = (all_toxic + 0.5) / (all_clean + all_toxic + 1)
@@ -144,7 +148,9 @@ def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     example = np.zeros(len(encoded.dictionary), np.int64)
     example[word] = np.arange(len(word))
     # Each distinct word once, with a space on either side that marks its ends, as lower-case code points.
-    spelled = np.frombuffer(b" " + words.data + b" ", np.uint8)[ranges(words.starts[example], words.lengths[example] + 1)]
+    spelled = np.frombuffer(b" " + words.data + b" ", np.uint8)[
+        ranges(words.starts[example], words.lengths[example] + 1)
+    ]
     spelled[offsets_of(words.lengths[example] + 1)[:-1]] = ord(" ")
     line = (spelled.tobytes() + b" ").decode(errors="replace").lower()
     points = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64)

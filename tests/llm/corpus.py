@@ -18,7 +18,9 @@ _FUNCTION_WORDS = "the the the of of and and to a in is that it for was on with"
 
 def words(rng: random.Random, count: int) -> list[str]:
     def word() -> str:
-        return rng.choice(_FUNCTION_WORDS) if rng.random() < 0.3 else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
+        return rng.choice(_FUNCTION_WORDS) if rng.random() < 0.3 else "".join(
+            rng.choices(_SYLLABLES, k=rng.randint(2, 4))
+        )
 
     return [word() for _ in range(count)]
 

@@ -25,7 +25,9 @@ def brute_force(rows):
 
 
 def cleaned(spark, rows):
-    return in_any_order(drop_common_lines(documents(spark, rows)).select("doc_id", "text", "n_lines", "n_dropped").collect())
+    return in_any_order(
+        drop_common_lines(documents(spark, rows)).select("doc_id", "text", "n_lines", "n_dropped").collect()
+    )
 
 
 def test_a_common_line_stays_only_in_the_last_document(spark):
@@ -39,7 +41,9 @@ def test_lines_equal_brute_force(spark):
     pool += [prose(rng, 8) for _ in range(40)]
     rows = [(number, "\n".join(rng.choices(pool, k=rng.randint(1, 6)))) for number in range(50)]
     rows += [*odd_rows(), (None, FOOTER), (7, FOOTER), (60, "\n".join([FOOTER, "own"] * 30_000)), (61, FOOTER)]
-    rows += [(70, "held by two documents only\n" * 3), (70, "held by two documents only"), (71, "held by two documents only")]
+    rows += [
+        (70, "held by two documents only\n" * 3), (70, "held by two documents only"), (71, "held by two documents only")
+    ]
     assert cleaned(spark, rows) == brute_force(rows)
 
 

@@ -34,12 +34,17 @@ def test_counts_equal_brute_force(spark):
 
 def test_histograms_and_distances_follow_their_definition(spark):
     rng = random.Random(14)
-    measured = measure(documents(spark, [(0, "The cat, of the. für É 12! #"), *((n, prose(rng, 100)) for n in range(1, 9))]))
+    measured = measure(
+        documents(spark, [(0, "The cat, of the. für É 12! #"), *((n, prose(rng, 100)) for n in range(1, 9))])
+    )
     references = fit_references(measured)
     row = judge(measured, references).where("doc_id = 0").first()
     assert row.class_counts == [2, 2, 2, 1, 1, 13]
     assert sorted(count for count in row.word_counts if count) == [1, 1, 2, 4]
-    pairs = [(row.class_counts, references[0].classes, row.class_distance), (row.word_counts, references[0].words, row.word_distance)]
+    pairs = [
+        (row.class_counts, references[0].classes, row.class_distance),
+        (row.word_counts, references[0].words, row.word_distance),
+    ]
     for counts, shares, distance in pairs:
         p, q = np.array(counts) / sum(counts), np.array(shares)
         divergence = sum((side * np.log2(np.where(side > 0, 2 * side / (p + q), 1))).sum() for side in (p, q)) / 2
@@ -50,7 +55,9 @@ def test_prose_stays_and_junk_that_passes_the_base_rules_goes(spark):
     rng = random.Random(15)
     rows = [(n, prose(rng, rng.randint(50, 400)), "en" if n % 4 else None, "web") for n in range(80)]
     no_common_words = " ".join(word for word in prose(rng, 500).split() if len(word) > 4)
-    junk = [prose(rng, 200).upper(), prose(rng, 200).replace(" ", "$$$ "), no_common_words, prose(rng, 49), "a b c " * 40]
+    junk = [
+        prose(rng, 200).upper(), prose(rng, 200).replace(" ", "$$$ "), no_common_words, prose(rng, 49), "a b c " * 40
+    ]
     result = judged(documents(spark, rows + [(100 + n, text, "en", "web") for n, text in enumerate(junk)])).collect()
     assert sorted(row.doc_id for row in result if not row.kept) == [100, 101, 102, 103, 104]
     assert sorted(row.doc_id for row in result if row.base_failed) == [103, 104]
@@ -60,10 +67,8 @@ def test_a_distance_is_not_held_against_a_text_under_the_guard(spark):
     rng = random.Random(16)
     measured = measure(documents(spark, [(0, "THE END!"), *((n, prose(rng, 100)) for n in range(1, 9))]))
     references = fit_references(measured)
-    verdicts = [
-        judge(measured, references, Limits(min_words=1, min_chars=chars, word_distance=1)).where("doc_id = 0").first().kept
-        for chars in (100, 1)
-    ]
+    guards = [Limits(min_words=1, min_chars=chars, word_distance=1) for chars in (100, 1)]
+    verdicts = [judge(measured, references, limits).where("doc_id = 0").first().kept for limits in guards]
     assert verdicts == [True, False]
 
 
