@@ -5,7 +5,6 @@ The folder holds ``documents``, and for some queries ``labels`` or ``benchmark``
 
 import os
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +85,8 @@ def token_record_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = scratch_folder(spark)
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_records.write_records(_texts(spark, sf_dir), path, tokenizer_file, end_id=1, by_word=True)
-    records = token_records.read_records(token_records.read_index(spark, path), path)
-    return records.mapInArrow(_id_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    index = token_records.read_index(spark, path)
+    return token_records.map_records(index, path, _id_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,8 +147,7 @@ def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _id_digests(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in records:
-        ids = [np.asarray(one.values, "<u4") for one in batch["ids"]]
-        counts, checksums = (pa.array([measure(one) for one in ids], pa.int64()) for measure in (len, zlib.crc32))
-        yield pa.record_batch([batch["doc_id"], batch["start"], counts, checksums], ["doc_id", "start", "n_tokens", "ids_crc32"])
+def _id_digests(records: pa.RecordBatch) -> pa.RecordBatch:
+    ids = [np.asarray(one.values, "<u4") for one in records["ids"]]
+    counts, checksums = (pa.array([measure(one) for one in ids], pa.int64()) for measure in (len, zlib.crc32))
+    return records.drop_columns("ids").append_column("n_tokens", counts).append_column("ids_crc32", checksums)

@@ -12,10 +12,11 @@ table with each record's place. It is written last, so a reader never meets an u
 """
 
 import os
+import string
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -37,7 +38,11 @@ _HEADER_BYTES, _FOOTER_BYTES = 12, 4
 _MASK_OFFSET = 0xA282EAD8
 _PIECE_BYTES = 4 << 20
 # The most words whose ids a task remembers.
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 700_000
+# A word of these letters, with any of these marks after it, is encoded as its lower case and then the marks.
+_LETTERS = string.ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
+_MARKS = ".,!?;:#$%&*"
+_PROBE = "A  Few wörds, Unbelievably tokenized!? it's 12.\n(end)."
 _PLACE = "file int, offset long, n_tokens long, id_bytes int, start long"
 
 
@@ -51,8 +56,8 @@ def write_records(
     """Encodes each whole text, appends ``end_id``, and writes a file for about every ``file_bytes`` of text.
 
     ``path`` must be new, and on a file system that Arrow reaches from the executors. ``by_word`` encodes each
-    distinct word once in a task, which is several times faster. It gives the same ids if and only if the
-    tokenizer drops white space and no token spans it.
+    distinct word once in a task, which is several times faster. It is for tokenizers that lower-case, drop white
+    space and split letters from punctuation, and raises ``ValueError`` for one that is seen not to.
 
     A null or empty text is the end id alone. Rows without a ``doc_id`` come first. Rows that share one each
     get a record, in the order of their texts' hashes.
@@ -61,9 +66,12 @@ def write_records(
     folder = Folder(spark, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
-    (records := folder / "records").create()
     with open(tokenizer_file, encoding="utf-8") as stream:
         definition = stream.read()
+    probe = pa.array([_PROBE.encode()])
+    if by_word and len({_Encoder(definition, end_id, cached).payloads(probe)[0] for cached in (True, False)}) > 1:
+        raise ValueError(f"{tokenizer_file} cannot encode word by word")
+    (records := folder / "records").create()
     texts = docs.select("doc_id", utf8().alias("text")).withColumn("tie", F.xxhash64("text"))
     files = group_count(spark, texts.agg(F.sum(F.length("text"))).first()[0] or 0, file_bytes)
     ordered = texts.repartitionByRange(files, "doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
@@ -84,9 +92,16 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
 
     Returns ``doc_id``, ``start`` and ``ids``. Records that lie next to each other are fetched in one read.
     """
-    folder = (Folder(index.sparkSession, path) / "records").arrow_uri
     schema = f"doc_id {dict(index.dtypes)['doc_id']}, start long, ids array<int>"
-    return index.mapInArrow(partial(_fetch, folder=folder), schema)
+    return map_records(index, path, lambda records: records, schema)
+
+
+def map_records(
+    index: DataFrame, path: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Applies a function to batches of :func:`read_records` where they are read, so the ids are not passed on."""
+    folder = (Folder(index.sparkSession, path) / "records").arrow_uri
+    return index.mapInArrow(lambda rows: map(function, _fetch(rows, folder)), schema)
 
 
 def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
@@ -145,7 +160,7 @@ class _Encoder:
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         encoded: list[bytes] = []
-        for some in batches(np.array([len(text) + 32 for text in texts]), 1 << 18):
+        for some in batches(np.array([len(text) + 32 for text in texts]), 1 << 16):
             decoded = [text.decode(errors="replace") for text in texts[some]]
             ids = [found.ids for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
             data = np.fromiter(chain.from_iterable(ids), f"<u{self.id_bytes}").tobytes()
@@ -154,14 +169,33 @@ class _Encoder:
 
     def _encode_words(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        words = split.flatten().view(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        words = split.flatten().dictionary_encode()
+        stems = pc.ascii_rtrim(words.dictionary, _MARKS)
+        plain = pc.equal(pc.ascii_trim(stems, _LETTERS), "")
+        heads = pc.if_else(plain, pc.ascii_lower(stems), words.dictionary)
+        tails = pc.if_else(plain, pc.ascii_ltrim(words.dictionary, _LETTERS), "")
+        ids = pc.binary_join_element_wise(self._recalled(heads), self._recalled(tails), b"")
+        data, offsets = flat_bytes(ids.take(words.indices))
+        return _cut(data, offsets[offsets_of(pc.list_value_length(split).to_numpy())])
+
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. A new one of a to z alone is ready for the tokenizer's model as it is."""
+        encoded = words.view(pa.binary()).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode(new), strict=True))
-        data, offsets = flat_bytes(pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices))
-        return _cut(data, offsets[offsets_of(pc.list_value_length(split).to_numpy())])
+        ids = list(map(self._known.get, distinct))
+        new = [place for place, known in enumerate(ids) if known is None]
+        others = [place for place in new if not distinct[place].isalpha()]
+        for place, found in zip(others, self._encode([distinct[place] for place in others]), strict=True):
+            ids[place] = found
+        tokenize, id_type = self._tokenizer.model.tokenize, "H" if self.id_bytes == 2 else "I"
+        for place in new:
+            if ids[place] is None:
+                found = [token.id for token in tokenize(distinct[place].decode())]
+                ids[place] = struct.pack(f"<{len(found)}{id_type}", *found)
+            self._known[distinct[place]] = ids[place]
+        return pa.array(ids, pa.binary()).take(encoded.indices)
 
 
 def _cut(data: bytes, offsets: np.ndarray) -> list[bytes]:
@@ -220,4 +254,6 @@ def _fetch(rows: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBat
             if not np.array_equal(counts, wanted["n_tokens"].to_numpy()):
                 raise CorruptRecordError("the records are not those that the index lists")
             ids = np.frombuffer(b"".join(payloads), f"<u{id_bytes}").astype(np.int32)
-            yield pa.record_batch({"doc_id": wanted["doc_id"], "start": wanted["start"], "ids": list_array(counts, ids)})
+            yield pa.record_batch(
+                {"doc_id": wanted["doc_id"], "start": wanted["start"], "ids": list_array(counts, ids)}
+            )

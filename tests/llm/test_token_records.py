@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 from indexfeed.llm.token_records import (
     CorruptRecordError,
+    _Encoder,
     frame,
     read_index,
     read_records,
@@ -35,7 +37,9 @@ def test_files_give_back_what_the_tokenizer_gives(spark, tmp_path, name, by_word
     write_records(docs, path, tokenizer_file(name), end_id, by_word)
 
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    expected = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in rows]
+    expected = [
+        (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in rows
+    ]
     read = sorted(read_records(read_index(spark, path), path).collect(), key=lambda row: row.start)
     assert in_any_order((row.doc_id, row.ids) for row in read) == in_any_order(expected)
     assert [row.doc_id for row in read] == [None, None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
@@ -66,3 +70,18 @@ def test_an_empty_table_and_a_used_folder(spark, tmp_path):
     assert read_records(read_index(spark, path), path).count() == 0
     with pytest.raises(FileExistsError):
         write_records(documents(spark, []), path, file, 1)
+
+
+def test_word_by_word_gives_the_ids_of_whole_texts():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as stream:
+        definition = stream.read()
+    parts = [*"aAbsStT'.,!#*)<1 \n\téÉßÿ×÷İΣ\u0301\u00a0\x00", "ll", "the", "<|endoftext|>", "ENDOFTEXT", "<|", "|>"]
+    rng = random.Random(17)
+    texts = pa.array(["".join(rng.choices(parts, k=rng.randint(0, 12))).encode() for _ in range(20_000)])
+    by_word, whole = (_Encoder(definition, 1, cached).payloads(texts) for cached in (True, False))
+    assert by_word == whole
+
+
+def test_a_tokenizer_that_keeps_white_space_is_not_used_word_by_word(spark, tmp_path):
+    with pytest.raises(ValueError, match="word by word"):
+        write_records(documents(spark, []), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 1, by_word=True)
