@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from indexfeed.functions import comparable
 from indexfeed.operators.calendar import month_end_reach
 from indexfeed.operators.holdings import portfolios
-from indexfeed.operators.joins import lookup_join
+from indexfeed.operators.joins import lookup_join, null_safe_join
 from indexfeed.operators.ordered import top_rows, with_running_sums
 from indexfeed.operators.snapshots import with_adjacent_snapshots, with_earlier
 from indexfeed.schemas import POSITION, SNAPSHOT
@@ -63,11 +63,13 @@ def top_holdings(positions: DataFrame, n: int = 10) -> DataFrame:
         weight = F.col("weight_pct")
         return F.count_if((weight > then["was"]) | (weight == then["was"]) & (F.col("symbol") < then["symbol"]))
 
+    earlier = ["index_code", "prev_date"]
     asked = tops.select("index_code", F.col("prev_date").alias("snapshot_date"), "top")
-    counts = lookup_join(held, asked, SNAPSHOT).groupBy("index_code", F.col("snapshot_date").alias("prev_date"))
-    counts = counts.agg(F.array(*map(heavier_than, range(n))).alias("heavier"))
+    # A plain join would push a filter for nulls into this use of the positions only, and so read them twice.
+    counts = null_safe_join(held, asked, SNAPSHOT, "inner").withColumnRenamed("snapshot_date", "prev_date")
+    counts = counts.groupBy(earlier).agg(F.array(*map(heavier_than, range(n))).alias("heavier"))
     prev_rank = F.when(F.col("was").isNotNull(), F.get("heavier", F.col("weight_rank") - 1) + 1)
-    ranked = tops.join(counts, ["index_code", "prev_date"], "left").select(*SNAPSHOT, "heavier", F.inline("top"))
+    ranked = null_safe_join(tops, counts, earlier, "left").select(*SNAPSHOT, "heavier", F.inline("top"))
     return ranked.select(*SNAPSHOT, "weight_rank", "symbol", "weight_pct", prev_rank.cast("int").alias("prev_rank"))
 
 

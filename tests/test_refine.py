@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from indexfeed.feed import FeedSpec
 from indexfeed.operators.delimited import raw_rows
 from indexfeed.operators.deliveries import accepted_files
-from indexfeed.operators.holdings import observations, rename_columns
+from indexfeed.operators.holdings import choose_positions, observations, rename_columns, usable_observations
 from indexfeed.operators.inspection import describe_schema
 from indexfeed.operators.statistics import attach_stats, key_stats
 from indexfeed.plans.refine import UnreadableValues, merge_refined, preview_refined, refine, refine_table
+from indexfeed.reports.composition import top_holdings
 from indexfeed.schemas import REFINED, SERIES
 from indexfeed.sources.dataset import Dataset
 from indexfeed.sources.raw import write_raw
@@ -154,6 +155,26 @@ def test_a_table_by_date_and_symbol_can_be_merged_into(spark, tmp_path):
     assert bag(refined_days(spark, str(tmp_path), JAN_31, FEB_3), "obs_count") == {(2,): 2}
 
 
+@pytest.mark.parametrize("job", ["merge", "top holdings"])
+def test_history_is_passed_over_once_in_all_jobs_of_a_call(spark, tmp_path, job):
+    raw = raw_frame(spark, [raw_row(f"S{number}", day) for number in range(20) for day in (JAN_30, JAN_31)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = raw.mapInArrow(counting, raw.schema)
+    if job == "merge":
+        write_refined(refine(raw), str(tmp_path))
+        merge_refined(counted, raw.limit(1), str(tmp_path))
+    else:
+        held = choose_positions(usable_observations(counted).repartition(*SERIES), carry=())
+        assert len(top_holdings(held).collect()) == 20
+    assert rows_read.value == 40
+
+
 def test_a_preview_stores_nothing_and_equals_the_refined_rows(spark, awkward_dir):
     raw, shared = Dataset(spark, awkward_dir).raw_holdings(), spark.conf.get("spark.checkpoint.dir")
     few = raw.where("index_code = 'ONE'")
