@@ -2,12 +2,16 @@
 
 import gc
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexfeed.storage import materialize
 
+# ``monotonically_increasing_id`` has a row's place in its partition in this many low bits, and the partition above.
+_PLACE_BITS = 33
+
 
 def spare_name(df: DataFrame, wanted: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -70,6 +74,22 @@ def running_total(df: DataFrame, order: Sequence[str], weight: str) -> DataFrame
     return ranged.withColumns({"before": before, "total": F.lit(bases[-1]).cast("long")}).drop("range")
 
 
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
+    """The rows with their gapless place from 0 in ``order`` as column ``name``, and how many there are.
+
+    The rows are sorted in ranges and stored with their places there, which fixes them; one count a range is
+    collected. Ties go by the partition that a row came from, so that many equal rows fill several ranges.
+    """
+    origin = spare_name(df, "origin")
+    order = [*order, F.col(origin)]
+    ranged = df.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ranged.drop(origin).withColumn(name, F.monotonically_increasing_id()))
+    number = F.shiftright(name, _PLACE_BITS).cast("int")
+    counts = dict(stored.groupBy(number).count().collect())
+    bases = list(accumulate((counts.get(one, 0) for one in range(max(counts, default=0) + 1)), initial=0))
+    return stored.withColumn(name, longs(bases)[number] + F.col(name) % (1 << _PLACE_BITS)), bases[-1]
+
+
 def longs(values: Sequence[int]) -> Column:
     """A constant array, built in one call however long it is."""
     return F.from_json(F.lit(str([int(value) for value in values])), "array<long>")

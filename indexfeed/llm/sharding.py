@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexfeed.llm.frames import running_total, spare_name
+from indexfeed.llm.frames import numbered, running_total, spare_name
 from indexfeed.llm.texts import utf8
 from indexfeed.storage import materialize, scratch_scope
 
@@ -18,39 +18,34 @@ def assign_shards(docs: DataFrame, dimensions: Mapping[str, Column], shards: int
     Each dimension, of any sortable type, is cut into ``2 ** bits`` cells of about equal numbers of rows, from
     exact counts. Rows are sorted by the curve's index of their cells and cut into runs whose counts are at
     most one apart; with fewer rows than shards some stay empty. Nulls have a dimension's lowest cell. Ties
-    go by ``doc_id``, nulls first, and text. Repeated rows get consecutive places, and a cell that holds a
-    large share of all rows is spread over tasks and shards like any other stretch of the curve.
+    go by ``doc_id``, nulls first, and text. Repeated rows get consecutive places. A cell or a repeated row that
+    makes up a large share of all rows is spread over tasks and shards like any other stretch of the curve.
+
+    The rows are shuffled once and stored in the order of the curve, so writing them needs no further shuffle.
     """
     if shards < 1 or not 0 < bits * len(dimensions) <= 62:
         raise ValueError("there must be a shard, and between 1 and 62 bits over all dimensions")
-    axes = len(dimensions)
-    identity = F.struct(F.col("doc_id"), F.xxhash64(utf8()).alias("text"))
-    values = [value.alias(f"d{place}") for place, value in enumerate(dimensions.values())]
-    with scratch_scope() as scope:
-        rows = materialize(docs.select(F.struct(identity.alias("identity"), *values).alias("key")))
-        cells = [_cell(rows, F.col(f"key.d{place}"), bits) for place in range(axes)]
-
-        def curve(coordinates: pa.Array) -> pa.Array:
-            return pa.array(hilbert_index(coordinates.flatten().to_numpy().reshape(-1, axes).T, bits))
-
-        distinct = rows.groupBy("key").agg(F.count("*").alias("rows"))
-        placed = materialize(distinct.withColumn("curve", F.arrow_udf(curve, "long")(F.array(*cells))))
-        places = scope.keep(running_total(placed, ["curve", "key"], "rows"))
-
-    key, place, rank = (spare_name(docs, name) for name in ("key", "place", "rank"))
-    places = places.select(F.col("key").alias(key), F.struct("curve", "before", "total").alias(place))
-    joined = docs.withColumn(key, F.struct(identity.alias("identity"), *values)).join(places, key)
-    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))) - 1
-    ranked = joined.withColumn(rank, F.col(place)["before"] + among_repeats)
-    shard = F.expr(f"{rank} * {shards} div {place}.total")
-    first_rank = F.expr(f"({rank} * {shards} div {place}.total * {place}.total + {shards - 1}) div {shards}")
-    added = {"curve": F.col(place)["curve"], "shard": shard.cast("int"), "slot": F.col(rank) - first_rank}
-    return ranked.withColumns(added).drop(key, place, rank)
+    values = list(dimensions.values())
+    axes = len(values)
+    with scratch_scope():
+        measured = materialize(docs.select(*(value.alias(f"d{axis}") for axis, value in enumerate(values))))
+        cells = [_search(value, _cells(measured, f"d{axis}", bits)).cast("long") for axis, value in enumerate(values)]
+
+    def index_on_curve(coordinates: pa.Array) -> pa.Array:
+        return pa.array(hilbert_index(coordinates.flatten().to_numpy().reshape(-1, axes).T, bits))
+
+    curve, rank = spare_name(docs, "curve"), spare_name(docs, "rank")
+    placed = docs.withColumn(curve, F.arrow_udf(index_on_curve, "long")(F.array(*cells)))
+    ranked, total = numbered(placed, [F.col(curve), F.col("doc_id"), F.xxhash64(utf8()), *values], rank)
+    shard = f"{rank} * {shards} div {max(total, 1)}"
+    first_rank = F.expr(f"(({shard}) * {total} + {shards - 1}) div {shards}")
+    added = {"curve": F.col(curve), "shard": F.expr(shard).cast("int"), "slot": F.col(rank) - first_rank}
+    return ranked.withColumns(added).drop(curve, rank)
 
 
 def in_curve_order(sharded: DataFrame) -> DataFrame:
-    """Arranges the result of :func:`assign_shards` so that each written file is one run of the curve."""
-    return sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    """Orders the rows of each task, which in the result of :func:`assign_shards` are whole runs of the curve."""
+    return sharded.sortWithinPartitions("shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -78,12 +73,12 @@ def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _cell(rows: DataFrame, value: Column, bits: int) -> Column:
-    """The cell in which the middle one of a value's rows falls. Only each cell's lowest value is collected."""
-    counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("rows")).where("value IS NOT NULL")
+def _cells(rows: DataFrame, name: str, bits: int) -> list[tuple[int, object]]:
+    """Each cell with its lowest value. A value belongs to the cell in which the middle one of its rows falls."""
+    counts = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows")).where("value IS NOT NULL")
     cell = F.expr(f"(2 * before + rows) * {1 << bits} div (2 * total)")
     lowest = running_total(counts, ["value"], "rows").groupBy(cell.alias("cell")).agg(F.min("value").alias("lowest"))
-    return _search(value, sorted(lowest.collect()) or [(0, None)]).cast("long")
+    return sorted(lowest.collect()) or [(0, None)]
 
 
 def _search(value: Column, cells: list[tuple[int, object]]) -> Column:
