@@ -62,6 +62,18 @@ class _Sets:
         best_case = F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b")) + 1
         return met.where((F.col("a") != F.col("b")) & self._reaches_threshold(best_case))
 
+    def all_candidates(self) -> DataFrame:
+        """The candidates among all sets, in one direction: ``a`` is the smaller set, or of equal ones the first.
+
+        A set must share more with a partner that is at least its own size, so a shorter prefix does for ``a``.
+        """
+        prefixes = self.prefixes()
+        remaining = F.col("size") - F.col("rank") + 1
+        least_union = 2 * F.col("size") - remaining
+        short = prefixes.where(remaining * self.threshold.denominator >= least_union * self.threshold.numerator)
+        a, b = (F.struct(F.col(f"size_{side}").alias("size"), F.col(side).alias("id")) for side in "ab")
+        return self.candidates(short, prefixes).where(a < b)
+
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The distinct candidates that are similar, with ``a < b`` and their ``shared_count``."""
         a, b = (F.struct(F.col(side).alias("id"), F.col(f"size_{side}").alias("size")) for side in "ab")
@@ -80,8 +92,7 @@ class _Sets:
 def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair ``a < b`` at or above the threshold, with ``size_a``, ``size_b`` and ``shared_count``."""
     sets = _Sets.prepare(members, threshold)
-    prefixes = sets.prefixes()
-    links = sets.verified(sets.candidates(prefixes, prefixes).where(F.col("a") < F.col("b")))
+    links = sets.verified(sets.all_candidates())
     own_copies = sets.copies.where(F.col("id") != F.col("representative")).select(
         F.col("representative").alias("a"), F.col("representative").alias("b"), F.col("size").alias("shared_count")
     )
@@ -108,7 +119,7 @@ def similar_groups(members: DataFrame, threshold: Fraction, crowd: int = CROWDED
     pivot = F.min(F.struct(F.xxhash64("id", "item"), "id", "size")).alias("pivot")
     pivots = prefixes.groupBy("item").agg(F.count("*").alias("sets"), pivot).where(F.col("sets") > crowd)
     if pivots.isEmpty():
-        links = sets.verified(sets.candidates(prefixes, prefixes).where(F.col("a") < F.col("b")))
+        links = sets.verified(sets.all_candidates())
     else:
         pivots = pivots.select("item", F.col("pivot.id").alias("b"), F.col("pivot.size").alias("size_b"))
         trials = lookup_join(_as_side(prefixes, "a"), pivots, ["item"]).where(F.col("a") != F.col("b"))
