@@ -27,7 +27,7 @@ from indexfeed.sources.catalog import ensure_database, registered_dates
 from indexfeed.sources.dataset import Dataset
 from indexfeed.sources.landing import scan_landing
 from indexfeed.sources.raw import malformed_lines_table, read_ledger, read_raw, write_raw
-from indexfeed.sources.refined import read_as_stored, read_refined, refined_days, write_refined
+from indexfeed.sources.refined import BY_DATE_AND_SYMBOL, read_as_stored, read_refined, refined_days, write_refined
 from indexfeed.storage import materialize, scratch_folder, unique_name
 
 SCRATCH_DATABASE = "indexfeed_scratch"
@@ -227,6 +227,24 @@ def publish_refined_table(
     """)
 
 
+def publish_by_date_and_symbol(
+    spark: SparkSession, data_dir: str, database: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Publish the refined table with a partition per day and ticker, and sum up each through the table's name.
+
+    A lookup of one ticker's day then opens a single folder, at the price of very many small files.
+    """
+    raw_path, work = Dataset(spark, data_dir).path("raw_holdings"), _Workspace.create(spark)
+    names = _table_name(spark, database, table)
+    published = refine_and_publish(spark, raw_path, work.refined, *names, partition_by=BY_DATE_AND_SYMBOL)
+    return spark.sql(f"""
+        SELECT snapshot_date, symbol, count(*) AS row_count, count(DISTINCT index_code) AS index_count,
+               max(obs_count) AS max_obs_count, max(weight_change) AS max_weight_change
+        FROM {published.name}
+        GROUP BY snapshot_date, symbol
+    """)
+
+
 def refine_then_publish(
     spark: SparkSession, data_dir: str, database: str | None = None, table: str | None = None
 ) -> DataFrame:

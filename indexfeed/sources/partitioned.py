@@ -246,9 +246,17 @@ class PartitionedTable:
             list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gathers each partition's rows. Unlike a repartition, a rebalance splits a large one."""
-        balanced = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
-        return balanced.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.sort_by]))
+        """Gathers each partition's rows, such that a large one is split over tasks.
+
+        Nested partitions are many and small, so their cost is in the files and not in the bytes by which a
+        rebalance sizes its tasks. They are dealt out in a fixed number of ranges instead.
+        """
+        rows, order = rows.select(self.schema.names), list(dict.fromkeys([*self.partition_by, *self.sort_by]))
+        if len(self.partition_by) > 1:
+            spread = rows.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *order)
+        else:
+            spread = rows.hint("rebalance", *self.partition_by)
+        return spread.sortWithinPartitions(*order)
 
     def _save(self, writer: DataFrameWriter) -> None:
         writer.partitionBy(*self.partition_by).parquet(self.path)

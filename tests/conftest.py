@@ -49,7 +49,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def sample_dir() -> str:
     """A realistic dataset of some 70,000 raw rows."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample dataset sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
