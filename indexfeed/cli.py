@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:30}{inspect.getdoc(query)}")
+            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("indexfeed").setLevel(logging.INFO)
