@@ -41,7 +41,8 @@ def archive_files(files: DataFrame, path: str, spec: FeedSpec = DEFAULT_FEED) ->
         recent = files.where(F.col("folder").isNull() & (F.col("landed_at") >= F.timestamp_micros(F.lit(earliest))))
         delivery = ["file_name", "landed_at", "file_id"]
         if not recent.select(delivery).exceptAll(lacking.select(delivery)).isEmpty():
-            recent = recent.join(lacking, delivery, "left_semi")
+            # As a filter, unlike as a join, this is applied before the files of a listed folder are opened.
+            recent = recent.where(F.struct(*delivery).isin(lacking.select(delivery)))
         described = {"length": F.octet_length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
         table.upsert(recent.withColumns({**described, "date_token": token}), ["file_name"], lacking)
 

@@ -1,33 +1,70 @@
-"""Folders of plain files: list one as a table of deliveries, or write such a table out."""
+"""Folders of plain files: list one as a table of deliveries, or write such a table out.
 
+Spark's own file sources hold a listing in the driver and pass over empty and hidden files, yet an empty correction
+must erase its rows. So a folder is listed and read in tasks, and Arrow has to reach it from the executors.
+"""
+
+import math
+import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexfeed.storage import Folder
+from indexfeed.storage import Folder, materialize
+
+_ENTRY = pa.schema([("file_name", pa.string()), ("length", pa.int64()), ("modified_ms", pa.int64())])
+_ENTRY_COLUMNS = "file_name string, length bigint, modified_ms bigint"
+_ENTRIES_AT_ONCE = 10_000
+
+# A task reads about this many bytes, a few files at a time, and holds only a part of them at once.
+TASK_BYTES = 128 << 20
+HELD_BYTES = 8 << 20
+_PARALLEL_READS = 4
+_MAX_TASKS = 20_000
+# Opening a file costs about as much as reading this many bytes.
+_OPEN_BYTES = 64 << 10
+
+
+def list_landing(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """The ``file_name``, ``length`` and ``landed_at`` of each file directly in a folder whose name matches ``glob``.
 
-_FILE_SCHEMA = "file_name string, modified_ms bigint, content binary"
+    Case counts, and so do empty and hidden files. The folder is listed once, now, and the listing is stored in scratch
+    space. Whatever is done with the result thus sees the same files, and none of them is opened.
+    """
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no landing folder at {path}")
+    entries = _entries(spark, folder.arrow_uri, glob)
+    return materialize(entries.select("file_name", "length", F.timestamp_millis("modified_ms").alias("landed_at")))
 
 
 def scan_landing(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """One delivery per file directly in a folder whose name matches ``glob``; case counts.
+    """One delivery for each file that :func:`list_landing` finds.
 
     A file's modification time is its ``landed_at``, and its ``file_id`` is derived from its name
-    and that time, so listing an unchanged file again gives the same delivery. Empty and hidden files
-    are found in a task, so Arrow has to reach the folder from the executors.
+    and that time, so listing an unchanged file again gives the same delivery.
+
+    A file is opened only if its ``content`` is used, after all filters on the other columns, and by as many tasks as
+    the listed bytes call for. One that lands after the listing waits for the next. One that is replaced meanwhile
+    gives its new bytes, and is a new delivery the next time. One that has vanished is an error.
     """
-    folder = Folder(spark, path)
-    files = _visible_files(spark, folder, glob).unionByName(_overlooked_files(spark, folder, glob))
-    return files.select(
+    listing = list_landing(spark, path, glob)
+    work = listing.agg(F.sum(F.col("length") + _OPEN_BYTES)).first()[0] or 0
+    # The listing is read by a task for each core, however large the files that it names are.
+    if (tasks := min(math.ceil(work / TASK_BYTES), _MAX_TASKS)) > spark.sparkContext.defaultParallelism:
+        listing = listing.repartition(tasks, "file_name")
+    return listing.select(
         F.xxhash64("file_name", "landed_at").alias("file_id"),
         F.lit(None).cast("string").alias("folder"),
         "file_name",
         "landed_at",
-        "content",
+        _content(Folder(spark, path).arrow_uri).alias("content"),
     )
 
 
@@ -61,45 +98,61 @@ def write_files(files: DataFrame, path: str) -> int:
     return files.select("file_name", "content").mapInArrow(write, "file_name string").count()
 
 
-def _visible_files(spark: SparkSession, folder: Folder, glob: str) -> DataFrame:
-    # A recursive lookup turns off partition discovery. Files below the folder are then told by the
-    # depth of their path, a metadata filter that Spark applies before it opens them.
-    depth = folder.uri.rstrip("/").count("/") + 1
-    return (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter=glob, recursiveFileLookup=True)
-        .load(folder.uri)
-        .where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("landed_at"),
-            "content",
-        )
-    )
+def _entries(spark: SparkSession, folder_uri: str, glob: str) -> DataFrame:
+    """No file system lists one folder in parallel, so one task passes the names on.
 
+    An object store tells sizes and times along with them. A mounted folder takes a call for each file, which is
+    nearly all of the work. Its names are streamed, and many tasks look them up.
+    """
 
-def _overlooked_files(spark: SparkSession, folder: Folder, glob: str) -> DataFrame:
-    """The empty and hidden files. Spark's file sources pass over these, yet an empty correction must erase its rows."""
-    folder_uri = folder.arrow_uri
+    def described(files: list[FileInfo]) -> Iterator[dict]:
+        for file in files:
+            if file.is_file:
+                yield {"file_name": file.base_name, "length": file.size, "modified_ms": file.mtime_ns // 10**6}
 
-    def spark_skips(file: FileInfo) -> bool:
-        name = file.base_name
-        summary = name.startswith(("_metadata", "_common_metadata"))
-        hidden = (name.startswith("_") and "=" not in name) or name.startswith(".") or name.endswith("._COPYING_")
-        return file.size == 0 or (hidden and not summary)
+    def names(once: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(folder_uri)
+        for _ in once:
+            if file_system.type_name == "local":
+                # Hadoop keeps the checksums of a local file in a hidden one beside it, which it never lists.
+                found = ({"file_name": one.name} for one in os.scandir(root) if not fnmatchcase(one.name, ".*.crc"))
+            else:
+                found = described(file_system.get_file_info(FileSelector(root)))
+            matching = (entry for entry in found if fnmatchcase(entry["file_name"], glob))
+            while some := list(islice(matching, _ENTRIES_AT_ONCE)):
+                yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            if batch["length"].null_count:
+                files = file_system.get_file_info([f"{root}/{name}" for name in batch["file_name"].to_pylist()])
+                batch = pa.RecordBatch.from_pylist(list(described(files)), _ENTRY)
+            yield batch
 
-    def fetch(once: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    named = spark.range(1, numPartitions=1).mapInArrow(names, _ENTRY_COLUMNS)
+    return named.repartition(spark.sparkContext.defaultParallelism, "file_name").mapInArrow(look_up, _ENTRY_COLUMNS)
+
+
+def _content(folder_uri: str) -> Column:
+    """The bytes of the file that a row of the listing names."""
+
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         file_system, root = FileSystem.from_uri(folder_uri)
-        listing = file_system.get_file_info(FileSelector(root)) if list(once) else []
-        for file in listing:
-            # Hadoop keeps the checksums of a local file in a hidden one beside it, which it never lists.
-            checksums = file_system.type_name == "local" and fnmatchcase(file.base_name, ".*.crc")
-            if file.is_file and spark_skips(file) and fnmatchcase(file.base_name, glob) and not checksums:
-                with file_system.open_input_stream(file.path, compression=None) as stream:
-                    found = {
-                        "file_name": file.base_name, "modified_ms": file.mtime_ns // 10**6, "content": stream.read()
-                    }
-                yield pa.RecordBatch.from_pylist([found])
-
-    files = spark.range(1, numPartitions=1).mapInArrow(fetch, _FILE_SCHEMA)
-    return files.select("file_name", F.timestamp_millis("modified_ms").alias("landed_at"), "content")
+
+        def bytes_of(name: str) -> bytes:
+            with file_system.open_input_file(f"{root}/{name}") as stream:
+                return stream.read()
+
+        with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+            for names, lengths in batches:
+                waiting, held = [], 0
+                for name, length in zip(names.to_pylist(), lengths.to_pylist(), strict=True):
+                    if waiting and held + length > HELD_BYTES:
+                        yield pa.array(list(pool.map(bytes_of, waiting)), pa.binary())
+                        waiting, held = [], 0
+                    waiting.append(name)
+                    held += length
+                yield pa.array(list(pool.map(bytes_of, waiting)), pa.binary())
+
+    return F.arrow_udf(read, "binary")("file_name", "length")
