@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from indexfeed.feed import FeedSpec
 from indexfeed.plans.ingest import IngestReport, archive_landing, ingest, rebuild_raw, restore_files
-from indexfeed.plans.publish import Publication, publish
+from indexfeed.plans.publish import Publication, publish, roll_back, unpublish
 from indexfeed.plans.refine import merge_refined, refine_table
 from indexfeed.plans.workflow import run_daily, withdraw_closed_days
 from indexfeed.quality.files import archive_audit
+from indexfeed.quality.versions import version_changes
 from indexfeed.registry import named_queries
 from indexfeed.schemas import LANDING, RAW, REFINED, TRADING_DAYS
 from indexfeed.sources.archive import archive_table, read_archive
-from indexfeed.sources.raw import raw_table, read_raw
-from indexfeed.sources.refined import BY_DATE
+from indexfeed.sources.partitioned import TARGET_FILE_BYTES
+from indexfeed.sources.raw import compact_raw, read_raw
+from indexfeed.sources.refined import BY_DATE, read_previous, read_refined
+from indexfeed.sources.versions import Versions
 from indexfeed.storage import scratch_scope
 from indexfeed.streaming import holdings, loading, monitoring, runner
 
@@ -95,15 +98,16 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files that many runs of ingest leave in the archive and the raw table."""
-    for table in (archive_table(spark, args.archive), raw_table(spark, args.raw)):
-        print(f"compacted {len(table.compact())} partitions of {table.path}")
+    """Merge the small files that many runs of ingest leave in the raw table, and in the archive if it is given."""
+    print(f"compacted {len(compact_raw(spark, args.raw, args.target_bytes))} partitions of {args.raw}")
+    if args.archive:
+        compacted = archive_table(spark, args.archive).compact(args.target_bytes)
+        print(f"compacted {len(compacted)} partitions of {args.archive}")
 
 
 def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refine all raw history and replace the refined table."""
-    options = {"partition_by": args.partition_by, "strict": args.strict, "quarantine_path": args.quarantine}
-    refine_table(spark, args.raw, args.refined, _spec(args), **options)
+    refine_table(spark, args.raw, args.refined, _spec(args), quarantine_path=args.quarantine, **_refining(args))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,10 +121,35 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_publication(publish(spark, args.refined, args.database, args.table))
 
 
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point a published table back at the version that it showed before."""
+    _show_publication(roll_back(spark, args.database, args.table))
+
+
+def _unpublish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a published name out of the catalog and let go of an outdated version that it held."""
+    unpublish(spark, args.refined, args.database, args.table)
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the complete versions of the refined table and why each of them lasts."""
+    for version in Versions(spark, args.refined).describe():
+        reasons = ["current"] * version.is_current + [f"published as {name}" for name in version.published_as]
+        reasons += [f"kept for {name}" for name in version.kept_for]
+        print(f"{version.location}: {', '.join(reasons) or 'stays until a version is published'}")
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the days on which the current version of the refined table differs from the kept one."""
+    changes = version_changes(read_previous(spark, args.refined), read_refined(spark, args.refined))
+    for day in changes.where("added + removed + restated > 0").orderBy("snapshot_date").toLocalIterator():
+        print(f"{day.snapshot_date}: {day.added} added, {day.removed} removed, {day.restated} restated")
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, refine and publish in one run."""
     places = (args.archive, args.raw, args.refined, args.database, args.table)
-    options = {"partition_by": args.partition_by, "strict": args.strict, "imported_history": args.imported}
+    options = {**_refining(args), "imported_history": args.imported}
     report, publication = run_daily(spark, _landing(spark, args), *places, _spec(args), **options)
     _show_ingest(report)
     _show_publication(publication)
@@ -166,6 +195,10 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> str | DataFrame:
     return args.landing or spark.read.schema(LANDING).parquet(args.landing_table)
 
 
+def _refining(args: argparse.Namespace) -> dict:
+    return {"partition_by": args.partition_by, "strict": args.strict, "keep_previous": args.keep_previous}
+
+
 def _spec(args: argparse.Namespace) -> FeedSpec:
     given = {field.name: getattr(args, field.name) for field in fields(FeedSpec) if hasattr(args, field.name)}
     return FeedSpec(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
@@ -203,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     refining = argparse.ArgumentParser(add_help=False)
     refining.add_argument("--partition-by", nargs="+", default=BY_DATE, choices=REFINED.names, metavar="COLUMN")
     refining.add_argument("--strict", action="store_true", help="fail if a raw value cannot be read")
+    refining.add_argument("--keep-previous", action="store_true", help="keep the replaced version for a rollback")
 
     parser = argparse.ArgumentParser(prog="indexfeed", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -221,13 +255,19 @@ def _parser() -> argparse.ArgumentParser:
     command = add("refine", _refine, "raw refined", refining, feed)
     command.add_argument("--quarantine", help="location for the rows with unreadable values")
     add("publish", _publish, "refined database table")
+    add("rollback", _rollback, "database table")
+    add("unpublish", _unpublish, "refined database table")
+    add("versions", _versions, "refined")
+    add("compare", _compare, "refined")
     command = add("merge", _merge, "raw refined", feed)
     command.add_argument("--loaded-since", required=True, type=_moment, help="ISO time, UTC unless it says otherwise")
     add("archive", _archive, "archive", landing, feed)
     add("rebuild", _rebuild, "archive raw", feed)
     add("restore", _restore, "archive folder")
     add("audit", _audit, "archive raw", feed)
-    add("compact", _compact, "archive raw")
+    command = add("compact", _compact, "raw")
+    command.add_argument("--archive", help=_REQUIRED_HELP["archive"])
+    command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of a merged file")
     add("withdraw", _withdraw, "raw trading-days", feed)
     command = add("stream", _stream, "source target checkpoint")
     command.add_argument("name", choices=_STREAMS)

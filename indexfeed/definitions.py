@@ -22,5 +22,10 @@ def has_sql_definition(name: str) -> bool:
 
 def sql_definition(name: str) -> str:
     """One self-contained statement over the tables of a dataset."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return read_definition(_files()[name])
+
+
+def read_definition(path: Path) -> str:
+    """The statement in a file, with the definitions that it names filled in."""
+    text = path.read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda include: f"(\n{sql_definition(include[1])})", text)

@@ -63,6 +63,12 @@ def usable_observations(raw: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFr
     return parsed_once.where(F.col("weight_pct").isNotNull())
 
 
+def has_heavy_group(raw: DataFrame, keys: Sequence[str], *, max_rows: int = MAX_GROUP_ROWS) -> bool:
+    """Whether the raw rows of one series or snapshot are too many for a task. Only the key columns are read."""
+    coded = raw.where(F.col("code").isNotNull()).withColumnRenamed("code", "symbol")
+    return heavy_row_count(coded, keys, max_rows) > 0
+
+
 def clustered(rows: DataFrame, raw: DataFrame, keys: Sequence[str], *, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Partitions observations by part of the position key, unless ``raw`` has a heavy group of it.
 
@@ -70,8 +76,7 @@ def clustered(rows: DataFrame, raw: DataFrame, keys: Sequence[str], *, max_rows:
     follows. If a group is heavy the rows are left where they are, so that the grouping combines
     copies within each task first, and each later step spreads its own work.
     """
-    coded = raw.where(F.col("code").isNotNull()).withColumnRenamed("code", "symbol")
-    return rows if heavy_row_count(coded, keys, max_rows) else rows.repartition(*keys)
+    return rows if has_heavy_group(raw, keys, max_rows=max_rows) else rows.repartition(*keys)
 
 
 def precedence(carry: Sequence[str] = ("quantity",)) -> Column:

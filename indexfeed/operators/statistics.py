@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from indexfeed.functions import wide_sum
 from indexfeed.operators.joins import null_safe_join
 from indexfeed.operators.skew import MAX_GROUP_ROWS, heaviest
+from indexfeed.operators.slices import Total
 
 
 def stat_aggregates(value: str) -> dict[str, Column]:
@@ -20,6 +21,12 @@ def stat_aggregates(value: str) -> dict[str, Column]:
     }
 
 
+def stat_totals(value: str) -> dict[str, Total]:
+    """The :func:`stat_aggregates`, each with the way to combine its results for several slices of a group."""
+    combined_by = {"obs_count": F.sum, f"{value}_sum": F.sum, f"{value}_max": F.max, f"{value}_min": F.min}
+    return {name: Total(aggregate, combined_by[name]) for name, aggregate in stat_aggregates(value).items()}
+
+
 def narrow_sum(df: DataFrame, value: str) -> DataFrame:
     """Turns the sum made by :func:`stat_aggregates` into a bigint, null if it does not fit."""
     return df.withColumn(f"{value}_sum", F.col(f"{value}_sum").try_cast("bigint"))

@@ -21,13 +21,21 @@ from indexfeed.plans.ingest import archive_landing, ingest, rebuild_raw, restore
 from indexfeed.plans.publish import publish
 from indexfeed.plans.refine import merge_refined, preview_refined, refine, refine_table
 from indexfeed.plans.workflow import refine_and_publish, run_daily, withdraw_closed_days
+from indexfeed.quality.versions import version_changes
 from indexfeed.schemas import LINE_FIELDS, REFINED, SERIES, SNAPSHOT
 from indexfeed.sources.archive import read_archive
 from indexfeed.sources.catalog import ensure_database, registered_dates
 from indexfeed.sources.dataset import Dataset
 from indexfeed.sources.landing import scan_landing
 from indexfeed.sources.raw import malformed_lines_table, read_ledger, read_raw, write_raw
-from indexfeed.sources.refined import BY_DATE_AND_SYMBOL, read_as_stored, read_refined, refined_days, write_refined
+from indexfeed.sources.refined import (
+    BY_DATE_AND_SYMBOL,
+    read_as_stored,
+    read_previous,
+    read_refined,
+    refined_days,
+    write_refined,
+)
 from indexfeed.storage import materialize, scratch_folder, unique_name
 
 SCRATCH_DATABASE = "indexfeed_scratch"
@@ -298,6 +306,16 @@ def republish_after_withdrawal(
     )
 
 
+def compare_table_versions(
+    spark: SparkSession, data_dir: str, known_at: datetime = datetime(2024, 5, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Keep the refined table as it stood at a moment, refine all history, and count by date what that changed."""
+    data, work = Dataset(spark, data_dir), _Workspace.create(spark)
+    write_refined(refine(data.raw_holdings().where(F.col("loaded_at") < known_at)), work.refined)
+    refine_table(spark, data.path("raw_holdings"), work.refined, keep_previous=True)
+    return version_changes(read_previous(spark, work.refined), read_refined(spark, work.refined))
+
+
 def symbol_quantity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each ticker's raw rows and give the sum and range of its quantities, market-wide."""
     return key_stats(typed_rows(Dataset(spark, data_dir).raw_holdings()), ["symbol"], "quantity")

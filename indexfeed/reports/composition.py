@@ -1,6 +1,6 @@
 """What an index holds on a day: ranks, concentration, caps and the split by class, sector and issuer."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexfeed.functions import comparable
@@ -73,6 +73,15 @@ def top_holdings(positions: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select(*SNAPSHOT, "weight_rank", "symbol", "weight_pct", prev_rank.cast("int").alias("prev_rank"))
 
 
+def top_holdings_by_rank(positions: DataFrame, n: int = 10) -> DataFrame:
+    """The same as :func:`top_holdings` without its join, for positions whose snapshots each fit one task."""
+    rank = F.row_number().over(Window.partitionBy(*SNAPSHOT).orderBy(*heaviest_first()))
+    ranked = positions.select(*POSITION, "weight_pct", rank.alias("weight_rank"))
+    top = with_adjacent_snapshots(with_earlier(ranked, ["weight_rank"]).where(F.col("weight_rank") <= n))
+    prev_rank = F.when(F.col("seen_before") == F.col("prev_date"), F.col("prev_weight_rank"))
+    return top.select(*SNAPSHOT, "weight_rank", "symbol", "weight_pct", prev_rank.alias("prev_rank"))
+
+
 def concentration(positions: DataFrame) -> DataFrame:
     """How unevenly each snapshot's positive weights are spread, as shares of their sum.
 

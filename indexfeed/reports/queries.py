@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexfeed.operators.holdings import clustered
+from indexfeed.operators.holdings import choose_positions, clustered, has_heavy_group
 from indexfeed.reports import composition, membership, prices, series, similarity, sketches, tickers, tracking
 from indexfeed.schemas import SERIES, SNAPSHOT, TICKER_DAY
 from indexfeed.sources.dataset import Dataset
@@ -22,7 +22,11 @@ def month_end_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten heaviest holdings of every index and day with their previous rank."""
-    return composition.top_holdings(Dataset(spark, data_dir).positions())
+    data = Dataset(spark, data_dir)
+    usable = data.usable_observations()
+    if has_heavy_group(data.raw_holdings(), SNAPSHOT):
+        return composition.top_holdings(choose_positions(usable, carry=()))
+    return composition.top_holdings_by_rank(choose_positions(usable.repartition(*SNAPSHOT), carry=()))
 
 
 def weight_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,31 @@
 """A partitioned Parquet table whose updates can be repeated after a stop.
 
-The files are ordinary Hive-style partitions that any engine reads, and every change to them is one
-of Spark's own write modes. A table has one writer at a time.
+The files are ordinary Hive-style partitions that any engine reads. Spark writes every row, once, and stored
+rows go only when Spark overwrites their partition. A table has one writer at a time.
 """
 
 import secrets
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
+from itertools import accumulate
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indexfeed.operators.joins import rows_matching, rows_not_matching
-from indexfeed.storage import Folder, staged
+from indexfeed.storage import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARALLEL_WRITES = 8
+_PARALLEL_SWAPS = 8
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Opening a file smaller than this costs about as much as reading it.
-SMALL_FILE_BYTES = 4 << 20
+TARGET_FILE_BYTES = 128 << 20
+# Compaction keeps this many consecutive rows with one sort key in the same file.
+_ROWS_TOGETHER = 10_000
 
 
 class UnfinishedTable(RuntimeError):
@@ -48,6 +52,10 @@ class PartitionedTable:
 
     Partitions are named by the text of the first partition column. Only these names, one per
     folder, are ever collected.
+
+    Attributes:
+        never_null: Text columns that hold no null. A folder's name cannot tell null from the empty text, and
+            Spark reads both as null. As a partition column, one of these reads back as the empty text.
     """
 
     spark: SparkSession
@@ -55,31 +63,38 @@ class PartitionedTable:
     schema: StructType
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
+    _: KW_ONLY
+    never_null: Collection[str] = ()
+
+    @property
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        text = F.col(self.partition_by[0]).cast("string")
+        return F.when(text != "", text).otherwise(_NULL_PARTITION)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows; none if nothing was stored yet. Only the given partitions are listed."""
         if self._unfinished():
             raise UnfinishedTable(f"an update of {self.path} was interrupted; run its job again")
-        return self._stored(partitions).select(self.schema.names)
+        return self._stored(partitions).select([self._as_written(name) for name in self.schema.names])
 
     def partitions(self) -> dict[str, str]:
         """The stored partitions by name, with the folder of each."""
-        prefix = f"{self.partition_by[0]}="
         folder = self._folder
-        return {
-            unquote(name.removeprefix(prefix)): f"{folder.uri}/{name}"
-            for name in folder.subfolders()
-            if name.startswith(prefix)
-        }
+        return {name: f"{folder.uri}/{entry}" for name, entry in self._partitions_in(folder).items()}
+
+    def has_partitions(self) -> bool:
+        folder = self._folder
+        return folder.exists() and folder.first_name(f"{self.partition_by[0]}=*") is not None
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that these rows belong to."""
         values = rows.select(self.partition_by[0]).distinct()
-        return {row[0] for row in values.select(self._partition_name).collect()}
+        return {row[0] for row in values.select(self.partition_name).collect()}
 
     def within(self, partitions: Collection[str]) -> Column:
         """A filter for the rows of these partitions, by which Spark prunes all others."""
-        return self._partition_name.isin(*sorted(partitions))
+        return self.partition_name.isin(*sorted(partitions))
 
     def require_complete(self) -> None:
         """Raises unless a whole table was written and no later update stopped half way."""
@@ -88,32 +103,10 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replaces the whole table. The rows must not be read from it."""
-        self._refuse_other_data()
+        self.refuse_other_data()
         writer = self._laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
         self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"))
 
-    def replace(self, rows: DataFrame, same_layout: bool) -> None:
-        """Replaces the whole table, which stays as it was until all new rows are completely written.
-
-        Spark writes the partitions beside the old ones and swaps them at the end. That cannot remove a
-        partition or change the layout, so in those cases the table is written anew from a complete copy.
-        """
-        stored = self.partitions()
-        if not self._folder.has("_SUCCESS") or self._unfinished():
-            self.overwrite(rows)
-            return
-        if same_layout and len(self.partition_by) == 1 and stored:
-            self._refuse_other_data()
-            before = {name: Folder(self.spark, folder).first_name("part-*") for name, folder in stored.items()}
-            self.overwrite_partitions(rows)
-            # Each write gives its files names of its own, so a file that is still there marks a partition without rows.
-            left = {name for name, file in before.items() if not file or Folder(self.spark, stored[name]).has(file)}
-            if not left:
-                return
-            rows = self.read(self.partitions().keys() - left)
-        with staged(rows) as complete:
-            self.overwrite(complete)
-
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replaces the partitions that the rows fall in. The rows must not be read from the table."""
         self._refuse_flat_table()
@@ -126,25 +119,20 @@ class PartitionedTable:
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Makes these rows, which may be read from the table, the whole content of ``partitions``.
 
-        Spark swaps a partition by deleting it and renaming the new one, and a stop in between would
-        lose rows that exist nowhere else. So the new content is stored first, and :meth:`recover`
-        can apply it again.
+        Rows that fall in other partitions are added to those. Spark swaps a partition by deleting it and renaming
+        the new one, and a failure in between would lose rows that exist nowhere else. So the rows are written beside
+        the table in their final layout and then renamed into it, which :meth:`recover` can finish after a stop.
         """
-        if not partitions:
-            return
-        self._refuse_flat_table()
-        with self._updates.temporary_subfolder() as update:
-            rows.select(self.schema.names).write.parquet((update / "rows").uri)
-            update.write_names("partitions", partitions)
-            update.mark("ready")
-            self._apply(update)
-            update.mark("done")
+        if partitions:
+            self._commit(self._laid_out(rows).write, partitions)
 
-    def recover(self) -> None:
-        """Finishes a rewrite that an earlier run began. Every writing job calls this first."""
-        for update in self._unfinished():
+    def recover(self) -> bool:
+        """Finishes a rewrite that an earlier run began, and says if there was one. Every writing job does so first."""
+        unfinished = self._unfinished()
+        for update in unfinished:
             self._apply(update)
             update.mark("done")
+        return bool(unfinished)
 
     def upsert(
         self,
@@ -170,25 +158,52 @@ class PartitionedTable:
         if not touched:
             return
         stored = self.read(None if any_partition else touched)
-        stale = self.partitions_of(rows_matching(stored, replaced, keys)) if self.partitions() else set()
-        in_stale = self.within(stale)
-        if touched - stale:
-            self.append(rows.where(~in_stale))
+        stale = self.partitions_of(rows_matching(stored, replaced, keys)) if self.has_partitions() else set()
         if stale:
-            kept = rows_not_matching(stored.where(in_stale), replaced, keys)
-            self.rewrite(kept.unionByName(rows.where(in_stale).select(self.schema.names)), stale)
+            kept = rows_not_matching(stored.where(self.within(stale)), replaced, keys)
+            self.rewrite(kept.unionByName(rows.select(self.schema.names)), stale)
+        else:
+            self.append(rows)
+
+    def file_counts(self) -> DataFrame:
+        """The partition columns with the number of data ``files`` and their ``bytes``. No file is opened."""
+        schema = StructType([*StructType.fromDDL(_FILE_LISTING), *(self.schema[name] for name in self.partition_by)])
+        if self.has_partitions():
+            listed = self.spark.read.format("binaryFile").schema(schema).load(self.path)
+        else:
+            listed = empty_frame(self.spark, schema)
+        partition = [self._as_written(name) for name in self.partition_by]
+        return listed.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
-    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
-        """Rewrites the partitions in which appends have left several small files, and names them."""
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
+        """Rewrites the partitions that have too many files, changes no row, and names those partitions.
+
+        A partition may have as many files as its bytes need at ``target_bytes`` each. One that has more ends with
+        at most that many, each written by a task of its own. The files of all others are not touched.
+        """
+        if target_bytes < 1 or len(self.partition_by) > 1:
+            raise ValueError("compaction needs a positive file size and a table with one partition column")
         self.recover()
-        if not self.partitions():
+        allowance = F.ceil(F.col("bytes") / target_bytes)
+        too_many = self.file_counts().where(F.col("files") > allowance)
+        crowded = dict(too_many.select(self.partition_name, allowance).collect())
+        if not crowded:
             return set()
-        partition = self.partition_by[0]
-        small_files = self.read().where(F.col("_metadata.file_size") < small_bytes)
-        counts = small_files.groupBy(partition).agg(F.count_distinct("_metadata.file_path").alias("files"))
-        crowded = self.partitions_of(counts.where(F.col("files") > 1))
-        self.rewrite(self.read(crowded), crowded)
-        return crowded
+        *firsts, tasks = accumulate(crowded.values(), initial=0)
+        shares = pa.table({"_name": list(crowded), "_files": list(crowded.values()), "_first": firsts})
+        run = F.floor(F.col("_metadata.row_index") / _ROWS_TOGETHER)
+        drawn = {"_name": self.partition_name, "_draw": F.xxhash64("_metadata.file_path", run, *self.sort_by)}
+        rows = self.read(crowded).withColumns(drawn).join(F.broadcast(self.spark.createDataFrame(shares)), "_name")
+        dealt = rows.repartitionById(tasks, (F.col("_first") + F.pmod("_draw", "_files")).cast("int"))
+        laid_out = dealt.select(self.schema.names).sortWithinPartitions(*self._order)
+        self._commit(laid_out.write.option("maxRecordsPerFile", 0), crowded)
+        return set(crowded)
+
+    def refuse_other_data(self, own: Collection[str] = ()) -> None:
+        """Keeps a mistyped path from wiping a folder that holds something other than such a table or ``own`` names."""
+        visible = {name for name in self._folder.names() if not name.startswith(("_", ".", "part-"))} - set(own)
+        if visible and not any(name.partition("=")[0] in self.schema.names for name in visible if "=" in name):
+            raise ValueError(f"{self.path} holds other data, such as {min(visible)}; it is left as it is")
 
     @property
     def _folder(self) -> Folder:
@@ -199,9 +214,18 @@ class PartitionedTable:
         return self._folder / "_updates"
 
     @property
-    def _partition_name(self) -> Column:
-        text = F.col(self.partition_by[0]).cast("string")
-        return F.when(text != "", text).otherwise(_NULL_PARTITION)
+    def _order(self) -> list[str]:
+        return list(dict.fromkeys([*self.partition_by, *self.sort_by]))
+
+    def _as_written(self, name: str) -> Column:
+        column = F.col(name)
+        if name in self.partition_by and name in self.never_null:
+            return F.when(column.isNull(), "").otherwise(column).alias(name)
+        return column
+
+    def _partitions_in(self, folder: Folder) -> dict[str, str]:
+        prefix = f"{self.partition_by[0]}="
+        return {unquote(entry.removeprefix(prefix)): entry for entry in folder.subfolders() if entry.startswith(prefix)}
 
     def _stored(self, partitions: Collection[str] | None) -> DataFrame:
         if partitions is None:
@@ -214,12 +238,6 @@ class PartitionedTable:
             return empty_frame(self.spark, self.schema)
         return reader.schema(self.schema).parquet(*paths)
 
-    def _refuse_other_data(self) -> None:
-        """Keeps a mistyped path from wiping a folder that holds something other than such a table."""
-        visible = [name for name in self._folder.names() if not name.startswith(("_", ".", "part-"))]
-        if visible and not any(name.partition("=")[0] in self.schema.names for name in visible if "=" in name):
-            raise ValueError(f"{self.path} holds other data, such as {min(visible)}; it is left as it is")
-
     def _refuse_flat_table(self) -> None:
         """Spark ignores files that lie beside partition folders, so adding one would hide those rows."""
         if self._folder.exists() and self._folder.first_name("*.parquet"):
@@ -229,21 +247,35 @@ class PartitionedTable:
         updates = [self._updates / name for name in self._updates.subfolders()]
         return [update for update in updates if update.has("ready") and not update.has("done")]
 
+    def _commit(self, writer: DataFrameWriter, replaced: Collection[str]) -> None:
+        self._refuse_flat_table()
+        with self._updates.temporary_subfolder() as update:
+            writer.partitionBy(*self.partition_by).parquet((update / "rows").uri)
+            update.write_names("replaced", self.partitions().keys() & set(replaced))
+            update.mark("ready")
+            self._apply(update)
+            update.mark("done")
+
     def _apply(self, update: Folder) -> None:
-        rows = self.spark.read.schema(self.schema).parquet((update / "rows").uri)
-        self.overwrite_partitions(rows)
-        # A dynamic overwrite skips partitions that get no rows, so each is overwritten by itself.
-        named = update.read_names("partitions")
-        folders = []
-        if self.partitions().keys() & set(named):
-            keys = [F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in self.partition_by]
-            folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
-            stored = self._stored(named).select(*keys, folder).distinct()
-            emptied = rows_not_matching(stored, rows.select(keys).distinct(), self.partition_by)
-            folders = [unquote(row.folder) for row in emptied.collect()]
-        nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders))
+        """Renames an update's folders into the table. The work follows the first partition column, not the rows.
+
+        An object store renames file by file. A mark for each truncated partition keeps a second attempt from
+        truncating the files that the first has moved already.
+        """
+        table, rows, marks = self._folder, update / "rows", update / "truncated"
+        replaced, staged = set(update.read_names("replaced")), self._partitions_in(rows)
+        entries = self._partitions_in(table) | staged
+
+        def swap(name: str) -> None:
+            entry = entries[name]
+            if name in replaced and not marks.has(entry):
+                (table / entry).truncate()
+                (marks / entry).create()
+            if name in staged:
+                (rows / entry).move_to(table / entry)
+
+        with ThreadPoolExecutor(_PARALLEL_SWAPS) as pool:
+            list(pool.map(swap, entries.keys() & (replaced | staged.keys())))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gathers each partition's rows, such that a large one is split over tasks.
@@ -251,7 +283,7 @@ class PartitionedTable:
         Nested partitions are many and small, so their cost is in the files and not in the bytes by which a
         rebalance sizes its tasks. They are dealt out in a fixed number of ranges instead.
         """
-        rows, order = rows.select(self.schema.names), list(dict.fromkeys([*self.partition_by, *self.sort_by]))
+        rows, order = rows.select(self.schema.names), self._order
         if len(self.partition_by) > 1:
             spread = rows.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *order)
         else:

@@ -2,17 +2,20 @@
 
 Its ledger of handled deliveries lives in a hidden subfolder, so that a table which is lost or
 replaced takes the ledger with it and the two cannot disagree.
+
+A date token is any text and reads back exactly, also if it is empty or no date at all. It is never null; a row
+that is given without one is stored under the empty token.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from indexfeed.schemas import LEDGER, MALFORMED_LINES, RAW
-from indexfeed.sources.partitioned import PartitionedTable, append_writer, empty_frame
+from indexfeed.sources.partitioned import TARGET_FILE_BYTES, PartitionedTable, append_writer, empty_frame
 from indexfeed.storage import Folder
 
 
 def raw_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, RAW, ["snapshot_date"], sort_by=["file_name"])
+    return PartitionedTable(spark, path, RAW, ["snapshot_date"], sort_by=["file_name"], never_null=["snapshot_date"])
 
 
 def malformed_lines_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -21,9 +24,7 @@ def malformed_lines_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """All raw history, partitioned or not. A missing location is an error, never an empty table."""
-    if not Folder(spark, path).exists():
-        raise FileNotFoundError(f"there is no raw table at {path}")
-    return raw_table(spark, path).read()
+    return _existing_table(spark, path).read()
 
 
 def write_raw(rows: DataFrame, path: str) -> None:
@@ -33,6 +34,15 @@ def write_raw(rows: DataFrame, path: str) -> None:
     table.overwrite_partitions(rows)
 
 
+def compact_raw(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
+    """Merges the small files that daily and late loads leave into files of about ``target_bytes``.
+
+    Only the days with more files than their size needs are rewritten, and their names are returned. No row changes,
+    the ledger stays valid, and a run that was stopped is finished by the next.
+    """
+    return _existing_table(spark, path).compact(target_bytes)
+
+
 def read_ledger(spark: SparkSession, raw_path: str) -> DataFrame:
     """One row for each time that a delivery was converted or rejected, with the run that did it."""
     folder = _ledger_folder(spark, raw_path)
@@ -44,5 +54,11 @@ def append_ledger(entries: DataFrame, raw_path: str) -> None:
     append_writer(entries.select(LEDGER.names).hint("rebalance")).parquet(folder.uri)
 
 
+def _existing_table(spark: SparkSession, path: str) -> PartitionedTable:
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there is no raw table at {path}")
+    return raw_table(spark, path)
+
+
 def _ledger_folder(spark: SparkSession, raw_path: str) -> Folder:
     return Folder(spark, raw_path) / "_ledger" / "deliveries"

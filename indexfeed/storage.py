@@ -7,9 +7,12 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from copy import copy
+from dataclasses import dataclass
 from functools import cache
 from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,15 +23,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        given = context._jvm.org.apache.hadoop.fs.Path(str(path))
         self._spark = spark
         self._jvm = context._jvm
+        self._path_class = context._jvm.org.apache.hadoop.fs.Path
+        given = self._path_class(str(path))
         self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.uri}/{name}")
+        return self._at(self._path_class(f"{self.uri}/{name}"))
 
     @property
     def arrow_uri(self) -> str:
@@ -56,6 +60,51 @@ class Folder:
         matching = self._fs.listStatus(self._path, self._jvm.org.apache.hadoop.fs.GlobFilter(glob))
         return matching[0].getPath().getName() if len(matching) else None
 
+    def last_name(self, glob: str) -> str | None:
+        """The greatest name directly inside that matches a glob, in a fixed number of calls."""
+        in_order = self._fs.globStatus((self / glob)._path)
+        return in_order[-1].getPath().getName() if in_order else None
+
+    def data_files(self) -> Iterator["Folder"]:
+        """The files at or below this path that are neither hidden nor empty. Each takes calls, so ask for few."""
+        for status in self._fs.listStatus(self._path):
+            entry = self._at(status.getPath())
+            if entry.uri.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from entry.data_files()
+            elif status.getLen():
+                yield entry
+
+    def parquet_rows(self) -> int:
+        """How many rows the footer of this Parquet file states."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf()))
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
+    def move_to(self, target: "Folder") -> None:
+        """Renames this to ``target``. A folder that exists already gains the entries that it lacks."""
+        if not target.exists():
+            if not self._fs.rename(self._path, target._path):
+                raise OSError(f"could not rename {self.uri} to {target.uri}")
+        elif self._fs.getFileStatus(self._path).isDirectory():
+            for name in self.names():
+                (self / name).move_to(target / name)
+
+    def truncate(self) -> None:
+        """Has Spark overwrite the table or partition here with no rows.
+
+        That write makes a new, empty folder. It is removed in the way that fails for a folder with content.
+        """
+        if self.exists():
+            nothing = self._spark.sql("SELECT 0 AS value, 0 AS part LIMIT 0").write.partitionBy("part")
+            options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+            nothing.mode("overwrite").options(**options).parquet(self.uri)
+            self._fs.delete(self._path, False)
+
     def mark(self, name: str) -> None:
         """Creates an empty marker file."""
         self._fs.create((self / name)._path, True).close()
@@ -65,19 +114,11 @@ class Folder:
 
     def write_names(self, name: str, names: Iterable[str]) -> None:
         """Stores a short list of strings as a JSON file."""
-        stream = self._fs.create((self / name)._path, True)
-        try:
-            stream.write(json.dumps(sorted(names)).encode())
-        finally:
-            stream.close()
+        (self / name)._write_json(sorted(names))
 
     def read_names(self, name: str) -> list[str]:
         """Reads what :meth:`write_names` stored."""
-        stream = self._fs.open((self / name)._path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return (self / name)._read_json()
 
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two are the same folder or one lies inside the other."""
@@ -92,6 +133,47 @@ class Folder:
         yield made
         self._fs.delete(made._path, True)
 
+    def _at(self, path: JavaObject) -> "Folder":
+        """Another path on the same file system."""
+        other = copy(self)
+        other._path, other.uri = path, path.toString()
+        return other
+
+    def _write_json(self, value: list | dict) -> None:
+        stream = self._fs.create(self._path, True)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
+    def _read_json(self) -> list | dict:
+        stream = self._fs.open(self._path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A small record that changes all at once: each state is a numbered file, and the highest number counts."""
+
+    folder: Folder
+
+    def latest(self) -> dict | None:
+        name = self._latest_name()
+        return (self.folder / name)._read_json() if name else None
+
+    def append(self, state: dict) -> None:
+        """Writes under a hidden name first, so that a stop leaves no half-written state."""
+        number = int((self._latest_name() or "0").removesuffix(".json")) + 1
+        draft = self.folder / f"_{unique_name()}"
+        draft._write_json(state)
+        draft.move_to(self.folder / f"{number:010d}.json")
+
+    def _latest_name(self) -> str | None:
+        return self.folder.last_name("[0-9]*.json") if self.folder.exists() else None
+
 
 def unique_name() -> str:
     """A name that no other run uses, valid for folders and SQL identifiers alike."""

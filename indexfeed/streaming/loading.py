@@ -35,7 +35,8 @@ def start_ingest(
 
 
 def distinct_lines_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, DISTINCT_LINES, ["snapshot_date"], sort_by=["index_code", "code"])
+    by_token = ["snapshot_date"]
+    return PartitionedTable(spark, path, DISTINCT_LINES, by_token, sort_by=["index_code", "code"], never_null=by_token)
 
 
 def start_distinct_lines(

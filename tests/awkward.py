@@ -94,7 +94,8 @@ def _raw_rows(rng: random.Random) -> list[dict]:
     rows += [raw_row("S00", DAYS[4], index_code="K1", file_name="K1Dia_01-06-24.csv")]
     rows += [raw_row(None, DAYS[5], None, index_code="BARE", quantity=None)]
     rng.shuffle(rows)
-    return rows + _tenfold_weights()
+    undated = [raw_row(symbol, "", index_code="K0") for symbol in (SYMBOLS[0], SYMBOLS[0], SYMBOLS[1])]
+    return rows + _tenfold_weights() + undated
 
 
 def _tenfold_weights() -> list[dict]:

@@ -113,3 +113,8 @@ def data_files(folder: Path | str) -> dict[str, int]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan; after an action, the one that adaptive execution ended with."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stop(*args: object, **options: object) -> None:
+    """Stands in for a step at which a job fails."""
+    raise OSError("stopped")

@@ -114,7 +114,7 @@ def test_writing_replaces_the_whole_table_whatever_the_session_prefers(spark, tm
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     write_refined(refine(three_days), str(tmp_path))
     write_refined(refine(three_days.where("snapshot_date = '30-01-25'")), str(tmp_path))
-    assert [path.name for path in tmp_path.glob("snapshot_date=*")] == ["snapshot_date=2025-01-30"]
+    assert [path.name for path in tmp_path.rglob("snapshot_date=*")] == ["snapshot_date=2025-01-30"]
 
 
 def test_files_are_sorted_by_symbol_and_a_period_reads_only_its_days(spark, tmp_path):
@@ -133,7 +133,7 @@ def test_files_are_sorted_by_symbol_and_a_period_reads_only_its_days(spark, tmp_
 def test_symbols_stay_text_as_partition_values(spark, tmp_path):
     refined = refine(raw_frame(spark, [raw_row(code, JAN_30) for code in ("0012", "13", "a/b c", "Índice")]))
     write_refined(refined, str(tmp_path), ["snapshot_date", "symbol"])
-    assert (tmp_path / "snapshot_date=2025-01-30" / "symbol=0012").is_dir()
+    assert [path.is_dir() for path in tmp_path.glob("*/snapshot_date=2025-01-30/symbol=0012")] == [True]
     assert bag(read_refined(spark, str(tmp_path))) == bag(refined)
 
 

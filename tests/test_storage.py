@@ -10,8 +10,9 @@ from pyspark.sql.types import IntegerType, StringType
 from indexfeed.operators.graphs import connected_components
 from indexfeed.schemas import schema_of
 from indexfeed.sources.partitioned import PartitionedTable, UnfinishedTable, empty_frame
-from indexfeed.storage import materialize, release, scratch_folder, scratch_scope, staged
-from tests.builders import bag, data_files, frame
+from indexfeed.storage import Folder, Journal, materialize, release, scratch_folder, scratch_scope, staged
+from tests.builders import bag, data_files, frame, stop
+from tests.events import recorded
 
 SCHEMA = schema_of(key=StringType(), value=IntegerType(), day=StringType())
 
@@ -32,14 +33,11 @@ def test_upsert_replaces_adds_and_removes_by_key(spark, table):
     assert not any(Path(table.path, "_updates").iterdir())
 
 
-def test_a_stop_while_a_partition_is_swapped_loses_no_row(spark, table, monkeypatch):
-    def stop_between_delete_and_rename(self, rows):
-        empty_frame(spark, SCHEMA).drop("day").write.mode("overwrite").parquet(f"{self.path}/day=01")
-        raise OSError("stopped")
-
+@pytest.mark.parametrize("step", ["truncate", "move_to"])
+def test_a_stop_while_a_partition_is_swapped_loses_no_row(spark, table, monkeypatch, step):
     rows = frame(spark, [("a", 2, "01")], SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "overwrite_partitions", stop_between_delete_and_rename)
+        patch.setattr(Folder, step, stop)
         table.upsert(rows, ["key"])
     with pytest.raises(UnfinishedTable):
         table.read()
@@ -51,6 +49,44 @@ def test_a_stop_while_a_partition_is_swapped_loses_no_row(spark, table, monkeypa
     assert bag(table.read(["01"]), "key", "value") == {("a", 3): 1, ("b", 1): 1}
 
 
+def test_a_rename_that_goes_file_by_file_can_stop_half_way(spark, table, monkeypatch, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    move_to = Folder.move_to
+
+    def move_one_file(folder, target):
+        target.create()
+        name = folder.first_name("part-*")
+        move_to(folder / name, target / name)
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", move_one_file)
+        table.upsert(frame(spark, [("a", 2, "01")], SCHEMA), ["key"])
+    assert table.recover() and not table.recover()
+    assert bag(table.read(["01"]), "key", "value") == {("a", 2): 1, ("b", 1): 1}
+
+
+def test_an_upsert_writes_each_row_once_and_an_emptied_partition_vanishes(spark, table, tmp_path):
+    rows = frame(spark, [("a", 2, "01"), ("e", 2, None), ("f", 2, "02")], SCHEMA)
+    gains_a_file = {name: time for name, time in data_files(table.path).items() if "HIVE" in name}
+    with recorded(spark, tmp_path) as work:
+        table.upsert(rows, ["key"], rows.union(frame(spark, [("c", None, "a/b é%")], SCHEMA)))
+    assert work.rows_written == 4
+    assert gains_a_file.items() <= data_files(table.path).items()
+    assert table.partitions().keys() == table.partitions_of(table.read())
+
+
+def test_a_journal_gives_its_last_whole_state(spark, tmp_path, monkeypatch):
+    journal = Journal(Folder(spark, str(tmp_path / "journal")))
+    assert journal.latest() is None
+    for number in range(12):
+        journal.append({"number": number})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", stop)
+        journal.append({"number": "lost"})
+    assert journal.latest() == {"number": 11}
+
+
 def test_an_append_does_not_adopt_the_output_of_a_killed_one(spark, table):
     rows = frame(spark, [("z", 1, "09")], SCHEMA)
     rows.drop("day").write.parquet(f"{table.path}/_temporary/0/task_202501010000_0001_m_000000/day=09")
@@ -82,7 +118,7 @@ def test_compacting_merges_small_files_and_spares_other_partitions(spark, table)
     for value in (2, 3):
         table.append(frame(spark, [("a", value, "01"), ("d", value, None)], SCHEMA))
     rows, spared = bag(table.read()), {name: time for name, time in data_files(table.path).items() if "é" in name}
-    assert table.compact(small_bytes=1) == set()
+    assert table.compact(target_bytes=1) == set()
     assert len(table.compact()) == 2
     assert bag(table.read()) == rows
     assert len(data_files(table.path)) == 3

@@ -16,6 +16,7 @@ from indexfeed.sources.raw import read_raw
 from indexfeed.streaming import holdings, loading, monitoring, runner
 from tests.builders import NOON, arrow_table, bag, data_files, raw_row
 from tests.comparison import assert_matches_sql, connect
+from tests.events import recorded
 
 RAW_STREAMS = {
     "stream_drop_repeats": (loading.start_distinct_lines, loading.distinct_lines_table, []),
@@ -158,3 +159,14 @@ def test_a_late_row_splits_a_silence_and_another_removes_it(spark, tmp_path):
     assert loads_at(0, 100, 350) == [250]
     assert loads_at(230) == [120, 130]
     assert loads_at(150, 250) == []
+
+
+def test_a_touched_bucket_is_written_once(spark, tmp_path):
+    feed, path = Feed(spark, tmp_path / "feed", RAW), str(tmp_path / "table")
+    feed.add([raw_row(f"S{number}", "01-01-25") for number in range(50)])
+    holdings.start_current_positions(feed.stream, path, str(tmp_path / "checkpoint")).awaitTermination()
+    feed.add([raw_row("S0", "02-01-25")])
+    with recorded(spark, tmp_path) as work:
+        holdings.start_current_positions(feed.stream, path, str(tmp_path / "checkpoint")).awaitTermination()
+    # The one row that arrived is staged, and its bucket holds all fifty.
+    assert work.rows_written == 1 + 50
