@@ -29,6 +29,7 @@ from indexfeed.llm.recipe import (
 )
 from indexfeed.llm.repeats import remove_repeats
 from indexfeed.llm.sharding import assign_shards
+from indexfeed.llm.simhash import as_hex, simhash_classes
 from indexfeed.llm.suffix_index import SuffixIndex
 from indexfeed.llm.texts import utf8
 from indexfeed.llm.toxicity import fit_toxicity
@@ -138,6 +139,12 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "nearest_lang", "class_distance", "word_distance")
 
 
+def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints of three-word shingles differ in up to three bits, also through others."""
+    classes = simhash_classes(_texts(spark, sf_dir), words=3, max_distance=3)
+    return classes.select("doc_id", as_hex().alias("fingerprint"), "component_id")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
