@@ -113,7 +113,8 @@ def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refine again only the series that have recently loaded raw rows."""
     raw = read_raw(spark, args.raw)
-    merge_refined(raw, raw.where(F.col("loaded_at") >= args.loaded_since), args.refined, _spec(args))
+    batch = raw.where(F.col("loaded_at") >= args.loaded_since)
+    merge_refined(raw, batch, args.refined, _spec(args), keep_previous=args.keep_previous)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -233,10 +234,11 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--landing-table", help="Parquet table of deliveries, instead of a folder")
     converting = argparse.ArgumentParser(add_help=False, parents=[landing])
     converting.add_argument("--imported", action="store_true", help="the raw table has rows from another loader")
-    refining = argparse.ArgumentParser(add_help=False)
+    keeping = argparse.ArgumentParser(add_help=False)
+    keeping.add_argument("--keep-previous", action="store_true", help="keep the replaced version for a rollback")
+    refining = argparse.ArgumentParser(add_help=False, parents=[keeping])
     refining.add_argument("--partition-by", nargs="+", default=BY_DATE, choices=REFINED.names, metavar="COLUMN")
     refining.add_argument("--strict", action="store_true", help="fail if a raw value cannot be read")
-    refining.add_argument("--keep-previous", action="store_true", help="keep the replaced version for a rollback")
 
     parser = argparse.ArgumentParser(prog="indexfeed", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -259,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     add("unpublish", _unpublish, "refined database table")
     add("versions", _versions, "refined")
     add("compare", _compare, "refined")
-    command = add("merge", _merge, "raw refined", feed)
+    command = add("merge", _merge, "raw refined", keeping, feed)
     command.add_argument("--loaded-since", required=True, type=_moment, help="ISO time, UTC unless it says otherwise")
     add("archive", _archive, "archive", landing, feed)
     add("rebuild", _rebuild, "archive raw", feed)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from indexfeed.operators.holdings import has_heavy_group
 from indexfeed.operators.slices import SLICE_ROWS, Total, combine_cuts, find_cuts, with_previous_and_totals
+from indexfeed.plans.publish import publish, roll_back
 from indexfeed.plans.refine import merge_refined, refine, refine_table
 from indexfeed.plans.series_sizes import read_sizes
 from indexfeed.registry import named_queries
@@ -51,9 +52,9 @@ class History:
             refine_table(self.spark, self.raw, self.refined, max_rows=MAX_ROWS, **options)
         return work
 
-    def merge(self, batch):
+    def merge(self, batch, **options):
         with recorded(self.spark, self.folder) as work:
-            merge_refined(read_raw(self.spark, self.raw), batch, self.refined, max_rows=MAX_ROWS)
+            merge_refined(read_raw(self.spark, self.raw), batch, self.refined, max_rows=MAX_ROWS, **options)
         return work
 
     def is_right(self):
@@ -149,7 +150,7 @@ def test_a_merge_measures_a_hot_series_that_has_no_kept_cuts(history):
 
 @pytest.mark.parametrize("layout", [BY_DATE, BY_DATE_AND_SYMBOL])
 def test_a_merge_that_stops_while_renaming_is_finished_by_the_next(history, monkeypatch, layout):
-    history.load(series("A", 4) + series("B", 4))
+    history.load(series("A", 4) + series("B", 5, [*DAYS, date(2024, 1, 1)]))
     history.refine(partition_by=layout)
     batch = history.load(series("A", 1))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -161,6 +162,21 @@ def test_a_merge_that_stops_while_renaming_is_finished_by_the_next(history, monk
     assert history.is_right()
 
 
+def test_a_merge_into_all_days_is_a_new_version_that_can_be_rolled_back(history):
+    spark, names = history.spark, ("merged", "all_days")
+    history.load(series("A", 4) + series("B", 4))
+    history.refine()
+    published = publish(spark, history.refined, *names)
+    work = history.merge(history.load(series("A", 1)))
+    assert (len(work.raw_scans), work.rows_written) == (1, 9 + 1)
+    assert history.is_right() and spark.table(published.name).count() == 8
+
+    assert publish(spark, history.refined, *names).row_count == 9
+    history.merge(history.load(series("NEW", 1)), keep_previous=True)
+    assert history.is_right() and publish(spark, history.refined, *names).row_count == 10
+    assert roll_back(spark, *names).row_count == 9
+
+
 def test_cuts_from_other_rows_give_the_result_of_a_plain_window(spark):
     def table(seed):
         rng = random.Random(seed)
