@@ -1,54 +1,135 @@
 """Score toxicity with a bag of subwords: embeddings are averaged over a text and fed to a linear softmax.
 
-A word is the bag of its character n-grams and itself, so a misspelling that was never seen shares most
-of its vectors with the word it stands for. Executors count subwords and score texts; only the bags of a
-bounded sample come together, to fit the embeddings and the output layer jointly in numpy.
+A word is the bag of its character n-grams and itself, so a misspelling that was never seen shares most of its vectors
+with the word it stands for. Every subword has a vector, in a table that its hash indexes, and all vectors are fitted
+jointly with the output layer. Executors count the words of a bounded sample and score the texts. Only those counts
+come together, as sparse bags from which numpy learns in mini-batches.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from indexfeed.llm.arrays import offsets_of, owners_of, ranges
+from indexfeed.llm.arrays import list_array, offsets_of, owners_of, ranges, struct_array
 from indexfeed.llm.labelled import training_sample
-from indexfeed.llm.texts import ALPHANUMERIC, Words, gram_hashes, per_text, pieces, split_words, utf8
-from indexfeed.storage import materialize, scratch_scope
+from indexfeed.llm.texts import ALPHANUMERIC, flat_bytes, gram_hashes, hash_spans, per_text, pieces, split_words
 
 GRAM_SIZES = range(3, 7)
-BUCKET_BITS = 22
+BUCKET_BITS = 21
 # Neutral words that every text is averaged with, so that one chance match does not decide a short one.
 PADDING_WORDS = 20
 # Bags are scaled to subwords per this many words, which puts a telling subword near one.
 _BAG_SCALE = 100
 _PIECE_BYTES = 2 << 20
+_LEAST_PACE = 1e-6
+
+
+@dataclass(frozen=True)
+class Training:
+    """How :func:`train` learns.
+
+    Attributes:
+        rate: The length of the first step. Steps shrink evenly to nothing.
+        smoothing: A subword counts as seen in this many further texts of average label, so that chance looks weak.
+        contrast: The power of its log-count ratio by which a subword's steps are scaled.
+    """
+
+    dimensions: int = 4
+    batch_documents: int = 128
+    min_steps: int = 100
+    rate: float = 0.4
+    smoothing: float = 2.0
+    contrast: int = 6
+
+
+@dataclass(frozen=True)
+class Bags:
+    """Texts as sparse bags of words, and their distinct words as bags of subwords.
+
+    Text ``t`` has the words ``word[i]`` with the weights ``share[i]``, for ``i`` from ``offsets[t]`` up to the next
+    offset. In the same way ``subword_offsets`` cuts ``subword``, the rows of the embedding table, by word.
+    """
+
+    offsets: np.ndarray
+    word: np.ndarray
+    share: np.ndarray
+    subword_offsets: np.ndarray
+    subword: np.ndarray
+
+    @staticmethod
+    def of(counted: pa.Array) -> "Bags":
+        """From the result of :func:`count_words`."""
+        lengths, entries = pc.list_value_length(counted).to_numpy(), counted.flatten()
+        words, times = entries.field("word").dictionary_encode(), entries.field("times").to_numpy()
+        per_text_words = np.bincount(owners_of(lengths), times, len(lengths))
+        share = _BAG_SCALE * times / np.repeat(per_text_words + PADDING_WORDS, lengths)
+        parts = [_subwords(words.dictionary[piece]) for piece in pieces(words.dictionary, 1 << 16)]
+        counts, subword = (np.concatenate([np.zeros(0, np.int32), *(part[side] for part in parts)]) for side in (0, 1))
+        return Bags(offsets_of(lengths), words.indices.to_numpy(), share, offsets_of(counts), subword)
+
+    def take(self, texts: np.ndarray) -> "Bags":
+        lengths = self.offsets[texts + 1] - self.offsets[texts]
+        entries = ranges(self.offsets[texts], lengths)
+        distinct, word = np.unique(self.word[entries], return_inverse=True)
+        counts = self.subword_offsets[distinct + 1] - self.subword_offsets[distinct]
+        subword = self.subword[ranges(self.subword_offsets[distinct], counts)]
+        return Bags(offsets_of(lengths), word, self.share[entries], offsets_of(counts), subword)
+
+    def average(self, of_subword: np.ndarray) -> np.ndarray:
+        """For each text, the weighted average of a value that every subword has."""
+        of_word = np.add.reduceat(of_subword[self.subword], self.subword_offsets[:-1])
+        return np.bincount(owners_of(np.diff(self.offsets)), self.share * of_word[self.word], len(self.offsets) - 1)
+
+    def gather(self, of_text: np.ndarray) -> np.ndarray:
+        """The transpose of :meth:`average`: for each subword, the sum of its texts' values times its weight there."""
+        counts, weighted = np.diff(self.subword_offsets), self.share * np.repeat(of_text, np.diff(self.offsets))
+        of_word = np.bincount(self.word, weighted, len(counts))
+        return np.bincount(self.subword, np.repeat(of_word, counts), 1 << BUCKET_BITS)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row ``i`` of ``embeddings`` belongs to the hashed subword ``vocabulary[i]``. All others have no vector."""
+    """One row of ``embeddings`` for each hashed subword, and one column of ``output`` for clean and for toxic."""
 
-    vocabulary: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        owner, subword, share = _bags(split_words(texts, ALPHANUMERIC), self.vocabulary)
-        averaged = [np.bincount(owner, share * axis[subword], len(texts)) for axis in self.embeddings.T]
-        return _softmax(np.stack(averaged, axis=1) @ self.output + self.bias)[:, 1]
+    @property
+    def leanings(self) -> np.ndarray:
+        """What each vector adds to the toxic logit beyond the clean one. A softmax of two depends on nothing else."""
+        return self.embeddings @ (self.output[:, 1] - self.output[:, 0]).astype(self.embeddings.dtype)
+
+    def probabilities(self, bags: Bags) -> np.ndarray:
+        return _toxic_share(self._margins(bags))
+
+    def gradients(self, bags: Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The rows that the bags use, then the summed cross-entropy's gradients for those, the output and the bias."""
+        away, to_classes = 1 - 2 * labels, np.array([-1.0, 1.0])
+        # The probability of the wrong label. Taking the right one from 1 would round a small error to nothing.
+        error = away * _toxic_share(away * self._margins(bags))
+        by_subword = bags.gather(error)
+        rows = np.flatnonzero(by_subword != 0)
+        of_embeddings = np.outer(by_subword[rows], self.output @ to_classes)
+        of_output = np.outer(by_subword[rows] @ self.embeddings.take(rows, axis=0), to_classes)
+        return rows, of_embeddings, of_output, error.sum() * to_classes
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """Adds each whole text's probability of being toxic, without a shuffle.
+        """Adds each whole text's probability of being toxic, in place of any column ``name``, without a shuffle.
 
-        A null or empty text gets the probability that the bias alone gives. Each row is scored on its own.
+        A null or empty text gets the probability that the bias alone gives. Each row is scored on its own, so repeated
+        rows score alike and an empty table stays empty. A very long text must fit a task's memory some thirty times.
         """
-        return docs.withColumn(
-            name, per_text(lambda texts: pa.array(self.probabilities(texts)), "double", _PIECE_BYTES)
-        )
+        scores = partial(_scores, leanings=self.leanings, bias=self.bias[1] - self.bias[0])
+        return docs.withColumn(name, per_text(scores, "double", _PIECE_BYTES))
+
+    def _margins(self, bags: Bags) -> np.ndarray:
+        return bags.average(self.leanings) + self.bias[1] - self.bias[0]
 
 
 def fit_toxicity(
@@ -56,134 +137,100 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_documents: int = 20_000,
-    max_subwords: int = 768,
-    dimensions: int = 8,
+    training: Training = Training(),
 ) -> ToxicityModel:
-    """Learns from the whole texts of at most ``max_documents`` labelled documents.
+    """Learns from the whole texts of at most ``max_documents`` labelled documents, and from all their subwords.
 
-    Only the ``max_subwords`` subwords that are most typical of toxic texts get a vector. That bounds the
-    model and what training holds in memory, and it keeps chance subwords of a small sample from being
-    learnt. Without examples every text scores just under one half.
+    A null text is an example without words. Without examples every text scores just under one half.
     """
-    with scratch_scope():
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        sample = materialize(training_sample(docs, labels, label, max_documents).repartition(cores))
-        vocabulary = _telling_subwords(sample, max_subwords)
 
-        def dense_bags(texts: pa.Array) -> pa.Array:
-            return pa.array([bag.tobytes() for bag in _bag_matrix(texts, vocabulary)], pa.binary())
+    def plain_counts(texts: pa.Array) -> pa.Array:
+        return count_words(texts).cast(pa.list_(pa.struct({"word": pa.binary(), "times": pa.int32()})))
 
-        bags = sample.withColumn("bag", per_text(dense_bags, "binary")).select("doc_id", "label", "bag")
-        examples = bags.limit(max_documents).toArrow().sort_by([(name, "ascending") for name in bags.columns])
-    matrix = np.frombuffer(b"".join(examples["bag"].to_pylist()), np.float32).reshape(len(examples), len(vocabulary))
-    return ToxicityModel(vocabulary, *train(matrix, examples["label"].to_numpy(), dimensions))
+    counts = per_text(plain_counts, "array<struct<word: binary, times: int>>").alias("counts")
+    sample = training_sample(docs, labels, label, max_documents).selectExpr("*", "xxhash64(doc_id, text) AS turn")
+    examples = sample.select("turn", "label", counts).limit(max_documents).toArrow().sort_by("turn")
+    return train(Bags.of(examples["counts"].combine_chunks()), examples["label"].to_numpy(), training)
 
 
-def train(
-    bags: np.ndarray, labels: np.ndarray, dimensions: int, steps: int = 300, rate: float = 0.03, decay: float = 0.5
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Embeddings, output layer and bias that minimise cross-entropy plus weight decay, by full-batch Adam."""
+def train(bags: Bags, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
+    """Fits embeddings, output layer and bias together, by gradient descent on mini-batches.
+
+    There are far more subwords than texts, so with equal steps the vectors would learn the sample by heart. As in Wang
+    and Manning, "Baselines and Bigrams", each vector's step follows its subword's log-count ratio, for either label.
+    """
+    random, buckets = np.random.default_rng(0), 1 << BUCKET_BITS
+    toxic_share = (labels.sum() + 0.499) / (len(labels) + 1)
+    output = random.normal(size=(training.dimensions, 2))
+    output /= np.linalg.norm(output[:, 1] - output[:, 0])
+    embeddings = np.zeros((buckets, training.dimensions), np.float32)
+    model = ToxicityModel(embeddings, output, np.log([1 - toxic_share, toxic_share]))
     if not len(labels):
-        return np.zeros((bags.shape[1], dimensions)), np.zeros((dimensions, 2)), np.array([1e-6, 0.0])
-    random = np.random.default_rng(0)
-    toxic_share = (labels.sum() + 0.5) / (len(labels) + 1)
-    weights = [
-        random.normal(0, 0.01, (bags.shape[1], dimensions)),
-        random.normal(0, 0.1, (dimensions, 2)),
-        np.log([1 - toxic_share, toxic_share]),
-    ]
-    embeddings, output, bias = weights
-    wanted = np.eye(2)[labels]
-    means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, steps + 1):
-        hidden = bags @ embeddings.astype(np.float32)
-        error = _softmax(hidden @ output + bias) - wanted
-        through_bags = bags.T @ error.astype(np.float32)
-        gradients = [through_bags @ output.T + decay * embeddings, hidden.T @ error + decay * output, error.sum(0)]
-        for weight, gradient, mean, square in zip(weights, gradients, means, squares, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            weight -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return embeddings, output, bias
-
-
-def _telling_subwords(sample: DataFrame, count: int) -> np.ndarray:
-    """The subwords whose use leans most towards toxic texts, by a likelihood ratio test."""
-
-    def count_uses(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-        for batch in rows:
-            for piece in pieces(batch["text"], _PIECE_BYTES):
-                uses += subword_uses(batch["text"][piece], batch["label"][piece].to_numpy())
-        seen = np.flatnonzero(uses.any(axis=0))
-        yield pa.record_batch({"subword": seen, "clean": uses[0, seen], "toxic": uses[1, seen]})
-
-    counted = sample.select("label", utf8().alias("text")).mapInArrow(
-        count_uses, "subword long, clean long, toxic long"
-    )
-    uses = materialize(counted.groupBy("subword").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    all_clean, all_toxic = (total or 0 for total in uses.agg(F.sum("clean"), F.sum("toxic")).first())
-    share = (all_toxic + 0.5) / (all_clean + all_toxic + 1)
-    toxic, clean, both = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
-    evidence = toxic * F.log(toxic / both / share) + clean * F.log(F.greatest(clean, F.lit(1)) / both / (1 - share))
-    leaning = uses.where(toxic / both > min(2 * share, (1 + share) / 2))
-    best = leaning.orderBy(evidence.desc(), "subword").limit(count)
-    return np.sort(best.select("subword").toArrow()["subword"].to_numpy())
-
-
-def subword_uses(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Per label and subword, how many words have it. A word counts once in a text, however often it is there."""
+        return model
+
+    per_epoch = -(-len(labels) // training.batch_documents)
+
+    def batches(epochs: int) -> Iterator[tuple[Bags, np.ndarray]]:
+        for _ in range(epochs):
+            for texts in np.array_split(random.permutation(len(labels)), per_epoch):
+                yield bags.take(texts), labels[texts]
+
+    clean, toxic = (np.full(buckets, training.smoothing * share) for share in (1 - toxic_share, toxic_share))
+    for batch, wanted in batches(1):
+        once_each = replace(batch, share=np.ones(len(batch.share)))
+        clean += once_each.gather(1 - wanted)
+        toxic += once_each.gather(wanted)
+    pace = np.abs(np.log(toxic / clean * (1 - toxic_share) / toxic_share)) ** training.contrast + _LEAST_PACE
+
+    epochs = -(-training.min_steps // per_epoch)
+    squares = np.zeros(3)
+    for step, (batch, wanted) in enumerate(batches(epochs)):
+        rows, of_embeddings, of_output, of_bias = model.gradients(batch, wanted)
+        paced = pace[rows, None] * of_embeddings
+        squares = 0.9 * squares + [np.vdot(paced, of_embeddings), np.vdot(of_output, of_output), of_bias @ of_bias]
+        rates = training.rate * (1 - step / (epochs * per_epoch)) / np.sqrt(squares + 1)
+        embeddings[rows] -= rates[0] * paced
+        model.output[:] -= rates[1] * of_output
+        model.bias[:] -= rates[2] * of_bias
+    return model
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """For each text a list of its distinct words, each ``word`` with the ``times`` that it occurs."""
     words = split_words(texts, ALPHANUMERIC)
-    word, holder, subword = _subwords(words)
-    distinct = word.max(initial=0) + 1
-    owner, word = np.divmod(np.unique(owners_of(words.counts) * distinct + word), distinct)
-    texts_with = [np.bincount(word[labels[owner] == label], minlength=distinct) for label in (0, 1)]
-    return np.stack([np.bincount(subword, counts[holder], 1 << BUCKET_BITS) for counts in texts_with]).astype(np.int64)
-
-
-def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each word among the distinct ones, then pairs of such a number and a hashed subword."""
     encoded = pa.array(words.hashes).dictionary_encode()
-    word = encoded.indices.to_numpy().astype(np.int64)
-    example = np.zeros(len(encoded.dictionary), np.int64)
+    word, distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
+    example = np.zeros(distinct, np.int64)
     example[word] = np.arange(len(word))
-    # Each distinct word once, with a space on either side that marks its ends, as lower-case code points.
-    spelled = np.frombuffer(b" " + words.data + b" ", np.uint8)[
-        ranges(words.starts[example], words.lengths[example] + 1)
-    ]
-    spelled[offsets_of(words.lengths[example] + 1)[:-1]] = ord(" ")
-    line = (spelled.tobytes() + b" ").decode(errors="replace").lower()
-    points = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    holder_at = np.cumsum(points == ord(" ")) - 1
-    holders, hashes = [np.arange(len(example))], [words.hashes[example]]
-    for size in GRAM_SIZES:
-        grams = gram_hashes(points, size)
-        within = np.flatnonzero(holder_at[: len(grams)] == holder_at[size - 2 : size - 2 + len(grams)])
-        holders.append(holder_at[within])
-        hashes.append(grams[within])
-    return word, np.concatenate(holders), (np.concatenate(hashes) >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
-
-
-def _bags(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each use of a subword of the vocabulary: its text, its place there and its weight in the average."""
-    word, holder, subword = _subwords(words)
-    place = np.full(1 << BUCKET_BITS, -1, np.int32)
-    place[vocabulary] = np.arange(len(vocabulary))
-    place = place[subword]
-    known = np.flatnonzero(place >= 0)
-    known = known[np.argsort(holder[known], kind="stable")]
-    per_word = np.bincount(holder[known], minlength=word.max(initial=0) + 1)
-    owner = np.repeat(owners_of(words.counts), per_word[word])
-    used = place[known][ranges(offsets_of(per_word)[word], per_word[word])]
-    return owner, used, _BAG_SCALE / (words.counts[owner] + PADDING_WORDS)
-
-
-def _bag_matrix(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    owner, subword, share = _bags(split_words(texts, ALPHANUMERIC), vocabulary)
-    flat = np.bincount(owner * len(vocabulary) + subword, share, len(texts) * len(vocabulary))
-    return flat.astype(np.float32).reshape(len(texts), len(vocabulary))
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    raised = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return raised / raised.sum(axis=1, keepdims=True)
+    letters = np.frombuffer(words.data, np.uint8)[ranges(words.starts[example], words.lengths[example])]
+    buffers = [None, pa.py_buffer(offsets_of(words.lengths[example]).astype(np.int32)), pa.py_buffer(letters)]
+    entries, times = np.unique(owners_of(words.counts) * distinct + word, return_counts=True)
+    owner, word = np.divmod(entries, max(distinct, 1))
+    spelled = pa.DictionaryArray.from_arrays(word, pa.Array.from_buffers(pa.binary(), distinct, buffers))
+    return list_array(np.bincount(owner, minlength=len(texts)), struct_array(word=spelled, times=times))
+
+
+def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many subwords each word has, and their rows in the embedding table, word by word."""
+    # A space on either side of a word marks its ends. N-grams are of lower-case code points.
+    data, offsets = flat_bytes(words)
+    line = np.insert(np.frombuffer(data, np.uint8), offsets, ord(" ")).tobytes().decode(errors="replace").lower()
+    points = np.frombuffer((line + " " * GRAM_SIZES[-1]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    holder, places = np.cumsum(points == ord(" ")), len(line) - 1
+    hashes, real = (np.zeros((places, 1 + len(GRAM_SIZES)), kind) for kind in (np.uint64, bool))
+    real[:, 0] = points[:places] == ord(" ")
+    hashes[real[:, 0], 0] = hash_spans(data, offsets[:-1], np.diff(offsets))
+    for column, size in enumerate(GRAM_SIZES, start=1):
+        hashes[:, column] = gram_hashes(points, size)[:places]
+        real[:, column] = holder[:places] == holder[size - 2 : size - 2 + places]
+    counts = np.add.reduceat(real.ravel(), np.flatnonzero(real[:, 0]) * real.shape[1], dtype=np.int32)
+    return counts, (hashes[real] >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+
+
+def _scores(texts: pa.Array, leanings: np.ndarray, bias: float) -> pa.Array:
+    return pa.array(_toxic_share(Bags.of(count_words(texts)).average(leanings) + bias))
+
+
+def _toxic_share(margin: np.ndarray) -> np.ndarray:
+    """The softmax of two logits that are ``margin`` apart."""
+    return np.exp(-np.logaddexp(0, -margin))

@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,8 @@ import pytest
 from indexfeed.llm.boosting import fit_forest
 from indexfeed.llm.labelled import training_sample
 from indexfeed.llm.quality_model import STATISTICS, fit_quality, statistics
-from indexfeed.llm.toxicity import fit_toxicity
+from indexfeed.llm.texts import gram_hashes, hash_spans
+from indexfeed.llm.toxicity import BUCKET_BITS, Bags, ToxicityModel, count_words, fit_toxicity, train
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -34,6 +36,72 @@ def test_unseen_misspellings_of_insults_score_as_toxic(spark):
     assert model.score(documents(spark, late)).first().score > 0.5
 
 
+def bags_of(texts):
+    return Bags.of(count_words(pa.array([text.encode() for text in texts], pa.binary())))
+
+
+def test_hundreds_of_distinct_insults_are_all_learnt():
+    rng = random.Random(19)
+    # Made-up insults of random letters.
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(400)]
+    labels = (np.arange(5000) % 4 == 0).astype(int)
+    bags = bags_of(insulting(rng, insults) if toxic else prose(rng, 120) for toxic in labels)
+    seen, held_out = bags.take(np.arange(4000)), bags.take(np.arange(4000, 5000))
+    model = train(seen, labels[:4000])
+    flagged = model.probabilities(held_out) >= 0.5
+    assert flagged[labels[4000:] == 1].mean() >= 0.99 and not flagged[labels[4000:] == 0].any()
+    assert model.embeddings[np.unique(seen.subword)].any(axis=1).mean() > 0.99
+
+
+def test_the_forward_pass_equals_a_plain_loop_and_the_gradients_equal_differences():
+    draw = np.random.default_rng(3).normal
+    model = ToxicityModel(draw(0, 0.02, (1 << BUCKET_BITS, 2)), draw(size=(2, 2)), draw(size=2))
+    texts, labels = ["a cat, a Café", "", "cats scatter"], np.array([1, 0, 0])
+
+    def probability(text):
+        found, total = text.lower().replace(",", "").split(), np.zeros(2)
+        for word in found:
+            marked = np.array([ord(letter) for letter in f" {word} "], np.uint64)
+            hashes = [*hash_spans(word.encode(), np.array([0]), np.array([len(word.encode())]))]
+            for size in range(3, 7):
+                hashes += [gram_hashes(marked[at : at + size], size)[0] for at in range(len(marked) - size + 1)]
+            total += sum(model.embeddings[int(one) >> (64 - BUCKET_BITS)] for one in hashes)
+        raised = np.exp(100 * total / (len(found) + 20) @ model.output + model.bias)
+        return raised / raised.sum()
+
+    def loss():
+        return -sum(np.log(probability(text)[label]) for text, label in zip(texts, labels, strict=True))
+
+    assert model.probabilities(bags_of(texts)) == pytest.approx([probability(text)[1] for text in texts])
+    rows, of_embeddings, of_output, of_bias = model.gradients(bags_of(texts), labels)
+    tried = [(model.embeddings, (rows[n], n % 2), of_embeddings[n, n % 2]) for n in range(0, len(rows), 5)]
+    for weights, place, gradient in [*tried, (model.output, (1, 0), of_output[1, 0]), (model.bias, 1, of_bias[1])]:
+        before = loss()
+        weights[place] += 1e-7
+        assert (loss() - before) / 1e-7 == pytest.approx(gradient, rel=1e-3, abs=1e-6)
+        weights[place] -= 1e-7
+
+
+def test_each_split_of_a_tree_is_the_best_of_an_exhaustive_search():
+    rng = np.random.default_rng(4)
+    rows = rng.integers(0, 8, (600, 3)).astype(np.float32)
+    labels = (rows @ [1, -0.7, 0.4] + rng.normal(size=600) > 2).astype(int)
+    forest = fit_forest(rows, labels, trees=1, depth=2)
+    prior = 1 / (1 + np.exp(-forest.base))
+
+    def worth(chosen):
+        return (prior - labels[chosen]).sum() ** 2 / (chosen.sum() * prior * (1 - prior) + 1)
+
+    members = [np.ones(600, bool)]
+    for node in range(3):
+        inside = members[node]
+        options = [rows[:, feature] > value for feature in range(3) for value in range(7)]
+        best = max(options, key=lambda right: worth(inside & right) + worth(inside & ~right))
+        found = rows[:, forest.features[0, node]] > forest.thresholds[0, node]
+        assert (found == best)[inside].all()
+        members += [inside & ~best, inside & best]
+
+
 def test_trees_learn_an_interaction_and_the_arrays_walk_like_a_loop():
     rows = np.random.default_rng(0).normal(size=(3000, 4)).astype(np.float32)
     labels = ((rows[:, 0] > 0.3) ^ (rows[:, 2] > -0.2)).astype(int)
@@ -83,6 +151,12 @@ def test_odd_rows_and_labels_get_a_score(spark, fit, labels):
     assert model.score(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
+def test_fitting_on_no_documents_gives_even_odds(spark, fit):
+    model = fit(documents(spark, []), spark.createDataFrame([(1, 1, 1)], LABELS))
+    assert model.score(documents(spark, [(1, "some text")])).first().score == pytest.approx(0.5, abs=0.01)
+
+
 def test_the_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, [(n, "text") for n in range(100)])
     labels = spark.createDataFrame([(n, 1, 0) for n in range(100)], LABELS)
