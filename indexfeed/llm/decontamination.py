@@ -5,206 +5,195 @@ corpus. A stretch of a document that contains the window must hold a shingle of
 rarest. Only those are joined with the documents. A match fixes where the window would have to start and
 end, which must be inside the document, and the words of that stretch are then verified one by one.
 
-The benchmark is taken in blocks of bounded size, each against all documents, and no text is shuffled.
+The benchmark stays a distributed table of any size. The corpus is scanned once for rarity and once for matches, and a
+Bloom filter keeps nearly all other shingles out of both shuffles. Only hashes and hits are stored, never a text.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexfeed.llm.arrays import Lookup, batches, list_array, offsets_of, owners_of, ranges, run_starts, struct_array
-from indexfeed.llm.frames import running_total, spare_name, with_fields
-from indexfeed.llm.texts import ALPHANUMERIC, Words, gram_hashes, per_text, pieces, split_words, utf8
-from indexfeed.storage import materialize, scratch_scope, supersede
+from indexfeed.llm.arrays import batches, list_array, offsets_of, owners_of, ranges, struct_array
+from indexfeed.llm.bloom import MAX_BYTES, BloomFilter
+from indexfeed.llm.frames import attach
+from indexfeed.llm.texts import ALPHANUMERIC, Words, gram_hashes, per_text, pieces, split_words, text_key, utf8
+from indexfeed.operators.joins import lookup_join
+from indexfeed.storage import materialize, scratch_scope
 
 SHINGLE_WORDS = 3
 
-_FOUND = "n_words long, hit_words array<int>, items array<string>"
-_ADDED = ["n_words", "hit_words", "items"]
-# The most words that are compared at once, however many windows a shingle leads to.
-_VERIFIED_WORDS = 2_000_000
+_PREFIXES = "shingle long, offset int, window long, words array<long>, changes int, item_id string"
+# ``context`` holds the words around a document's shingle as far as a window could reach, ``before`` of them before it.
+_MATCHES = "key binary, shingle long, position int, before int, context array<long>"
+# The most words of windows or contexts that a task lays out at once.
+_WORDS_AT_ONCE = 1 << 20
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_changes: int = 0, block_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_changes: int = 0, filter_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """Adds ``n_words``, the sorted places of the ``hit_words``, and the sorted ids of the ``items`` that hit them.
 
     A window is ``window`` consecutive words of an item, or all words of a shorter one. Words are runs of
     letters, digits and characters beyond ASCII, with A-Z in lower case. A document's word is hit if it is
     inside an occurrence of a window. ``max_changes`` words of an occurrence may differ, as far as that leaves
-    the window a whole shingle.
+    the window a whole shingle. ``filter_bytes`` bounds the Bloom filters, and changes no result.
 
     A null text has no words, in either table. Item ids are compared as text, a null one as the empty
-    text, and an id is listed once however many rows have it. Each document row is judged on its own. A
-    block has at most ``block_bytes`` of items plus its last item.
+    text, and an id is listed once however many rows have it. Each document row is judged on its own, and a very long
+    text must fit a task's memory some thirty times. An empty benchmark hits nothing, an empty corpus stays empty, and
+    columns with the added names are replaced.
     """
-    found = spare_name(docs, "found")
-    nothing = F.struct(F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items"))
-    marked = with_fields(docs, nothing, _ADDED[1:])
-    stored = None
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            marked = stored = supersede(stored, marked) if stored else materialize(marked)
-        windows = _Windows.of(items, window)
-        index = _PrefixIndex.of(windows, _corpus_counts(marked, windows), max_changes)
-        so_far = {name: F.array_sort(F.array_union(name, F.col(found)[name])) for name in _ADDED[1:]}
-        marked = marked.withColumn(found, per_text(index.search, _FOUND))
-        marked = marked.withColumns({"n_words": F.col(found)["n_words"], **so_far}).drop(found)
-    return marked
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_changes: int = 0) -> DataFrame:
-    """The rows without a hit, with their columns as they were."""
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    return find_benchmark_passages(packed, benchmark, window, max_changes).where("size(hit_words) = 0").select("row.*")
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """The distinct windows of a block. Their ``starts`` point into ``words``, and their shingles into ``shingles``."""
-
-    words: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    item_offsets: np.ndarray
-    items: np.ndarray
-    item_ids: pa.Array
-    shingles: np.ndarray
-    shingle_counts: np.ndarray
-    shingle_of: np.ndarray
-
-    @staticmethod
-    def of(block: pa.Table, window: int) -> "_Windows":
-        words = split_words(block["text"].combine_chunks(), ALPHANUMERIC)
-        per_item = np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
-        starts, lengths = ranges(words.offsets[:-1], per_item), np.repeat(np.minimum(words.counts, window), per_item)
-        content, item = _grams_at(words.hashes, starts, lengths), owners_of(per_item)
-        order = np.lexsort((item, content))
-        order = order[run_starts(content[order], item[order])]
-        firsts = np.flatnonzero(run_starts(content[order]))
-        starts, lengths = starts[order[firsts]], lengths[order[firsts]]
-        sizes = np.minimum(lengths, SHINGLE_WORDS)
-        counts = lengths - sizes + 1
-        shingles, shingle_of = np.unique(
-            _grams_at(words.hashes, ranges(starts, counts), np.repeat(sizes, counts)), return_inverse=True
-        )
-        ids = block["item_id"].combine_chunks()
-        offsets = np.append(firsts, len(order))
-        return _Windows(words.hashes, starts, lengths, offsets, item[order], ids, shingles, counts, shingle_of)
-
-    @property
-    def shingle_sizes(self) -> list[int]:
-        return np.unique(np.minimum(self.lengths, SHINGLE_WORDS)).tolist()
-
-
-@dataclass(frozen=True)
-class _PrefixIndex:
-    """For each shingle that is in a prefix, the windows that have it there and its offset in them."""
-
-    windows: _Windows
-    shingles: Lookup
-    shingle_sizes: list[int]
-    posting_offsets: np.ndarray
-    window: np.ndarray
-    offset: np.ndarray
-    changes: np.ndarray
-
-    @staticmethod
-    def of(windows: _Windows, corpus_counts: np.ndarray, max_changes: int) -> "_PrefixIndex":
-        """A changed word spoils at most :data:`SHINGLE_WORDS` shingles, so one more than all those must match."""
-        changes = np.minimum(max_changes, (windows.shingle_counts - 1) // SHINGLE_WORDS)
-        window, offset = owners_of(windows.shingle_counts), ranges(0, windows.shingle_counts)
-        by_rarity = np.lexsort((corpus_counts[windows.shingle_of], window))
-        prefix = by_rarity[offset <= SHINGLE_WORDS * changes[window]]
-        prefix = prefix[np.argsort(windows.shingle_of[prefix], kind="stable")]
-        firsts = np.flatnonzero(run_starts(windows.shingle_of[prefix]))
-        shingles = Lookup(windows.shingles[windows.shingle_of[prefix[firsts]]])
-        offsets = np.append(firsts, len(prefix))
-        return _PrefixIndex(windows, shingles, windows.shingle_sizes, offsets, window[prefix], offset[prefix], changes)
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        words, windows = split_words(texts, ALPHANUMERIC), self.windows
-        hit = np.zeros(len(words.hashes), bool)
-        occurring = [np.zeros(0, np.int64)]
-        for text, start, window in self._occurrences(words):
-            hit[ranges(start, windows.lengths[window])] = True
-            occurring.append(np.unique(text * len(windows.starts) + window))
-        text, window = np.divmod(np.unique(np.concatenate(occurring)), max(len(windows.starts), 1))
-        holders = np.diff(windows.item_offsets)[window]
-        item = windows.items[ranges(windows.item_offsets[window], holders)]
-        known_items = max(len(windows.item_ids), 1)
-        text, item = np.divmod(np.unique(np.repeat(text, holders) * known_items + item), known_items)
-        places = np.flatnonzero(hit)
-        per_text_hits = np.diff(np.searchsorted(places, words.offsets))
-        return struct_array(
-            n_words=words.counts,
-            hit_words=list_array(
-                per_text_hits, (places - np.repeat(words.offsets[:-1], per_text_hits)).astype(np.int32)
-            ),
-            items=list_array(np.bincount(text, minlength=len(texts)), windows.item_ids.take(item)),
-        )
-
-    def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of verified occurrences: the text, the first word and the window."""
-        longest = int(self.windows.lengths.max(initial=1))
-        for size in self.shingle_sizes:
-            at, shingle = self.shingles.find(gram_hashes(words.hashes, size))
-            postings = np.diff(self.posting_offsets)[shingle]
-            for some in batches(postings, _VERIFIED_WORDS // longest):
-                posting = ranges(self.posting_offsets[shingle[some]], postings[some])
-                position, window = np.repeat(at[some], postings[some]), self.window[posting]
-                text = np.searchsorted(words.offsets, position, "right") - 1
-                start, length = position - self.offset[posting], self.windows.lengths[window]
-                fits = (start >= words.offsets[text]) & (start + length <= words.offsets[text + 1])
-                text, start, window, length = text[fits], start[fits], window[fits], length[fits]
-                differs = words.hashes[ranges(start, length)] != self.windows.words[
-                    ranges(self.windows.starts[window], length)
-                ]
-                contained = np.diff(offsets_of(differs)[offsets_of(length)]) <= self.changes[window]
-                yield text[contained], start[contained], window[contained]
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items, one block after the other. An empty benchmark is one empty block."""
-    items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), utf8().alias("text")
-    )
-    items = items.distinct().withColumn("bytes", F.length("text") + F.octet_length("item_id") + 1)
     with scratch_scope() as scope:
-        placed = running_total(items, ["item_id", "text"], "bytes")
-        placed = scope.keep(placed.withColumn("block", F.expr(f"before div {block_bytes}")))
-    for block in sorted(row.block for row in placed.select("block").distinct().collect()) or [0]:
-        yield placed.where(F.col("block") == block).select("item_id", "text").toArrow()
-
+        found, holders = _occurrences(docs, benchmark, window, max_changes, filter_bytes)
+        covered = F.transform(F.collect_set(F.struct("start", "last")), lambda span: F.sequence(span.start, span.last))
+        places = found.groupBy("key").agg(F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"))
+        named = lookup_join(found.select("key", "window").distinct(), holders, ["window"]).groupBy("key")
+        hits = scope.keep(places.join(named.agg(F.sort_array(F.collect_set("item_id")).alias("items")), "key"))
+    n_words = per_text(lambda texts: pa.array(split_words(texts, ALPHANUMERIC).counts), "long")
+    marked = attach(docs.withColumn("n_words", n_words), text_key(), hits)
+    return marked.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "items")})
 
-def _corpus_counts(docs: DataFrame, windows: _Windows) -> np.ndarray:
-    """How often each of a block's shingles occurs in all documents."""
-    shingles, sizes = Lookup(windows.shingles), windows.shingle_sizes
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shingles.known), np.int64)
-        for batch in rows:
-            for piece in pieces(batch["text"]):
-                hashes = split_words(batch["text"][piece], ALPHANUMERIC).hashes
-                for size in sizes:
-                    np.add.at(counts, shingles.find(gram_hashes(hashes, size))[1], 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"shingle": seen, "count": counts[seen]})
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_changes: int = 0) -> DataFrame:
+    """The rows without a hit, with their columns as they were.
 
-    counted = docs.select(utf8().alias("text")).mapInArrow(count, "shingle long, count long")
-    totals = counted.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(len(windows.shingles), np.int64)
-    counts[totals["shingle"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+    A Bloom filter of the texts that were hit clears nearly all others where they lie. Only the rest are joined.
+    """
+    with scratch_scope() as scope:
+        hit = scope.keep(_occurrences(docs, benchmark, window, max_changes, MAX_BYTES)[0].select("key").distinct())
+    known = BloomFilter.of(hit.select(F.xxhash64("key")))
+
+    def suspect(hashes: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(known.passing(hashes.to_numpy()), minlength=len(hashes)) > 0)
+
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
+    is_suspect = F.arrow_udf(suspect, "boolean").asNondeterministic()(F.xxhash64("key"))
+    return rows.where(~is_suspect).unionByName(rows.where(is_suspect).join(hit, "key", "left_anti")).select("row.*")
+
+
+def _occurrences(
+    docs: DataFrame, benchmark: DataFrame, window: int, max_changes: int, filter_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``start`` and ``last`` word of each ``window`` in the text with some ``key``, and each window's items."""
+    texts = docs.select(text_key().alias("key"), utf8().alias("text"))
+    hashed = per_text(partial(_hashed_items, window=window), "words array<long>, shingles array<long>").alias("hashed")
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), hashed)
+    items = materialize(items.select("item_id", "hashed.*", F.xxhash64("hashed.words").alias("item")))
+    size = F.least(F.size("words"), F.lit(min(window, SHINGLE_WORDS)))
+    sizes = [row[0] for row in items.select(size).distinct().collect() if row[0]]
+
+    shingles = items.dropDuplicates(["item"]).select("item", F.posexplode("shingles").alias("place", "shingle"))
+    count = partial(_counts, wanted=BloomFilter.of(items.select(F.explode("shingles")), filter_bytes), sizes=sizes)
+    counts = texts.select("text").mapInArrow(count, "shingle long, uses long").groupBy("shingle")
+    used = lookup_join(shingles, counts.agg(F.sum("uses").alias("uses")), ["shingle"]).groupBy("item")
+    rated = lookup_join(items, used.agg(F.collect_list(F.struct("place", "uses")).alias("used")), ["item"], "left")
+    prefixes = materialize(rated.mapInArrow(partial(_prefixes, window=window, max_changes=max_changes), _PREFIXES))
+
+    wanted = BloomFilter.of(prefixes.select("shingle"), filter_bytes)
+    matches = texts.mapInArrow(partial(_matches, wanted=wanted, sizes=sizes, window=window), _MATCHES)
+    paired = lookup_join(matches, prefixes.drop("item_id").distinct(), ["shingle"])
+    first, length = F.col("before") - F.col("offset"), F.size("words")
+    stretch = F.slice("context", first + 1, length)
+    contained = stretch == F.col("words")
+    if max_changes:
+        contained = F.size(F.array_remove(F.zip_with(stretch, "words", lambda a, b: a == b), True)) <= F.col("changes")
+    found = paired.where(F.when((first >= 0) & (first + length <= F.size("context")), contained))
+    start = F.col("position") - F.col("offset")
+    found = found.select("key", "window", start.alias("start"), (start + length - 1).alias("last"))
+    return materialize(found), prefixes.select("window", "item_id").distinct()
+
+
+def _hashed_items(texts: pa.Array, window: int) -> pa.Array:
+    words = split_words(texts, ALPHANUMERIC)
+    sizes = np.minimum(words.counts, min(window, SHINGLE_WORDS))
+    counts = np.where(sizes > 0, words.counts - sizes + 1, 0)
+    shingles = _grams_at(words.hashes, ranges(words.offsets[:-1], counts), np.repeat(sizes, counts))
+    hashes = words.hashes.view(np.int64)
+    return struct_array(words=list_array(words.counts, hashes), shingles=list_array(counts, shingles))
+
+
+def _passing(words: Words, wanted: BloomFilter, sizes: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the places and hashes of the shingles that pass the filter."""
+    for size in sizes:
+        shingles = gram_hashes(words.hashes, size).view(np.int64)
+        places = wanted.passing(shingles)
+        yield places, shingles[places]
+
+
+def _counts(rows: Iterator[pa.RecordBatch], wanted: BloomFilter, sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        for piece in pieces(batch["text"]):
+            for _, shingles in _passing(split_words(batch["text"][piece], ALPHANUMERIC), wanted, sizes):
+                yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "uses"])
+
+
+def _prefixes(rows: Iterator[pa.RecordBatch], window: int, max_changes: int) -> Iterator[pa.RecordBatch]:
+    """A changed word spoils at most :data:`SHINGLE_WORDS` shingles, so one more than all those are in a prefix."""
+    for batch in rows:
+        for some in batches(_lengths(batch["words"]), _WORDS_AT_ONCE // window):
+            items = batch[some]
+            word_counts, shingle_offsets = _lengths(items["words"]), offsets_of(_lengths(items["shingles"]))
+            words, shingles = (items[name].flatten().to_numpy() for name in ("words", "shingles"))
+            uses, used = np.zeros(len(shingles), np.int64), items["used"].flatten()
+            firsts = np.repeat(shingle_offsets[:-1], _lengths(items["used"]))
+            uses[firsts + used.field("place").to_numpy()] = used.field("uses").to_numpy()
+
+            per_item = np.where(word_counts > 0, np.maximum(word_counts - window + 1, 1), 0)
+            item, starts = owners_of(per_item), ranges(offsets_of(word_counts)[:-1], per_item)
+            lengths = np.minimum(word_counts, window)[item]
+            per_window = lengths - np.minimum(lengths, SHINGLE_WORDS) + 1
+            changes = np.minimum(max_changes, (per_window - 1) // SHINGLE_WORDS)
+            owner, offset = owners_of(per_window), ranges(0, per_window)
+            shingle = ranges(shingle_offsets[:-1], per_item)[owner] + offset
+            prefix = np.lexsort((uses[shingle], owner))[offset <= SHINGLE_WORDS * changes[owner]]
+            of = owner[prefix]
+            yield pa.record_batch(
+                {
+                    "shingle": shingles[shingle[prefix]],
+                    "offset": offset[prefix].astype(np.int32),
+                    "window": _grams_at(words.view(np.uint64), starts, lengths)[of],
+                    "words": list_array(lengths[of], words[ranges(starts[of], lengths[of])]),
+                    "changes": changes[of].astype(np.int32),
+                    "item_id": items["item_id"].take(item[of]),
+                }
+            )
+
+
+def _matches(
+    rows: Iterator[pa.RecordBatch], wanted: BloomFilter, sizes: list[int], window: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        for piece in pieces(batch["text"]):
+            words = split_words(batch["text"][piece], ALPHANUMERIC)
+            for places, shingles in _passing(words, wanted, sizes):
+                text = np.searchsorted(words.offsets, places, "right") - 1
+                starts = np.maximum(places - window + 1, words.offsets[text])
+                lengths = np.minimum(places + window, words.offsets[text + 1]) - starts
+                for some in batches(lengths, _WORDS_AT_ONCE):
+                    context = words.hashes[ranges(starts[some], lengths[some])].view(np.int64)
+                    yield pa.record_batch(
+                        {
+                            "key": batch["key"][piece].take(text[some]),
+                            "shingle": shingles[some],
+                            "position": (places[some] - words.offsets[text[some]]).astype(np.int32),
+                            "before": (places[some] - starts[some]).astype(np.int32),
+                            "context": list_array(lengths[some], context),
+                        }
+                    )
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
 def _grams_at(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     grams = np.zeros(len(starts), np.uint64)
     for size in np.unique(sizes).tolist():
         grams[sizes == size] = gram_hashes(hashes, size)[starts[sizes == size]]
-    return grams
+    return grams.view(np.int64)
