@@ -1,7 +1,9 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes all that the one before it kept. ``sf_dir`` is a dataset folder with ``documents``,
-``labels`` and ``benchmark``. An empty input gives an empty output, and further columns are carried along.
+``labels`` and ``benchmark``. An empty input gives an empty output, and further columns are carried along
+whatever their names, but for the three that the last stage adds. No stage cuts a very long text: it is judged
+whole, and must fit a task's memory some thirty times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +18,44 @@ from indexfeed.storage import release, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops what the quality classifier rejects. A null text is scored as an empty one; without labels all stay."""
+    """Drops what the quality classifier rejects. A null text is scored as an empty one; without labels all stay.
+
+    A score at the threshold stays. Repeated rows stay or go together, and a very long text is scored whole.
+    """
     return fit_quality(docs, recipe.training_labels(spark, sf_dir)).keep(docs, recipe.QUALITY_THRESHOLD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest ``doc_id`` of each group of near copies, once. Texts without words are in no group."""
+    """Keeps the smallest ``doc_id`` of each group of near copies, once. Texts without words are in no group.
+
+    A null id loses to any other, one of repeated rows stays, and a very long text is compared on all its shingles.
+    """
     return drop_near_duplicates(docs, words=5, threshold=0.75)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that hold ten consecutive words of a benchmark item. Null texts hold none."""
+    """Drops the documents that hold ten consecutive words of a benchmark item. Null texts hold none.
+
+    Repeated rows stay or go together, and a very long text is searched to its end.
+    """
     return drop_contaminated(docs, recipe.read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or drops rows until each source, null included, has its share of the words.
 
-    Copies keep their ``doc_id``. Texts without words add nothing to a mix and go.
+    Copies keep their ``doc_id``. Texts without words add nothing to a mix and go. Repeated rows get equal
+    copies, and a very long text is taken whole or not at all.
     """
     size = mixing.word_count()
     return mixing.resample(docs, size, recipe.mix_targets(docs, size), recipe.MAX_RATE)
 
 
 def shard_along_curve(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds ``curve``, ``shard`` and ``slot``, and orders the rows by them. Each copy has a slot of its own."""
+    """Adds ``curve``, ``shard`` and ``slot``, and orders the rows by them. Each copy has a slot of its own.
+
+    A null lies lowest in its dimension, ties go by ``doc_id`` and text, and a very long text counts as one row.
+    """
     return in_curve_order(assign_shards(docs, recipe.shard_dimensions(), recipe.SHARDS))
 
 

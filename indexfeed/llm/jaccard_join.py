@@ -44,7 +44,9 @@ def near_duplicate_classes(
     ``threshold``. ``boundary`` fixes the largest small set instead of choosing it by cost, which changes no result.
 
     A null text or one without words has an empty set and links with nothing. Rows are told apart by their
-    texts, so null and repeated ids do no harm; a component without any id has a null ``component_id``.
+    texts, so null and repeated ids do no harm; a component without any id has a null ``component_id``. A very
+    long text must fit a task's memory some thirty times, an empty table stays empty, and columns with the added
+    names are replaced.
     """
     with scratch_scope() as scope:
         texts = _classes(docs, words, threshold, boundary)

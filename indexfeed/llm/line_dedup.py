@@ -18,7 +18,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     ``min_length`` code points that ``min_documents`` or more documents hold stays only in the largest
     ``doc_id`` among them, there in all its places. A null or empty text is one empty line and comes back
     empty. Rows that share a ``doc_id`` count as one document, and so do all rows without one, which rank
-    below every id.
+    below every id. A very long text must fit an executor's heap twice, an empty table stays empty, and columns
+    with the added names are replaced.
     """
     row = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text"))
     with scratch_scope() as scope:

@@ -3,21 +3,20 @@
 Of all document rates that meet the token targets, the ones closest to taking every document once, in
 relative entropy, are exponentially tilted: ``rate = min(max_rate, exp(a[source] + b . features))``. The
 multipliers ``a`` and ``b`` minimise a convex dual, which Newton's method solves over token sums that Spark
-keeps per source and combination of features. The rates are then rounded into whole copies.
+keeps per source and combination of features (see :mod:`indexfeed.llm.balancing`). The rates are then rounded
+into whole copies.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indexfeed.llm.balancing import balance
 from indexfeed.llm.frames import attach, running_total, spare_name, with_fields
-from indexfeed.storage import materialize, scratch_scope, supersede
-
-_TOLERANCE = 1e-7
-_MAX_STEPS = 60
+from indexfeed.operators.joins import lookup_join
+from indexfeed.storage import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -38,6 +37,14 @@ def source_sizes(docs: DataFrame, size: Column) -> DataFrame:
     return docs.groupBy("source").agg(F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("source_size"))
 
 
+def present_shares(docs: DataFrame, size: Column, kind: Column, count: int) -> list[Share]:
+    """Constraints that hold the ``count`` largest kinds of documents, say languages, at the shares that they have."""
+    sizes = materialize(docs.groupBy(kind.alias("kind")).agg(F.sum(size).alias("tokens")).where("tokens > 0"))
+    total = sizes.agg(F.sum("tokens")).first()[0]
+    largest = sizes.orderBy(F.desc("tokens"), "kind").limit(count).collect()
+    return [Share(kind.eqNullSafe(value), tokens / total) for value, tokens in largest]
+
+
 def cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Adds a ``weight`` from ``cycle`` to the sources in turn, by code point and null last."""
     ordered = sources.withColumns({"is_null": F.col("source").isNull(), "one": F.lit(1)})
@@ -65,18 +72,26 @@ def token_targets(sources: DataFrame, max_rate: float, budget: float = 1.0) -> D
 
 
 def mix(
-    docs: DataFrame, size: Column, targets: DataFrame, max_rate: float, shares: Sequence[Share] = (), seed: int = 0
+    docs: DataFrame,
+    size: Column,
+    targets: DataFrame,
+    max_rate: float,
+    shares: Sequence[Share] = (),
+    seed: int = 0,
+    strict: bool = True,
 ) -> DataFrame:
     """Adds each document's ``rate`` and ``copies``, and the ``source_size`` and ``target`` of its source.
 
     ``size`` gives a document's tokens, and ``targets`` is the result of :func:`token_targets`. Documents with
     the same source and features have the same rate. They get its whole part as copies, and one more in the
     order of a hash of ``seed``, ``doc_id`` and size until their tokens are nearest to what the rate asks. So
-    each such cell misses by at most half a document, reruns agree, and no document has more copies than
+    each source misses by at most half a document, reruns agree, and no document has more copies than
     ``max_rate`` rounded up.
 
     Documents without tokens, null sizes among them, and those of a source without a target get no copy.
-    Repeated rows get equal copies. Raises ``ValueError`` if the ``shares`` cannot be met.
+    Repeated rows get equal copies, a very long text is one large size, and an empty table stays empty.
+    ``shares`` that the targets and ``max_rate`` rule out raise ``ValueError``, or without ``strict`` are approached
+    as closely as those allow.
     """
     features = F.array(*(F.coalesce(share.condition, F.lit(False)).cast("int") for share in shares)).cast("array<int>")
     cell, tokens = F.struct(F.col("source"), features.alias("features")), F.coalesce(size.cast("long"), F.lit(0))
@@ -88,11 +103,9 @@ def mix(
         wanted = targets.select(F.struct("source").alias("key"), "source_size", "target")
         source = F.struct(F.col("cell.source").alias("source"))
         cells = attach(cells, source, wanted).fillna(0, ["source_size", "target"])
-        rates = _balance(cells, [share.share for share in shares], max_rate)
+        rates = balance(cells, [share.share for share in shares], max_rate, strict)
 
-        extra_tokens = F.col("first") + F.col("rate") % 1 * F.col("tokens")
-        rounded_up = drawn.join(rates.select("cell", extra_tokens.alias("until")), "cell")
-        rounded_up = rounded_up.where(F.col("before") + F.col("tokens") / 2 < F.col("until"))
+        rounded_up = _rounded_up(drawn, rates, across_cells=bool(shares))
         cuts = rounded_up.groupBy("cell").agg(F.max("draw").alias("last_draw"))
         plan = spare_name(docs, "plan")
         packed = F.struct("source_size", "target", "rate", "last_draw").alias(plan)
@@ -119,44 +132,18 @@ def _draw(seed: int, tokens: Column) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", tokens)
 
 
-def _balance(cells: DataFrame, shares: Sequence[float], max_rate: float) -> DataFrame:
-    """Adds each cell's ``rate`` by Newton steps on the dual.
+def _rounded_up(drawn: DataFrame, rates: DataFrame, across_cells: bool) -> DataFrame:
+    """The draws that get one more copy, until the ``extra`` tokens that their source's fractions ask for are reached.
 
-    The sources' block of the Hessian is diagonal and stays in the table. Eliminating it leaves a system
-    with one row per share, and only the sums of that system leave the executors. A cell at ``max_rate`` keeps
-    its curvature, which only shortens the step.
+    A source's cells take turns, by how far each has got with its own part, so their rounding errors do not add up.
     """
-    count = len(shares)
-    source, x = Window.partitionBy("cell.source"), [F.col("cell.features")[k] for k in range(count)]
-    rate = F.when(F.col("target") > 0, F.least(F.exp("tilt"), F.lit(float(max_rate)))).otherwise(0.0)
-    taken = F.col("rate") * F.col("tokens")
-
-    def evaluated(tilted: DataFrame) -> DataFrame:
-        """Adds the source's relative shortfall, and each feature's distance from its mean in the source."""
-        in_source = F.sum(taken).over(source)
-        shortfall = F.coalesce(F.try_divide("target", in_source) - 1, F.lit(0.0))
-        centred = [one - F.coalesce(F.try_divide(F.sum(taken * one).over(source), in_source), F.lit(0.0)) for one in x]
-        return tilted.withColumn("rate", rate).withColumns({"shortfall": shortfall, "centred": F.array(*centred)})
-
-    state = materialize(evaluated(cells.withColumn("tilt", F.lit(0.0))))
-    centred = [F.col("centred")[k] for k in range(count)]
-    for _ in range(_MAX_STEPS):
-        worst, total, *sums = state.agg(
-            F.max(F.abs("shortfall")),
-            F.sum(taken * (1 + F.col("shortfall"))),
-            *(F.sum(taken * (1 + F.col("shortfall")) * one) for one in x),
-            *(F.sum(taken * one * other) for one in centred for other in centred),
-        ).first()
-        if not total:
-            return state
-        gradient = total * np.array(shares) - sums[:count]
-        if max(worst, *np.abs(gradient) / total, 0) < _TOLERANCE:
-            return state
-        step = np.linalg.lstsq(np.reshape(sums[count:], (count, count)), gradient)[0] if count else gradient
-        if worst < _TOLERANCE and np.abs(step).max() < _TOLERANCE**2:
-            break
-        step /= max(np.abs(step).max(initial=0), 1)
-        # log(1 + shortfall) equals the Newton step to first order, and does not overshoot far from the solution.
-        move = sum((float(length) * one for length, one in zip(step, centred, strict=True)), F.log1p("shortfall"))
-        state = supersede(state, evaluated(state.withColumn("tilt", F.col("tilt") + F.coalesce(move, F.lit(0.0)))))
-    raise ValueError("the shares cannot be met together with the sources' targets and the highest rate")
+    source = F.struct(F.col("cell.source").alias("source")).alias("of")
+    parts = rates.select("cell", source, "first", (F.col("rate") % 1 * F.col("tokens")).alias("extra"))
+    draws = lookup_join(drawn, parts.where("extra > 0"), ["cell"])
+    reached = F.col("before") - F.col("first") + F.col("tokens") / 2
+    if across_cells:
+        turns = materialize(draws.select("of", (reached / F.col("extra")).alias("turn"), "cell", "draw", "tokens"))
+        turns = materialize(running_total(turns, ["of", "turn", "cell", "draw"], "tokens"))
+        wholes = turns.groupBy("of").agg(F.min("before").alias("first"))
+        draws = lookup_join(turns, wholes.join(parts.groupBy("of").agg(F.sum("extra").alias("extra")), "of"), ["of"])
+    return draws.where(reached < F.round("extra", 3))

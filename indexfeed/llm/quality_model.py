@@ -56,7 +56,9 @@ class QualityModel:
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Adds each whole text's probability of being good, without a shuffle.
 
-        A null text scores like an empty one, whose statistics are all zero. Each row is scored on its own.
+        A null text scores like an empty one, whose statistics are all zero. Each row is scored on its own, so
+        repeated rows score alike and an empty table stays empty. A very long text must fit a task's memory some
+        thirty times. A column ``name`` is replaced.
         """
         return docs.withColumn(name, self._scores())
 

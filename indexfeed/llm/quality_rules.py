@@ -1,11 +1,14 @@
 """Judge texts by how far their characters and common words are from what their language looks like.
 
 Each text gets two histograms, of character classes and of common words. They are compared with a reference
-for each language by Jensen-Shannon distance, and the nearest language counts, so a missing or wrong
-language tag does no harm. Everything here is a built-in Spark expression, and no text is shuffled.
+for each language by Jensen-Shannon distance, and the nearest language counts, whatever the text's own tag says.
+
+The languages, their common words and their references are all learnt from the corpus. A language is a value of
+``lang``. Texts without one are grouped by their two most frequent words instead, which tells languages apart well
+enough to pool them. Everything here is a built-in Spark expression, and no text is shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import log
 
@@ -13,15 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexfeed.llm.frames import with_fields
-from indexfeed.llm.languages import COMMON_WORDS
+from indexfeed.operators.ordered import top_rows
+from indexfeed.storage import materialize, scratch_scope
+
+CommonWords = Mapping[str, Sequence[str]]
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
-_COMMON = sorted({word for listed in COMMON_WORDS.values() for word in listed})
+# Letters in lower case or without case, and their accents.
+_PLAIN_WORD = r"\A[\p{Ll}\p{Lo}\p{M}]+\z"
+# Starts the name of a language that was told by its words.
+_UNTAGGED = "untagged: "
 # Lower-case letters are what remains when these classes and white space are taken away.
 _CLASSES = (r"\p{Lu}", r"\p{N}", ".,;:?", "!", _SYMBOLS)
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_counts", "word_counts"]
+WORDS_PER_LANGUAGE = 20
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+MEASURES = [*COUNTS, "class_counts", "word_counts", "language"]
 
 
 @dataclass(frozen=True)
@@ -41,32 +52,78 @@ class Limits:
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's shares of the character classes and of the common words."""
+    """A language's shares of the character classes, and of its common words followed by that of all others.
+
+    ``places`` says where its common words are in ``word_counts``.
+    """
 
     language: str
     classes: list[float]
     words: list[float]
+    places: list[int]
+
+
+def learn_common_words(
+    docs: DataFrame,
+    limits: Limits = Limits(),
+    min_documents: int = 5,
+    min_untagged_share: float = 0.01,
+    max_languages: int = 2_000,
+) -> dict[str, list[str]]:
+    """For each language, the plain words that most of its texts have, counted over all documents.
+
+    A language needs ``min_documents`` texts of ``limits.min_words`` words. A group of untagged texts also needs
+    ``min_untagged_share`` of all such texts, so that one kind of junk does not pass for a language. Texts of smaller
+    groups are still judged, by the nearest language. No language is ever dropped: the result is collected, so more
+    than ``max_languages`` raise ``ValueError``. An empty table has no language.
+    """
 
-
-def measure(docs: DataFrame) -> DataFrame:
-    """Adds the counts that the rules look at. A null text has none of anything.
+    def distinct_words(words: Column) -> Column:
+        # The empty word is in every text, and so counts the texts.
+        found = F.struct(_language(words).alias("language"), F.array_append(F.array_distinct(words), "").alias("words"))
+        return F.when(F.size(words) >= limits.min_words, found)
+
+    texts = docs.select(_once(_let(_words(F.coalesce("text", F.lit(""))), distinct_words)).alias("found"))
+    uses = texts.select("found.language", F.explode("found.words").alias("word")).where("language IS NOT NULL")
+    is_plain = F.col("word").rlike(_PLAIN_WORD) & (F.lower("word") == F.col("word"))
+    with scratch_scope():
+        # Naming the count keeps the test of each word above the grouping, where there are far fewer.
+        wanted = F.when(F.col("count") > 1, is_plain | (F.col("word") == "")).otherwise(F.col("word") == "")
+        counted = uses.groupBy("language", "word").count().where(wanted)
+        top = materialize(top_rows(counted, ["language"], [F.desc("count"), "word"], WORDS_PER_LANGUAGE + 1, "rank"))
+        sizes, untagged = top.where("word = ''"), F.col("language").startswith(_UNTAGGED)
+        least = min_untagged_share * (sizes.where(untagged).agg(F.sum("count")).first()[0] or 0)
+        large = sizes.where((F.col("count") >= min_documents) & (~untagged | (F.col("count") >= least)))
+        listed = top.where("word != ''").join(large, "language", "left_semi").groupBy("language")
+        languages = listed.agg(F.sort_array(F.collect_list("word"))).limit(max_languages + 1).collect()
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all languages")
+    return dict(sorted(languages))
+
+
+def measure(docs: DataFrame, common_words: CommonWords) -> DataFrame:
+    """Adds the counts that the rules look at, and the ``language`` whose reference the row helps to form.
+
+    A null text has none of anything. Each row is measured on its own and whole, so the words of a very long text must
+    fit an executor's heap a few times over. Columns with these names are replaced.
 
     ``n_words`` and their ``word_chars``; ``n_symbols``; ``n_dup_lines``, lines with a word that equal an earlier one;
     ``n_repeat_words``, words in a run of three that the text has twice; and the histograms ``class_counts`` and
     ``word_counts``, whose last bins hold all other characters and words.
     """
-    text = F.coalesce("text", F.lit(""))
-    return with_fields(docs, _once(_let(_words(text), lambda words: _measures(text, words))), MEASURES)
+    text, vocabulary = F.coalesce("text", F.lit("")), _vocabulary(common_words)
+    return with_fields(docs, _once(_let(_words(text), lambda words: _measures(text, words, vocabulary))), MEASURES)
 
 
-def fit_references(measured: DataFrame, limits: Limits = Limits()) -> list[Reference]:
-    """Pools the histograms of all documents by ``lang``, for the languages whose common words are known.
+def fit_references(measured: DataFrame, common_words: CommonWords, limits: Limits = Limits()) -> list[Reference]:
+    """Pools the histograms of all documents by ``language``, given the common words that they were measured with.
 
     Documents that fail the base rules are left out. A second pass also leaves out those that the first
     references reject, so that junk does not become part of what a language looks like.
     """
-    first = _pooled(measured.where(~_base_failed(limits)))
-    second = {reference.language: reference for reference in _pooled(judge(measured, first, limits).where("kept"))}
+    first = _pooled(measured.where(~_base_failed(limits)), common_words)
+    sound = judge(measured, first, limits).where("kept")
+    second = {reference.language: reference for reference in _pooled(sound, common_words)}
     return [second.get(reference.language, reference) for reference in first]
 
 
@@ -79,9 +136,9 @@ def judge(measured: DataFrame, references: list[Reference], limits: Limits = Lim
     nothing = F.lit(None).cast("struct<word_distance: double, nearest_lang: string, class_distance: double>")
     options = [
         F.struct(
-            _distance("word_counts", "n_words", reference.words).alias("word_distance"),
+            _distance(_own_word_counts(reference), "n_words", reference.words).alias("word_distance"),
             F.lit(reference.language).alias("nearest_lang"),
-            _distance("class_counts", "word_chars", reference.classes).alias("class_distance"),
+            _distance(F.col("class_counts"), "word_chars", reference.classes).alias("class_distance"),
         )
         for reference in references
     ]
@@ -89,7 +146,7 @@ def judge(measured: DataFrame, references: list[Reference], limits: Limits = Lim
     near = with_fields(measured, _once(nearest), ["nearest_lang", "class_distance", "word_distance"])
     chars, words = F.col("word_chars"), F.col("n_words")
     odd_classes = (chars >= limits.min_chars) & _beyond("class_distance", limits.class_distance, chars, len(_CLASSES))
-    odd_words = (words >= limits.min_words) & _beyond("word_distance", limits.word_distance, words, 20)
+    odd_words = (words >= limits.min_words) & _beyond("word_distance", limits.word_distance, words, WORDS_PER_LANGUAGE)
     base_failed = _base_failed(limits)
     kept = ~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False))
     return near.withColumns({"base_failed": base_failed, "kept": kept})
@@ -112,7 +169,37 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def _measures(text: Column, words: Column) -> Column:
+def _vocabulary(common_words: CommonWords) -> list[str]:
+    return sorted({word for listed in common_words.values() for word in listed})
+
+
+def _language(words: Column) -> Column:
+    """The tag, or else a name from the two most frequent plain words. A text without two has no language."""
+
+    def most_frequent(ordered: Column) -> Column:
+        runs = _runs(ordered, lambda length, end: F.struct((-length).alias("rank"), ordered[end - 1].alias("word")))
+        return F.sort_array(F.slice(F.sort_array(runs), 1, 2)["word"])
+
+    def name(two: Column) -> Column:
+        return F.concat(F.lit(_UNTAGGED), F.get(two, 0), F.lit(" "), F.get(two, 1))
+
+    plain = F.sort_array(F.filter(words, lambda word: word.rlike(_PLAIN_WORD)))
+    return F.coalesce(F.col("lang").cast("string"), _let(_let(plain, most_frequent), name))
+
+
+def _runs(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """For each run of equal values, what ``describe`` makes of its length and of the place after its end."""
+    places = F.transform(ordered, lambda _, place: place + 1)
+    ends = F.filter(places, lambda end, last: ~ordered[last].eqNullSafe(F.get(ordered, end)))
+    return _let(ends, lambda each: F.transform(each, lambda end, run: describe(end - _end_before(each, run), end)))
+
+
+def _own_word_counts(reference: Reference) -> Column:
+    places = F.from_json(F.lit(str(reference.places)), "array<int>")
+    return _with_rest(F.transform(places, lambda place: F.col("word_counts")[place]), F.col("n_words").cast("int"))
+
+
+def _measures(text: Column, words: Column, vocabulary: list[str]) -> Column:
     def with_marks(marks: Column) -> Column:
         chars = F.length(F.array_join(words, ""))
         classes = [F.length(F.regexp_replace(marks, f"[^{members}]+", "")) for members in _CLASSES]
@@ -127,7 +214,8 @@ def _measures(text: Column, words: Column) -> Column:
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
             _with_rest(F.array(*classes), chars).alias("class_counts"),
-            _with_rest(_common_word_counts(words), F.size(words)).alias("word_counts"),
+            _with_rest(_common_word_counts(words, vocabulary), F.size(words)).alias("word_counts"),
+            _language(words).alias("language"),
         )
 
     return _let(F.regexp_replace(text, "[a-z ]+", ""), with_marks)
@@ -137,22 +225,19 @@ def _with_rest(counts: Column, total: Column) -> Column:
     return _let(counts, lambda bins: F.array_append(bins, total - F.aggregate(bins, F.lit(0), lambda a, b: a + b)))
 
 
-def _common_word_counts(words: Column) -> Column:
+def _common_word_counts(words: Column, vocabulary: list[str]) -> Column:
     """Counts a common word at the start of a sentence and before a full stop or comma too.
 
     The found words are sorted together with one of each common word, so the lengths of the runs are the counts.
     """
-    forms = [form + mark for word in _COMMON for form in (word, word.title()) for mark in ("", ".", ",")]
+    if not vocabulary:
+        return F.array().cast("array<int>")
+    spellings = [form for word in vocabulary for form in (word, word.capitalize()) if form.lower() == word]
+    forms = [form + mark for form in spellings for mark in ("", ".", ",")]
     found = F.array_join(F.filter(words, lambda word: word.isin(forms)), " ")
     plain = F.replace(F.replace(F.lower(found), F.lit(".")), F.lit(","))
-    ordered = F.sort_array(F.split(F.rtrim(F.concat(F.lit(" ".join(_COMMON) + " "), plain)), " "))
-
-    def run_lengths(all_found: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(all_found))
-        ends = F.filter(places, lambda end, last: ~all_found[last].eqNullSafe(F.get(all_found, end)))
-        return _let(ends, lambda all_ends: F.transform(all_ends, lambda end, run: end - _end_before(all_ends, run) - 1))
-
-    return _let(ordered, run_lengths)
+    ordered = F.sort_array(F.split(F.rtrim(F.concat(F.lit(" ".join(vocabulary) + " "), plain)), " "))
+    return _let(ordered, lambda all_found: _runs(all_found, lambda length, _: length - 1))
 
 
 def _end_before(ends: Column, run: Column) -> Column:
@@ -188,7 +273,7 @@ def _beyond(distance: str, limit: float, observations: Column, bins: int) -> Col
     return F.pow(distance, 2) > limit**2 + F.try_divide(F.lit(3 * bins / (8 * log(2))), observations)
 
 
-def _distance(counts: str, total: str, shares: list[float]) -> Column:
+def _distance(counts: Column, total: str, shares: list[float]) -> Column:
     """The Jensen-Shannon distance, in bits, of a histogram from a distribution without empty bins."""
     reference = F.from_json(F.lit(str(shares)), "array<double>")
 
@@ -200,15 +285,20 @@ def _distance(counts: str, total: str, shares: list[float]) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _pooled(measured: DataFrame) -> list[Reference]:
-    """The result has a bounded number of rows: one for each known language and bin."""
-    known = measured.where(F.col("lang").isin(list(COMMON_WORDS)))
-    bins = known.select("lang", F.posexplode(F.concat("class_counts", "word_counts")).alias("bin", "count"))
-    totals: dict[str, list[int]] = {}
-    for language, _, total in sorted(bins.groupBy("lang", "bin").agg(F.sum("count")).collect()):
-        totals.setdefault(language, []).append(total)
-    classes = len(_CLASSES) + 1
-    return [Reference(name, _shares(counts[:classes]), _shares(counts[classes:])) for name, counts in totals.items()]
+def _pooled(measured: DataFrame, common_words: CommonWords) -> list[Reference]:
+    """Collects one row for each language, with its totals by bin."""
+    known = measured.where(F.col("language").isin(list(common_words)))
+    bins = known.select("language", F.posexplode(F.concat("class_counts", "word_counts")).alias("bin", "count"))
+    totals = bins.where("count > 0").groupBy("language", "bin").agg(F.sum("count").alias("count"))
+    by_language = totals.groupBy("language").agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))))
+    place_of = {word: place for place, word in enumerate(_vocabulary(common_words))}
+    references = []
+    for language, counts in sorted(by_language.collect()):
+        classes = [counts.pop(place, 0) for place in range(len(_CLASSES) + 1)]
+        places = [place_of[word] for word in common_words[language]]
+        words = [counts.pop(len(classes) + place, 0) for place in places]
+        references.append(Reference(language, _shares(classes), _shares([*words, sum(counts.values())]), places))
+    return references
 
 
 def _shares(counts: list[int]) -> list[float]:

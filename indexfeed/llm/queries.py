@@ -18,6 +18,7 @@ from indexfeed.llm.labelled import is_held_out
 from indexfeed.llm.line_dedup import drop_common_lines
 from indexfeed.llm.quality_model import fit_quality
 from indexfeed.llm.recipe import (
+    HELD_LANGUAGES,
     MAX_RATE,
     QUALITY_THRESHOLD,
     SHARDS,
@@ -116,10 +117,14 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Say how many words of each document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
-    docs = read_table(spark, sf_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
-    mixed = mixing.mix(sized, F.col("size"), mix_targets(sized, F.col("size")), MAX_RATE)
+    """Say how many words of each document a mix takes in which the sources weigh 1, 2 and 3 in turn.
+
+    The largest languages keep their shares of the words, as far as the sources' targets allow.
+    """
+    docs, size = read_table(spark, sf_dir, "documents"), F.col("size")
+    sized = materialize(docs.select("doc_id", "source", "lang", mixing.word_count().alias("size")))
+    languages = mixing.present_shares(sized, size, F.col("lang"), HELD_LANGUAGES)
+    mixed = mixing.mix(sized, size, mix_targets(sized, size), MAX_RATE, languages, strict=False)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
@@ -132,11 +137,12 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the documents that are long and varied enough, and whose characters and words fit a language."""
-    measured = quality_rules.measure(read_table(spark, sf_dir, "documents"))
-    measured = materialize(measured.select("doc_id", "lang", *quality_rules.MEASURES))
-    judged = quality_rules.judge(measured, quality_rules.fit_references(measured))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "nearest_lang", "class_distance", "word_distance")
+    docs = read_table(spark, sf_dir, "documents")
+    common_words = quality_rules.learn_common_words(docs)
+    measured = materialize(quality_rules.measure(docs, common_words).select("doc_id", *quality_rules.MEASURES))
+    judged = quality_rules.judge(measured, quality_rules.fit_references(measured, common_words))
+    verdict = ["base_failed", "kept", "nearest_lang", "class_distance", "word_distance"]
+    return judged.select("doc_id", *quality_rules.COUNTS, *verdict)
 
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ TOXICITY_THRESHOLD = 0.5
 SOURCE_WEIGHTS = (1, 2, 3)
 # How often a mix may repeat a document.
 MAX_RATE = 3
+# How many of the largest languages keep their shares in a mix.
+HELD_LANGUAGES = 8
 SHARDS = 16
 
 

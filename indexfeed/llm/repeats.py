@@ -36,7 +36,8 @@ def remove_repeats(docs: DataFrame, index: SuffixIndex, slice_contexts: int = SL
     same document too. Strings are judged on the input and never cross documents, so every copy of a
     passage goes, and so does all of a long enough text whose row is repeated. A null text is empty. Rows
     with a null or repeated ``doc_id`` are documents like any other. ``kept`` is binary, since a cut can
-    fall inside a character.
+    fall inside a character. A very long text must fit a task's memory some thirty times, an empty table stays
+    empty, and columns with the added names are replaced.
     """
 
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:

@@ -22,6 +22,8 @@ def assign_shards(docs: DataFrame, dimensions: Mapping[str, Column], shards: int
     makes up a large share of all rows is spread over tasks and shards like any other stretch of the curve.
 
     The rows are shuffled once and stored in the order of the curve, so writing them needs no further shuffle.
+    A very long text is one row like any other, an empty table stays empty, and columns with the added names are
+    replaced.
     """
     if shards < 1 or not 0 < bits * len(dimensions) <= 62:
         raise ValueError("there must be a shard, and between 1 and 62 bits over all dimensions")

@@ -59,7 +59,8 @@ def write_records(
     space and split letters from punctuation, and raises ``ValueError`` for one that is seen not to.
 
     A null or empty text is the end id alone. Rows without a ``doc_id`` come first. Rows that share one each
-    get a record, in the order of their texts' hashes.
+    get a record, in the order of their texts' hashes. A very long text is one record, whose tokens must fit a task's
+    memory. An empty table gives no file and an empty index. Other columns are not read.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)

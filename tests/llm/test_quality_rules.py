@@ -4,7 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from indexfeed.llm.quality_rules import Limits, fit_references, judge, measure
+from indexfeed.llm.languages import COMMON_WORDS
+from indexfeed.llm.quality_rules import Limits, fit_references, judge, learn_common_words, measure
 from tests.llm.corpus import SPACED_WORD, documents, in_any_order, odd_rows, prose, with_clashing_columns
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -21,29 +22,35 @@ def brute_force(text):
 
 
 def judged(docs):
-    measured = measure(docs)
-    return judge(measured, fit_references(measured))
+    common_words = learn_common_words(docs)
+    measured = measure(docs, common_words)
+    return judge(measured, fit_references(measured, common_words))
+
+
+def junk(rng):
+    """Three kinds that pass the base rules."""
+    no_common_words = " ".join(word for word in prose(rng, 500).split() if len(word) > 4)
+    return [prose(rng, 200).upper(), prose(rng, 200).replace(" ", "$$$ "), no_common_words]
 
 
 def test_counts_equal_brute_force(spark):
     texts = ["a a a a", "a b c x a b c", "a b", "ab c d a bc d", "A b c a b c", "x\n \nx\n \nx \nx", "<#>|$%&*\r\n" * 2]
     rows = [*enumerate(texts), *odd_rows()]
-    found = measure(documents(spark, rows)).select("doc_id", *COUNTS).collect()
+    found = measure(documents(spark, rows), {}).select("doc_id", *COUNTS).collect()
     assert in_any_order(found) == in_any_order((doc_id, *brute_force(text or "")) for doc_id, text in rows)
 
 
 def test_histograms_and_distances_follow_their_definition(spark):
     rng = random.Random(14)
-    measured = measure(
-        documents(spark, [(0, "The cat, of the. für É 12! #"), *((n, prose(rng, 100)) for n in range(1, 9))])
-    )
-    references = fit_references(measured)
+    rows = [(0, "The cat, of the. für É 12! #"), *((n, prose(rng, 100)) for n in range(1, 9))]
+    measured = measure(documents(spark, rows), COMMON_WORDS)
+    references = fit_references(measured, COMMON_WORDS)
     row = judge(measured, references).where("doc_id = 0").first()
     assert row.class_counts == [2, 2, 2, 1, 1, 13]
     assert sorted(count for count in row.word_counts if count) == [1, 1, 2, 4]
     pairs = [
         (row.class_counts, references[0].classes, row.class_distance),
-        (row.word_counts, references[0].words, row.word_distance),
+        ([2, 1, *[0] * 18, 5], references[0].words, row.word_distance),
     ]
     for counts, shares, distance in pairs:
         p, q = np.array(counts) / sum(counts), np.array(shares)
@@ -54,19 +61,36 @@ def test_histograms_and_distances_follow_their_definition(spark):
 def test_prose_stays_and_junk_that_passes_the_base_rules_goes(spark):
     rng = random.Random(15)
     rows = [(n, prose(rng, rng.randint(50, 400)), "en" if n % 4 else None, "web") for n in range(80)]
-    no_common_words = " ".join(word for word in prose(rng, 500).split() if len(word) > 4)
-    junk = [
-        prose(rng, 200).upper(), prose(rng, 200).replace(" ", "$$$ "), no_common_words, prose(rng, 49), "a b c " * 40
-    ]
-    result = judged(documents(spark, rows + [(100 + n, text, "en", "web") for n, text in enumerate(junk)])).collect()
+    bad = [*junk(rng), prose(rng, 49), "a b c " * 40]
+    result = judged(documents(spark, rows + [(100 + n, text, "en", "web") for n, text in enumerate(bad)])).collect()
     assert sorted(row.doc_id for row in result if not row.kept) == [100, 101, 102, 103, 104]
     assert sorted(row.doc_id for row in result if row.base_failed) == [103, 104]
 
 
+@pytest.mark.parametrize("tags", [("en", "ru"), (None, None)])
+def test_a_language_in_another_script_is_learnt_with_or_without_tags(spark, tags):
+    rng, latin, cyrillic = random.Random(17), "abcdefghijklmnopqrstuvwxyzé", "абцдефгхийклмнопярстувшжызэ"
+    scripts = [{}, str.maketrans(latin + latin.upper(), cyrillic + cyrillic.upper())]
+    texts = [*junk(rng), *(prose(rng, rng.randint(50, 400)) for _ in range(80))]
+    rows = [(n, text.translate(scripts[side]), tags[side], "web") for side in (0, 1) for n, text in enumerate(texts)]
+    rejected = judged(documents(spark, rows)).where("NOT kept").collect()
+    assert sorted(row.doc_id for row in rejected) == [0, 0, 1, 1, 2, 2]
+
+
+def test_a_tie_goes_to_the_first_language_and_a_rare_tag_forms_none(spark):
+    rng = random.Random(18)
+    texts = [prose(rng, 200).replace(" of ", " ßen ").replace(" in ", " Ssen ") for _ in range(6)]
+    rows = [(n, text, tag, "web") for tag in ("second", "first") for n, text in enumerate(texts)]
+    docs = documents(spark, [*rows, (9, junk(rng)[2], "rare", "web")])
+    assert {(row.nearest_lang, row.kept == (row.doc_id < 9)) for row in judged(docs).collect()} == {("first", True)}
+    with pytest.raises(ValueError, match="max_languages"):
+        learn_common_words(docs, max_languages=1)
+
+
 def test_a_distance_is_not_held_against_a_text_under_the_guard(spark):
     rng = random.Random(16)
-    measured = measure(documents(spark, [(0, "THE END!"), *((n, prose(rng, 100)) for n in range(1, 9))]))
-    references = fit_references(measured)
+    measured = measure(documents(spark, [(0, "THE END!"), *((n, prose(rng, 100)) for n in range(1, 9))]), COMMON_WORDS)
+    references = fit_references(measured, COMMON_WORDS)
     guards = [Limits(min_words=1, min_chars=chars, word_distance=1) for chars in (100, 1)]
     verdicts = [judge(measured, references, limits).where("doc_id = 0").first().kept for limits in guards]
     assert verdicts == [True, False]

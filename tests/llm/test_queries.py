@@ -1,18 +1,32 @@
 """The named queries and the pipeline on the sample dataset."""
 
+import os
 import random
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from hashlib import sha256
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from indexfeed.definitions import sql_definition
 from indexfeed.llm import queries
 from indexfeed.llm.recipe import read_table
+from indexfeed.llm.sharding import hilbert_index
 from tests.comparison import assert_matches_sql
-from tests.llm.corpus import documents, in_any_order, odd_rows, prose, with_clashing_columns, write_dataset
+from tests.llm.corpus import SPACED_WORD, documents, in_any_order, odd_rows, prose, with_clashing_columns, write_dataset
+from tests.llm.test_quality_rules import brute_force as counts_by_brute_force
 from tests.llm.test_repeats import brute_force as repeats_by_brute_force
+from tests.llm.test_simhash import brute_force as classes_by_brute_force
+
+
+@pytest.fixture(scope="module")
+def sample(spark, sample_dir):
+    """The sample's documents in the order of their ids."""
+    return read_table(spark, sample_dir, "documents").fillna("", ["text"]).orderBy("doc_id").collect()
 
 
 @pytest.mark.parametrize("query", [queries.common_lines, queries.benchmark_overlap, queries.near_duplicate_components])
@@ -20,11 +34,75 @@ def test_queries_return_what_their_sql_says(spark, sample_dir, query):
     assert assert_matches_sql(query(spark, sample_dir), sql_definition(query.__name__), sample_dir) > 0
 
 
-def test_repeated_passages_equal_brute_force(spark, sample_dir):
-    rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    expected = [(doc_id, len(spans), len(kept)) for doc_id, spans, kept in repeats_by_brute_force(rows, 400)]
-    found = queries.repeated_passages(spark, sample_dir).selectExpr("doc_id", "n_spans", "n_bytes - n_removed")
-    assert in_any_order(found.collect()) == in_any_order(expected)
+def test_repeated_passages_equal_brute_force(spark, sample_dir, sample):
+    sizes = {row.doc_id: len(row.text.encode()) for row in sample}
+    expected = [
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, spans, kept in repeats_by_brute_force([(row.doc_id, row.text) for row in sample], 400)
+    ]
+    assert in_any_order(queries.repeated_passages(spark, sample_dir).collect()) == in_any_order(expected)
+
+
+def test_shards_equal_a_plain_sort(spark, sample_dir, sample):
+    def cells(name):
+        values = sorted(row[name] for row in sample)
+        ends = [bisect_left(values, row[name]) + bisect_right(values, row[name]) for row in sample]
+        return [64 * both // (2 * len(values)) for both in ends]
+
+    curve = hilbert_index(np.array([cells(name) for name in ("source", "lang", "n_chars")]), 6).tolist()
+    expected, filled = [], Counter()
+    for rank, (place, row) in enumerate(sorted(zip(curve, sample, strict=True), key=lambda pair: pair[0])):
+        shard, data = rank * 16 // len(sample), row.text.encode()
+        expected.append((row.doc_id, len(data) + 1, zlib.crc32(data), "rows", shard, filled[shard], None, place))
+        filled[shard] += 1
+    assert in_any_order(queries.hilbert_shards(spark, sample_dir).collect()) == in_any_order(expected)
+
+
+def test_token_digests_equal_those_of_the_tokenizer_itself(spark, sample_dir, sample):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    expected, start = [], 0
+    for row in sample:
+        ids = [*tokenizer.encode(row.text, add_special_tokens=False).ids, 1]
+        expected.append((row.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
+        start += len(ids)
+    assert in_any_order(queries.token_record_digests(spark, sample_dir).collect()) == in_any_order(expected)
+
+
+def test_the_mix_meets_its_targets_and_holds_the_languages(spark, sample_dir, sample):
+    docs, sizes = {row.doc_id: row for row in sample}, Counter()
+    for row in sample:
+        sizes.update({row.source: len(SPACED_WORD.findall(row.text))})
+    weights, full = {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))}, set()
+    for _ in sizes:
+        level = (sizes.total() - sum(3 * sizes[one] for one in full)) / sum(weights[one] for one in sizes.keys() - full)
+        full |= {source for source in sizes if weights[source] * level > 3 * sizes[source]}
+    targets = {source: min(weights[source] * level, 3 * sizes[source]) for source in sizes}
+
+    taken, longest, drift = Counter(), Counter(), Counter()
+    for row in queries.source_mix(spark, sample_dir).collect():
+        doc = docs.pop(row.doc_id)
+        assert (row.size, row.source_size) == (len(SPACED_WORD.findall(doc.text)), sizes[doc.source])
+        assert row.target == pytest.approx(targets[doc.source]) and row.taken in range(0, 4 * row.size, row.size)
+        taken[doc.source] += row.taken
+        longest[doc.source] = max(longest[doc.source], row.size)
+        drift[doc.lang] += (row.rate - 1) * row.size / sizes.total()
+    assert not docs and all(abs(taken[source] - targets[source]) <= longest[source] / 2 for source in sizes)
+    assert max(map(abs, drift.values())) < 1e-5
+
+
+def test_quality_verdicts_equal_brute_force_and_agree_with_the_labels(spark, sample_dir, sample):
+    found = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).collect()}
+    for doc in sample:
+        counts, row = counts_by_brute_force(doc.text), found[doc.doc_id]
+        assert row[1:7] == (*counts, counts[0] < 50 or 2 * counts[4] > counts[0]) and not (row.kept and row.base_failed)
+    labels = read_table(spark, sample_dir, "labels").collect()
+    outcomes = Counter((row.quality, found[row.doc_id].kept) for row in labels if not found[row.doc_id].base_failed)
+    assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, False] >= 3 * outcomes[0, True]
+
+
+def test_simhash_components_equal_brute_force(spark, sample_dir, sample):
+    expected = classes_by_brute_force([(row.doc_id, row.text) for row in sample])
+    assert in_any_order(queries.simhash_components(spark, sample_dir).collect()) == expected
 
 
 @pytest.mark.parametrize(("query", "label"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
@@ -62,6 +140,30 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert {row["copies"] for row in shards} == {"mine"}
 
 
+@pytest.mark.parametrize(
+    ("stage", "gone", "added"),
+    [
+        (corpus_pipeline.keep_good_quality, [], []),
+        (corpus_pipeline.keep_one_of_near_copies, [9020], []),
+        (corpus_pipeline.drop_benchmark_leaks, [9006], []),
+        (corpus_pipeline.mix_sources, [9000, 9001, 9002, None], []),
+        (corpus_pipeline.shard_along_curve, [], ["curve", "shard", "slot"]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, stage, gone, added):
+    rows = [(doc_id, text, None, None) for doc_id, text in odd_rows()]
+    end_of_longest = " ".join(rows[6][1].split()[-10:])
+    folder = write_dataset(
+        tmp_path,
+        labels=spark.createDataFrame([(9020, 1), (None, 0)], "doc_id long, quality int"),
+        benchmark=spark.createDataFrame([(1, end_of_longest), (None, None)], "item_id long, text string"),
+    )
+    docs = with_clashing_columns(documents(spark, rows), ["score", "key", "row", "copies", "items"])
+    result = stage(spark, docs, folder)
+    assert result.columns == docs.columns + added
+    assert Counter(row.doc_id for row in result.collect()) == Counter(row[0] for row in rows) - Counter(gone)
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     labels, items = (
         spark.createDataFrame([], schema) for schema in ("doc_id long, quality int", "item_id long, text string")
