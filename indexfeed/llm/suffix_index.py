@@ -6,30 +6,42 @@ offset. The array is merge-scanned against the existing levels: suffixes that co
 with the same first bytes are the only places where a long match can be. It then becomes a level itself,
 and levels of equal rank merge, so ``n`` batches are held in about ``log2(n)`` levels.
 
+All levels are stored in the same *ranges*, named by the low bits of a suffix's hash, and sorted within each. Only the
+new batch is routed to the ranges. Each task reads its range of every level where it lies, and merges those sorted
+runs. The ranges double as the index grows; an older level's range then holds several of the new ones.
+
 :mod:`indexfeed.llm.repeats` extends the matches to their exact bytes.
 """
 
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexfeed.llm.arrays import ODD, run_starts
-from indexfeed.llm.frames import free_shuffle_files
+from indexfeed.llm.frames import free_shuffle_files, group_count
 from indexfeed.llm.texts import flat_bytes, hash_spans, octets, pieces, utf8
 from indexfeed.storage import Folder, staged, unique_name
 
 # How many bytes of a suffix the arrays hold and are sorted by.
 DEPTH = 48
 
-_LEVEL = "suffix binary, owner long, position long, repeats boolean"
+# About how many entries of all levels one task merges, at most.
+RANGE_ENTRIES = 250_000
+
+_SUFFIXES = "suffix binary, owner long, position long, repeats boolean"
 _MATCHES = "owner long, position long"
+# A step's output holds rows of two kinds: the entries of an array, and matches, which need no suffix.
+_OUTPUT = "kind string, suffix binary, owner long, position long"
 _ORDER = ("suffix", "owner", "position")
 _POSITION = np.uint64(0xFFFFFFFF)
 
@@ -45,11 +57,21 @@ class Anchors:
     key: np.ndarray
 
 
+class _Level(NamedTuple):
+    """``2 ** rank`` batches in the folder ``name``, with one of its ``entries`` for each distinct suffix."""
+
+    rank: int
+    name: str
+    ranges: int
+    entries: int
+
+
 class SuffixIndex:
     """The levels and matches in one folder. Opening a folder again continues where the last batch ended.
 
     Each batch ends by writing a new manifest, so one that was stopped leaves the index as it was and can
-    be added again. Levels that were merged stay on disk, unlisted. There is one writer at a time.
+    be added again. Levels that were merged stay on disk, unlisted. There is one writer at a time, and Arrow has to
+    reach the folder from the executors.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_length: int = 400) -> None:
@@ -58,34 +80,46 @@ class SuffixIndex:
         self.spark = spark
         self.min_length = min_length
         self._folder = Folder(spark, path)
-        self._levels: list[tuple[int, str]] = []
+        self._levels: list[_Level] = []
         self._matches: list[str] = []
         if done := [name for name in self._folder.names() if name.endswith(".done")]:
             stored = json.loads(self._folder.read_names(max(done).removesuffix(".done"))[0])
             if stored["min_length"] != min_length:
                 raise ValueError(f"{path} was built for matches of {stored['min_length']} bytes")
-            self._levels, self._matches = [tuple(level) for level in stored["levels"]], stored["matches"]
+            self._levels, self._matches = [_Level(*level) for level in stored["levels"]], stored["matches"]
 
     @property
     def ranks(self) -> list[int]:
         """The rank of each level, oldest first. A level of rank ``r`` holds ``2 ** r`` batches."""
-        return [rank for rank, _ in self._levels]
+        return [level.rank for level in self._levels]
 
     def add(self, docs: DataFrame) -> None:
         """Indexes a batch and records where it matches itself or any earlier batch."""
         texts = docs.select(owner().alias("owner"), utf8().alias("text"))
-        with staged(texts.mapInArrow(partial(_suffixes, min_length=self.min_length), _LEVEL)) as suffixes:
-            fresh = self._write(_in_suffix_order(suffixes), "level")
-        older = [name for _, name in self._levels]
-        arrays = self._read([fresh], _LEVEL).withColumn("fresh", F.lit(True))
-        arrays = arrays.unionByName(self._read(older, _LEVEL).withColumn("fresh", F.lit(False))) if older else arrays
-        matches = [*self._matches, self._write(_in_suffix_order(arrays).mapInArrow(_merge_scan, _MATCHES), "matches")]
-
-        levels, merging = list(self._levels), [fresh]
-        while levels and levels[-1][0] == len(merging) - 1:
-            merging.append(levels.pop()[1])
-        merged = self._write(_in_suffix_order(self._read(merging, _LEVEL)), "level") if len(merging) > 1 else fresh
-        levels.append((len(merging) - 1, merged))
+        levels, rank, name = list(self._levels), 0, f"batch-{unique_name()}"
+        while levels and levels[-1].rank == rank:
+            levels.pop()
+            rank += 1
+        with staged(texts.mapInArrow(partial(_suffixes, min_length=self.min_length), _SUFFIXES)) as suffixes:
+            entries = suffixes.count() + sum(level.entries for level in self._levels)
+            needed = 1 << (group_count(self.spark, entries, RANGE_ENTRIES) - 1).bit_length()
+            ranges = max([needed, *(level.ranges for level in self._levels)])
+            merge = partial(_merge_range, folder=self._folder.arrow_uri, levels=self._levels, ranges=ranges, rank=rank)
+
+            def merge_range(key: tuple, fresh: pa.Table) -> pa.Table:
+                return merge(key[0].as_py(), fresh)
+
+            # A range that gets no suffix may still have levels to merge.
+            every_range = self.spark.range(ranges).select(F.col("id").alias("hash"))
+            fresh = _in_suffix_order(suffixes).mapInArrow(_scan_batch, _OUTPUT)
+            fresh = fresh.withColumn("hash", F.expr("if(kind = 'entry', xxhash64(suffix), xxhash64(owner, position))"))
+            routed = fresh.unionByName(every_range, allowMissingColumns=True)
+            routed = routed.withColumn("range", F.col("hash").bitwiseAND(ranges - 1)).repartition(2 * ranges, "range")
+            merged = routed.groupBy("range").applyInArrow(merge_range, f"{_OUTPUT}, hash long, range long")
+            writer = merged.sortWithinPartitions("kind", "range", "suffix").write.option("compression", "zstd")
+            writer.partitionBy("kind", "range").parquet((self._folder / name).uri)
+        levels.append(_Level(rank, name, ranges, self._read([name], "entry").count()))
+        matches = [*self._matches, name]
 
         manifest = f"manifest-{len(matches):08d}"
         state = {"min_length": self.min_length, "levels": levels, "matches": matches}
@@ -96,16 +130,13 @@ class SuffixIndex:
 
     def matches(self) -> DataFrame:
         """The ``owner`` and ``position`` of suffixes that may be part of a long match. None is missing."""
-        return self._read(self._matches, _MATCHES)
+        return self._read(self._matches, "match")
 
-    def _write(self, df: DataFrame, kind: str) -> str:
-        name = f"{kind}-{unique_name()}"
-        df.write.option("compression", "zstd").parquet((self._folder / name).uri)
-        return name
-
-    def _read(self, names: Sequence[str], schema: str) -> DataFrame:
-        parts = [self.spark.read.schema(schema).parquet((self._folder / name).uri) for name in names]
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
+    def _read(self, names: Sequence[str], kind: str) -> DataFrame:
+        folders = [self._folder / f"{name}/kind={kind}" for name in names]
+        if paths := [folder.uri for folder in folders if folder.exists()]:
+            return self.spark.read.schema(_MATCHES).option("recursiveFileLookup", True).parquet(*paths)
+        return self.spark.createDataFrame([], _MATCHES)
 
 
 def owner() -> Column:
@@ -161,16 +192,53 @@ def _in_suffix_order(suffixes: DataFrame) -> DataFrame:
     return suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
 
 
-def _merge_scan(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passes on the runs of equal suffixes in which the new batch has a part.
+def _scan_batch(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passes on the matches of a sorted batch with itself, and one entry for each run of equal suffixes.
 
-    The first and last run of a batch may go on in another batch or task, so they always pass.
+    A run that goes on in another task gives two entries, which meet again in their range.
     """
     for batch in rows:
         suffix = batch["suffix"]
-        fresh = batch["fresh"].to_numpy(zero_copy_only=False)
-        run = np.cumsum(np.append(False, pc.not_equal(suffix[1:], suffix[:-1]).to_numpy(zero_copy_only=False)))
-        matched = (np.bincount(run) > 1) & (np.bincount(run, fresh) > 0)
-        matched[[0, -1]] = True
-        passing = matched[run] | (fresh & batch["repeats"].to_numpy(zero_copy_only=False))
-        yield batch.select(["owner", "position"]).filter(passing)
+        opens = np.append(True, pc.not_equal(suffix[1:], suffix[:-1]).to_numpy(zero_copy_only=False))
+        alone = opens & np.append(opens[1:], True) & ~batch["repeats"].to_numpy(zero_copy_only=False)
+        new_place = run_starts(batch["owner"].to_numpy(), batch["position"].to_numpy()) | opens
+        found = pa.Table.from_batches([batch.drop_columns("repeats")])
+        yield from _output(found.filter(opens), found.filter(new_place & ~alone)).to_batches()
+
+
+def _merge_range(
+    number: int, routed: pa.Table, folder: str, levels: Sequence[_Level], ranges: int, rank: int
+) -> pa.Table:
+    """Merge-scans one range of the batch against that of every level.
+
+    Gives the runs of equal suffixes in which the batch has a part, and the entries of the batch and the last ``rank``
+    levels as one array.
+    """
+    columns = ["suffix", "owner", "position", "hash"]
+    fresh, own_matches = (routed.filter(pc.field("kind") == kind).select(columns) for kind in ("entry", "match"))
+    system, root = FileSystem.from_uri(folder)
+    runs, ages = [fresh.sort_by("suffix")], [0]
+    for age, level in enumerate(reversed(levels), start=1):
+        stored = FileSelector(f"{root}/{level.name}/kind=entry/range={number % level.ranges}", allow_not_found=True)
+        for file in system.get_file_info(stored):
+            if file.extension == "parquet":
+                run = pq.ParquetFile(file.path, filesystem=system).read(columns, use_threads=False).cast(fresh.schema)
+                runs.append(run.filter(run["hash"].to_numpy() % ranges == number))
+                ages.append(age)
+
+    entries = pa.concat_tables(runs)
+    suffixes = np.frombuffer(flat_bytes(entries["suffix"].combine_chunks())[0], f"S{DEPTH}")
+    # For byte strings this is a merge sort that finds the sorted runs and only merges them.
+    order = np.argsort(suffixes, kind="stable")
+    age, run = np.repeat(ages, [len(run) for run in runs])[order], np.cumsum(run_starts(suffixes[order])) - 1
+    matched = (np.bincount(run) > 1) & (np.bincount(run, age == 0) > 0)
+    merging = np.flatnonzero(age <= rank)
+    level = entries.take(order[merging[run_starts(run[merging])]])
+    merged = _output(level, pa.concat_tables([own_matches, entries.take(order[matched[run]])]))
+    return merged.append_column("range", pa.repeat(number, len(merged)))
+
+
+def _output(entries: pa.Table, matches: pa.Table) -> pa.Table:
+    matches = matches.set_column(0, "suffix", pa.nulls(len(matches), pa.binary()))
+    kinds = {"entry": entries, "match": matches}
+    return pa.concat_tables(rows.add_column(0, "kind", pa.repeat(kind, len(rows))) for kind, rows in kinds.items())

@@ -3,8 +3,10 @@ from collections import Counter
 
 import pytest
 
+from indexfeed.llm import suffix_index
 from indexfeed.llm.repeats import remove_repeats
 from indexfeed.llm.suffix_index import SuffixIndex
+from tests.events import recorded
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, with_clashing_columns
 
 
@@ -69,6 +71,23 @@ def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_pat
         SuffixIndex(spark, str(tmp_path), min_length=100)
 
 
+def test_a_batch_shuffles_the_same_however_large_the_index_and_its_ranges_have_grown(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffix_index, "RANGE_ENTRIES", 1200 // spark.sparkContext.defaultParallelism)
+    rng = random.Random(4)
+    small = prose(rng, 2000)
+    batches = [[(0, small)], [(number, prose(rng, 2000)) for number in range(1, 25)], [(25, small)]]
+    index, shuffled = SuffixIndex(spark, str(tmp_path / "index")), []
+    for rows in batches:
+        with recorded(spark, tmp_path) as work:
+            index.add(documents(spark, rows))
+        # One row starts the task of each range.
+        shuffled.append((work.rows_shuffled - index._levels[-1].ranges, index._levels[-1].ranges))
+    (first, few), _, (last, many) = shuffled
+    assert first == last and few < many
+    rows = sum(batches, [])
+    assert cut(documents(spark, rows), index) == brute_force(rows, 400)
+
+
 def test_the_index_passes_on_little_of_a_corpus_without_repeats(spark, tmp_path):
     rng = random.Random(3)
     index = SuffixIndex(spark, str(tmp_path))
