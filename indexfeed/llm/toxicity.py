@@ -2,22 +2,24 @@
 
 A word is the bag of its character n-grams and itself, so a misspelling that was never seen shares most of its vectors
 with the word it stands for. Every subword has a vector, in a table that its hash indexes, and all vectors are fitted
-jointly with the output layer. Executors count the words of a bounded sample and score the texts. Only those counts
-come together, as sparse bags from which numpy learns in mini-batches.
+jointly with the output layer. Executors count the words of a bounded sample and score the texts. The counts are
+stored, and fetched part by part as the sparse bags from which numpy learns in mini-batches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from indexfeed.llm.arrays import list_array, offsets_of, owners_of, ranges, struct_array
 from indexfeed.llm.labelled import training_sample
 from indexfeed.llm.texts import ALPHANUMERIC, flat_bytes, gram_hashes, hash_spans, per_text, pieces, split_words
+from indexfeed.storage import staged
 
 GRAM_SIZES = range(3, 7)
 BUCKET_BITS = 21
@@ -27,6 +29,8 @@ PADDING_WORDS = 20
 _BAG_SCALE = 100
 _PIECE_BYTES = 2 << 20
 _LEAST_PACE = 1e-6
+# How many documents training holds in memory at a time.
+_PART_DOCUMENTS = 1_000
 
 
 @dataclass(frozen=True)
@@ -141,46 +145,64 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learns from the whole texts of at most ``max_documents`` labelled documents, and from all their subwords.
 
-    A null text is an example without words. Without examples every text scores just under one half.
+    A null text is an example without words, and a repeated row is one example. Without examples every text scores
+    just under one half.
     """
 
     def plain_counts(texts: pa.Array) -> pa.Array:
         return count_words(texts).cast(pa.list_(pa.struct({"word": pa.binary(), "times": pa.int32()})))
 
     counts = per_text(plain_counts, "array<struct<word: binary, times: int>>").alias("counts")
-    sample = training_sample(docs, labels, label, max_documents).selectExpr("*", "xxhash64(doc_id, text) AS turn")
-    examples = sample.select("turn", "label", counts).limit(max_documents).toArrow().sort_by("turn")
-    return train(Bags.of(examples["counts"].combine_chunks()), examples["label"].to_numpy(), training)
+    parts = max(-(-min(labels.count(), max_documents) // _PART_DOCUMENTS), 1)
+    sample = training_sample(docs, labels, label, max_documents).withColumn("turn", F.xxhash64("doc_id", "text"))
+    dealt = sample.withColumn("part", F.pmod("turn", F.lit(parts)).cast("int")).repartition(parts, "part")
+    with staged(dealt.dropDuplicates(["part", "turn"]).select("part", "turn", "label", counts)) as stored:
 
+        @lru_cache(maxsize=1)
+        def load(part: int) -> tuple[Bags, np.ndarray]:
+            examples = stored.where(F.col("part") == part).toArrow().sort_by("turn")
+            return Bags.of(examples["counts"].combine_chunks()), examples["label"].to_numpy()
 
-def train(bags: Bags, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
+        return train(load, parts, training)
+
+
+def train(
+    load: Callable[[int], tuple[Bags, np.ndarray]], parts: int = 1, training: Training = Training()
+) -> ToxicityModel:
     """Fits embeddings, output layer and bias together, by gradient descent on mini-batches.
 
     There are far more subwords than texts, so with equal steps the vectors would learn the sample by heart. As in Wang
     and Manning, "Baselines and Bigrams", each vector's step follows its subword's log-count ratio, for either label.
+
+    Args:
+        load: Gives the bags and labels of one of the sample's ``parts``.
     """
     random, buckets = np.random.default_rng(0), 1 << BUCKET_BITS
-    toxic_share = (labels.sum() + 0.499) / (len(labels) + 1)
-    output = random.normal(size=(training.dimensions, 2))
-    output /= np.linalg.norm(output[:, 1] - output[:, 0])
-    embeddings = np.zeros((buckets, training.dimensions), np.float32)
-    model = ToxicityModel(embeddings, output, np.log([1 - toxic_share, toxic_share]))
-    if not len(labels):
-        return model
-
-    per_epoch = -(-len(labels) // training.batch_documents)
 
     def batches(epochs: int) -> Iterator[tuple[Bags, np.ndarray]]:
-        for _ in range(epochs):
-            for texts in np.array_split(random.permutation(len(labels)), per_epoch):
-                yield bags.take(texts), labels[texts]
+        for part in list(range(parts)) * epochs:
+            bags, labels = load(part)
+            if count := -(-len(labels) // training.batch_documents):
+                for texts in np.array_split(random.permutation(len(labels)), count):
+                    yield bags.take(texts), labels[texts]
 
-    clean, toxic = (np.full(buckets, training.smoothing * share) for share in (1 - toxic_share, toxic_share))
+    uses, examples, per_epoch = np.zeros((2, buckets), np.float32), np.array([0.501, 0.499]), 0
     for batch, wanted in batches(1):
         once_each = replace(batch, share=np.ones(len(batch.share)))
-        clean += once_each.gather(1 - wanted)
-        toxic += once_each.gather(wanted)
-    pace = np.abs(np.log(toxic / clean * (1 - toxic_share) / toxic_share)) ** training.contrast + _LEAST_PACE
+        for label in (0, 1):
+            uses[label] += once_each.gather(wanted == label)
+        examples += np.bincount(wanted, minlength=2)
+        per_epoch += 1
+    prior = examples / examples.sum()
+    output = random.normal(size=(training.dimensions, 2))
+    output /= np.linalg.norm(output[:, 1] - output[:, 0])
+    embeddings = np.zeros((buckets, training.dimensions), np.float32)
+    model = ToxicityModel(embeddings, output, np.log(prior))
+    if not per_epoch:
+        return model
+
+    clean, toxic = (uses[label] / float(prior[label]) + training.smoothing for label in (0, 1))
+    pace = np.abs(np.log(toxic / clean)) ** training.contrast + _LEAST_PACE
 
     epochs = -(-training.min_steps // per_epoch)
     squares = np.zeros(3)

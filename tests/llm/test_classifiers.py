@@ -47,7 +47,7 @@ def test_hundreds_of_distinct_insults_are_all_learnt():
     labels = (np.arange(5000) % 4 == 0).astype(int)
     bags = bags_of(insulting(rng, insults) if toxic else prose(rng, 120) for toxic in labels)
     seen, held_out = bags.take(np.arange(4000)), bags.take(np.arange(4000, 5000))
-    model = train(seen, labels[:4000])
+    model = train(lambda _: (seen, labels[:4000]))
     flagged = model.probabilities(held_out) >= 0.5
     assert flagged[labels[4000:] == 1].mean() >= 0.99 and not flagged[labels[4000:] == 0].any()
     assert model.embeddings[np.unique(seen.subword)].any(axis=1).mean() > 0.99
