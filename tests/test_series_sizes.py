@@ -4,6 +4,8 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from indexfeed.sources.partitioned import UnfinishedTable
 from indexfeed.sources.raw import raw_table, read_raw
 from indexfeed.sources.refined import BY_DATE, BY_DATE_AND_SYMBOL, read_refined, write_refined
 from indexfeed.storage import Folder, materialize
-from tests.builders import bag, frame, raw_frame, raw_row, stop
+from tests.builders import bag, data_files, frame, raw_frame, raw_row, stop
 from tests.events import recorded
 
 DAYS = [date(2025, 1, 1) + timedelta(days=step) for step in range(4)]
@@ -119,6 +121,16 @@ def test_a_series_that_grows_slowly_is_cut_when_it_has_outgrown_a_task(history):
     assert history.is_right()
 
 
+def test_measuring_follows_the_settings_of_the_session_and_leaves_it_fit_for_models(history, configure):
+    history.load(series("A", 6, DAYS[:1]))
+    for rows_per_file, files in [(2, 3), (0, 1)]:
+        configure({"spark.sql.files.maxRecordsPerFile": str(rows_per_file)})
+        history.refine()
+        assert len(data_files(history.refined)) == files
+    cases = history.spark.range(4).select(array_to_vector(F.array("id")).alias("features"), F.expr("id % 2 AS label"))
+    assert len(LogisticRegression(maxIter=1).fit(cases).transform(cases).collect()) == 4
+
+
 def test_the_sizes_of_another_raw_table_are_not_trusted(history, tmp_path):
     other = History(history.spark, tmp_path / "other")
     other.load(series("HOT", 900))
