@@ -4,7 +4,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
-_beside: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+_beside: WeakKeyDictionary[SparkSession, tuple[dict[str, str], SparkSession]] = WeakKeyDictionary()
 
 
 def session_for_observing(spark: SparkSession) -> SparkSession:
@@ -13,12 +13,8 @@ def session_for_observing(spark: SparkSession) -> SparkSession:
     In Spark 4.1 a session that has made an ``Observation`` can no longer be serialised, and every model with a
     training summary that is fitted in it then fails to predict.
     """
-    if spark not in _beside:
-        _beside[spark] = spark.newSession()
-    other, wanted = _beside[spark], spark.conf.getAll
-    present = other.conf.getAll
-    for key in present.keys() - wanted.keys():
-        other.conf.unset(key)
-    for key, value in wanted.items() - present.items():
-        other.conf.set(key, value)
-    return other
+    settings = spark.conf.getAll
+    if spark not in _beside or _beside[spark][0] != settings:
+        # Only a clone also takes over the settings that a running session refuses to have set.
+        _beside[spark] = settings, SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    return _beside[spark][1]
