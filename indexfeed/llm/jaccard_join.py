@@ -7,18 +7,25 @@ After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantee
 - A *large* set would have too many subsets, and scans the inverted list of each shingle of its prefix.
 - The size that parts them is the one with the lowest estimated cost.
 
-A subset or a list's shingle is a *signature*. Sets that share one are candidates, and candidates are verified
-on their whole sets. Two sets that are already connected are not compared, so a group of near copies takes
-work in proportion to its size, and yet no link that could change a component is lost.
+A subset or a list's shingle is a *signature*, and sets that share one are candidates. Candidates are never written out
+pair by pair. The sets are laid out in *blocks*, related ones side by side, which cuts each signature's list into
+*parts*, one or two for each block. Two parts that could hold a link seat their sets in the *cell* of their two blocks.
+A cell gets each seated set once, counts all overlaps on the whole sets, and returns at most one link for each set.
+
+Parts that are already connected do not meet, so a group of near copies takes work in proportion to its size, and yet
+no link that could change a component is lost.
 """
 
 from fractions import Fraction
 from math import floor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexfeed.llm.frames import attach, settle
+from indexfeed.llm.frames import attach, running_total, settle
+from indexfeed.llm.overlaps import lowest_reachable, overlaps
 from indexfeed.llm.shingle_sets import shingle_sets
 from indexfeed.llm.texts import text_key, utf8
 from indexfeed.operators.graphs import connected_components
@@ -26,12 +33,15 @@ from indexfeed.operators.joins import lookup_join
 from indexfeed.storage import materialize, scratch_scope, supersede
 
 SUBSET_SIZE = 2
-# What scanning one entry of an inverted list costs, where shuffling one signature costs 1.
+# What one entry of an inverted list costs to scan and verify, where shuffling one signature costs 1.
 SCAN_COST = 0.005
-# The open candidates are all compared once they are this few for each signature of a set.
-PAIRS_PER_SIGNATURE = 4
-# How many entries of one signature's list a task scans.
-BLOCK_ENTRIES = 500
+# All open parts meet once that takes an entry to no more than this many cells on average.
+CELLS_PER_ENTRY = 3
+# A block has at most this many sets, and at most this many shingles before its last set.
+BLOCK_SETS = 512
+BLOCK_SHINGLES = 1 << 19
+# About how many parts of one list a task pairs with as many others.
+BAND_PARTS = 32
 
 
 def near_duplicate_classes(
@@ -113,8 +123,8 @@ def _classes(docs: DataFrame, words: int, threshold: float, boundary: int | None
 def _components(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     """The ``component`` of every ``set_id`` that has a link.
 
-    While many candidates are open, each is tried only against its signatures' pivots, which connects large
-    groups and so closes most of them. When few are left, or that stops helping, all the rest are compared.
+    While many candidates are open, each part meets only its signature's pivots, which connects large
+    groups and so closes most of them. When few are left, or that stops helping, all the rest meet.
     """
     small = sets.where(F.col("size") <= boundary)
     tiny = F.col("size") <= floor((SUBSET_SIZE - 1) / threshold**2)
@@ -122,11 +132,16 @@ def _components(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFram
     entries = _signatures(small, threshold, SUBSET_SIZE).unionByName(_signatures(listed, threshold, 1))
     entries = materialize(_still_open(entries.withColumn("component", F.col("set_id"))))
     components = sets.sparkSession.createDataFrame([], "set_id long, component long")
-    few, before = PAIRS_PER_SIGNATURE * entries.count(), float("inf")
-    while work := entries.where("component != home").agg(F.sum("entries")).first()[0]:
-        last = work <= few or 2 * work > before
-        pairs = _all_open_pairs(entries) if last else _pivot_pairs(entries)
-        merged = materialize(connected_components(settle(_verified(pairs, sets, threshold))))
+    few, before = CELLS_PER_ENTRY * entries.count(), float("inf")
+    while not entries.isEmpty():
+        with scratch_scope() as scope:
+            blocks = materialize(_blocks(entries, threshold))
+            parts = materialize(_parts(entries, blocks))
+            work = _list_sizes(parts).agg(F.sum("seats")).first()[0]
+            last = work <= few or 2 * work > before
+            seats = _seats(_all_meetings(parts) if last else _pivot_meetings(parts))
+            links = settle(_verified(seats, sets.join(blocks, "set_id"), threshold))
+            merged = scope.keep(connected_components(links))
         moved = lookup_join(components, merged.toDF("component", "into"), ["component"], "left")
         moved = moved.select("set_id", F.coalesce("into", "component").alias("component"))
         joined = moved.union(merged).groupBy("set_id").agg(F.min("component").alias("component"))
@@ -200,40 +215,108 @@ def _still_open(entries: DataFrame) -> DataFrame:
     return possible.select("signature", "set_id", "component", "weight", "slack", "entries", "home")
 
 
-def _pivot_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs each entry with two pivots: the one with the most room to spare, and a random one from outside the home."""
-    entry = F.struct("set_id", "component", "weight", "slack")
-    drawn = F.when(F.col("component") != F.col("home"), F.xxhash64("set_id"))
-    roomiest = F.max_by(entry, F.struct(F.col("slack") - F.col("weight"), "set_id"))
-    pivots = entries.groupBy("signature").agg(F.array(roomiest, F.min_by(entry, drawn)).alias("pivots"))
-    paired = lookup_join(entries, pivots, ["signature"]).select(entry.alias("one"), F.explode("pivots").alias("other"))
-    return _possible(paired)
-
+def _blocks(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``component`` and ``block`` of each open set.
 
-def _all_open_pairs(entries: DataFrame) -> DataFrame:
-    """Lets each entry outside its signature's home scan that list. A long list is cut into blocks for many tasks."""
-    entry, blocks = F.struct("set_id", "component", "weight", "slack"), F.ceil(F.col("entries") / BLOCK_ENTRIES)
-    scanned = entries.select("signature", F.pmod(F.xxhash64("set_id"), blocks).alias("block"), entry.alias("other"))
-    scanning = entries.where("component != home").select(
-        "signature", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), entry.alias("one"), "home"
+    Sets are ordered by their longest list, so that a list reaches into few blocks. Lists with one home lie side by
+    side, and so do the sets outside that home, which are the only ones that its many members still have to meet.
+    """
+    longest = F.max(F.struct("entries", "home", "signature")).alias("longest")
+    sets = entries.groupBy("set_id", "component", "weight").agg(longest).select("*", "longest.*")
+    load = F.greatest(F.expr(f"weight div {threshold.numerator}"), F.lit(-(-BLOCK_SHINGLES // BLOCK_SETS)))
+    sets = sets.select("set_id", "component", "home", "signature", _is_away(), load.alias("load"))
+    placed = running_total(sets, ["home", "away", "component", "signature", "set_id"], "load")
+    return placed.select("set_id", "component", F.expr(f"before div {BLOCK_SHINGLES}").alias("block"))
+
+
+def _is_away() -> Column:
+    return (F.col("component") != F.col("home")).alias("away")
+
+
+def _parts(entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A signature's ``members`` in one block, in its home or ``away`` from it, with the loosest of their bounds."""
+    placed = lookup_join(entries, blocks.drop("component"), ["set_id"])
+    return placed.groupBy("signature", "block", _is_away()).agg(
+        F.collect_list("set_id").alias("members"),
+        F.min("component").alias("lowest"),
+        F.max("component").alias("highest"),
+        F.min("weight").alias("weight"),
+        F.max("slack").alias("slack"),
+        F.max(F.col("slack") - F.col("weight")).alias("room"),
     )
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = scanned.repartition(tasks, "signature", "block").hint("merge").join(scanning, ["signature", "block"])
-    return _possible(paired.where("other.component = home OR one.set_id > other.set_id"))
 
 
-def _possible(paired: DataFrame) -> DataFrame:
-    bounded = paired.where(
-        "one.component != other.component AND one.slack >= other.weight AND other.slack >= one.weight"
+def _part() -> Column:
+    return F.struct("block", "away", "members", "lowest", "highest", "weight", "slack")
+
+
+def _list_sizes(parts: DataFrame) -> DataFrame:
+    """Each signature's ``parts`` and ``away_parts``, and how many ``seats`` all their meetings could take."""
+    every, away = F.count("*"), F.count_if("away")
+    entries, away_entries = F.sum(F.size("members")), F.sum(F.size("members") * F.col("away").cast("int"))
+    seats = away_entries.cast("double") * every + (entries - away_entries).cast("double") * away
+    return parts.groupBy("signature").agg(every.alias("parts"), away.alias("away_parts"), seats.alias("seats"))
+
+
+def _pivot_meetings(parts: DataFrame) -> DataFrame:
+    """Pairs each part with two pivots: the one with the most room to spare, and one drawn from outside the home.
+
+    The draw favours large parts, and depends on the block alone, so that the signatures of a group agree on it.
+    """
+    drawn = F.when(F.col("away"), F.pmod(F.xxhash64("block"), F.lit(1 << 32)) / F.size("members"))
+    roomiest = F.max_by(_part(), F.struct("room", "block", "away"))
+    pivots = parts.groupBy("signature").agg(F.array(roomiest, F.min_by(_part(), drawn)).alias("pivots"))
+    return lookup_join(parts, pivots, ["signature"]).select(_part().alias("one"), F.explode("pivots").alias("other"))
+
+
+def _all_meetings(parts: DataFrame) -> DataFrame:
+    """Lets each part outside its signature's home scan that list. Both sides of a long list are cut into bands."""
+    sized = lookup_join(parts, _list_sizes(parts), ["signature"])
+    bands = {"one": F.ceil(F.col("away_parts") / BAND_PARTS), "other": F.ceil(F.col("parts") / BAND_PARTS)}
+
+    def side(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        dealt = F.pmod(F.xxhash64("block"), bands[own]).alias(f"{own}_band")
+        copied = F.explode(F.sequence(F.lit(0), bands[opposite] - 1)).alias(f"{opposite}_band")
+        return rows.select("signature", dealt, copied, _part().alias(own))
+
+    keys = ["signature", "one_band", "other_band"]
+    scanned = side(sized.where("away_parts > 0"), "other", "one").repartition(_tasks(parts), *keys)
+    paired = scanned.hint("merge").join(side(sized.where("away"), "one", "other"), keys)
+    return paired.where("NOT other.away OR one.block >= other.block")
+
+
+def _seats(meetings: DataFrame) -> DataFrame:
+    """Each ``set_id`` once for every cell, of the blocks ``first`` and ``second``, in which it could find a link."""
+    possible = meetings.where(
+        "least(one.lowest, other.lowest) < greatest(one.highest, other.highest)"
+        " AND one.slack >= other.weight AND other.slack >= one.weight"
     )
-    ends = F.col("one.set_id"), F.col("other.set_id"), F.col("one.component"), F.col("other.component")
-    return bounded.select(*ends).toDF("set_id", "other_id", "a", "b").distinct()
+    cells = possible.select(
+        F.least("one.block", "other.block").alias("first"),
+        F.greatest("one.block", "other.block").alias("second"),
+        F.array_union("one.members", "other.members").alias("members"),
+    )
+    gathered = cells.repartition(_tasks(meetings), "first", "second")
+    return gathered.select("first", "second", F.explode("members").alias("set_id")).distinct()
+
+
+def _tasks(df: DataFrame) -> int:
+    """For steps that are small in bytes but large in work, which adaptive execution would merge into few tasks."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _verified(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links between components ``a`` and ``b`` that connect all the seated sets which reach the threshold in a cell."""
 
+    def link(key: tuple, cell: pa.Table) -> pa.Table:
+        ones, others = (np.flatnonzero(cell["block"].to_numpy() == block.as_py()) for block in key)
+        common = overlaps(cell["shared"].take(ones), cell["shared"].take(others))
+        weights = cell["size"].to_numpy() * threshold.numerator
+        needed = weights[ones, None] + weights[others]
+        row, column = np.nonzero(common * (threshold.numerator + threshold.denominator) >= needed)
+        components, node = np.unique(cell["component"].to_numpy(), return_inverse=True)
+        into = components[lowest_reachable(len(components), node[ones[row]], node[others[column]])]
+        return pa.table({"a": components, "b": into}).filter(components != into)
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The components ``a`` and ``b`` of the pairs whose whole sets reach the threshold."""
-    one = sets.select("set_id", "size", "shared")
-    both = lookup_join(lookup_join(pairs, one, ["set_id"]), one.toDF("other_id", "other_size", "other"), ["other_id"])
-    overlap = F.size(F.array_intersect("shared", "other")).cast("long")
-    needed = (F.col("size") + F.col("other_size")) * threshold.numerator
-    return both.where(overlap * (threshold.numerator + threshold.denominator) >= needed).select("a", "b")
+    seated = lookup_join(seats, sets.select("set_id", "block", "component", "size", "shared"), ["set_id"])
+    return seated.drop("set_id").groupBy("first", "second").applyInArrow(link, "a long, b long")

@@ -1,8 +1,6 @@
 """Each distinct text's set of word shingles, ordered by exact rarity in the corpus.
 
-Texts are dealt into chunks. Each chunk sends its distinct shingles, already counted, to the buckets that
-add them up, and gets the totals back in the same order. A shingle that a third of the corpus has thus
-costs one entry a chunk, and no document id travels with it.
+Texts are dealt into chunks, which learn from a :class:`indexfeed.llm.tally.Tally` how many texts hold each shingle.
 """
 
 from collections.abc import Iterator
@@ -15,13 +13,12 @@ from pyspark.sql import functions as F
 
 from indexfeed.llm.arrays import list_array, offsets_of, owners_of, ranges, row_sums, run_starts
 from indexfeed.llm.frames import group_count, settle
+from indexfeed.llm.tally import REQUESTS, Tally
 from indexfeed.llm.texts import SPACED, pieces, shingles, split_words, text_key, utf8
+from indexfeed.storage import release
 
 CHUNK_BYTES = 8 << 20
 
-_HALF = np.uint64(32)
-_MOST = np.iinfo(np.uint16).max
-
 
 def shingle_sets(docs: DataFrame, total_bytes: int, words: int, threshold: Fraction) -> DataFrame:
     """One stored row per distinct text: its ``key``, a ``set_id`` and the ``size`` of its set.
@@ -30,24 +27,26 @@ def shingle_sets(docs: DataFrame, total_bytes: int, words: int, threshold: Fract
     rarest first. A set with too few of them to reach ``threshold`` has an empty list. ``list_entries`` adds up
     the lengths of the inverted lists of its prefix.
     """
-    groups = group_count(docs.sparkSession, total_bytes, CHUNK_BYTES)
+    tally = Tally.between(group_count(docs.sparkSession, total_bytes, CHUNK_BYTES))
 
     def chunks() -> DataFrame:
         keyed = docs.select(text_key().alias("key"), utf8().alias("text"))
         distinct = keyed.mapInArrow(_first_copies, keyed.schema)
-        return distinct.withColumn("chunk", F.pmod(F.xxhash64("key"), groups))
+        return distinct.withColumn("chunk", F.pmod(F.xxhash64("key"), tally.chunks))
 
     def ask(chunk: pa.Table) -> pa.Table:
-        return _count_chunk(chunk, words, groups)
+        return tally.ask(chunk["chunk"][0].as_py(), _sets(chunk, words)[1])
 
-    def order(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        return _order_by_rarity(chunk, totals, words, groups, threshold)
+    def order(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+        keys, hashes, sizes = _sets(chunk, words)
+        return _order_by_rarity(keys, hashes, sizes, tally.totals(hashes, replies), threshold)
 
-    asked = chunks().groupBy("chunk").applyInArrow(ask, "chunk long, bucket long, codes binary, counts binary")
-    totals = settle(asked.groupBy("bucket").applyInArrow(_add_up, "chunk long, bucket long, counts binary"))
-    together = chunks().groupBy("chunk").cogroup(totals.groupBy("chunk"))
+    replies = tally.answer(chunks().groupBy("chunk").applyInArrow(ask, REQUESTS))
+    together = chunks().groupBy("chunk").cogroup(replies.groupBy("sender"))
     sets = together.applyInArrow(order, "key binary, size long, shared array<long>, list_entries long")
-    return settle(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    sets = settle(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    release(replies)
+    return sets
 
 
 def _first_copies(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,40 +82,9 @@ def _sets(chunk: pa.Table, words: int) -> tuple[pa.Array, np.ndarray, np.ndarray
     return chunk["key"].combine_chunks(), np.concatenate(hashes), np.concatenate(sizes)
 
 
-def _counters(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """A shingle's bucket in the high half and its code there in the low half.
-
-    Shingles that happen to share a counter only seem commoner than they are, which loses no link.
-    """
-    return (hashes >> _HALF) * np.uint64(buckets) >> _HALF << _HALF | hashes.astype(np.uint32)
-
-
-def _count_chunk(chunk: pa.Table, words: int, buckets: int) -> pa.Table:
-    counters, counts = np.unique(_counters(_sets(chunk, words)[1], buckets), return_counts=True)
-    bucket = (counters >> _HALF).view(np.int64)
-    firsts = np.flatnonzero(run_starts(bucket))
-    offsets = np.append(firsts, len(bucket))
-    return pa.table(
-        {
-            "chunk": np.full(len(firsts), chunk["chunk"][0].as_py()),
-            "bucket": bucket[firsts],
-            "codes": _packed(counters.astype(np.uint32), offsets),
-            "counts": _packed(np.minimum(counts, _MOST).astype(np.uint16), offsets),
-        }
-    )
-
-
-def _add_up(bucket: pa.Table) -> pa.Table:
-    _, counter = np.unique(_unpacked(bucket["codes"], np.uint32), return_inverse=True)
-    totals = np.minimum(np.bincount(counter, _unpacked(bucket["counts"], np.uint16)), _MOST).astype(np.uint16)
-    offsets = offsets_of([len(counts.as_buffer()) // 2 for counts in bucket["counts"]])
-    return bucket.select(["chunk", "bucket"]).append_column("counts", _packed(totals[counter], offsets))
-
-
-def _order_by_rarity(chunk: pa.Table, totals: pa.Table, words: int, buckets: int, threshold: Fraction) -> pa.Table:
-    keys, hashes, sizes = _sets(chunk, words)
-    _, counter = np.unique(_counters(hashes, buckets), return_inverse=True)
-    holders = _unpacked(totals.sort_by("bucket")["counts"], np.uint16)[counter]
+def _order_by_rarity(
+    keys: pa.Array, hashes: np.ndarray, sizes: np.ndarray, holders: np.ndarray, threshold: Fraction
+) -> pa.Table:
     shared = row_sums(holders > 1, offsets_of(sizes))
     needed = -(-sizes * threshold.numerator // threshold.denominator)
     shared[shared < needed] = 0
@@ -126,12 +94,3 @@ def _order_by_rarity(chunk: pa.Table, totals: pa.Table, words: int, buckets: int
     entries = row_sums(holders[listed][ranges(offsets_of(shared)[:-1], prefix)], offsets_of(prefix))
     lists = list_array(shared, hashes[listed].view(np.int64))
     return pa.table({"key": keys, "size": sizes, "shared": lists, "list_entries": entries})
-
-
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
