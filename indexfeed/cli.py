@@ -35,6 +35,7 @@ _REQUIRED_HELP = {
     "refined": "location of the refined table",
     "database": "database to publish in; created if missing",
     "table": "name to publish under",
+    "location": "location of any table that these jobs write",
     "folder": "new folder for the files",
     "trading-days": "Parquet table with trade_date and is_open",
     "data": "dataset folder with raw_holdings.parquet and the other input tables",
@@ -140,6 +141,12 @@ def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{version.location}: {', '.join(reasons) or 'stays until a version is published'}")
 
 
+def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders with replaced data of earlier runs. Nothing reads them, and no job removes them."""
+    for location in Versions(spark, args.location).retired():
+        print(location)
+
+
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the days on which the current version of the refined table differs from the kept one."""
     changes = version_changes(read_previous(spark, args.refined), read_refined(spark, args.refined))
@@ -260,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     add("rollback", _rollback, "database table")
     add("unpublish", _unpublish, "refined database table")
     add("versions", _versions, "refined")
+    add("retired", _retired, "location")
     add("compare", _compare, "refined")
     command = add("merge", _merge, "raw refined", keeping, feed)
     command.add_argument("--loaded-since", required=True, type=_moment, help="ISO time, UTC unless it says otherwise")

@@ -1,13 +1,14 @@
 """A partitioned Parquet table whose updates can be repeated after a stop.
 
-The files are ordinary Hive-style partitions that any engine reads. Spark writes every row, once, and stored
-rows go only when Spark overwrites their partition. A table has one writer at a time.
+The files are ordinary Hive-style partitions that any engine reads, and Spark writes every row. An update deletes only
+partitions that the same run made. Those of earlier runs are renamed into the hidden folder :data:`RETIRED`, where no
+reader sees them and only the table's owner removes them. A table has one writer at a time.
 """
 
 import secrets
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indexfeed.operators.joins import rows_matching, rows_not_matching
-from indexfeed.storage import Folder
+from indexfeed.storage import Folder, unique_name
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARALLEL_SWAPS = 8
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+RETIRED = "_retired"
+
 TARGET_FILE_BYTES = 128 << 20
 # Compaction keeps this many consecutive rows with one sort key in the same file.
 _ROWS_TOGETHER = 10_000
@@ -132,6 +135,7 @@ class PartitionedTable:
         for update in unfinished:
             self._apply(update)
             update.mark("done")
+            update.retire(self._folder / RETIRED)
         return bool(unfinished)
 
     def upsert(
@@ -180,6 +184,9 @@ class PartitionedTable:
 
         A partition may have as many files as its bytes need at ``target_bytes`` each. One that has more ends with
         at most that many, each written by a task of its own. The files of all others are not touched.
+
+        No small file stays behind, not even retired. Where an earlier run made them, the merged rows therefore take
+        their place by Spark's own overwrite of those partitions, at the price of being written a second time.
         """
         if target_bytes < 1 or len(self.partition_by) > 1:
             raise ValueError("compaction needs a positive file size and a table with one partition column")
@@ -189,14 +196,9 @@ class PartitionedTable:
         crowded = dict(too_many.select(self.partition_name, allowance).collect())
         if not crowded:
             return set()
-        *firsts, tasks = accumulate(crowded.values(), initial=0)
-        shares = pa.table({"_name": list(crowded), "_files": list(crowded.values()), "_first": firsts})
-        run = F.floor(F.col("_metadata.row_index") / _ROWS_TOGETHER)
-        drawn = {"_name": self.partition_name, "_draw": F.xxhash64("_metadata.file_path", run, *self.sort_by)}
-        rows = self.read(crowded).withColumns(drawn).join(F.broadcast(self.spark.createDataFrame(shares)), "_name")
-        dealt = rows.repartitionById(tasks, (F.col("_first") + F.pmod("_draw", "_files")).cast("int"))
-        laid_out = dealt.select(self.schema.names).sortWithinPartitions(*self._order)
-        self._commit(laid_out.write.option("maxRecordsPerFile", 0), crowded)
+        folder = self._folder
+        all_own = all((folder / entry).is_own for name, entry in self._partitions_in(folder).items() if name in crowded)
+        self._commit(self._in_files(crowded), crowded, by_overwrite=not all_own)
         return set(crowded)
 
     def refuse_other_data(self, own: Collection[str] = ()) -> None:
@@ -247,11 +249,23 @@ class PartitionedTable:
         updates = [self._updates / name for name in self._updates.subfolders()]
         return [update for update in updates if update.has("ready") and not update.has("done")]
 
-    def _commit(self, writer: DataFrameWriter, replaced: Collection[str]) -> None:
+    def _in_files(self, files: dict[str, int]) -> DataFrameWriter:
+        """A writer of the named partitions' rows that gives each at most its number of files, a task for each."""
+        *firsts, tasks = accumulate(files.values(), initial=0)
+        shares = pa.table({"_name": list(files), "_files": list(files.values()), "_first": firsts})
+        run = F.floor(F.col("_metadata.row_index") / _ROWS_TOGETHER)
+        drawn = {"_name": self.partition_name, "_draw": F.xxhash64("_metadata.file_path", run, *self.sort_by)}
+        rows = self.read(files).withColumns(drawn).join(F.broadcast(self.spark.createDataFrame(shares)), "_name")
+        dealt = rows.repartitionById(tasks, (F.col("_first") + F.pmod("_draw", "_files")).cast("int"))
+        return dealt.select(self.schema.names).sortWithinPartitions(*self._order).write.option("maxRecordsPerFile", 0)
+
+    def _commit(self, writer: DataFrameWriter, replaced: Collection[str], by_overwrite: bool = False) -> None:
         self._refuse_flat_table()
         with self._updates.temporary_subfolder() as update:
             writer.partitionBy(*self.partition_by).parquet((update / "rows").uri)
             update.write_names("replaced", self.partitions().keys() & set(replaced))
+            if by_overwrite:
+                update.mark("by_overwrite")
             update.mark("ready")
             self._apply(update)
             update.mark("done")
@@ -259,17 +273,22 @@ class PartitionedTable:
     def _apply(self, update: Folder) -> None:
         """Renames an update's folders into the table. The work follows the first partition column, not the rows.
 
-        An object store renames file by file. A mark for each truncated partition keeps a second attempt from
-        truncating the files that the first has moved already.
+        An object store renames file by file. A mark for each cleared partition keeps a second attempt from retiring
+        the new files that the first has moved already, and each attempt retires into a folder of its own.
         """
-        table, rows, marks = self._folder, update / "rows", update / "truncated"
+        table, rows, marks = self._folder, update / "rows", update / "cleared"
         replaced, staged = set(update.read_names("replaced")), self._partitions_in(rows)
-        entries = self._partitions_in(table) | staged
+        if staged and update.has("by_overwrite"):
+            merged = replace(self, path=rows.uri)
+            writer = merged._in_files(dict(merged.file_counts().select(self.partition_name, "files").collect()))
+            self._save(writer.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+            replaced, staged = replaced - staged.keys(), {}
+        entries, aside = self._partitions_in(table) | staged, table / RETIRED / unique_name()
 
         def swap(name: str) -> None:
             entry = entries[name]
             if name in replaced and not marks.has(entry):
-                (table / entry).truncate()
+                (table / entry).retire(aside)
                 (marks / entry).create()
             if name in staged:
                 (rows / entry).move_to(table / entry)
@@ -291,4 +310,5 @@ class PartitionedTable:
         return spread.sortWithinPartitions(*order)
 
     def _save(self, writer: DataFrameWriter) -> None:
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        with self._folder.filling():
+            writer.partitionBy(*self.partition_by).parquet(self.path)

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from copy import copy
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What this run, that is this process, has made. Nothing else is ever removed.
+_own: set[str] = set()
+
 
 class Folder:
     """A path on any file system that Spark can reach. Only metadata passes through here."""
@@ -39,12 +43,34 @@ class Folder:
         """The location as Arrow's file systems take it: percent-encoded, and S3 by its plain scheme."""
         return re.sub(r"^s3[an]:", "s3:", self._path.toUri().toASCIIString())
 
+    @property
+    def is_own(self) -> bool:
+        """Whether this run made this folder, or one around it."""
+        return not _own.isdisjoint(accumulate(self.uri.split("/"), "{}/{}".format))
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def reserve(self) -> "Folder":
+        """Notes that this run is about to make the folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(f"{self.uri} exists already")
+        _own.add(self.uri)
+        return self
+
+    @contextmanager
+    def filling(self) -> Iterator[None]:
+        """Surrounds a write into this folder, and notes the subfolders that it adds as made by this run."""
+        if self.is_own:
+            yield
+            return
+        before = set(self.subfolders())
+        yield
+        _own.update([(self / name).uri for name in set(self.subfolders()) - before])
+
     def subfolders(self) -> list[str]:
         """Names of the folders directly inside, sorted; none if the folder is missing."""
         if not self.exists():
@@ -90,20 +116,28 @@ class Folder:
         if not target.exists():
             if not self._fs.rename(self._path, target._path):
                 raise OSError(f"could not rename {self.uri} to {target.uri}")
+            if self.is_own and not target.is_own:
+                _own.add(target.uri)
         elif self._fs.getFileStatus(self._path).isDirectory():
             for name in self.names():
                 (self / name).move_to(target / name)
 
-    def truncate(self) -> None:
-        """Has Spark overwrite the table or partition here with no rows.
-
-        That write makes a new, empty folder. It is removed in the way that fails for a folder with content.
-        """
+    def remove(self) -> None:
+        """Deletes a folder that this run made, and refuses any other."""
+        if not self.is_own:
+            raise PermissionError(f"{self.uri} was not made by this run; it is left as it is")
+        self._fs.delete(self._path, True)
+        _own.discard(self.uri)
+
+    def retire(self, aside: "Folder") -> None:
+        """Frees this path. What this run made is removed; anything else is renamed into ``aside`` and stays there."""
+        if self.is_own:
+            self.remove()
+        elif self.exists():
+            aside.create()
+            self.move_to(aside / self._path.getName())
         if self.exists():
-            nothing = self._spark.sql("SELECT 0 AS value, 0 AS part LIMIT 0").write.partitionBy("part")
-            options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-            nothing.mode("overwrite").options(**options).parquet(self.uri)
-            self._fs.delete(self._path, False)
+            raise OSError(f"could not free {self.uri}")
 
     def mark(self, name: str) -> None:
         """Creates an empty marker file."""
@@ -128,10 +162,10 @@ class Folder:
     @contextmanager
     def temporary_subfolder(self) -> Iterator["Folder"]:
         """Makes a new subfolder and removes it after success. A failure leaves it for recovery."""
-        made = self / unique_name()
+        made = (self / unique_name()).reserve()
         made.create()
         yield made
-        self._fs.delete(made._path, True)
+        made.remove()
 
     def _at(self, path: JavaObject) -> "Folder":
         """Another path on the same file system."""
@@ -221,7 +255,8 @@ def scratch_scope() -> Iterator[ScratchScope]:
     finally:
         _scope.reset(token)
         for folder in scope._made:
-            _remove(folder)
+            if folder.is_own:
+                folder.remove()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -245,8 +280,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def release(*copies: DataFrame) -> None:
     """Removes copies that :func:`materialize` returned. Any other DataFrame is left alone."""
     for copy in copies:
-        if folder := _copies.pop(copy, None):
-            _remove(folder)
+        if (folder := _copies.pop(copy, None)) and folder.is_own:
+            folder.remove()
 
 
 def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -273,17 +308,12 @@ def _store(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
 
 
 def _new_scratch_folder(spark: SparkSession) -> Folder:
-    folder = Folder(spark, f"{_scratch_space(spark)}/{unique_name()}")
+    folder = Folder(spark, f"{_scratch_space(spark)}/{unique_name()}").reserve()
     if scope := _scope.get():
         scope._made.append(folder)
     return folder
 
 
-def _remove(made: Folder) -> None:
-    """Only ever given a folder that this module named and made in this run."""
-    made._fs.delete(made._path, True)
-
-
 def _scratch_space(spark: SparkSession) -> str:
     """This library's place in the folder that ``spark.checkpoint.dir`` names for all executors.
 

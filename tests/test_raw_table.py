@@ -88,7 +88,7 @@ def test_a_large_day_ends_with_as_many_even_files_as_its_bytes_need(spark, tmp_p
     assert len(sizes) == 3 and sum(sizes) == 30_000 and max(sizes) < 15_000
 
 
-@pytest.mark.parametrize("step", ["write_names", "truncate", "move_to"])
+@pytest.mark.parametrize("step", ["write_names", "retire", "move_to"])
 def test_a_stopped_compaction_is_finished_by_the_next(spark, path, monkeypatch, step):
     rows = bag(read_raw(spark, path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

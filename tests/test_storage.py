@@ -33,7 +33,7 @@ def test_upsert_replaces_adds_and_removes_by_key(spark, table):
     assert not any(Path(table.path, "_updates").iterdir())
 
 
-@pytest.mark.parametrize("step", ["truncate", "move_to"])
+@pytest.mark.parametrize("step", ["retire", "move_to"])
 def test_a_stop_while_a_partition_is_swapped_loses_no_row(spark, table, monkeypatch, step):
     rows = frame(spark, [("a", 2, "01")], SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(OSError):
