@@ -71,6 +71,21 @@ def simhash_classes(
         return scope.keep(found.select("doc_id", "fingerprint", "component_id"))
 
 
+def drop_near_copies(docs: DataFrame, words: int = 3, max_distance: int = 3) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each of the :func:`simhash_classes`, with its columns as they were.
+
+    Documents go by their ids, so texts are hashed once. Rows that share an id stay or go together, and stay if it
+    is the smallest of any class. Rows without an id stay. Null and empty texts are copies of each other, a very long
+    text's words must fit a task's memory, and an empty table stays empty.
+    """
+    with scratch_scope() as scope:
+        classes = simhash_classes(docs, words, max_distance)
+        by_id = classes.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"))
+        dropped = scope.keep(by_id.where("NOT leads").select("doc_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return lookup_join(rows, dropped, ["doc_id"], "left_anti").select("row.*")
+
+
 def close_pairs(fingerprints: DataFrame, max_distance: int = 3, variant_entries: int = VARIANT_ENTRIES) -> DataFrame:
     """Every pair ``a < b`` of the distinct ``fingerprint`` values that differ in at most ``max_distance`` bits."""
     if not 0 <= max_distance < BITS:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from indexfeed.llm import simhash
-from indexfeed.llm.simhash import as_hex, close_pairs, simhash_classes, with_fingerprint
+from indexfeed.llm.simhash import as_hex, close_pairs, drop_near_copies, simhash_classes, with_fingerprint
 from tests.builders import frame
 from tests.llm.corpus import LOWER, SPACED_WORD, documents, in_any_order, odd_rows, with_clashing_columns, words
 
@@ -92,5 +92,16 @@ def test_a_crowded_variant_is_cut_again_and_loses_no_pair(spark, monkeypatch):
     assert len(paired) >= 3 and max(paired) <= 30
 
 
+def test_the_first_document_of_each_class_stays_as_it_was(spark):
+    text = " ".join(words(random.Random(24), 3_000))
+    rows = [(7, text), (3, f"{text} more"), (5, text), (8, text), (8, "alone"), *odd_rows()]
+    docs = with_clashing_columns(documents(spark, rows), ["row", "leads", "component_id", "_key_hash"])
+    leading = {component_id for _, _, component_id in brute_force(rows)} | {None}
+    assert leading & {3, 5, 7, 8, 9000, 9001} == {3, 8, 9000}
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert in_any_order(kept.collect()) == in_any_order(row for row in docs.collect() if row.doc_id in leading)
+
+
 def test_an_empty_table(spark):
-    assert simhash_classes(documents(spark, [])).collect() == []
+    assert simhash_classes(documents(spark, [])).collect() == drop_near_copies(documents(spark, [])).collect() == []
