@@ -124,7 +124,8 @@ def _components(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFram
     """The ``component`` of every ``set_id`` that has a link.
 
     While many candidates are open, each part meets only its signature's pivots, which connects large
-    groups and so closes most of them. When few are left, or that stops helping, all the rest meet.
+    groups and so closes most of them. When few are left, or that stops helping, all the rest meet. So they do
+    if there is a task for each cell, since no pass is shorter than one wave of tasks.
     """
     small = sets.where(F.col("size") <= boundary)
     tiny = F.col("size") <= floor((SUBSET_SIZE - 1) / threshold**2)
@@ -138,7 +139,7 @@ def _components(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFram
             blocks = materialize(_blocks(entries, threshold))
             parts = materialize(_parts(entries, blocks))
             work = _list_sizes(parts).agg(F.sum("seats")).first()[0]
-            last = work <= few or 2 * work > before
+            last = work <= few or 2 * work > before or _cell_count(blocks) <= _tasks(blocks)
             seats = _seats(_all_meetings(parts) if last else _pivot_meetings(parts))
             links = settle(_verified(seats, sets.join(blocks, "set_id"), threshold))
             merged = scope.keep(connected_components(links))
@@ -229,6 +230,11 @@ def _blocks(entries: DataFrame, threshold: Fraction) -> DataFrame:
     return placed.select("set_id", "component", F.expr(f"before div {BLOCK_SHINGLES}").alias("block"))
 
 
+def _cell_count(blocks: DataFrame) -> int:
+    count = blocks.agg(F.max("block")).first()[0] + 1
+    return count * (count + 1) // 2
+
+
 def _is_away() -> Column:
     return (F.col("component") != F.col("home")).alias("away")
 
