@@ -9,6 +9,7 @@ from indexfeed.operators.holdings import portfolios
 from indexfeed.operators.joins import lookup_join, null_safe_join
 from indexfeed.operators.ordered import top_rows, with_running_sums
 from indexfeed.operators.snapshots import with_adjacent_snapshots, with_earlier
+from indexfeed.operators.sizing import spread
 from indexfeed.schemas import POSITION, SNAPSHOT
 from indexfeed.storage import materialize
 
@@ -128,14 +129,15 @@ def share_class_mix(positions: DataFrame) -> DataFrame:
     return positions.withColumn("kind", kind).groupBy(*SNAPSHOT).agg(F.count("*").alias("holding_count"), *weights)
 
 
-def sector_weights(positions: DataFrame, listings: DataFrame) -> DataFrame:
+def sector_weights(positions: DataFrame, listings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Holdings, issuers and weight per snapshot and sector, with a subtotal per snapshot.
 
     ``row_level`` tells the subtotal (``index``) from the row of unknown sectors (``sector``), as both
-    have a null sector.
+    have a null sector. ``tasks`` is the number over which whole snapshots are spread to be summed up.
     """
+    listed = spread(with_listing(positions, listings), SNAPSHOT, tasks)
     # Counting each row at both levels keeps a partitioning by snapshot, which grouping sets throw away.
-    levels = with_listing(positions, listings).withColumn("row_level", F.explode(F.lit(["sector", "index"])))
+    levels = listed.withColumn("row_level", F.explode(F.lit(["sector", "index"])))
     sector = F.when(F.col("row_level") == "sector", F.col("sector"))
     return levels.groupBy(*SNAPSHOT, "row_level", sector.alias("sector")).agg(
         F.count("*").alias("holding_count"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from indexfeed.operators.holdings import choose_positions, clustered, has_heavy_group
+from indexfeed.operators.sizing import tasks_for
 from indexfeed.reports import composition, membership, prices, series, similarity, sketches, tickers, tracking
 from indexfeed.schemas import SERIES, SNAPSHOT, TICKER_DAY
 from indexfeed.sources.dataset import Dataset
@@ -42,7 +43,9 @@ def share_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll holdings up to sectors for every index and day, with subtotals."""
     data = Dataset(spark, data_dir)
-    return composition.sector_weights(data.positions(by=SNAPSHOT), data.listings())
+    raw = data.raw_holdings()
+    tasks = None if has_heavy_group(raw, SNAPSHOT) else tasks_for(raw)
+    return composition.sector_weights(data.positions(by=SNAPSHOT), data.listings(), tasks)
 
 
 def issuer_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

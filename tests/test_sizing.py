@@ -61,3 +61,8 @@ def test_large_versions_are_compared_in_one_shuffle(spark, tmp_path, monkeypatch
         assert bag(version_changes(before, after), "added", "restated") == {(0, 200): 4, (200, 0): 1}
     assert work.rows_shuffled < 1800 + 200
     assert bag(version_changes(before, after, max_rows=1), "added", "restated") == {(0, 200): 4, (200, 0): 1}
+
+
+def test_sectors_are_summed_up_by_more_tasks_as_the_history_grows(run_as_large, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert most_tasks(run_as_large("sector_weights"), "Aggregate", "row_level") > SESSION_TASKS
