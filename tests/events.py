@@ -19,6 +19,7 @@ class Work:
     steps: list[tuple[str, list[int]]] = field(default_factory=list)
     rows_written: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
     def tasks_of(self, *marks: str) -> list[list[int]]:
         """The rows per task of each step whose description has all these marks."""
@@ -66,6 +67,7 @@ def _fill(work: Work, events: list[dict]) -> None:
                 given.setdefault(counter["ID"], []).append(counter.get("Update"))
     work.steps = [(text, [int(rows) for rows in given[key]]) for key, text in described.items() if key in given]
     work.rows_written, work.rows_shuffled = totals["Records Written"], totals["Shuffle Records Written"]
+    work.bytes_shuffled = totals["Shuffle Bytes Written"]
 
 
 def _row_counters(node: dict) -> Iterator[tuple[int, str]]:

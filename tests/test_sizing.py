@@ -1,5 +1,6 @@
 """Large tables get more tasks and fewer shuffles, and the same rows. All holdings here are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from indexfeed.quality.versions import version_changes
 from indexfeed.registry import named_queries
 from indexfeed.schemas import RAW
 from indexfeed.sources.dataset import Dataset
+from indexfeed.sources.refined import read_refined
 from indexfeed.storage import materialize
 from tests.builders import NOON, bag, delivery, delivery_frame, raw_frame, raw_row
 from tests.comparison import assert_matches_sql
@@ -66,3 +68,17 @@ def test_large_versions_are_compared_in_one_shuffle(spark, tmp_path, monkeypatch
 def test_sectors_are_summed_up_by_more_tasks_as_the_history_grows(run_as_large, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert most_tasks(run_as_large("sector_weights"), "Aggregate", "row_level") > SESSION_TASKS
+
+
+def test_a_large_refine_shuffles_fewer_bytes_and_stores_one_compact_file_a_day(spark, tmp_path, monkeypatch):
+    raw, shuffled = str(tmp_path / "raw"), {}
+    history(spark, 4000, 10).write.parquet(raw)
+    for name, task_rows in (("small", 40_000), ("large", 10_000)):
+        monkeypatch.setattr(sizing, "TASK_ROWS", task_rows)
+        with recorded(spark, tmp_path) as work:
+            refine_table(spark, raw, str(tmp_path / name))
+        shuffled[name] = work.bytes_shuffled
+    assert shuffled["large"] < 0.7 * shuffled["small"]
+    assert bag(read_refined(spark, str(tmp_path / "large"))) == bag(read_refined(spark, str(tmp_path / "small")))
+    files = (tmp_path / "large").rglob("*.parquet")
+    assert [pq.read_metadata(file).row_group(0).column(0).compression for file in files] == ["ZSTD"] * 10
