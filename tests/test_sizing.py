@@ -82,3 +82,9 @@ def test_a_large_refine_shuffles_fewer_bytes_and_stores_one_compact_file_a_day(s
     assert bag(read_refined(spark, str(tmp_path / "large"))) == bag(read_refined(spark, str(tmp_path / "small")))
     files = (tmp_path / "large").rglob("*.parquet")
     assert [pq.read_metadata(file).row_group(0).column(0).compression for file in files] == ["ZSTD"] * 10
+
+
+def test_a_large_history_with_hot_series_is_refined_and_merged_to_the_same_rows(run_as_large, monkeypatch):
+    monkeypatch.setitem(refine_table.__kwdefaults__, "max_rows", 40)
+    run_as_large("refine_history")
+    run_as_large("refine_incremental_merge")
