@@ -127,11 +127,11 @@ def pending_corrections(files: DataFrame, raw: DataFrame, spec: FeedSpec = DEFAU
     One row per line that occurs a different number of times in the two versions, so an edited line
     shows as one removed and one added. Fields are compared as text and the order of lines is ignored.
     """
-    accepted = accepted_files(files, spec)
-    stored = materialize(
-        lookup_join(raw.select("file_name", *LINE_FIELDS), accepted.select("file_name"), ["file_name"], "left_semi")
-    )
-    corrected = accepted.join(stored.select("file_name").distinct(), "file_name", "left_semi")
+    # Most deliveries are new files. The names on both sides are found first, so that only their lines and bytes move.
+    delivered = accepted_files(files, spec).select("file_name")
+    names = materialize(lookup_join(raw.select("file_name").distinct(), delivered, ["file_name"]).hint("rebalance"))
+    stored = lookup_join(raw.select("file_name", *LINE_FIELDS), names, ["file_name"], "left_semi")
+    corrected = accepted_files(lookup_join(files, names, ["file_name"], "left_semi"), spec)
     landed = raw_rows(corrected, spec).select(stored.columns)
     is_stored = F.col("is_stored")
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from indexfeed.definitions import sql_definition
 from indexfeed.operators import sizing
 from indexfeed.plans.refine import refine, refine_table
+from indexfeed.quality.files import pending_corrections
 from indexfeed.quality.versions import version_changes
 from indexfeed.registry import named_queries
 from indexfeed.schemas import RAW
@@ -88,3 +89,13 @@ def test_a_large_history_with_hot_series_is_refined_and_merged_to_the_same_rows(
     monkeypatch.setitem(refine_table.__kwdefaults__, "max_rows", 40)
     run_as_large("refine_history")
     run_as_large("refine_incremental_merge")
+
+
+def test_only_the_lines_of_corrected_files_are_shuffled(spark, tmp_path, configure):
+    new_files = [delivery(number, f"NEW{number}Dia_01-01-25.csv", []) for number in range(1, 300)]
+    files = materialize(delivery_frame(spark, [delivery(0, "I0Dia_01-01-25.csv", ["C0;X;ON;1;1,0"]), *new_files]))
+    raw = history(spark, 200, 20)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with recorded(spark, tmp_path) as work:
+        assert bag(pending_corrections(files, raw), "stored_count", "landed_count") == {(1, 0): 20, (0, 1): 1}
+    assert work.rows_shuffled < 2000
