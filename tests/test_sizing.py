@@ -99,3 +99,7 @@ def test_only_the_lines_of_corrected_files_are_shuffled(spark, tmp_path, configu
     with recorded(spark, tmp_path) as work:
         assert bag(pending_corrections(files, raw), "stored_count", "landed_count") == {(1, 0): 20, (0, 1): 1}
     assert work.rows_shuffled < 2000
+
+
+def test_running_statistics_get_more_tasks_as_the_history_grows(run_as_large):
+    assert most_tasks(run_as_large("point_in_time_stats"), "Aggregate", "snapshot_date") > SESSION_TASKS
