@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
 from indexfeed.functions import comparable, gap_days, parse_date
-from indexfeed.operators.holdings import observations
+from indexfeed.operators.holdings import clustered, observations
 from indexfeed.operators.joins import lookup_join
+from indexfeed.operators.sizing import spread, tasks_for
 from indexfeed.operators.snapshots import along_index, along_series
 from indexfeed.quality.values import reconcile_totals
 from indexfeed.reports.composition import with_listing
@@ -39,8 +40,12 @@ def sightings(raw: DataFrame, renames: DataFrame, spec: FeedSpec = DEFAULT_FEED)
         "symbol", F.upper(F.trim("symbol"))
     )
     best = F.max(F.struct(F.col("weight_pct").isNotNull(), "loaded_at", "weight_pct", "quantity")).alias("best")
-    seen = with_security(named, renames).withColumn("symbol", F.col("security")).groupBy(*POSITION).agg(best)
-    dated = lookup_join(seen.select(*POSITION, "best.weight_pct", "best.quantity"), _snapshots(raw, spec), SNAPSHOT)
+    snapshots = materialize(_snapshots(raw, spec))
+    about_day = [name for name in snapshots.columns if name not in SNAPSHOT]
+    # Joined first, so that one shuffle serves both the choice of a line and the windows along its series.
+    lines = lookup_join(with_security(named, renames).withColumn("symbol", F.col("security")), snapshots, SNAPSHOT)
+    seen = clustered(lines, raw, SERIES).groupBy(*POSITION, *about_day).agg(best)
+    dated = seen.select(*POSITION, *about_day, "best.weight_pct", "best.quantity")
 
     def absent(sound: Column, any_kind: Column) -> Column:
         return (sound > 0) | (any_kind > BRIDGED_SNAPSHOTS)
@@ -98,9 +103,11 @@ def tracking_trades(sighted: DataFrame, share_splits: DataFrame, renames: DataFr
     with scratch_scope() as scope:
         sighted = materialize(sighted)
         days = sighted.select(F.col("symbol").alias("security"), F.col("snapshot_date").alias("day"))
-        factors = as_of(days, split_factors(announced_splits(share_splits, renames)), "factor")
-        factors = factors.toDF("symbol", "snapshot_date", "factor").fillna(1.0, ["factor"])
-        legs = materialize(_legs(lookup_join(sighted, factors, ["symbol", "snapshot_date"])))
+        splits = materialize(split_factors(announced_splits(share_splits, renames)))
+        factors = as_of(lookup_join(days, splits.select("security"), ["security"], "left_semi"), splits, "factor")
+        factors = materialize(factors.where(F.col("factor").isNotNull()).toDF("symbol", "snapshot_date", "factor"))
+        adjusted = lookup_join(sighted, factors, ["symbol", "snapshot_date"], "left").fillna(1.0, ["factor"])
+        legs = materialize(_legs(spread(adjusted, SERIES, tasks_for(sighted))))
 
         stays = F.col("action").isNull()
         totals = legs.groupBy(*SNAPSHOT).agg(
@@ -113,7 +120,7 @@ def tracking_trades(sighted: DataFrame, share_splits: DataFrame, renames: DataFr
         after, before = 100 * F.col("new") / F.col("all_new"), 100 * drifted / F.col("all_old")
         trade = F.coalesce(after - before, after, -before)
         action = F.coalesce("action", F.when(comparable(trade) > 0, "buy").when(comparable(trade) < 0, "sell"))
-        trades = lookup_join(legs, totals.where("traded"), SNAPSHOT).select(
+        trades = lookup_join(legs, materialize(totals.where("traded")), SNAPSHOT).select(
             *POSITION, action.alias("action"), "prev_quantity", "quantity", trade.alias("trade_pct")
         )
         return scope.keep(trades.where(F.col("action").isNotNull()))

@@ -103,3 +103,13 @@ def test_only_the_lines_of_corrected_files_are_shuffled(spark, tmp_path, configu
 
 def test_running_statistics_get_more_tasks_as_the_history_grows(run_as_large):
     assert most_tasks(run_as_large("point_in_time_stats"), "Aggregate", "snapshot_date") > SESSION_TASKS
+
+
+def test_sightings_get_more_tasks_as_the_history_grows(spark, awkward_dir, tmp_path, monkeypatch):
+    trades = named_queries()["rebalance_trades"]
+    columns = ["index_code", "symbol", "snapshot_date", "action", "prev_quantity", "quantity", F.round("trade_pct", 6)]
+    expected = bag(trades(spark, awkward_dir), *columns)
+    monkeypatch.setattr(sizing, "TASK_ROWS", Dataset(spark, awkward_dir).raw_holdings().count() // 24)
+    with recorded(spark, tmp_path) as work:
+        assert bag(trades(spark, awkward_dir), *columns) == expected
+    assert most_tasks(work, "SortAggregate", "sound_before") > SESSION_TASKS
