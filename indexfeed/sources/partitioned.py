@@ -119,9 +119,11 @@ class PartitionedTable:
         self._refuse_flat_table()
         self._save(self._laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, gathered: bool = False) -> None:
+        """Adds rows. Those that are ``gathered``, each partition's in a few tasks, are not shuffled again."""
         self._refuse_flat_table()
-        self._save(append_writer(self._laid_out(rows)))
+        ready = rows.select(self.schema.names).sortWithinPartitions(*self._order) if gathered else self._laid_out(rows)
+        self._save(append_writer(ready))
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Makes these rows, which may be read from the table, the whole content of ``partitions``.

@@ -1,11 +1,14 @@
 """Continuous loading: convert files as they land, and pass each distinct raw line on once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from indexfeed.feed import DEFAULT_FEED, FeedSpec
-from indexfeed.operators.joins import rows_not_matching
+from indexfeed.operators import sizing
+from indexfeed.operators.joins import null_safe_join, rows_not_matching
+from indexfeed.operators.skew import heavy_row_count
 from indexfeed.plans.ingest import ingest
 from indexfeed.schemas import LINE_FIELDS, RAW, SNAPSHOT
 from indexfeed.sources.partitioned import PartitionedTable
@@ -45,13 +48,28 @@ def start_distinct_lines(
     """Appends each distinct raw line once, under whatever file name and however late it comes again.
 
     Copies can be any time apart, so ``dropDuplicates`` would keep the whole history as stream state.
-    The stored table has it already, and a batch is compared only with the dates that it names.
+    The stored table has it already, and a batch is compared only with the dates that it names. A large batch is
+    shuffled once, for comparing and writing alike, unless it has so many copies that they are better dropped first.
     """
     line = DISTINCT_LINES.names
 
     def append_unseen(batch: DataFrame) -> None:
         table = distinct_lines_table(batch.sparkSession, path)
         stored = table.read(table.partitions_of(batch))
-        table.append(rows_not_matching(batch.select(line).distinct(), stored, line))
+        tasks = sizing.tasks_for(batch, stored)
+        if tasks and not heavy_row_count(batch, [*SNAPSHOT, "code"]):
+            table.append(_unseen_by_day(batch.select(line), stored, tasks), gathered=True)
+        else:
+            table.append(rows_not_matching(batch.select(line).distinct(), stored, line))
 
     return start_stream(raw, append_unseen, checkpoint_path, interval)
+
+
+def _unseen_by_day(lines: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    """The distinct lines that are not stored, each day's in as few tasks as its size allows."""
+    both = lines.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    parts = both.groupBy("snapshot_date").agg(F.ceil(F.count("*") / sizing.TASK_ROWS).alias("_parts"))
+    sized = null_safe_join(both, F.broadcast(parts), ["snapshot_date"], "inner")
+    dealt = sized.select(*both.columns, F.pmod(F.xxhash64(*lines.columns), "_parts").alias("_part"))
+    equal_lines = dealt.repartition(tasks, "snapshot_date", "_part").groupBy(*lines.columns, "_part")
+    return equal_lines.agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).select(lines.columns)

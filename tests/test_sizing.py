@@ -14,6 +14,8 @@ from indexfeed.schemas import RAW
 from indexfeed.sources.dataset import Dataset
 from indexfeed.sources.refined import read_refined
 from indexfeed.storage import materialize
+from indexfeed.streaming import loading
+from indexfeed.streaming.runner import read_stream
 from tests.builders import NOON, bag, delivery, delivery_frame, raw_frame, raw_row
 from tests.comparison import assert_matches_sql
 from tests.events import recorded
@@ -113,3 +115,18 @@ def test_sightings_get_more_tasks_as_the_history_grows(spark, awkward_dir, tmp_p
     with recorded(spark, tmp_path) as work:
         assert bag(trades(spark, awkward_dir), *columns) == expected
     assert most_tasks(work, "SortAggregate", "sound_before") > SESSION_TASKS
+
+
+def test_a_large_batch_of_lines_is_shuffled_once_and_stored_lines_are_not_passed_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 150)
+    feed, path, checkpoint = (str(tmp_path / name) for name in ("feed", "table", "checkpoint"))
+    odd = raw_frame(spark, [raw_row(None, ""), raw_row(None, ""), raw_row("", "", None)])
+    for days in (2, 5):
+        rows = history(spark, 200, days).union(odd)
+        rows.write.mode("append").parquet(feed)
+        with recorded(spark, tmp_path) as work:
+            loading.start_distinct_lines(read_stream(spark, feed, RAW), path, checkpoint).awaitTermination()
+        assert bag(loading.distinct_lines_table(spark, path).read()) == bag(
+            rows.select(loading.DISTINCT_LINES.names).distinct()
+        )
+    assert work.rows_shuffled < 1000 + 400 + 100
