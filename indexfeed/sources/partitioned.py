@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indexfeed.operators.joins import rows_matching, rows_not_matching
-from indexfeed.storage import Folder, unique_name
+from indexfeed.operators.sizing import tasks_for
+from indexfeed.storage import Folder, materialize, scratch_scope, unique_name
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARALLEL_SWAPS = 8
@@ -168,12 +169,20 @@ class PartitionedTable:
         if not touched:
             return
         stored = self.read(None if any_partition else touched)
-        stale = self.partitions_of(rows_matching(stored, replaced, keys)) if self.has_partitions() else set()
-        if stale:
-            kept = rows_not_matching(stored.where(self.within(stale)), replaced, keys)
-            self.rewrite(kept.unionByName(rows.select(self.schema.names)), stale)
-        else:
-            self.append(rows)
+        with scratch_scope():
+            stale = set()
+            if self.has_partitions():
+                found = rows_matching(stored, replaced, keys)
+                if tasks_for(stored):
+                    # Most keys are new. The few stored ones can be broadcast, which spares a shuffle of all kept rows.
+                    held = stored.select(*dict.fromkeys([self.partition_by[0], *keys])).distinct()
+                    replaced = found = materialize(rows_matching(held, replaced, keys).hint("rebalance"))
+                stale = self.partitions_of(found)
+            if stale:
+                kept = rows_not_matching(stored.where(self.within(stale)), replaced, keys)
+                self.rewrite(kept.unionByName(rows.select(self.schema.names)), stale)
+            else:
+                self.append(rows)
 
     def file_counts(self) -> DataFrame:
         """The partition columns with the number of data ``files`` and their ``bytes``. No file is opened."""

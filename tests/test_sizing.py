@@ -12,6 +12,7 @@ from indexfeed.quality.versions import version_changes
 from indexfeed.registry import named_queries
 from indexfeed.schemas import RAW
 from indexfeed.sources.dataset import Dataset
+from indexfeed.sources.raw import raw_table, write_raw
 from indexfeed.sources.refined import read_refined
 from indexfeed.storage import materialize
 from indexfeed.streaming import loading
@@ -130,3 +131,16 @@ def test_a_large_batch_of_lines_is_shuffled_once_and_stored_lines_are_not_passed
             rows.select(loading.DISTINCT_LINES.names).distinct()
         )
     assert work.rows_shuffled < 1000 + 400 + 100
+
+
+def test_an_upsert_into_a_large_table_shuffles_the_kept_rows_once(spark, tmp_path, monkeypatch, configure):
+    path = str(tmp_path / "raw")
+    write_raw(history(spark, 2000, 2), path)
+    names = ["I0Dia_01-01-25.csv", "I0Dia_02-01-25.csv", *(f"NEW{number}.csv" for number in range(300))]
+    arrived = materialize(raw_frame(spark, [raw_row("NEW", "01-01-25", file_name=name) for name in names]))
+    monkeypatch.setattr(sizing, "TASK_ROWS", 1000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with recorded(spark, tmp_path) as work:
+        raw_table(spark, path).upsert(arrived, ["file_name"], any_partition=True)
+    assert work.rows_shuffled < 2 * 4000
+    assert bag(raw_table(spark, path).read(), F.col("code") == "NEW") == {(False,): 4000 - 40, (True,): 302}
