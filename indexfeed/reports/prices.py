@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from indexfeed.functions import comparable, gap_days
 from indexfeed.operators.joins import lookup_join
+from indexfeed.operators.sizing import spread, tasks_for
 from indexfeed.reports.tickers import split_candidates, with_security
 from indexfeed.schemas import SNAPSHOT
 from indexfeed.storage import materialize, scratch_scope
@@ -40,10 +41,10 @@ def adjusted_closes(closing_prices: DataFrame, splits: DataFrame, renames: DataF
     """For each quoted ``day`` the ``close`` of what was one share before any split. The last price sent counts."""
     priced = closing_prices.where("close_cents > 0").withColumnsRenamed({"code": "symbol", "trade_date": "day"})
     latest = F.max(F.struct("published_at", "close_cents"))["close_cents"]
-    quotes = materialize(with_security(priced, renames, "day").groupBy(*SECURITY_DAY).agg(latest.alias("cents")))
+    sent, tasks = with_security(priced, renames, "day").dropna(subset=SECURITY_DAY), tasks_for(closing_prices)
+    quotes = sent.groupBy(*SECURITY_DAY).agg(latest.alias("cents"))
     close = F.col("cents") * F.coalesce("factor", F.lit(1.0))
-    factors = as_of(quotes, split_factors(splits), "factor")
-    return quotes.join(factors, SECURITY_DAY).select(*SECURITY_DAY, close.alias("close"))
+    return _with_latest(quotes, split_factors(splits), "factor", tasks).select(*SECURITY_DAY, close.alias("close"))
 
 
 def as_of(wanted: DataFrame, events: DataFrame, value: str) -> DataFrame:
@@ -74,14 +75,13 @@ def price_levels(
         steps = days.select("index_code", F.col("source_date").alias("snapshot_date"), "trade_date", "day_before")
         valued = materialize(lookup_join(with_security(held, renames), steps, SNAPSHOT))
         dates = ["snapshot_date", "day_before", "trade_date"]
-        wanted = valued.select("security", F.explode(F.array(*dates)).alias("day"))
         closes = adjusted_closes(closing_prices, announced_splits(share_splits, renames), renames)
-        closes = materialize(as_of(wanted, closes, "close"))
 
         # Growth is looked up once per security and dates, however many indexes hold it.
         spans = valued.select("security", *dates).distinct()
-        for date in dates:
-            spans = spans.join(closes.toDF("security", date, f"at_{date}"), ["security", date])
+        wanted = spans.withColumn("day", F.explode(F.array_distinct(F.array(*dates))))
+        at_dates = [F.max(F.when(F.col("day") == F.col(date), F.col("close"))).alias(f"at_{date}") for date in dates]
+        spans = _with_latest(wanted, closes, "close", tasks_for(valued)).groupBy("security", *dates).agg(*at_dates)
         growth = {date: F.coalesce(F.col(f"at_{date}") / F.col("at_snapshot_date"), F.lit(1.0)) for date in dates[1:]}
         before, now = (F.sum(F.col("weight_pct") * factor) for factor in growth.values())
         factors = lookup_join(valued, spans, ["security", *dates]).groupBy("index_code", "trade_date")
@@ -134,6 +134,18 @@ def split_reconciliation(positions: DataFrame, share_splits: DataFrame, renames:
         )
 
 
+def _with_latest(rows: DataFrame, events: DataFrame, value: str, tasks: int | None) -> DataFrame:
+    """Adds to each row the ``value`` of its security's latest event up to its ``day``, in one shuffle and no join.
+
+    A security may have one event a day, and its number of rows must be bounded by the calendar.
+    """
+    happened = events.select(*SECURITY_DAY, value, F.lit(False).alias("_asked"))
+    line = rows.withColumn("_asked", F.lit(True)).unionByName(happened, allowMissingColumns=True)
+    so_far = Window.partitionBy("security").orderBy("day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    carried = spread(line, ["security"], tasks).withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    return carried.where("_asked").drop("_asked")
+
+
 def _index_days(held: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Each index's open days with the ``day_before`` among them and the latest snapshot up to that."""
     snapshots = held.select(*SNAPSHOT).distinct()

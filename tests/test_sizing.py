@@ -144,3 +144,7 @@ def test_an_upsert_into_a_large_table_shuffles_the_kept_rows_once(spark, tmp_pat
         raw_table(spark, path).upsert(arrived, ["file_name"], any_partition=True)
     assert work.rows_shuffled < 2 * 4000
     assert bag(raw_table(spark, path).read(), F.col("code") == "NEW") == {(False,): 4000 - 40, (True,): 302}
+
+
+def test_closes_are_looked_up_by_more_tasks_as_the_history_grows(run_as_large):
+    assert most_tasks(run_as_large("index_price_levels"), "Aggregate", "day_before", "close") > SESSION_TASKS
