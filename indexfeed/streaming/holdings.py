@@ -16,6 +16,7 @@ from indexfeed.operators.holdings import (
     with_still_held,
 )
 from indexfeed.operators.joins import lookup_join, rows_matching, rows_not_matching
+from indexfeed.operators.sizing import tasks_for
 from indexfeed.operators.snapshots import with_earlier
 from indexfeed.operators.statistics import key_stats
 from indexfeed.schemas import POSITION, SERIES, schema_of
@@ -156,10 +157,13 @@ def _merge_current(table: BucketedTable, arrived: DataFrame) -> None:
     table.rewrite(others.unionByName(table.with_bucket(with_still_held(latest))), buckets)
 
 
+def _days_from(table: PartitionedTable, earliest: str) -> DataFrame:
+    return table.read({day for day in table.partitions() if day >= earliest})
+
+
 def _stored_since(table: PartitionedTable, touched: DataFrame, earliest: str) -> DataFrame:
     """The stored rows of each touched series from its own ``since`` on. No day before ``earliest`` is listed."""
-    days = table.read({day for day in table.partitions() if day >= earliest})
-    return lookup_join(days, touched, SERIES).where(F.col("snapshot_date") >= F.col("since"))
+    return lookup_join(_days_from(table, earliest), touched, SERIES).where(F.col("snapshot_date") >= F.col("since"))
 
 
 def _changed_rows(table: PartitionedTable, current: PartitionedTable, arrived: DataFrame, earliest: str) -> DataFrame:
@@ -175,8 +179,10 @@ def _changed_rows(table: PartitionedTable, current: PartitionedTable, arrived: D
     columns = [*POSITION, "weight_pct", "loaded_at"]
     rivals = arrived.select(columns).union(stored.select(columns)).unionByName(anchors, allowMissingColumns=True)
     # A series has only a few rivals a day here, so one shuffle can serve both the choice and the window.
+    tasks = tasks_for(arrived, _days_from(table, earliest))
+    by_series = rivals.repartition(tasks, *SERIES) if tasks else rivals.repartition(*SERIES)
     linked = (
-        with_earlier(choose_positions(rivals.repartition(*SERIES), carry=()))
+        with_earlier(choose_positions(by_series, carry=()))
         # Only an anchor has no time of loading.
         .where(F.col("loaded_at").isNotNull())
         .withColumnRenamed("seen_before", "prev_date")

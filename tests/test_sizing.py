@@ -148,3 +148,7 @@ def test_an_upsert_into_a_large_table_shuffles_the_kept_rows_once(spark, tmp_pat
 
 def test_closes_are_looked_up_by_more_tasks_as_the_history_grows(run_as_large):
     assert most_tasks(run_as_large("index_price_levels"), "Aggregate", "day_before", "close") > SESSION_TASKS
+
+
+def test_a_large_batch_of_weight_changes_gets_more_tasks(run_as_large):
+    assert most_tasks(run_as_large("stream_weight_changes"), "Aggregate", "snapshot_date") > SESSION_TASKS
