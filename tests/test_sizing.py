@@ -152,3 +152,7 @@ def test_closes_are_looked_up_by_more_tasks_as_the_history_grows(run_as_large):
 
 def test_a_large_batch_of_weight_changes_gets_more_tasks(run_as_large):
     assert most_tasks(run_as_large("stream_weight_changes"), "Aggregate", "snapshot_date") > SESSION_TASKS
+
+
+def test_positions_for_reconciling_splits_get_more_tasks_as_the_history_grows(run_as_large):
+    assert most_tasks(run_as_large("reconcile_share_splits"), "SortAggregate", "loaded_at") > SESSION_TASKS
