@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from indexfeed.operators import parcels, sizing
+from indexfeed.plans.refine import refine_table
 from indexfeed.sources.raw import raw_table, read_raw, write_raw
+from indexfeed.sources.refined import read_refined
 from tests.builders import bag, data_files, raw_frame, raw_row
 from tests.events import recorded
 from tests.test_sizing import history
@@ -42,3 +44,11 @@ def test_a_heavy_day_is_written_by_several_tasks_and_unexpected_days_are_kept(sp
     table.expecting(rows.where("snapshot_date = '01-01-25'")).overwrite(rows)
     assert bag(table.read()) == bag(rows)
     assert bag(table.file_counts(), "snapshot_date", "files") == {("01-01-25", 4): 1, ("02-01-25", 1): 1}
+
+
+def test_a_large_refine_shuffles_single_rows_only_by_series(spark, tmp_path, small_and_large):
+    raw = str(tmp_path / "raw")
+    history(spark, 2000, 10).union(raw_frame(spark, [raw_row("0012", "31-02-25", None)])).write.parquet(raw)
+    small, large = small_and_large(lambda path: refine_table(spark, raw, path))
+    assert large.rows_shuffled < 20_000 + 200 < small.rows_shuffled
+    assert bag(read_refined(spark, str(tmp_path / "large"))) == bag(read_refined(spark, str(tmp_path / "small")))
