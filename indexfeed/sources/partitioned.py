@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from indexfeed.operators import parcels, sizing
 from indexfeed.operators.joins import rows_matching, rows_not_matching
 from indexfeed.operators.sizing import tasks_for
+from indexfeed.sessions import session_reading_in_parts
 from indexfeed.storage import Folder, materialize, scratch_scope, unique_name
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -35,6 +36,8 @@ _CODEC = "zstd"
 _ROWS_TOGETHER = 10_000
 # A writing task only sorts, so it can take the rows of this many other tasks.
 _TASKS_PER_WRITER = 4
+# An upsert into a large table broadcasts up to this many of the keys that it replaces.
+_FEW_KEYS = 200_000
 
 
 class UnfinishedTable(RuntimeError):
@@ -171,7 +174,8 @@ class PartitionedTable:
     ) -> None:
         """Stores rows in place of all earlier rows with the same key. Repeating it changes nothing.
 
-        A partition is rewritten only if it holds a replaced key; any other just gains a file.
+        A partition is rewritten only if it holds a replaced key; any other just gains a file. In a large table the
+        rows that stay are not shuffled, so the new ones get files of their own there too.
 
         Args:
             replaced: The keys to replace, with the partition column; by default those of ``rows``.
@@ -186,15 +190,17 @@ class PartitionedTable:
             return
         stored = self.read(None if any_partition else touched)
         with scratch_scope():
-            stale = set()
+            stale, tasks = set(), None
             if self.has_partitions():
                 found = rows_matching(stored, replaced, keys)
-                if tasks_for(stored):
+                if tasks := tasks_for(stored):
                     # Most keys are new. The few stored ones can be broadcast, which spares a shuffle of all kept rows.
                     held = stored.select(*dict.fromkeys([self.partition_by[0], *keys])).distinct()
                     replaced = found = materialize(rows_matching(held, replaced, keys).hint("rebalance"))
                 stale = self.partitions_of(found)
-            if stale:
+            if stale and tasks and replaced.count() <= _FEW_KEYS:
+                self._replace_few(rows, keys, replaced, stale, tasks)
+            elif stale:
                 kept = rows_not_matching(stored.where(self.within(stale)), replaced, keys)
                 self.rewrite(kept.unionByName(rows.select(self.schema.names)), stale)
             else:
@@ -289,6 +295,15 @@ class PartitionedTable:
         updates = [self._updates / name for name in self._updates.subfolders()]
         return [update for update in updates if update.has("ready") and not update.has("done")]
 
+    def _replace_few(
+        self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame, partitions: Collection[str], tasks: int
+    ) -> None:
+        """Stored rows are gathered by partition already, so the task that reads those that stay also writes them."""
+        in_parts = replace(self, spark=session_reading_in_parts(self.spark, tasks // 2))
+        kept = rows_not_matching(in_parts.read(partitions), F.broadcast(replaced), keys)
+        both = kept.union(self._laid_out(rows)).sortWithinPartitions(*self._order)
+        self._commit(both.write, partitions)
+
     def _in_files(self, files: dict[str, int]) -> DataFrameWriter:
         """A writer of the named partitions' rows that gives each at most its number of files, a task for each."""
         *firsts, tasks = accumulate(files.values(), initial=0)
