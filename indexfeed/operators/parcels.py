@@ -61,3 +61,10 @@ def unpacked(parcels: DataFrame, schema: StructType) -> DataFrame:
                 yield from file.iter_batches(_BATCH_ROWS, use_threads=False)
 
     return parcels.select("_parcel").mapInArrow(unpack, schema)
+
+
+def dealt(rows: DataFrame, columns: Sequence[str], task: Column, tasks: int, *, large: bool) -> DataFrame:
+    """These columns, with each row in the ``task`` of that number. The rows of a ``large`` table travel in parcels."""
+    if not large:
+        return rows.repartitionById(tasks, task.cast("int")).select(*columns)
+    return unpacked(packed(rows, columns, task).repartitionById(tasks, LOT), rows.select(*columns).schema)

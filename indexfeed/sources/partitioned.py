@@ -310,9 +310,10 @@ class PartitionedTable:
         shares = pa.table({"_name": list(files), "_files": list(files.values()), "_first": firsts})
         run = F.floor(F.col("_metadata.row_index") / _ROWS_TOGETHER)
         drawn = {"_name": self.partition_name, "_draw": F.xxhash64("_metadata.file_path", run, *self.sort_by)}
-        rows = self.read(files).withColumns(drawn).join(F.broadcast(self.spark.createDataFrame(shares)), "_name")
-        dealt = rows.repartitionById(tasks, (F.col("_first") + F.pmod("_draw", "_files")).cast("int"))
-        return dealt.select(self.schema.names).sortWithinPartitions(*self._order).write.option("maxRecordsPerFile", 0)
+        stored, task = self.read(files), F.col("_first") + F.pmod("_draw", "_files")
+        rows = stored.withColumns(drawn).join(F.broadcast(self.spark.createDataFrame(shares)), "_name")
+        dealt = parcels.dealt(rows, self.schema.names, task, tasks, large=bool(tasks_for(stored)))
+        return dealt.sortWithinPartitions(*self._order).write.option("maxRecordsPerFile", 0)
 
     def _commit(self, writer: DataFrameWriter, replaced: Collection[str], by_overwrite: bool = False) -> None:
         self._refuse_flat_table()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from indexfeed.operators import parcels, sizing
 from indexfeed.plans.refine import refine_table
-from indexfeed.sources.raw import raw_table, read_raw, write_raw
+from indexfeed.sources.raw import compact_raw, raw_table, read_raw, write_raw
 from indexfeed.sources.refined import read_refined
 from tests.builders import bag, data_files, raw_frame, raw_row
 from tests.events import recorded
@@ -66,3 +66,13 @@ def test_an_upsert_into_a_large_table_does_not_shuffle_the_rows_that_stay(spark,
     stored = read_raw(spark, str(tmp_path / "large"))
     assert bag(stored) == bag(read_raw(spark, str(tmp_path / "small")))
     assert bag(stored, F.col("code") == "NEW") == {(False,): 20_000 - 9 * 20, (True,): 18}
+
+
+def test_a_large_compaction_shuffles_a_fraction_of_the_bytes(spark, tmp_path, small_and_large):
+    rows = history(spark, 4000, 4).withColumn("name", F.lit("NAME"))
+    for name in ("small", "large"):
+        rows.repartition(2).write.partitionBy("snapshot_date").parquet(str(tmp_path / name))
+    small, large = small_and_large(lambda path: compact_raw(spark, path))
+    assert large.bytes_shuffled < 0.6 * small.bytes_shuffled and large.rows_shuffled < 200
+    assert bag(read_raw(spark, str(tmp_path / "large"))) == bag(rows)
+    assert len(data_files(tmp_path / "large")) == 4
