@@ -76,3 +76,17 @@ def test_a_large_compaction_shuffles_a_fraction_of_the_bytes(spark, tmp_path, sm
     assert large.bytes_shuffled < 0.6 * small.bytes_shuffled and large.rows_shuffled < 200
     assert bag(read_raw(spark, str(tmp_path / "large"))) == bag(rows)
     assert len(data_files(tmp_path / "large")) == 4
+
+
+def test_the_repeated_values_of_a_hot_series_are_compressed_in_its_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10_000)
+    rows = history(spark, 2000, 10).withColumn("name", F.sha2("name", 512))
+    shuffled = {}
+    for name, code in (("spread", F.col("code")), ("hot", F.lit("HOT"))):
+        raw = str(tmp_path / f"raw-{name}")
+        rows.withColumns({"index_code": code, "code": code}).write.parquet(raw)
+        with recorded(spark, tmp_path) as work:
+            refine_table(spark, raw, str(tmp_path / name))
+        shuffled[name] = work.bytes_shuffled
+    assert shuffled["hot"] < 1.5 * shuffled["spread"]
+    assert bag(read_refined(spark, str(tmp_path / "hot")), "obs_count") == {(20_000,): 20_000}
