@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexfeed.operators.holdings import choose_positions, clustered, has_heavy_group
 from indexfeed.operators.sizing import tasks_for
+from indexfeed.operators.sizing import tasks_for
 from indexfeed.reports import composition, membership, prices, series, similarity, sketches, tickers, tracking
 from indexfeed.schemas import SERIES, SNAPSHOT, TICKER_DAY
 from indexfeed.sources.dataset import Dataset
@@ -104,7 +105,8 @@ def monthly_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each holding's quantity statistics as they stood on each day."""
     data = Dataset(spark, data_dir)
-    return series.point_in_time_stats(clustered(data.observations(), data.raw_holdings(), SERIES))
+    raw = data.raw_holdings()
+    return series.point_in_time_stats(clustered(data.observations(), raw, SERIES), tasks_for(raw))
 
 
 def rolling_weight_stats(spark: SparkSession, data_dir: str) -> DataFrame:

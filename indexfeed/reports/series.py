@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from indexfeed.functions import comparable, gap_days, month_start
 from indexfeed.operators.calendar import open_days
 from indexfeed.operators.ordered import top_rows
+from indexfeed.operators.sizing import spread
 from indexfeed.operators.snapshots import along_series, weight_move, with_earlier
 from indexfeed.operators.statistics import narrow_sum, stat_aggregates
 from indexfeed.schemas import POSITION, SERIES
 
 
-def point_in_time_stats(observed: DataFrame) -> DataFrame:
-    """The refined table's quantity statistics as they stood on each day, without look-ahead."""
+def point_in_time_stats(observed: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The refined table's quantity statistics as they stood on each day, without look-ahead.
+
+    The series are shared among ``tasks`` tasks, which takes no shuffle if the observations are dealt so already.
+    """
     per_day = [aggregate.alias(name) for name, aggregate in stat_aggregates("quantity").items()]
     days = observed.where(F.col("snapshot_date").isNotNull()).groupBy(*POSITION).agg(*per_day)
+    days = spread(days, SERIES, tasks)
     so_far = along_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {"obs_count": F.sum, "quantity_sum": F.sum, "quantity_max": F.max, "quantity_min": F.min}
     return narrow_sum(days.withColumns({name: fold(name).over(so_far) for name, fold in running.items()}), "quantity")

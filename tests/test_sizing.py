@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from indexfeed.definitions import sql_definition
 from indexfeed.operators import sizing
+from indexfeed.operators.holdings import clustered
 from indexfeed.plans.refine import refine, refine_table
 from indexfeed.quality.files import pending_corrections
 from indexfeed.quality.versions import version_changes
@@ -156,3 +157,17 @@ def test_a_large_batch_of_weight_changes_gets_more_tasks(run_as_large):
 
 def test_positions_for_reconciling_splits_get_more_tasks_as_the_history_grows(run_as_large):
     assert most_tasks(run_as_large("reconcile_share_splits"), "SortAggregate", "loaded_at") > SESSION_TASKS
+
+
+@pytest.mark.parametrize(("max_rows", "shuffles"), [(100, 2), (10_000, 1)])
+def test_running_statistics_keep_their_tasks_when_a_series_is_hot(spark, tmp_path, monkeypatch, max_rows, shuffles):
+    folder, hot = str(tmp_path / "data"), history(spark, 20, 20).withColumn("code", F.lit("HOT"))
+    history(spark, 200, 20).union(hot).write.parquet(f"{folder}/raw_holdings.parquet")
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    monkeypatch.setitem(clustered.__kwdefaults__, "max_rows", max_rows)
+    stats = named_queries()["point_in_time_stats"](spark, folder)
+    with recorded(spark, tmp_path) as work:
+        assert bag(stats.where("snapshot_date = '2025-01-20' OR obs_count < 0"), "obs_count") == {(20,): 200, (400,): 1}
+    assert most_tasks(work, "Aggregate", "snapshot_date") > SESSION_TASKS
+    assert stats.rdd.getNumPartitions() == 22
+    assert shuffles * 4000 <= work.rows_shuffled <= shuffles * 4400
