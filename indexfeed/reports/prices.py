@@ -101,8 +101,9 @@ def split_reconciliation(positions: DataFrame, share_splits: DataFrame, renames:
     """
     with scratch_scope() as scope:
         positions = materialize(positions)
+        tasks = tasks_for(positions)
         splits = materialize(announced_splits(share_splits, renames))
-        clear = materialize(split_candidates(positions).where("2 * jump_count > step_count"))
+        clear = materialize(split_candidates(positions, tasks).where("2 * jump_count > step_count"))
         jumps = with_security(clear, renames).withColumnRenamed("snapshot_date", "day")
         latest = as_of(jumps, splits.withColumn("split_day", F.col("day")), "split_day")
         recent = gap_days("day", "split_day") <= SPLIT_LAG_DAYS
@@ -116,7 +117,8 @@ def split_reconciliation(positions: DataFrame, share_splits: DataFrame, renames:
             F.count("seen").alias("count"), F.min("seen").alias("first_seen"), F.bool_or(agrees).alias("agrees")
         )
 
-        stays = with_security(positions, renames).groupBy("index_code", "security")
+        holders = ["index_code", "security"]
+        stays = spread(with_security(positions, renames, tasks=tasks), holders, tasks).groupBy(*holders)
         stays = stays.agg(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
         periods = stays.drop("index_code").distinct()
         across = lookup_join(periods, splits, ["security"]).where("first < day AND day <= last")

@@ -152,7 +152,8 @@ def attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot likely share splits, where a quantity jumps while the weight barely moves."""
-    return tickers.split_candidates(Dataset(spark, data_dir).positions(["quantity"]))
+    data = Dataset(spark, data_dir)
+    return tickers.split_candidates(data.positions(["quantity"]), tasks_for(data.raw_holdings()))
 
 
 def reconcile_share_splits(spark: SparkSession, data_dir: str) -> DataFrame:

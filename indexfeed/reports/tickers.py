@@ -7,8 +7,9 @@ from indexfeed.functions import comparable, exact_sum
 from indexfeed.operators.graphs import chain_ends
 from indexfeed.operators.joins import lookup_join
 from indexfeed.operators.ordered import with_running_sums
+from indexfeed.operators.sizing import spread
 from indexfeed.operators.snapshots import membership_changes, with_earlier
-from indexfeed.schemas import SNAPSHOT, TICKER_DAY
+from indexfeed.schemas import SERIES, SNAPSHOT, TICKER_DAY
 from indexfeed.storage import materialize
 
 # A split at least about doubles or halves the quantity and leaves the weight in this range of ratios.
@@ -57,23 +58,26 @@ def attribute_versions(observed: DataFrame) -> DataFrame:
     )
 
 
-def split_candidates(positions: DataFrame) -> DataFrame:
+def split_candidates(positions: DataFrame, tasks: int | None = None) -> DataFrame:
     """The days on which a ticker's quantity jumped in some index while its weight barely moved.
 
     ``jump_count`` of the ticker's ``step_count`` indexes show the jump, and ``median_ratio`` is the
     exact median of their quantity ratios. It is found by counting through the ordered ratios, so
-    those of a widely held ticker are never collected.
+    those of a widely held ticker are never collected. Every step gets ``tasks`` tasks, if given.
     """
     values = ["quantity", "weight_pct", "prev_quantity", "prev_weight_pct"]
-    steps = with_earlier(positions, ["quantity", "weight_pct"]).where(" AND ".join(f"{name} > 0" for name in values))
+    steps = with_earlier(spread(positions, SERIES, tasks), ["quantity", "weight_pct"])
+    steps = steps.where(" AND ".join(f"{name} > 0" for name in values))
     ratio = F.col("quantity") / F.col("prev_quantity")
     splits = looks_like_split(ratio, F.col("weight_pct") / F.col("prev_weight_pct"))
-    counts = materialize(steps.groupBy(*TICKER_DAY, F.when(splits, ratio).alias("ratio")).count())
+    ratios = spread(steps.select(*TICKER_DAY, F.when(splits, ratio).alias("ratio")), TICKER_DAY, tasks)
+    counts = materialize(ratios.groupBy(*TICKER_DAY, "ratio").count())
 
     count, through, jump_count = F.col("count"), F.col("through"), F.col("jump_count")
     jumps = F.when(F.col("ratio").isNotNull(), count).otherwise(0)
     totals = {"step_count": F.sum(count), "jump_count": F.sum(jumps)}
-    counted = with_running_sums(counts, TICKER_DAY, ["ratio"], {"through": jumps}, totals=totals)
+    by_day = spread(counts, TICKER_DAY, tasks)
+    counted = with_running_sums(by_day, TICKER_DAY, ["ratio"], {"through": jumps}, totals=totals, sized_like=counts)
     is_middle = (2 * through >= jump_count) & (2 * (through - count) <= jump_count)
     return (
         counted.where(F.col("ratio").isNotNull() & is_middle)
@@ -152,18 +156,23 @@ def current_symbols(ticker_changes: DataFrame) -> DataFrame:
 
 
 def with_security(
-    rows: DataFrame, renames: DataFrame, day: str = "snapshot_date", dated_like: DataFrame | None = None
+    rows: DataFrame,
+    renames: DataFrame,
+    day: str = "snapshot_date",
+    dated_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Adds ``security``: today's code of what each row's ``symbol`` stood for on its ``day``.
 
     ``renames`` comes from :func:`current_symbols`. The code is looked up once per ticker and day, so a widely
     held ticker with many notices is not compared with them in every index. ``dated_like`` is a table with
-    at least the same tickers and days that is cheaper to read.
+    at least the same tickers and days that is cheaper to read. Those are shared among ``tasks`` tasks, if given.
     """
-    dated = (rows if dated_like is None else dated_like).select("symbol", day).distinct()
+    keys = ["symbol", day]
+    dated = spread((rows if dated_like is None else dated_like).select(keys), keys, tasks).distinct()
     in_period = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col(day))) & (F.col(day) < F.col("valid_to"))
     codes = materialize(dated.join(renames, "symbol").where(in_period).select("symbol", day, "current_symbol"))
-    renamed = lookup_join(rows, codes, ["symbol", day], "left")
+    renamed = spread(rows, keys, tasks).join(codes, keys, "left") if tasks else lookup_join(rows, codes, keys, "left")
     return renamed.withColumn("security", F.coalesce("current_symbol", "symbol")).drop("current_symbol")
 
 

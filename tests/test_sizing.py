@@ -171,3 +171,10 @@ def test_running_statistics_keep_their_tasks_when_a_series_is_hot(spark, tmp_pat
     assert most_tasks(work, "Aggregate", "snapshot_date") > SESSION_TASKS
     assert stats.rdd.getNumPartitions() == 22
     assert shuffles * 4000 <= work.rows_shuffled <= shuffles * 4400
+
+
+def test_the_later_steps_of_reconciling_splits_get_more_tasks_as_the_history_grows(run_as_large):
+    work = run_as_large("reconcile_share_splits")
+    assert most_tasks(work, "Filter", "prev_quantity") > SESSION_TASKS
+    assert most_tasks(work, "Aggregate", "index_code", "security", "min(snapshot_date") > SESSION_TASKS
+    run_as_large("share_split_candidates")
