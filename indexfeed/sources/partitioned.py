@@ -14,7 +14,7 @@ from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -314,14 +314,23 @@ class PartitionedTable:
         both = kept.union(self._laid_out(rows)).sortWithinPartitions(*self._order)
         self._commit(both.write, partitions)
 
-    def _in_files(self, files: dict[str, int]) -> DataFrameWriter:
-        """A writer of the named partitions' rows that gives each at most its number of files, a task for each."""
+    def _in_files(self, files: dict[str, int], *, as_stored: bool = False) -> DataFrameWriter:
+        """A writer of the named partitions' rows that gives each at most its number of files, a task for each.
+
+        With ``as_stored`` each file keeps its rows. Merged files are sorted, so a frequent key lies in a few long runs
+        that a new draw could bring together in one file.
+        """
         *firsts, tasks = accumulate(files.values(), initial=0)
         shares = pa.table({"_name": list(files), "_files": list(files.values()), "_first": firsts})
-        run = F.floor(F.col("_metadata.row_index") / _ROWS_TOGETHER)
-        drawn = {"_name": self.partition_name, "_draw": F.xxhash64("_metadata.file_path", run, *self.sort_by)}
         stored, task = self.read(files), F.col("_first") + F.pmod("_draw", "_files")
-        rows = stored.withColumns(drawn).join(F.broadcast(self.spark.createDataFrame(shares)), "_name")
+        rows = stored.withColumns({"_name": self.partition_name, "_file": F.col("_metadata.file_path")})
+        if as_stored:
+            number = F.row_number().over(Window.partitionBy("_name").orderBy("_file")).alias("_draw")
+            rows = rows.join(F.broadcast(rows.select("_name", "_file").distinct().select("_file", number)), "_file")
+        else:
+            run = F.floor(F.col("_metadata.row_index") / _ROWS_TOGETHER)
+            rows = rows.withColumn("_draw", F.xxhash64("_file", run, *self.sort_by))
+        rows = rows.join(F.broadcast(self.spark.createDataFrame(shares)), "_name")
         dealt = parcels.dealt(rows, self.schema.names, task, tasks, large=bool(tasks_for(stored)))
         return dealt.sortWithinPartitions(*self._order).write.option("maxRecordsPerFile", 0)
 
@@ -346,7 +355,8 @@ class PartitionedTable:
         replaced, staged = set(update.read_names("replaced")), self._partitions_in(rows)
         if staged and update.has("by_overwrite"):
             merged = replace(self, path=rows.uri)
-            writer = merged._in_files(dict(merged.file_counts().select(self.partition_name, "files").collect()))
+            files = dict(merged.file_counts().select(self.partition_name, "files").collect())
+            writer = merged._in_files(files, as_stored=True)
             self._save(writer.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
             replaced, staged = replaced - staged.keys(), {}
         entries, aside = self._partitions_in(table) | staged, table / RETIRED / unique_name()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from indexfeed.plans.ingest import ingest
 from indexfeed.plans.workflow import withdraw_closed_days
 from indexfeed.schemas import RAW, TRADING_DAYS
+from indexfeed.sources.partitioned import PartitionedTable
 from indexfeed.sources.raw import compact_raw, raw_table, read_raw, write_raw
 from indexfeed.storage import Folder
 from tests.builders import bag, data_files, delivery, delivery_frame, frame, raw_frame, raw_row, stop
@@ -88,6 +89,26 @@ def test_a_large_day_ends_with_as_many_even_files_as_its_bytes_need(spark, tmp_p
     assert len(sizes) == 3 and sum(sizes) == 30_000 and max(sizes) < 15_000
 
 
+def test_merged_files_keep_their_rows_when_they_replace_those_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    path, apply, merged = str(tmp_path / "raw"), PartitionedTable._apply, []
+    token = F.explode(F.lit(TOKENS)).alias("snapshot_date")
+    rows = spark.range(600, numPartitions=6).select(F.col("id").cast("string").alias("file_name"), token)
+    rows.write.partitionBy("snapshot_date").parquet(path)
+
+    def rows_by_file(folder):
+        files = read_raw(spark, folder).groupBy("_metadata.file_path", "snapshot_date")
+        return sorted((token, sorted(names)) for _, token, names in files.agg(F.collect_list("file_name")).collect())
+
+    def note_and_apply(table, update):
+        merged.extend(rows_by_file((update / "rows").uri))
+        apply(table, update)
+
+    monkeypatch.setattr(PartitionedTable, "_apply", note_and_apply)
+    compact_raw(spark, path, math.ceil(raw_table(spark, path).file_counts().first().bytes / 3))
+    assert files_per_token(spark, path) == dict.fromkeys(TOKENS, 3)
+    assert rows_by_file(path) == merged
+
+
 @pytest.mark.parametrize("step", ["write_names", "retire", "move_to"])
 def test_a_stopped_compaction_is_finished_by_the_next(spark, path, monkeypatch, step):
     rows = bag(read_raw(spark, path))
